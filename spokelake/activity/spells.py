@@ -24,17 +24,14 @@ def empty_and_full_spells(readings: DataFrame, max_gap: timedelta = MAX_POLL_GAP
     """
     states = poll_readings(readings).withColumn("state", service_state())
     seen_to_end = micros_between("last_at", "next_at") <= micros(max_gap)
-    return (
-        runs(states, STATION, POLLED_AT, ["state"], max_gap)
-        .where(F.col("state").isin("empty", "full"))
-        .select(
-            *STATION,
-            F.col("first_at").alias("started_at"),
-            "state",
-            F.col("last_at").alias("last_seen_at"),
-            F.when(seen_to_end, F.col("next_at")).alias("ended_at"),
-            F.col("length").alias("readings"),
-        )
+    is_spell = F.col("state").isin("empty", "full")
+    return runs(states, STATION, POLLED_AT, ["state"], max_gap, wanted=is_spell).select(
+        *STATION,
+        F.col("first_at").alias("started_at"),
+        "state",
+        F.col("last_at").alias("last_seen_at"),
+        F.when(seen_to_end, F.col("next_at")).alias("ended_at"),
+        F.col("length").alias("readings"),
     )
 
 
@@ -42,18 +39,16 @@ def stuck_stations(
     readings: DataFrame, min_duration: timedelta = DAY, min_readings: int = 10
 ) -> DataFrame:
     """Long stretches in which a station's counts never changed, a sign of a dead sensor."""
-    return (
-        runs(poll_readings(readings), STATION, POLLED_AT, COUNTS)
-        .where(F.col("length") >= min_readings)
-        .where(micros_between("first_at", "last_at") >= micros(min_duration))
-        .select(
-            *STATION,
-            F.col("first_at").alias("stuck_from"),
-            F.col("last_at").alias("stuck_to"),
-            F.col("length").alias("readings"),
-            *COUNTS,
-            F.col("next_at").isNull().alias("ongoing"),
-        )
+    is_long = (F.col("length") >= min_readings) & (
+        micros_between("first_at", "last_at") >= micros(min_duration)
+    )
+    return runs(poll_readings(readings), STATION, POLLED_AT, COUNTS, wanted=is_long).select(
+        *STATION,
+        F.col("first_at").alias("stuck_from"),
+        F.col("last_at").alias("stuck_to"),
+        F.col("length").alias("readings"),
+        *COUNTS,
+        F.col("next_at").isNull().alias("ongoing"),
     )
 
 

@@ -1,121 +1,155 @@
 """Reading typed values out of JSON, in the JVM.
 
-Documents are parsed to Spark variants, which keep `1`, `"1"` and `true` apart. A *reader* turns a
-variant into a typed value, or into null if the value is absent or not of that type.
+Documents are parsed to Spark variants, which keep `1`, `"1"` and `true` apart. A `JsonType` turns
+such a value into a typed one, or into null if it is absent or not of that type.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Reader = Callable[[Column], Column]
-
-INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
-# What `Record.inspect` reports as the bad field of a value that is no JSON object.
+# What an inspected record reports as its bad field if it is no JSON object.
 NOT_AN_OBJECT = "entry"
 
 
-def parse_document(source: Column) -> Column:
-    """JSON text as a variant; null if it is malformed or an object in it repeats a key."""
-    return bind(
-        F.try_parse_json(_sealed(source)).try_cast("map<string,variant>"),
-        lambda parts: F.when(
-            (F.size(parts) == 2) & (parts["seal"].try_cast("long") == F.xxhash64(source)),
-            parts["document"],
-        ),
-    )
+@dataclass(frozen=True)
+class JsonType:
+    """How to `read` a value once its variant has been cast to the Spark type `shape`.
+
+    Objects and lists nest their members' shapes. One cast then takes a document apart, where a
+    cast per level would copy everything below that level each time.
+    """
 
+    read: Callable[[Column], Column]
+    shape: str = "variant"
 
-def scalar_texts(source: Column, keys: Sequence[str]) -> Column:
-    """A struct of some top-level values of a JSON object, as written but without quotes.
 
-    All are null if the text is malformed. This is cheaper than `parse_document`.
+def decode_document(source: Column, json_type: JsonType) -> Column:
+    """JSON text as a struct of `is_json` and the typed `value`.
+
+    Text is not JSON if it is malformed or an object in it repeats a key.
     """
-    members = ",".join(f"`{key}`:string" for key in keys)
-    return bind(
-        F.from_json(_sealed(source), f"document struct<{members}>, seal long"),
-        lambda parts: F.when(parts["seal"] == F.xxhash64(source), parts["document"]),
-    )
+    # Spark stops reading after the first value and so overlooks junk behind it. The text is
+    # therefore parsed in a list that ends with its hash, which junk keeps the parser from reaching.
+    seal = F.xxhash64(source)
+    sealed = F.concat(F.lit("["), source, F.lit(","), seal.cast("string"), F.lit("]"))
 
+    def unseal(parts: Column) -> Column:
+        is_json = F.try_variant_get(parts, "$[1]", "long").eqNullSafe(seal)
+        value = json_type.read(F.try_variant_get(parts, "$[0]", json_type.shape))
+        return F.struct(is_json.alias("is_json"), F.when(is_json, value).alias("value"))
+
+    return _bind(F.try_parse_json(sealed), unseal)
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, evaluating `value` once however often `use` mentions it."""
-    return F.transform(F.array(value), use)[0]
+
+def with_integer_members(rows: DataFrame, source: str, *keys: str) -> DataFrame:
+    """Add the named members of a JSON object as numbers, at half the cost of `decode_document`.
+
+    A member is null unless it is an integer or a string of digits in a well-formed object.
+    """
+    # json_tuple overlooks junk behind the object too. A marker goes in front of the last brace,
+    # and is found only if that brace closes the first object. Bytes are quicker to cut than text.
+    given = F.col(source)
+    trimmed = F.when(given.endswith("}"), given).otherwise(F.rtrim(given, F.lit(" \t\r\n")))
+    marked = F.overlay(trimmed.cast("binary"), F.lit(b',"_end":1}'), F.octet_length(trimmed))
+    members = F.json_tuple(F.when(trimmed.endswith("}"), marked.cast("string")), *keys, "_end")
+
+    def checked(written: Column) -> Column:
+        is_known = F.col("_end").isNotNull() & written.rlike(_INTEGER_TEXT)
+        return F.when(is_known, written.try_cast("double"))
+
+    return rows.select("*", members.alias(*keys, "_end")).select(
+        *rows.columns, *(checked(F.col(key)).alias(key) for key in keys)
+    )
 
 
 def json_kind(value: Column) -> Column:
-    """One of null, boolean, number, string, array and object."""
+    """A variant's kind: null, boolean, number, string, array or object."""
     kinds = {"VOI": "null", "BOO": "boolean", "STR": "string", "ARR": "array", "OBJ": "object"}
     by_prefix = F.create_map(*(F.lit(part) for pair in kinds.items() for part in pair))
     prefix = F.substring(F.schema_of_variant(value), 1, 3)
     return F.coalesce(F.try_element_at(by_prefix, prefix), F.lit("number"))
 
 
+def unchecked(shape: str) -> JsonType:
+    """Whatever fits the Spark type `shape`, with null for the parts that do not."""
+    return JsonType(lambda value: value, shape)
+
+
+@JsonType
 def text(value: Column) -> Column:
-    """Reads strings only."""
-    return F.when(_is_string(value), value.try_cast("string"))
+    """Strings only."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
+@JsonType
 def integer(value: Column) -> Column:
-    """Reads whole numbers, booleans and strings of optionally signed digits, up to 64 bits."""
-    whole = value.try_cast("long")
-    exact = F.when(_is_string(value), value.try_cast("string").rlike(INTEGER_TEXT)).otherwise(
-        whole == value.try_cast("double")
+    """Whole numbers, booleans and strings of optionally signed digits, up to 64 bits."""
+    kind, whole = F.schema_of_variant(value), value.try_cast("long")
+    is_exact = (
+        F.when(kind == "BIGINT", True)
+        .when(kind == "STRING", value.try_cast("string").rlike(_INTEGER_TEXT))
+        .otherwise(whole == value.try_cast("double"))
     )
-    return F.when(exact, whole)
+    return F.when(is_exact, whole)
 
 
+@JsonType
 def number(value: Column) -> Column:
-    """Reads numbers and decimal strings as doubles."""
-    numeric = bind(
-        F.schema_of_variant(value),
-        lambda kind: F.when(
-            kind == "STRING", value.try_cast("string").rlike(_DECIMAL_TEXT)
-        ).otherwise(kind != "BOOLEAN"),
-    )
-    return F.when(numeric, value.try_cast("double"))
+    """Numbers and decimal strings, as doubles."""
+    is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
+    is_decimal_text = value.try_cast("string").rlike(_DECIMAL_TEXT)
+    return F.when(is_number | is_decimal_text, value.try_cast("double"))
 
 
+@JsonType
 def boolean(value: Column) -> Column:
-    """Reads true, false, 1 and 0, quoted or not."""
-    return bind(
+    """True, false, 1 and 0, quoted or not."""
+    return _bind(
         value.try_cast("string"),
         lambda word: F.when(word.isin("true", "1"), True).when(word.isin("false", "0"), False),
     )
 
 
+@JsonType
 def integer_or_text(value: Column) -> Column:
-    """Keeps any string and reads anything else as an integer. The result stays a variant."""
-    return F.when(_is_string(value), value).otherwise(integer(value).cast("variant"))
+    """Any string, or else an `integer`. The result stays a variant."""
+    is_kept = F.schema_of_variant(value).isin("STRING", "BIGINT")
+    return F.when(is_kept, value).otherwise(integer.read(value).cast("variant"))
 
 
+@JsonType
 def any_object(value: Column) -> Column:
-    """Keeps a JSON object, whatever it holds, as a variant."""
-    return F.when(value.try_cast("map<string,variant>").isNotNull(), value)
+    """A JSON object, whatever it holds. The result stays a variant."""
+    return F.when(F.schema_of_variant(value).startswith("OBJECT"), value)
 
 
-def entries(read: Reader) -> Reader:
-    """A reader of lists that applies `read` to each element and leaves judging to the caller."""
-    return lambda value: F.transform(value.try_cast("array<variant>"), lambda item: read(item))
+@JsonType
+def text_or_texts(value: Column) -> Column:
+    """A list of strings, or a single string as a list of one."""
+    return list_of(text).read(F.coalesce(value.try_cast("array<variant>"), F.array(value)))
 
 
-def list_of(read: Reader) -> Reader:
-    """A reader of lists in which `read` accepts every element."""
-    return lambda value: bind(
-        entries(read)(value),
-        lambda items: F.when(F.forall(items, lambda item: item.isNotNull()), items),
-    )
+def entries(item: JsonType) -> JsonType:
+    """Any list. Its elements are read as `item`, and judging them is left to the caller."""
+    return JsonType(lambda items: F.transform(items, item.read), f"array<{item.shape}>")
 
 
-def text_or_texts(value: Column) -> Column:
-    """Reads a list of strings; a single string becomes a list of one."""
-    return F.when(_is_string(value), F.array(text(value))).otherwise(list_of(text)(value))
+def list_of(item: JsonType) -> JsonType:
+    """A list in which every element is an `item`."""
+
+    def if_whole(items: Column) -> Column:
+        return F.when(F.forall(items, lambda element: element.isNotNull()), items)
+
+    any_list = entries(item)
+    return JsonType(lambda items: _bind(any_list.read(items), if_whole), any_list.shape)
 
 
 @dataclass(frozen=True)
@@ -123,7 +157,7 @@ class Field:
     """One member of a JSON object. `preferred_key`, where present, is read instead of `name`."""
 
     name: str
-    read: Reader
+    type: JsonType
     optional: bool = False
     preferred_key: str | None = None
 
@@ -131,42 +165,53 @@ class Field:
     def keys(self) -> tuple[str, ...]:
         return (self.preferred_key, self.name) if self.preferred_key else (self.name,)
 
-    def given(self, members: Column) -> Column:
-        """The variant sent for this field, or SQL null if the object has none of its keys."""
-        return F.coalesce(*(members[key] for key in self.keys))
+    @property
+    def shape(self) -> str:
+        """An optional member stays a variant at first, so that absent and broken can be told apart."""
+        return "variant" if self.optional else self.type.shape
+
+    def read(self, members: Column) -> Column:
+        return self.type.read(self._given(members).try_cast(self.type.shape)).alias(self.name)
 
     def is_broken(self, members: Column, typed: Column) -> Column:
         """Whether the field is unreadable, or absent although it is required."""
         unread = typed[self.name].isNull()
         if not self.optional:
             return unread
-        given = self.given(members)
+        given = self._given(members)
         return unread & given.isNotNull() & ~F.is_variant_null(given)
 
+    def _given(self, members: Column) -> Column:
+        return F.coalesce(*(members[key] for key in self.keys))
+
 
 class Record:
-    """The expected shape of a JSON object. Keys are case-sensitive; unknown keys are ignored."""
+    """The expected members of a JSON object. Keys are case-sensitive; unknown keys are ignored.
+
+    As the type `sound`, it is a struct of its fields, or null if one is broken. As `inspected`, it
+    is a struct of the `fields` and the name of the first `bad_field`, if there is one.
+    """
 
     def __init__(self, *fields: Field) -> None:
         self.fields = fields
         self.keys = tuple(key for field in fields for key in field.keys)
+        members = ",".join(f"`{key}`:{field.shape}" for field in fields for key in field.keys)
+        self.sound = JsonType(self._read_sound, f"struct<{members}>")
+        self.inspected = JsonType(self._inspect, f"struct<{members}>")
 
-    def inspect(self, value: Column) -> Column:
-        """A struct of the typed `fields` and `bad_field`, the first one that is broken, if any."""
+    def _read_sound(self, value: Column) -> Column:
+        return self._decode(value, lambda typed, bad: F.when(bad.isNull(), typed))
+
+    def _inspect(self, value: Column) -> Column:
         return self._decode(
             value, lambda typed, bad: F.struct(typed.alias("fields"), bad.alias("bad_field"))
         )
 
-    def read(self, value: Column) -> Column:
-        """Reads an object without broken fields as a struct."""
-        return self._decode(value, lambda typed, bad: F.when(bad.isNull(), typed))
-
     def _decode(self, value: Column, finish: Callable[[Column, Column], Column]) -> Column:
-        members_type = ",".join(f"`{key}`:variant" for key in self.keys)
-        return bind(
-            value.try_cast(f"struct<{members_type}>"),
-            lambda members: bind(
-                F.struct(*(f.read(f.given(members)).alias(f.name) for f in self.fields)),
+        return _bind(
+            value,
+            lambda members: _bind(
+                F.struct(*(field.read(members) for field in self.fields)),
                 lambda typed: finish(typed, self._first_broken(members, typed)),
             ),
         )
@@ -178,15 +223,6 @@ class Record:
         return verdict
 
 
-def _sealed(source: Column) -> Column:
-    """The text inside an object that ends with its hash.
-
-    Spark stops reading after the first value, and so overlooks junk behind it. Only a document
-    without any lets the parser reach the seal.
-    """
-    seal = F.xxhash64(source).cast("string")
-    return F.concat(F.lit('{"document":'), source, F.lit(',"seal":'), seal, F.lit("}"))
-
-
-def _is_string(value: Column) -> Column:
-    return F.schema_of_variant(value) == "STRING"
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, evaluating `value` once however often `use` mentions it."""
+    return F.transform(F.array(value), use)[0]

@@ -54,29 +54,30 @@ def nearest_stations(readings: DataFrame, count: int = 3, radius_m: float = 1000
 def nearest_available_bike(readings: DataFrame, radius_m: float = 500) -> DataFrame:
     """For each half-hour a station stood empty: the bikes within `radius_m`, and the closest."""
     positions = materialize(station_positions(readings))
-    spot = F.struct(*POSITION).alias("spot")
-    slots = materialize(
-        slot_readings(readings)
-        .join(positions, list(STATION))
-        .select(*STATION, spot, "slot", "free_bikes")
-    )
+    slots = materialize(slot_readings(readings).drop("empty_slots").join(positions, list(STATION)))
+    here, there = [*POSITION, "slot"], ["to_latitude", "to_longitude", "slot"]
     empty = slots.where(F.col("free_bikes") == 0)
     supply = (
         slots.where(F.col("free_bikes") > 0)
-        .groupBy(F.col("spot").alias("target"), "slot")
-        .agg(F.sum("free_bikes").alias("bikes"), F.min(F.struct(*STATION)).alias("station"))
+        .groupBy(*here)
+        .agg(F.sum("free_bikes"), F.min(F.struct(*STATION)))
+        .toDF(*there, "bikes", "station")
     )
     spots = positions.select(*POSITION).distinct()
-    walks = pairs_within(spots, spots, radius_m).withColumnRenamed("origin", "spot")
+    walks = (
+        pairs_within(spots, spots, radius_m)
+        .select("origin.*", "target.*", "distance_m")
+        .toDF(*POSITION, "to_latitude", "to_longitude", "distance_m")
+    )
     alternatives = (
-        empty.select("spot", "slot")
+        empty.select(*here)
         .distinct()
-        .join(walks, "spot")
-        .join(supply, ["target", "slot"])
-        .groupBy("spot", "slot")
+        .join(walks, list(POSITION))
+        .join(supply, there)
+        .groupBy(*here)
         .agg(F.sum("bikes").alias("bikes"), F.min(F.struct("distance_m", "station")).alias("best"))
     )
-    return empty.join(alternatives, ["spot", "slot"], "left").select(
+    return empty.join(alternatives, here, "left").select(
         *STATION,
         slot_start(F.col("slot")).alias("slot_start"),
         F.coalesce("bikes", F.lit(0)).alias("bikes_nearby"),

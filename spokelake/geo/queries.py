@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokelake.geo import neighbors, rebalancing, trips, vehicles, zones
+from spokelake.ingestion.inputs import read_decoded_payloads
 from spokelake.ingestion.payloads import typed_networks
-from spokelake.ingestion.queries import flatten_vehicles, read_decoded_payloads
+from spokelake.ingestion.queries import flatten_vehicles
 from spokelake.sources.tables import read_readings
 
 

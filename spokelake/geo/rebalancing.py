@@ -1,8 +1,15 @@
-"""Planning van moves that bring stations towards half full."""
+"""Planning van moves that bring stations towards half full.
+
+Stations on one spot that all have bikes to spare, or all lack some, form a *queue*. They are
+equally far from everything else, so they take their turns in the order of their ids. Routes
+therefore run between queues, and a crowded spot adds no routes.
+"""
 
 from __future__ import annotations
 
+import heapq
 import sys
+from collections import defaultdict, deque
 from functools import reduce
 
 import pandas as pd
@@ -14,100 +21,181 @@ from spokelake.activity.timeline import latest_counts
 from spokelake.functions.sphere import POSITION
 from spokelake.geo.positions import station_positions
 from spokelake.operators.proximity import pairs_within
+from spokelake.operators.ranking import with_running_count
+from spokelake.operators.rows import large_groups
 from spokelake.schemas import STATION
 from spokelake.scratch import materialize
 
 # The task code below travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The most open routes of one city that a single task works through in order.
-MAX_ROUTES_PER_TASK = 200_000
+# The most stations and routes of one city, together, that a single task works through.
+MAX_ROWS_PER_TASK = 500_000
+
+_MOVES = "city string, from_station string, to_station string, bikes long, distance_m long"
 
-_PRIORITY = ["distance_m", "from_station", "to_station"]
-_MOVE_COLUMNS = ["city", "from_station", "to_station", "bikes", "distance_m"]
-_MOVE_SCHEMA = "city string, from_station string, to_station string, bikes long, distance_m long"
+# Two queues are matched in stretches of 2^6 bikes.
+_STRETCH_BITS = 6
 
 
 def rebalancing_plan(
-    readings: DataFrame, radius_m: float = 1000, max_routes_per_task: int = MAX_ROUTES_PER_TASK
+    readings: DataFrame, radius_m: float = 1000, max_rows_per_task: int = MAX_ROWS_PER_TASK
 ) -> DataFrame:
     """Moves from stations above half full to nearby ones of the same city that are below it.
 
-    Routes are served from the shortest, in whole metres, then by station ids. Each moves as many
+    Pairs are served from the nearest, in whole metres, then by station ids. Each moves as many
     bikes as its origin can still spare and its destination still needs.
 
     A route that comes first at both its ends depends on no other, so all such routes are served at
-    once, across the cluster. That repeats until a city has few enough open routes for one task to
-    finish them. The plan is the same as if every route had been served in turn.
+    once, across the cluster. That repeats until what is left of a city is small enough for one
+    task to finish. The plan is the same as if every pair had been served in turn.
     """
-    routes = materialize(_open_routes(readings, radius_m))
+    stations = materialize(_unbalanced_stations(readings))
+    routes = materialize(_routes(stations, radius_m))
     plans = []
     while True:
-        sizes = routes.groupBy("city").count()
-        large = sizes.where(F.col("count") > max_routes_per_task).select("city")
+        large = large_groups(
+            stations.select("city").union(routes.select("city")), ["city"], max_rows_per_task
+        )
         if large.isEmpty():
-            return reduce(DataFrame.unionByName, plans, _serve_by_city(routes))
-        plans.append(_serve_by_city(routes.join(large, "city", "left_anti")))
-        routes = routes.join(large, "city", "left_semi")
-        plans.append(materialize(_serve_uncontested(routes)))
-        routes = materialize(_still_open(routes, plans[-1]))
-
-
-def _open_routes(readings: DataFrame, radius_m: float) -> DataFrame:
-    """Each pair of a station with a `surplus` and a nearby one with a `need`."""
-    half_full = F.shiftright(F.col("free_bikes") + F.col("empty_slots"), 1)
-    stations = materialize(
+            return reduce(DataFrame.unionByName, plans, _serve_by_city(stations, routes))
+        small = [rows.join(large, "city", "left_anti") for rows in (stations, routes)]
+        stations, routes = (rows.join(large, "city", "left_semi") for rows in (stations, routes))
+        moves = materialize(_serve_uncontested(stations, routes))
+        plans += [materialize(_serve_by_city(*small)), moves]
+        stations, routes = _what_is_left(stations, routes, moves)
+
+
+def _unbalanced_stations(readings: DataFrame) -> DataFrame:
+    """Each station that is not half full, with its `queue` and the `bikes` it gives or takes."""
+    excess = F.col("free_bikes") - F.shiftright(F.col("free_bikes") + F.col("empty_slots"), 1)
+    return (
         latest_counts(readings)
+        .where(excess != 0)
         .join(station_positions(readings), list(STATION))
-        .select(*STATION, *POSITION, (F.col("free_bikes") - half_full).alias("excess"))
+        .select(*STATION, *POSITION, (excess > 0).alias("gives"), F.abs(excess).alias("bikes"))
+        .withColumn("queue", F.concat_ws(" ", "gives", *POSITION, "city"))
     )
-    givers, takers = stations.where(F.col("excess") > 0), stations.where(F.col("excess") < 0)
-    return pairs_within(givers, takers, radius_m, same=["city"]).select(
-        "city",
-        F.col("origin.station_id").alias("from_station"),
-        F.col("target.station_id").alias("to_station"),
-        F.floor("distance_m").alias("distance_m"),
-        F.col("origin.excess").alias("surplus"),
-        (-F.col("target.excess")).alias("need"),
+
+
+def _routes(stations: DataFrame, radius_m: float) -> DataFrame:
+    queues = stations.select("city", "queue", "gives", *POSITION).distinct()
+    pairs = pairs_within(queues.where("gives"), queues.where("NOT gives"), radius_m, same=["city"])
+    return pairs.selectExpr(
+        "city", "origin.queue AS origin", "target.queue AS target", "floor(distance_m) AS distance_m"
     )
 
 
-def _serve_uncontested(routes: DataFrame) -> DataFrame:
-    """The moves on routes that come first both at their origin and at their destination."""
-    route = F.struct(*_PRIORITY, F.least("surplus", "need").alias("bikes"))
+def _serve_uncontested(stations: DataFrame, routes: DataFrame) -> DataFrame:
+    """The moves on the routes that come first at both their ends.
+
+    Such a route empties the shorter queue, unless an equally long route shares one of its ends.
+    Then only the two stations in front are sure to be next.
+    """
+    queues = stations.groupBy("queue").agg(
+        F.min(F.struct("station_id", "bikes")).alias("front"), F.sum("bikes").alias("total")
+    )
+    described = materialize(
+        routes.join(queues.toDF("origin", "giver", "surplus"), "origin").join(
+            queues.toDF("target", "taker", "need"), "target"
+        )
+    )
+    route = F.struct("distance_m", "giver", "taker", "origin", "target", "surplus", "need")
 
     def first_at(end: str) -> DataFrame:
-        return routes.groupBy("city", end).agg(F.min(route).alias("route")).drop(end)
+        tiers = described.groupBy(end, "distance_m").agg(
+            F.struct(F.min(route).alias("route"), F.count("*").alias(f"{end}_ties")).alias("tier")
+        )
+        return tiers.groupBy(end).agg(F.min("tier").alias("tier")).select("tier.*")
 
-    both = first_at("from_station").join(first_at("to_station"), ["city", "route"], "left_semi")
-    return both.select("city", "route.*").select(*_MOVE_COLUMNS)
+    is_alone = (F.col("origin_ties") == 1) & (F.col("target_ties") == 1)
+    load = F.when(is_alone, F.least("route.surplus", "route.need")).otherwise(
+        F.least("route.giver.bikes", "route.taker.bikes")
+    )
+    loads = first_at("origin").join(first_at("target"), "route")
+    return _split_loads(materialize(loads.select("route.*", load.alias("load"))), stations)
 
 
-def _still_open(routes: DataFrame, moves: DataFrame) -> DataFrame:
-    """The routes that can move a bike after `moves`, in which no station occurs twice."""
-    for end, amount in (("from_station", "surplus"), ("to_station", "need")):
-        routes = (
-            routes.join(moves.select("city", end, "bikes"), ["city", end], "left")
-            .withColumn(amount, F.col(amount) - F.coalesce("bikes", F.lit(0)))
-            .where(F.col(amount) > 0)
-            .drop("bikes")
+def _split_loads(loads: DataFrame, stations: DataFrame) -> DataFrame:
+    """Number the bikes of both queues of each load, and pair the stations whose numbers overlap."""
+    banded = materialize(
+        stations.repartitionByRange("queue", "station_id").withColumn("band", F.spark_partition_id())
+    )
+    numbered = with_running_count(banded, ["queue"], "station_id", F.col("band"), F.col("bikes"))
+
+    def shares(end: str) -> DataFrame:
+        start = F.col("count_before")
+        stop = F.least(start + F.col("bikes"), "load")
+        stretches = F.sequence(*(F.shiftright(bike, _STRETCH_BITS) for bike in (start, stop - 1)))
+        return (
+            numbered.join(loads.withColumn("queue", F.col(end)), "queue")
+            .where(start < F.col("load"))
+            .select(
+                "city",
+                F.col("origin").alias("load_id"),
+                "distance_m",
+                F.explode(stretches).alias("stretch"),
+                F.struct("station_id", start.alias("start"), stop.alias("stop")).alias(end),
+            )
         )
-    return routes
 
-
-def _serve_by_city(routes: DataFrame) -> DataFrame:
-    return routes.groupBy("city").applyInPandas(_serve_in_turn, _MOVE_SCHEMA)
+    start, stop = F.greatest("origin.start", "target.start"), F.least("origin.stop", "target.stop")
+    return (
+        shares("origin")
+        .join(shares("target"), ["city", "load_id", "distance_m", "stretch"])
+        .where((start < stop) & (F.shiftright(start, _STRETCH_BITS) == F.col("stretch")))
+        .select(
+            "city",
+            F.col("origin.station_id").alias("from_station"),
+            F.col("target.station_id").alias("to_station"),
+            (stop - start).alias("bikes"),
+            "distance_m",
+        )
+    )
 
 
-def _serve_in_turn(routes: pd.DataFrame) -> pd.DataFrame:
-    routes = routes.sort_values(_PRIORITY)
-    surplus = dict(zip(routes.from_station, routes.surplus))
-    need = dict(zip(routes.to_station, routes.need))
-    moved = []
-    for giver, taker in zip(routes.from_station, routes.to_station):
-        bikes = min(surplus[giver], need[taker])
-        surplus[giver] -= bikes
-        need[taker] -= bikes
-        moved.append(bikes)
-    routes["bikes"] = moved
-    return routes.loc[routes.bikes > 0, _MOVE_COLUMNS]
+def _what_is_left(
+    stations: DataFrame, routes: DataFrame, moves: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The stations and routes that can still move a bike after `moves`."""
+    ends = F.explode(F.array("from_station", "to_station")).alias("station_id")
+    moved = moves.select("city", ends, "bikes").groupBy(*STATION).agg(F.sum("bikes").alias("moved"))
+    stations = materialize(
+        stations.join(moved, list(STATION), "left")
+        .withColumn("bikes", F.col("bikes") - F.coalesce("moved", F.lit(0)))
+        .where(F.col("bikes") > 0)
+        .drop("moved")
+    )
+    for end in ("origin", "target"):
+        routes = routes.join(stations.select(F.col("queue").alias(end)), end, "left_semi")
+    routes = materialize(routes)
+    reachable = routes.select(F.explode(F.array("origin", "target")).alias("queue")).distinct()
+    return materialize(stations.join(reachable, "queue", "left_semi")), routes
+
+
+def _serve_by_city(stations: DataFrame, routes: DataFrame) -> DataFrame:
+    return stations.groupBy("city").cogroup(routes.groupBy("city")).applyInPandas(_serve, _MOVES)
+
+
+def _serve(key: tuple, stations: pd.DataFrame, routes: pd.DataFrame) -> pd.DataFrame:
+    """Serve one city's routes in turn. A route is put back whenever its front stations change."""
+    bikes = dict(zip(stations.station_id, stations.bikes))
+    queues = defaultdict(deque)
+    for station_id, queue in sorted(zip(stations.station_id, stations.queue)):
+        queues[queue].append(station_id)
+
+    turns = sorted((d, "", "", o, t) for d, o, t in zip(routes.distance_m, routes.origin, routes.target))
+    moves = []
+    while turns:
+        distance, giver, taker, origin, target = heapq.heappop(turns)
+        givers, takers = queues[origin], queues[target]
+        if givers and takers and (giver, taker) == (givers[0], takers[0]):
+            load = min(bikes[giver], bikes[taker])
+            moves.append((*key, giver, taker, load, distance))
+            for queue in (givers, takers):
+                bikes[queue[0]] -= load
+                if not bikes[queue[0]]:
+                    queue.popleft()
+        if givers and takers:
+            heapq.heappush(turns, (distance, givers[0], takers[0], origin, target))
+    return pd.DataFrame(moves)

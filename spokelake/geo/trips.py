@@ -2,41 +2,52 @@
 
 from __future__ import annotations
 
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokelake.activity.daily import station_flows
 from spokelake.geo.positions import station_positions
 from spokelake.operators.proximity import pairs_within
+from spokelake.operators.rows import large_groups
 from spokelake.schemas import STATION
 from spokelake.scratch import materialize
 
+# The task code below travels with the job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The most routes of one city that a single task fits.
+MAX_ROUTES_PER_TASK = 500_000
+
+_ROUTE = ["city", "from_station", "to_station", "distance_m"]
+
 
 def trip_flow_estimate(
-    readings: DataFrame, radius_m: float = 1500, decay_m: float = 500, iterations: int = 10
+    readings: DataFrame,
+    radius_m: float = 1500,
+    decay_m: float = 500,
+    iterations: int = 10,
+    max_routes_per_task: int = MAX_ROUTES_PER_TASK,
 ) -> DataFrame:
     """Trips between nearby stations of a city, by a gravity model fitted to pickups and returns.
 
-    A route starts with the weight exp(-distance / decay_m). Each iteration scales the routes into
-    every station to its returns, and then the routes out of every station to its pickups.
+    A route starts with exp(-distance / decay_m) trips. Each iteration scales the routes into every
+    station to its returns, and then the routes out of every station to its pickups.
 
-    The routes are stored once and never rewritten: only one factor per station changes.
+    Cities are measured first. One that is small enough is fitted in a task after a single shuffle.
+    Larger ones are fitted across the cluster, with two joins per iteration.
     """
     if iterations < 1:
         raise ValueError("At least one iteration is needed")
     routes = materialize(_routes(readings, radius_m, decay_m))
-    leaving = routes.select("origin", F.lit(1.0).alias("factor")).distinct()
-    for _ in range(iterations):
-        arriving = _balance(routes, leaving, "target", "returns")
-        leaving = _balance(routes, arriving, "origin", "pickups")
-
-    arriving = materialize(arriving)
-    leaving = _balance(routes, arriving, "origin", "pickups")
-    trips = F.col("weight") * F.col("leaving") * F.col("arriving")
-    return (
-        routes.join(leaving.toDF("origin", "leaving"), "origin")
-        .join(arriving.toDF("target", "arriving"), "target")
-        .select("city", "from_station", "to_station", "distance_m", trips.alias("trips"))
+    large = large_groups(routes, ["city"], max_routes_per_task)
+    if large.isEmpty():
+        return _fit_by_city(routes, iterations)
+    return _fit_by_city(routes.join(large, "city", "left_anti"), iterations).unionByName(
+        _fit_by_joins(materialize(routes.join(large, "city", "left_semi")), iterations)
     )
 
 
@@ -58,18 +69,42 @@ def _routes(readings: DataFrame, radius_m: float, decay_m: float) -> DataFrame:
             F.col("origin.station_id").alias("from_station"),
             F.col("target.station_id").alias("to_station"),
             "distance_m",
+            F.exp(-F.col("distance_m") / decay_m).alias("trips"),
             "origin.pickups",
             "target.returns",
-            F.exp(-F.col("distance_m") / decay_m).alias("weight"),
             F.col("origin.number").alias("origin"),
             F.col("target.number").alias("target"),
         )
     )
 
 
+def _fit_by_city(routes: DataFrame, iterations: int) -> DataFrame:
+    def fit(city: pd.DataFrame) -> pd.DataFrame:
+        for _ in range(iterations):
+            for end, total in (("target", "returns"), ("origin", "pickups")):
+                city["trips"] *= city[total] / city.groupby(end)["trips"].transform("sum")
+        return city[[*_ROUTE, "trips"]]
+
+    return routes.groupBy("city").applyInPandas(fit, routes.select(*_ROUTE, "trips").schema)
+
+
+def _fit_by_joins(routes: DataFrame, iterations: int) -> DataFrame:
+    """The same fit without rewriting the routes: only one factor per station and end changes."""
+    leaving = routes.select("origin", F.lit(1.0).alias("factor")).distinct()
+    for _ in range(iterations):
+        arriving = materialize(_balance(routes, leaving, "target", "returns"))
+        leaving = _balance(routes, arriving, "origin", "pickups")
+    trips = F.col("trips") * F.col("leaving") * F.col("arriving")
+    return (
+        routes.join(leaving.toDF("origin", "leaving"), "origin")
+        .join(arriving.toDF("target", "arriving"), "target")
+        .select(*_ROUTE, trips.alias("trips"))
+    )
+
+
 def _balance(routes: DataFrame, other_end: DataFrame, end: str, total: str) -> DataFrame:
     """The `factor` per `end` that makes its routes sum to `total`, given those of the other end."""
-    scaled = F.sum(F.col("weight") * F.col("factor"))
+    scaled = F.sum(F.col("trips") * F.col("factor"))
     return (
         routes.join(other_end, other_end.columns[0])
         .groupBy(end)

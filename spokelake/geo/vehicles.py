@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokelake.functions.sphere import POSITION, distance_m, has_valid_position
@@ -11,7 +11,6 @@ from spokelake.ingestion.payloads import last_landed
 from spokelake.operators.proximity import pairs_within
 from spokelake.operators.rows import greatest_per
 from spokelake.operators.sequences import with_next
-from spokelake.scratch import materialize
 
 
 def vehicle_moves(vehicles: DataFrame, min_move_m: float = 100) -> DataFrame:
@@ -47,16 +46,8 @@ def stray_vehicles(networks: DataFrame, radius_m: float = 100) -> DataFrame:
     `networks` are typed payloads. A vehicle is compared with the stations of its own payload, and
     of a fetch that landed twice only the last copy counts.
     """
-    fetches = materialize(
-        networks.select(
-            "payload_id",
-            "network_id",
-            "fetched_at",
-            _fields_of("stations", *POSITION),
-            _fields_of("vehicles", "id", *POSITION),
-        )
-    )
-    with_vehicles = last_landed(fetches).where(F.array_size("vehicles") > 0)
+    fetches = last_landed(networks, stations=POSITION, vehicles=["id", *POSITION])
+    with_vehicles = fetches.where(F.array_size("vehicles") > 0)
     sightings = with_vehicles.select("*", F.inline("vehicles")).where(has_valid_position())
     docks = with_vehicles.select("payload_id", F.inline("stations")).where(has_valid_position())
 
@@ -77,8 +68,3 @@ def stray_vehicles(networks: DataFrame, radius_m: float = 100) -> DataFrame:
             F.count_distinct(stray_id).alias("stray_vehicles"),
         )
     )
-
-
-def _fields_of(entries: str, *names: str) -> Column:
-    narrowed = F.transform(entries, lambda entry: F.struct(*(entry[n].alias(n) for n in names)))
-    return narrowed.alias(entries)

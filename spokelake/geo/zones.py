@@ -7,13 +7,17 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokelake.functions.sphere import POSITION, grid_cell
+from spokelake.functions.sphere import POSITION, cartesian_m, distance_m, grid_cell
 from spokelake.geo.positions import station_positions
 from spokelake.operators.components import connected_components
-from spokelake.operators.proximity import pairs_within
+from spokelake.operators.joins import sliced_join
+from spokelake.operators.proximity import TARGETS_PER_SLICE, pairs_within
 from spokelake.schemas import STATION
 from spokelake.scratch import materialize
 
+# Leaves room for rounding, and for the ground being curved, wherever a bound replaces a distance.
+_MARGIN = 0.999
+
 
 def walkable_zones(readings: DataFrame, walk_m: float = 400) -> DataFrame:
     """Each station's zone: all stations reached by a chain of walks of at most `walk_m`.
@@ -24,15 +28,10 @@ def walkable_zones(readings: DataFrame, walk_m: float = 400) -> DataFrame:
     All stations in a grid cell whose diagonal is under one walk are linked, so the graph is one of
     such cells. Its degree is bounded however densely the stations stand.
     """
-    cell = grid_cell(0.999 * walk_m / math.sqrt(3))
+    cell = grid_cell(_MARGIN * walk_m / math.sqrt(3))
     stations = materialize(station_positions(readings).withColumn("node", cell))
     spots = stations.groupBy(*POSITION, "node").agg(F.count("*").alias("stations"))
-    reach = materialize(
-        pairs_within(spots.drop("stations"), spots, walk_m)
-        .groupBy("origin", F.col("target.node").alias("neighbor"))
-        .agg(F.sum("target.stations").alias("stations"))
-        .select("origin.*", "neighbor", "stations")
-    )
+    reach = materialize(_stations_in_reach(spots, walk_m))
     links = reach.groupBy(*POSITION).agg((F.sum("stations") - 1).alias("links"))
 
     members = stations.join(connected_components(reach.select("node", "neighbor")), "node")
@@ -50,3 +49,41 @@ def walkable_zones(readings: DataFrame, walk_m: float = 400) -> DataFrame:
             "links",
         )
     )
+
+
+def _stations_in_reach(spots: DataFrame, walk_m: float) -> DataFrame:
+    """Per spot and `neighbor` cell, how many of that cell's `stations` are within one walk.
+
+    The box around a cell's stations mostly lies wholly within the walk or wholly beyond it. Only
+    where the limit cuts through the box are its spots measured one by one.
+    """
+    cells = spots.groupBy("node").agg(
+        F.sum("stations").alias("stations"),
+        F.min(F.struct(*POSITION)).alias("member"),
+        F.array(*map(F.min, cartesian_m())).alias("low"),
+        F.array(*map(F.max, cartesian_m())).alias("high"),
+    )
+    around = pairs_within(
+        spots.drop("stations"), cells.select("*", "member.*").drop("member"), 2 * walk_m
+    ).select("origin", "origin.*", "target", F.col("target.node").alias("neighbor"))
+
+    box = F.col("target")
+    sides = [(box["low"][axis] - at, at - box["high"][axis]) for axis, at in enumerate(cartesian_m())]
+    nearest = F.sqrt(sum(F.greatest(*gaps, F.lit(0.0)) ** 2 for gaps in sides))
+    farthest = F.sqrt(sum(F.least(*gaps) ** 2 for gaps in sides))
+    touched = materialize(
+        around.where(_MARGIN * nearest <= walk_m).select(
+            "origin", "neighbor", "target.stations", (farthest <= _MARGIN * walk_m).alias("whole")
+        )
+    )
+
+    members = spots.select(F.col("node").alias("neighbor"), *POSITION, "stations")
+    cut = touched.where("NOT whole").select("origin", "neighbor")
+    measured = (
+        sliced_join(cut, members, ["neighbor"], TARGETS_PER_SLICE)
+        .where(distance_m(F.col("origin"), F.struct(*POSITION)) <= walk_m)
+        .groupBy("origin", "neighbor")
+        .agg(F.sum("stations").alias("stations"))
+    )
+    in_reach = touched.where("whole").drop("whole").unionByName(measured)
+    return in_reach.select("origin.*", "neighbor", "stations")

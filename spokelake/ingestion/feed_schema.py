@@ -28,7 +28,7 @@ SUMMARY = Record(
     Field("name", text),
     Field("href", text),
     Field("company", text_or_texts),
-    Field("location", LOCATION.read),
+    Field("location", LOCATION.sound),
     Field("gbfs_href", text, optional=True),
     Field("ebikes", boolean, optional=True),
 )
@@ -54,7 +54,7 @@ STATION_ENTRY = Record(
     Field("timestamp", text),
     Field("free_bikes", integer),
     Field("empty_slots", integer, optional=True),
-    Field("extra", EXTRA.read, optional=True),
+    Field("extra", EXTRA.sound, optional=True),
 )
 
 VEHICLE_ENTRY = Record(
@@ -69,11 +69,13 @@ VEHICLE_ENTRY = Record(
 # Each station and vehicle keeps its own verdict, so that a rejection can be explained.
 NETWORK = Record(
     *SUMMARY.fields,
-    Field("stations", entries(STATION_ENTRY.inspect)),
-    Field("vehicles", entries(VEHICLE_ENTRY.inspect), optional=True),
+    Field("stations", entries(STATION_ENTRY.inspected)),
+    Field("vehicles", entries(VEHICLE_ENTRY.inspected), optional=True),
 )
 
-CATALOG = Record(Field("networks", list_of(SUMMARY.read)))
+PAYLOAD = Record(Field("network", NETWORK.sound))
+
+CATALOG = Record(Field("networks", list_of(SUMMARY.sound)))
 
 FLAT_READING = Record(
     Field("station_id", text, preferred_key="id"),

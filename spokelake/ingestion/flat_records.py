@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokelake.functions.json_types import NOT_AN_OBJECT, parse_document
+from spokelake.functions.json_types import NOT_AN_OBJECT, decode_document
 from spokelake.functions.times import parse_iso_time, utc_date
 from spokelake.ingestion.feed_schema import FLAT_READING
 from spokelake.operators.rows import with_column_once
@@ -18,9 +18,10 @@ def check_flat_records(records: DataFrame) -> DataFrame:
     `bad_field` is the first field that fails, `line` if the text is no JSON object, and null for a
     good record. The raw columns are null for a bad one. Nothing is defaulted or repaired.
     """
-    inspected = with_column_once(
-        records, "record", FLAT_READING.inspect(parse_document(F.col("line")))
-    ).select(*records.columns, "record.bad_field", "record.fields.*")
+    document = decode_document(F.col("line"), FLAT_READING.inspected)
+    inspected = with_column_once(records, "document", document).select(
+        *records.columns, "document.is_json", "document.value.bad_field", "document.value.fields.*"
+    )
     typed = inspected.withColumns(
         {"ingestion_timestamp": parse_iso_time("ingestion_timestamp"), "extra": F.to_json("extra")}
     ).withColumn("date", utc_date("ingestion_timestamp"))
@@ -29,7 +30,7 @@ def check_flat_records(records: DataFrame) -> DataFrame:
     order = [field.name for field in FLAT_READING.fields]
     found = F.col("bad_field")
     bad_field = (
-        F.when(found == NOT_AN_OBJECT, "line")
+        F.when(~F.col("is_json") | (found == NOT_AN_OBJECT), "line")
         .when(found.isin(order[: order.index("ingestion_timestamp")]), found)
         .when(F.col("ingestion_timestamp").isNull(), "ingestion_timestamp")
         .otherwise(found)

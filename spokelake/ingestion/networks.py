@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import cache
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokelake.functions.json_types import bind, parse_document
+from spokelake.functions.json_types import decode_document
 from spokelake.ingestion.feed_schema import CATALOG
 from spokelake.ingestion.payloads import summary_columns
 from spokelake.operators.rows import with_column_once
@@ -55,10 +53,11 @@ def decode_catalogs(catalogs: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("body").isNull(), "fetch")
         .when(~F.col("document.is_json"), "json")
-        .when(F.col("document.networks").isNull(), "schema")
+        .when(F.col("document.value").isNull(), "schema")
     )
-    return with_column_once(catalogs, "document", _decoded_body()).select(
-        *catalogs.columns, "document.networks", reason.alias("reject_reason")
+    document = decode_document(F.col("body"), CATALOG.sound)
+    return with_column_once(catalogs, "document", document).select(
+        *catalogs.columns, "document.value.networks", reason.alias("reject_reason")
     )
 
 
@@ -107,14 +106,3 @@ def network_directory(entries: DataFrame, listed: DataFrame, payloads: DataFrame
             "payloads",
         )
     )
-
-
-@cache
-def _decoded_body() -> Column:
-    return bind(
-        parse_document(F.col("body")),
-        lambda document: F.struct(
-            document.isNotNull().alias("is_json"),
-            CATALOG.read(document)["networks"].alias("networks"),
-        ),
-    )

@@ -6,15 +6,17 @@ The other functions take its result.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokelake.functions.json_types import bind, parse_document
+from spokelake.functions.json_types import decode_document
 from spokelake.functions.times import slot_number, slot_start, utc_text
-from spokelake.ingestion.feed_schema import NETWORK
+from spokelake.ingestion.feed_schema import PAYLOAD
 from spokelake.operators.rows import explode_labelled, with_column_once
+from spokelake.scratch import materialize
 
 
 def was_fetched() -> Column:
@@ -30,7 +32,7 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
     each list entry names its own `bad_field`.
     """
     decoded = with_column_once(payloads, "document", _decoded_body())
-    network = F.col("document.network")
+    network = F.col("document.value.network")
     reason = (
         F.when(~was_fetched(), "fetch")
         .when(~F.col("document.is_json"), "json")
@@ -66,10 +68,21 @@ def summary_columns(summary: Column) -> list[Column]:
     ]
 
 
-def last_landed(payloads: DataFrame) -> DataFrame:
-    """Of a fetch that landed more than once, only the rows with the highest `payload_id`."""
-    last = payloads.groupBy("network_id", "fetched_at").agg(F.max("payload_id").alias("payload_id"))
-    return payloads.join(last.select("payload_id"), "payload_id", "left_semi")
+def last_landed(networks: DataFrame, **entry_fields: Sequence[str]) -> DataFrame:
+    """One of the `typed_networks` per fetch: of several copies, that with the highest id.
+
+    Only the named lists, with the named fields, are kept. They are stored before the copies are
+    compared, so that no payload is decoded twice.
+    """
+
+    def narrowed(entries: str, fields: Sequence[str]) -> Column:
+        return F.transform(entries, lambda entry: F.struct(*(entry[f].alias(f) for f in fields)))
+
+    fetch = ["network_id", "fetched_at"]
+    lists = [narrowed(entries, fields).alias(entries) for entries, fields in entry_fields.items()]
+    copies = materialize(networks.select("payload_id", *fetch, *lists))
+    last = copies.groupBy(*fetch).agg(F.max("payload_id").alias("payload_id"))
+    return copies.join(last, "payload_id", "left_semi")
 
 
 def flatten_vehicles(decoded: DataFrame) -> DataFrame:
@@ -123,13 +136,7 @@ def ingest_summary(decoded: DataFrame) -> DataFrame:
 
 @cache
 def _decoded_body() -> Column:
-    return bind(
-        parse_document(F.when(was_fetched(), F.col("body"))),
-        lambda document: F.struct(
-            document.isNotNull().alias("is_json"),
-            NETWORK.read(F.try_variant_get(document, "$.network", "variant")).alias("network"),
-        ),
-    )
+    return decode_document(F.when(was_fetched(), F.col("body")), PAYLOAD.sound)
 
 
 def _any_broken(inspected: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokelake.ingestion import flat_records, networks, payloads, stations
+from spokelake.ingestion.inputs import read_decoded_payloads, read_listed_networks
 from spokelake.ingestion.quarantine import Quarantine, body_if_rejected
 from spokelake.operators.rows import with_column_once
 from spokelake.scratch import materialize, scratch_location
@@ -17,16 +18,6 @@ from spokelake.sources.tables import read_payloads, read_table
 log = logging.getLogger(__name__)
 
 
-def read_decoded_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed payload with its typed content and its verdict."""
-    return payloads.decode_payloads(read_payloads(spark, data_dir))
-
-
-def read_listed_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The networks that any user's list names."""
-    return networks.listed_networks(read_table(spark, data_dir, "network_lists"))
-
-
 def select_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payloads of listed networks, whether or not they are sound."""
     listed = read_listed_networks(spark, data_dir)
@@ -64,6 +55,11 @@ def normalize_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.drop("network_id", "extra")
 
 
+def normalization_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each network's stations needed a default or a repair, per day."""
+    return stations.normalization_audit(read_decoded_payloads(spark, data_dir))
+
+
 def encode_extra(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's details as they are stored, beside what a consumer reads back from them."""
     readings = stations.normalize_stations(read_decoded_payloads(spark, data_dir))

@@ -6,7 +6,7 @@ WITH entries AS (
     FROM ${payload_verdicts}
 ), converted AS (
     SELECT *,
-           [try_cast(item AS BIGINT)
+           [coalesce(try_cast(item AS BIGINT), try_cast(json_extract_string(item, '$') AS BIGINT))
             FOR item IN json_extract(entry, ['free_bikes', 'empty_slots'])] AS counts,
            [if(json_type(item) = 'VARCHAR', item, to_json(try_cast(item AS BIGINT)))
             FOR item IN json_extract((entry -> 'extra'),
@@ -28,11 +28,12 @@ SELECT payload_id, entry_no, network_id, reject_reason,
            'renting', mixed[1],
            'returning', mixed[2],
            'last_updated', mixed[3],
-           'has_ebikes', try_cast(entry -> '$.extra.has_ebikes' AS BOOLEAN),
+           'has_ebikes', (entry ->> '$.extra.has_ebikes') IN ('true', '1', '1.0'),
            'ebikes', mixed[4],
            'payment', (entry -> '$.extra.payment'),
-           'payment_terminal', try_cast(coalesce(entry -> '$.extra."payment-terminal"',
-                                                 entry -> '$.extra.payment_terminal') AS BOOLEAN),
+           'payment_terminal', (coalesce(entry -> '$.extra."payment-terminal"',
+                                         entry -> '$.extra.payment_terminal') ->> '$')
+                               IN ('true', '1', '1.0'),
            'slots', mixed[5],
            'rental_uris', json_normalize(entry -> '$.extra.rental_uris')::JSON
        )::VARCHAR END AS extra,

@@ -8,4 +8,4 @@ SELECT network ->> 'name' AS name,
        try_cast(network ->> '$.location.latitude' AS DOUBLE) AS latitude,
        try_cast(network ->> '$.location.longitude' AS DOUBLE) AS longitude,
        network ->> 'gbfs_href' AS gbfs_href,
-       try_cast(network -> 'ebikes' AS BOOLEAN) AS ebikes
+       (network ->> 'ebikes') IN ('true', '1', '1.0') AS ebikes

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokelake.functions.times import utc_date
+from spokelake.functions.times import parse_iso_time, utc_date
 
 _PADDED_INTEGER = r"(?U)^\s*([+-]?[0-9]+)\s*\z"
 
@@ -84,6 +84,26 @@ def salvage_stations(decoded: DataFrame) -> DataFrame:
     return _to_raw_rows(flatten_stations(with_bad_entry))
 
 
+def normalization_audit(decoded: DataFrame) -> DataFrame:
+    """Per network and day, how many accepted station entries ingestion had to fill in or repair.
+
+    The marts cannot tell these from reported values. A station whose docks were defaulted, for
+    one, is counted as full.
+    """
+    station = F.col("station")
+    entries = flatten_stations(decoded.where("accepted")).withColumn(
+        "stored_time", repair_timestamp(station["timestamp"])
+    )
+    return entries.groupBy("network_id", utc_date("ingestion_timestamp").alias("date")).agg(
+        F.count("*").alias("entries"),
+        F.count_if(station["empty_slots"].isNull()).alias("defaulted_docks"),
+        F.count_if(declared_capacity(station).isNull()).alias("derived_capacities"),
+        F.count_if(F.col("stored_time") != station["timestamp"]).alias("repaired_times"),
+        F.count_if(parse_iso_time("stored_time").isNull()).alias("unusable_times"),
+        F.count_if(station["extra"].isNull()).alias("without_extra"),
+    )
+
+
 def _to_raw_rows(entries: DataFrame) -> DataFrame:
     reading = F.when(F.col("bad_field").isNull(), reading_of(F.col("station")))
     return entries.withColumn("reading", reading).select(

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokelake.ingestion.payloads import last_landed
-from spokelake.ingestion.queries import read_decoded_payloads
-from spokelake.ingestion.stations import normalize_stations
+from spokelake.ingestion.inputs import read_decoded_payloads
+from spokelake.ingestion.payloads import typed_networks
 from spokelake.marts import core, estimates, rankings, services, staging, trends
 from spokelake.marts.summary import summarize
 from spokelake.scratch import materialize
@@ -56,16 +55,7 @@ def most_and_least_used_stations(spark: SparkSession, data_dir: str) -> DataFram
 
 def network_station_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily ranking of each network's stations, from the last accepted copy of each fetch."""
-    readings = normalize_stations(read_decoded_payloads(spark, data_dir)).selectExpr(
-        "payload_id",
-        "network_id",
-        "ingestion_timestamp AS fetched_at",
-        "date",
-        "station_id",
-        "free_bikes",
-        "empty_slots",
-    )
-    return rankings.network_station_ranking(last_landed(materialize(readings)))
+    return rankings.network_station_ranking(typed_networks(read_decoded_payloads(spark, data_dir)))
 
 
 def week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokelake.functions.times import utc_date
+from spokelake.ingestion.payloads import last_landed
+from spokelake.ingestion.stations import default_empty_slots
 from spokelake.marts.core import station_availability, weekly_trends
 from spokelake.operators.ranking import with_rate_rank
 from spokelake.operators.rows import explode_labelled
@@ -38,15 +41,23 @@ def most_and_least_used_stations(readings: DataFrame, places: int = 3) -> DataFr
     )
 
 
-def network_station_ranking(readings: DataFrame) -> DataFrame:
-    """Each station's daily availability and its rank within its `network_id`, emptiest first.
+def network_station_ranking(networks: DataFrame) -> DataFrame:
+    """Each station's daily availability and its rank within its network, emptiest first.
 
-    The city marts cannot give this, because the raw history pools the networks of a city.
+    The raw history pools the networks of a city, so this reads typed payloads instead. Of a fetch
+    that landed twice, only the last copy counts.
     """
-    bikes = F.sum("free_bikes")
-    daily = readings.groupBy("network_id", "date", "station_id").agg(
-        F.count("*").alias("reading_count"),
-        F.try_divide(bikes, bikes + F.sum("empty_slots")).alias("availability_rate"),
+    station = F.col("station")
+    fetches = last_landed(networks, stations=["id", "free_bikes", "empty_slots"])
+    bikes, docks = F.sum(station["free_bikes"]), F.sum(default_empty_slots(station))
+    daily = (
+        fetches.withColumn("station", F.explode("stations"))
+        .withColumns({"date": utc_date("fetched_at"), "station_id": station["id"]})
+        .groupBy("network_id", "date", "station_id")
+        .agg(
+            F.count("*").alias("reading_count"),
+            F.try_divide(bikes, bikes + docks).alias("availability_rate"),
+        )
     )
     return with_rate_rank(daily, ["network_id", "date"], "availability_rate", "utilization_rank")
 

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokelake.functions.json_types import INTEGER_TEXT, entries, parse_document, scalar_texts, text
-from spokelake.operators.rows import with_column_once
+from spokelake.functions.json_types import (
+    Field,
+    Record,
+    decode_document,
+    entries,
+    text,
+    with_integer_members,
+)
 from spokelake.schemas import STATION
 from spokelake.scratch import materialize
 
@@ -16,9 +22,7 @@ def ebike_and_service_status(readings: DataFrame) -> DataFrame:
 
     A flag or count is known only if the feed gave it as an integer or as digits.
     """
-    fields = ("renting", "returning", "ebikes")
-    parsed = with_column_once(readings, "details", scalar_texts(F.col("extra"), fields))
-    status = parsed.withColumns({name: _known(F.col("details")[name]) for name in fields})
+    status = with_integer_members(readings, "extra", "renting", "returning", "ebikes")
     closed = F.col("renting") == 0
     counts_both = F.col("ebikes").isNotNull() & F.col("free_bikes").isNotNull()
     return status.groupBy("city", "date").agg(
@@ -45,9 +49,9 @@ def payment_coverage(readings: DataFrame) -> DataFrame:
         last_polls, last_polls.columns, "left_semi"
     )
 
-    payment = F.try_variant_get(parse_document(F.col("extra")), "$.payment", "variant")
+    details = decode_document(F.col("extra"), Record(Field("payment", entries(text))).sound)
     accepting = (
-        current.select(*STATION, F.explode(entries(text)(payment)).alias("listed"))
+        current.select(*STATION, F.explode(details["value"]["payment"]).alias("listed"))
         .select(*STATION, F.lower(F.trim("listed")).alias("method"))
         .where(F.col("method") != "")
         .groupBy("city", "method")
@@ -57,7 +61,3 @@ def payment_coverage(readings: DataFrame) -> DataFrame:
     return accepting.join(city_sizes, "city").select(
         "city", "method", "stations", (F.col("stations") / F.col("city_stations")).alias("share")
     )
-
-
-def _known(written: Column) -> Column:
-    return F.when(written.rlike(INTEGER_TEXT), written.try_cast("double"))

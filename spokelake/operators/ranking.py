@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokelake.operators.rows import large_groups
 from spokelake.scratch import materialize
 
 # The largest group that one task sorts as a whole.
@@ -62,7 +63,7 @@ def with_rate_rank(
     """
     rows = materialize(rows)
     sort_key = F.coalesce(rate, F.lit(-math.inf if nulls_first else math.inf))
-    if rows.groupBy(*keys).count().where(F.col("count") > max_sorted_group).isEmpty():
+    if large_groups(rows, keys, max_sorted_group).isEmpty():
         rank = F.rank().over(Window.partitionBy(*keys).orderBy(sort_key))
         return rows.withColumn(name, rank.cast("long"))
 

@@ -39,6 +39,11 @@ def greatest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*keys).agg(greatest).select(*keys, "greatest.*")
 
 
+def large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """The keys that have more than `limit` rows."""
+    return rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
+
+
 def first_per(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, place: str
 ) -> DataFrame:

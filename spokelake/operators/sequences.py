@@ -1,7 +1,7 @@
 """Operators on time-ordered rows that never sort a key's whole history in one task.
 
-Each works in two steps. The first handles one block of time per key. The second sees only the
-first and last item of every block and joins the blocks up. Times must be distinct within a key.
+Each works in two steps. The first handles one block of time per key. The second brings together
+only the first and last item of every block. Times must be distinct within a key.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokelake.functions.times import DAY, micros, micros_between, period_number
@@ -47,13 +47,14 @@ def runs(
     time: str,
     values: Sequence[str],
     max_gap: timedelta | None = None,
+    wanted: Column | None = None,
     block: timedelta = DAY,
 ) -> DataFrame:
     """One row per maximal run of a key's consecutive rows that agree in `values`.
 
     A pause longer than `max_gap` also ends a run. Besides `keys` and `values`, the result has
     `first_at` and `last_at`, the run's `length` in rows, and `next_at`, the time of the row that
-    follows it, or null.
+    follows it, or null. `wanted` is a filter on these columns that is applied as early as possible.
     """
     single_rows = rows.select(
         *keys,
@@ -67,8 +68,13 @@ def runs(
     )
     in_blocks = _join_pieces(pieces, [*keys, "_block"], values, max_gap)
     at_edge = (F.col("_run") == 1) | F.col("next_at").isNull()
-    across_blocks = _join_pieces(in_blocks.where(at_edge), keys, values, max_gap)
-    return in_blocks.where(~at_edge).drop("_block").unionByName(across_blocks).drop("_run")
+    wanted = F.lit(True) if wanted is None else wanted
+    # Runs at an edge leave their block to meet each other. The rest are final and stay in theirs.
+    regrouped = in_blocks.where(at_edge | wanted).withColumn(
+        "_block", F.when(~at_edge, F.col("_block"))
+    )
+    whole_runs = _join_pieces(regrouped, [*keys, "_block"], values, max_gap)
+    return whole_runs.where(wanted).drop("_block", "_run")
 
 
 def _join_pieces(

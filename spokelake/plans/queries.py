@@ -8,8 +8,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokelake.ingestion.inputs import read_listed_networks
 from spokelake.ingestion.quarantine import Quarantine
-from spokelake.ingestion.queries import read_listed_networks
 from spokelake.marts.audit import control_totals
 from spokelake.marts.conventions import CLOUD, LOCAL, Conventions
 from spokelake.plans import backfill
@@ -18,13 +18,13 @@ from spokelake.plans.scheduled_run import ingest_and_publish
 from spokelake.plans.warehouse import Warehouse
 from spokelake.schemas import EPOCH_READINGS, STATION
 from spokelake.scratch import scratch_location
-from spokelake.sources.queries import stored_history
 from spokelake.sources.raw_folder import RawFolder, log_manifest
 from spokelake.sources.tables import (
     read_major_cities,
     read_payloads,
     read_readings,
     read_table,
+    stored_history,
     table_location,
 )
 

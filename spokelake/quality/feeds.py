@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokelake.functions.json_types import json_kind, parse_document
+from spokelake.functions.json_types import decode_document, json_kind, unchecked
 from spokelake.ingestion.feed_schema import EXTRA
 from spokelake.ingestion.payloads import was_fetched
 from spokelake.operators.sequences import runs
@@ -35,14 +35,12 @@ def feed_schema_drift(payloads: DataFrame) -> DataFrame:
 
     Payloads that break the feed schema are included, as they are where drift shows first.
     """
-    stations = F.try_variant_get(
-        parse_document(F.col("body")), "$.network.stations", "array<variant>"
-    )
-    extra = F.try_variant_get("station", "$.extra", "map<string,variant>")
+    extras = unchecked("struct<network:struct<stations:array<struct<extra:map<string,variant>>>>>")
+    stations = decode_document(F.col("body"), extras)["value"]["network"]["stations"]
     return (
         payloads.where(was_fetched())
         .select("network_id", "fetched_at", F.explode(stations).alias("station"))
-        .select("network_id", "fetched_at", F.explode(extra).alias("extra_key", "value"))
+        .select("network_id", "fetched_at", F.explode("station.extra").alias("extra_key", "value"))
         .groupBy("network_id", "extra_key", json_kind(F.col("value")).alias("json_kind"))
         .agg(
             F.count("*").alias("entries"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokelake.ingestion.queries import read_decoded_payloads
+from spokelake.ingestion.inputs import read_decoded_payloads
 from spokelake.marts.queries import stage_readings
 from spokelake.quality import feeds, history, not_null
 from spokelake.scratch import materialize

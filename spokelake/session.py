@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -17,13 +18,19 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every Column makes wide expressions slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs that run many small plans, such as streams, would overflow the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_QUICK_PROCESS_START = "-Djdk.lang.Process.launchMechanism=VFORK"
+
 
 def local_settings(cores: int) -> dict[str, str]:
     """Settings for one machine, where inputs are small and listing a folder is cheap."""
     return {
         "spark.master": f"local[{cores}]",
+        # Without native libraries Hadoop starts a chmod process for every local file it writes.
+        "spark.driver.defaultJavaOptions": _QUICK_PROCESS_START if sys.platform == "linux" else "",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",

@@ -1,37 +1,50 @@
 """Migration of the Parquet files that the earlier, pandas-based loader wrote.
 
-Those files keep the ingestion time in nanoseconds, repeat city and date as text, and took their
-schema from their content, so a column that is null throughout a file has no type there.
+Each of those files holds one poll of one city and took its types from its content. Times are in
+nanoseconds, dates are text, a count with a gap is a double, and a column that is null throughout
+has no type at all. Spark's reader takes one schema for all files, so Arrow decodes them instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Iterator
 
-from spokelake.schemas import EPOCH_READINGS, STRING, schema
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from spokelake.schemas import EPOCH_READINGS
+from spokelake.scratch import materialize, scratch_scope
 from spokelake.sources.raw_folder import RawFolder
 from spokelake.sources.stores import with_microsecond_times
 
-_LEGACY_READINGS = schema(**{f.name: f.dataType for f in EPOCH_READINGS} | {"date": STRING})
-
 
-def migrate_legacy_files(spark: SparkSession, legacy_location: str, raw_location: str) -> None:
+def migrate_legacy_files(legacy_location: str, raw: RawFolder) -> None:
     """Copy every reading below `legacy_location` into a raw folder. The old files are only read.
 
-    Times are cut down to microseconds. A second run replaces the batches of the first.
+    A second run replaces the batches of the first.
+    """
+    with scratch_scope():
+        raw.replace_batches(materialize(read_legacy_files(raw.spark, legacy_location)))
+
+
+def read_legacy_files(spark: SparkSession, location: str) -> DataFrame:
+    """The readings of all old files below `location` as raw rows, with times cut to microseconds.
+
+    City and date come from inside the files, as the old folder names did not escape slashes.
     """
-    # Only the row-based reader accepts untyped columns. A session of its own keeps that setting
-    # from slowing down the caller's other queries.
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if session.conf.isModifiable(key):
-            session.conf.set(key, value)
-    session.conf.set("spark.sql.parquet.enableVectorizedReader", "false")
-
-    # City and date come from inside the files, as the old folder names did not escape slashes.
-    reader = session.read.schema(_LEGACY_READINGS).option("recursiveFileLookup", "true")
-    readings = with_microsecond_times(reader.parquet(legacy_location))
-    RawFolder(session, raw_location).replace_batches(
-        readings.withColumn("date", F.col("date").cast("date"))
+    wanted = to_arrow_schema(EPOCH_READINGS)
+
+    def decode(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in files:
+            for content in batch["content"]:
+                for rows in pq.ParquetFile(content.as_buffer()).iter_batches(use_threads=False):
+                    times = rows["ingestion_timestamp"].cast(pa.timestamp("ns", "UTC"))
+                    columns = dict(zip(rows.column_names, rows.columns), ingestion_timestamp=times)
+                    yield pa.record_batch(columns).select(wanted.names).cast(wanted)
+
+    files = spark.read.load(
+        location, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet"
     )
+    return with_microsecond_times(files.select("content").mapInArrow(decode, EPOCH_READINGS))

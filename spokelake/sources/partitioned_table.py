@@ -15,7 +15,6 @@ from pyspark.sql.types import StringType, StructType
 from spokelake.files import StoragePath
 from spokelake.scratch import materialize, scratch_scope
 
-# Up to this many partitions are named in a scan's filter; more are matched by a join.
 _MAX_NAMED_PARTITIONS = 5_000
 
 _JOURNAL = "_journal"
@@ -65,14 +64,7 @@ class PartitionedTable:
 
     def read_partitions(self, wanted: DataFrame) -> DataFrame:
         """The rows of every partition that a row of `wanted` belongs in."""
-        partitions = wanted.select(*self.partition_by).distinct()
-        label = F.concat_ws("/", *self.partition_by)
-        named = partitions.select(label).limit(_MAX_NAMED_PARTITIONS + 1).collect()
-        if len(named) <= _MAX_NAMED_PARTITIONS:
-            labels = [row[0] for row in named]
-            return self.read(name.split("/")[0] for name in labels).where(label.isin(labels))
-        values = partitions.select(self.partition_by[0]).distinct().collect()
-        return self.read(row[0] for row in values).join(partitions, self.partition_by, "left_semi")
+        return self._read_only(_Partitions(wanted, self.partition_by))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Without rows, nothing is created."""
@@ -98,12 +90,10 @@ class PartitionedTable:
             if self.stored_values():
                 keys = materialize(rows.select(*key).distinct())
                 clashes = self.read_partitions(keys).join(keys, key, "left_semi")
-                affected = materialize(clashes.select(*self.partition_by).distinct())
-                if not affected.isEmpty():
-                    kept = self.read_partitions(affected).join(keys, key, "left_anti")
-                    fresh = rows.join(affected, self.partition_by, "left_semi")
-                    self._rewrite(kept.unionByName(fresh))
-                    rows = rows.join(affected, self.partition_by, "left_anti")
+                if affected := _Partitions(clashes, self.partition_by):
+                    kept = self._read_only(affected).join(keys, key, "left_anti")
+                    self._rewrite(kept.unionByName(affected.inside(rows)))
+                    rows = affected.outside(rows)
             if not rows.isEmpty():
                 self._write(rows, "append")
 
@@ -115,22 +105,22 @@ class PartitionedTable:
         for name in (self._root / _JOURNAL).children():
             entry = self._root / _JOURNAL / name
             if (entry / _READY).exists() and not (entry / _APPLIED).exists():
-                self._apply(entry)
+                self._write(self.spark.read.parquet(entry.uri), "overwrite")
                 (entry / _APPLIED).touch()
 
+    def _read_only(self, partitions: _Partitions) -> DataFrame:
+        return partitions.inside(self.read(partitions.leading_values))
+
     def _rewrite(self, rows: DataFrame) -> None:
         """Make `rows` the content of their partitions, by way of the journal."""
         entry = self._root / _JOURNAL / uuid.uuid4().hex
         rows.write.parquet(entry.uri)
         (entry / _READY).touch()
-        self._apply(entry)
+        self._write(self.spark.read.schema(rows.schema).parquet(entry.uri), "overwrite")
         # The marker goes first, so that a half-removed entry is never taken for a whole one.
         (entry / _READY).remove()
         entry.remove()
 
-    def _apply(self, entry: StoragePath) -> None:
-        self._write(self.spark.read.parquet(entry.uri), "overwrite")
-
     def _write(self, rows: DataFrame, mode: str) -> None:
         """Write few files per partition: one per `file_no` if given, else as its size demands."""
         if "file_no" in rows.columns:
@@ -151,6 +141,41 @@ class PartitionedTable:
             raise StorageError(f"Could not write to {self.location}") from error
 
 
+class _Partitions:
+    """The partitions that some rows belong in.
+
+    Up to a limit they are held as names, which make a filter that skips all other folders. Beyond
+    it they stay a table, and only their first column narrows a scan.
+    """
+
+    def __init__(self, rows: DataFrame, columns: list[str]) -> None:
+        self._columns = columns
+        self._name = F.concat_ws("/", *columns)
+        distinct = rows.select(*columns).distinct()
+        named = distinct.select(self._name).limit(_MAX_NAMED_PARTITIONS + 1).collect()
+        self._names = [row[0] for row in named]
+        self._table = materialize(distinct) if len(named) > _MAX_NAMED_PARTITIONS else None
+
+    def __bool__(self) -> bool:
+        return bool(self._names)
+
+    @property
+    def leading_values(self) -> set[object]:
+        if self._table is None:
+            return {name.split("/")[0] for name in self._names}
+        return {row[0] for row in self._table.select(self._columns[0]).distinct().collect()}
+
+    def inside(self, rows: DataFrame) -> DataFrame:
+        if self._table is None:
+            return rows.where(self._name.isin(self._names))
+        return rows.join(self._table, self._columns, "left_semi").select(*rows.columns)
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        if self._table is None:
+            return rows.where(~self._name.isin(self._names))
+        return rows.join(self._table, self._columns, "left_anti").select(*rows.columns)
+
+
 def stored_columns_sql(schema: StructType, partition_by: Sequence[str]) -> list[str]:
     """A select list in schema order. Empty text in a folder name reads as null and is restored."""
     return [

@@ -13,7 +13,7 @@ from spokelake.scratch import materialize, scratch_location
 from spokelake.sources import feeds, stores
 from spokelake.sources.catalog import create_external_table
 from spokelake.sources.raw_folder import FOLDER, RawFolder, latest_per_batch, write_manifest
-from spokelake.sources.tables import read_major_cities, read_readings, read_table
+from spokelake.sources.tables import read_major_cities, read_readings, read_table, stored_history
 from spokelake.sources.transports import RecordedTransport
 
 
@@ -99,10 +99,3 @@ def reconcile_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the local and the cloud store hold the same readings, per date and city."""
     bucket = read_table(spark, data_dir, "bucket_readings")
     return stores.reconcile_stores(read_readings(spark, data_dir), bucket)
-
-
-def stored_history(spark: SparkSession, data_dir: str) -> RawFolder:
-    """A new raw folder that holds all the readings of a data folder."""
-    raw = RawFolder(spark, scratch_location(spark, "raw"))
-    raw.append(read_readings(spark, data_dir))
-    return raw

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokelake import schemas
+from spokelake.scratch import scratch_location
+from spokelake.sources.raw_folder import RawFolder
 
 TABLE_SCHEMAS = {
     "station_readings": schemas.RAW_READINGS,
@@ -43,3 +45,10 @@ def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_major_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `city` of each configured city that is marked as major."""
     return read_table(spark, data_dir, "service_cities").where("is_major").select("city")
+
+
+def stored_history(spark: SparkSession, data_dir: str) -> RawFolder:
+    """A new raw folder in the scratch area that holds all the readings of a data folder."""
+    raw = RawFolder(spark, scratch_location(spark, "raw"))
+    raw.append(read_readings(spark, data_dir))
+    return raw

@@ -10,11 +10,11 @@ import re
 from functools import cache
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+SQL_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 @cache
 def sql_definition(name: str) -> str:
     """The self-contained statement that computes `name` from the input tables."""
-    text = _FILES[name].read_text(encoding="utf-8")
+    text = SQL_FILES[name].read_text(encoding="utf-8")
     return re.sub(r"\$\{(\w+)\}", lambda use: f"(\n{sql_definition(use[1])})", text)

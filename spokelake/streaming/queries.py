@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokelake.ingestion.inputs import read_listed_networks
 from spokelake.ingestion.quarantine import Quarantine
-from spokelake.ingestion.queries import read_listed_networks
 from spokelake.marts.audit import control_totals
 from spokelake.schemas import BATCH, PAYLOADS, STATION
 from spokelake.scratch import scratch_location

@@ -34,7 +34,5 @@ def split_by(rows: DataFrame, position: Column, shares: Sequence[float]) -> list
     `position` is an integer that is never null. Rows with equal positions stay together.
     """
     cuts = rows.agg(F.percentile_approx(position.cast("double"), list(shares), 100)).first()[0]
-    if cuts is None:
-        return [rows]
-    bounds = [-math.inf, *cuts, math.inf]
+    bounds = [-math.inf, *(cuts or [0 for _ in shares]), math.inf]
     return [rows.where((position > low) & (position <= high)) for low, high in pairwise(bounds)]
