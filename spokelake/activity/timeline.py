@@ -16,7 +16,7 @@ from spokelake.functions.times import (
     slot_number,
     slot_start,
 )
-from spokelake.operators.rows import greatest_per
+from spokelake.operators.rows import greatest_per, latest_values
 from spokelake.operators.sequences import with_next
 from spokelake.schemas import STATION
 
@@ -40,7 +40,7 @@ def slot_readings(readings: DataFrame) -> DataFrame:
 
 def latest_counts(readings: DataFrame) -> DataFrame:
     """Each station's last usable counts, however old they are."""
-    return greatest_per(readings.where(has_usable_counts()), STATION, [POLLED_AT, *COUNTS])
+    return latest_values(readings.where(has_usable_counts()), STATION, POLLED_AT, COUNTS)
 
 
 def resample_half_hours(readings: DataFrame, max_age: timedelta = timedelta(hours=2)) -> DataFrame:

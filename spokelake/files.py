@@ -17,6 +17,11 @@ class StoragePath:
     def __truediv__(self, name: str) -> StoragePath:
         return StoragePath(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
+    def absolute(self) -> str:
+        """The full URI, with a relative path resolved as Spark's readers and writers resolve it."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)

@@ -104,7 +104,7 @@ def neighbor_correlations(
         )
         .where(F.col("station_a") < F.col("station_b"))
     )
-    days = _daily_series(readings)
+    days = materialize(_daily_series(readings))
     both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
     correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     return (

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from spokelake.functions.sphere import POSITION, has_valid_position
-from spokelake.operators.rows import greatest_per
+from spokelake.operators.rows import latest_values
 from spokelake.schemas import STATION
 
 
 def station_positions(readings: DataFrame) -> DataFrame:
     """Each station's last valid coordinates. Stations that never had any are left out."""
     placed = readings.where(has_valid_position())
-    latest = greatest_per(placed, STATION, ["ingestion_timestamp", *POSITION])
-    return latest.select(*STATION, *POSITION)
+    return latest_values(placed, STATION, "ingestion_timestamp", POSITION)

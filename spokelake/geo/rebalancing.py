@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from spokelake.activity.timeline import latest_counts
 from spokelake.functions.sphere import POSITION
 from spokelake.geo.positions import station_positions
-from spokelake.operators.proximity import pairs_within
+from spokelake.operators.proximity import pairs_within, search_radii
 from spokelake.operators.ranking import with_running_count
 from spokelake.operators.rows import large_groups
 from spokelake.schemas import STATION
@@ -46,24 +46,18 @@ def rebalancing_plan(
     Pairs are served from the nearest, in whole metres, then by station ids. Each moves as many
     bikes as its origin can still spare and its destination still needs.
 
-    A route that comes first at both its ends depends on no other, so all such routes are served at
-    once, across the cluster. That repeats until what is left of a city is small enough for one
-    task to finish. The plan is the same as if every pair had been served in turn.
+    Where stations are crowded, the short routes are served before the longer ones are looked for,
+    by when most of the crowd is balanced. The plan is that of serving every pair in turn.
     """
     stations = materialize(_unbalanced_stations(readings))
-    routes = materialize(_routes(stations, radius_m))
+    *narrow_radii, _ = search_radii(stations.select(*POSITION).distinct(), radius_m)
     plans = []
-    while True:
-        large = large_groups(
-            stations.select("city").union(routes.select("city")), ["city"], max_rows_per_task
-        )
-        if large.isEmpty():
-            return reduce(DataFrame.unionByName, plans, _serve_by_city(stations, routes))
-        small = [rows.join(large, "city", "left_anti") for rows in (stations, routes)]
-        stations, routes = (rows.join(large, "city", "left_semi") for rows in (stations, routes))
-        moves = materialize(_serve_uncontested(stations, routes))
-        plans += [materialize(_serve_by_city(*small)), moves]
-        stations, routes = _what_is_left(stations, routes, moves)
+    for radius in sorted({int(radius) for radius in narrow_radii} - {0}):
+        routes = _routes(stations, radius).where(F.col("distance_m") < radius)
+        plans.append(materialize(_serve_routes(stations, routes, max_rows_per_task)))
+        stations = materialize(_still_unbalanced(stations, plans[-1]))
+    rest = _serve_routes(stations, _routes(stations, radius_m), max_rows_per_task)
+    return reduce(DataFrame.unionByName, plans, rest)
 
 
 def _unbalanced_stations(readings: DataFrame) -> DataFrame:
@@ -86,6 +80,35 @@ def _routes(stations: DataFrame, radius_m: float) -> DataFrame:
     )
 
 
+def _serve_routes(stations: DataFrame, routes: DataFrame, max_rows_per_task: int) -> DataFrame:
+    """The moves on all the given routes.
+
+    A route that comes first at both its ends depends on no other, so all such routes are served at
+    once, across the cluster. That repeats until one task can finish what is left of a city.
+    """
+    plans = []
+    while True:
+        routes = materialize(routes)
+        ends = routes.select(F.explode(F.array("origin", "target")).alias("queue")).distinct()
+        stations = stations.join(ends, "queue", "left_semi")
+        cities = stations.select("city").union(routes.select("city"))
+        large = materialize(large_groups(cities, ["city"], max_rows_per_task))
+        if large.isEmpty():
+            return reduce(DataFrame.unionByName, plans, _serve_by_city(stations, routes))
+
+        small = [rows.join(large, "city", "left_anti") for rows in (stations, routes)]
+        stations, routes = (rows.join(large, "city", "left_semi") for rows in (stations, routes))
+        # Ranges of station ids number each queue's bikes without one task holding the queue.
+        in_ranges = stations.repartitionByRange("queue", "station_id")
+        stations = materialize(in_ranges.withColumn("band", F.spark_partition_id()))
+        moves = materialize(_serve_uncontested(stations, routes))
+        plans += [materialize(_serve_by_city(*small)), moves]
+
+        stations = materialize(_still_unbalanced(stations, moves))
+        for end in ("origin", "target"):
+            routes = routes.join(stations.select("queue").distinct().toDF(end), end, "left_semi")
+
+
 def _serve_uncontested(stations: DataFrame, routes: DataFrame) -> DataFrame:
     """The moves on the routes that come first at both their ends.
 
@@ -118,10 +141,7 @@ def _serve_uncontested(stations: DataFrame, routes: DataFrame) -> DataFrame:
 
 def _split_loads(loads: DataFrame, stations: DataFrame) -> DataFrame:
     """Number the bikes of both queues of each load, and pair the stations whose numbers overlap."""
-    banded = materialize(
-        stations.repartitionByRange("queue", "station_id").withColumn("band", F.spark_partition_id())
-    )
-    numbered = with_running_count(banded, ["queue"], "station_id", F.col("band"), F.col("bikes"))
+    numbered = with_running_count(stations, ["queue"], "station_id", F.col("band"), F.col("bikes"))
 
     def shares(end: str) -> DataFrame:
         start = F.col("count_before")
@@ -154,23 +174,15 @@ def _split_loads(loads: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def _what_is_left(
-    stations: DataFrame, routes: DataFrame, moves: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The stations and routes that can still move a bike after `moves`."""
+def _still_unbalanced(stations: DataFrame, moves: DataFrame) -> DataFrame:
     ends = F.explode(F.array("from_station", "to_station")).alias("station_id")
     moved = moves.select("city", ends, "bikes").groupBy(*STATION).agg(F.sum("bikes").alias("moved"))
-    stations = materialize(
+    return (
         stations.join(moved, list(STATION), "left")
         .withColumn("bikes", F.col("bikes") - F.coalesce("moved", F.lit(0)))
         .where(F.col("bikes") > 0)
         .drop("moved")
     )
-    for end in ("origin", "target"):
-        routes = routes.join(stations.select(F.col("queue").alias(end)), end, "left_semi")
-    routes = materialize(routes)
-    reachable = routes.select(F.explode(F.array("origin", "target")).alias("queue")).distinct()
-    return materialize(stations.join(reachable, "queue", "left_semi")), routes
 
 
 def _serve_by_city(stations: DataFrame, routes: DataFrame) -> DataFrame:
@@ -184,7 +196,8 @@ def _serve(key: tuple, stations: pd.DataFrame, routes: pd.DataFrame) -> pd.DataF
     for station_id, queue in sorted(zip(stations.station_id, stations.queue)):
         queues[queue].append(station_id)
 
-    turns = sorted((d, "", "", o, t) for d, o, t in zip(routes.distance_m, routes.origin, routes.target))
+    ends = zip(routes.distance_m, routes.origin, routes.target)
+    turns = sorted((distance, "", "", origin, target) for distance, origin, target in ends)
     moves = []
     while turns:
         distance, giver, taker, origin, target = heapq.heappop(turns)

@@ -43,7 +43,7 @@ def trip_flow_estimate(
     if iterations < 1:
         raise ValueError("At least one iteration is needed")
     routes = materialize(_routes(readings, radius_m, decay_m))
-    large = large_groups(routes, ["city"], max_routes_per_task)
+    large = materialize(large_groups(routes, ["city"], max_routes_per_task))
     if large.isEmpty():
         return _fit_by_city(routes, iterations)
     return _fit_by_city(routes.join(large, "city", "left_anti"), iterations).unionByName(

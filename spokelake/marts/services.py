@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokelake.activity.timeline import POLLED_AT
 from spokelake.functions.json_types import (
     Field,
     Record,
@@ -13,6 +14,7 @@ from spokelake.functions.json_types import (
     text,
     with_integer_members,
 )
+from spokelake.operators.rows import latest_rows
 from spokelake.schemas import STATION
 from spokelake.scratch import materialize
 
@@ -40,24 +42,18 @@ def ebike_and_service_status(readings: DataFrame) -> DataFrame:
 
 def payment_coverage(readings: DataFrame) -> DataFrame:
     """Per city and payment method, the stations whose last poll lists it, and their share."""
-    poll = "ingestion_timestamp"
-    last_polls = materialize(readings.groupBy(*STATION).agg(F.max(poll).alias(poll)))
-    # Most stations share a few last polls. Matching those times first spares the history's wide
-    # `extra` column the shuffle by station.
-    poll_times = materialize(last_polls.select(poll).distinct())
-    current = readings.join(poll_times, poll, "left_semi").join(
-        last_polls, last_polls.columns, "left_semi"
-    )
-
     details = decode_document(F.col("extra"), Record(Field("payment", entries(text))).sound)
-    accepting = (
-        current.select(*STATION, F.explode(details["value"]["payment"]).alias("listed"))
+    methods = materialize(
+        latest_rows(readings.select(*STATION, POLLED_AT, "extra"), STATION, POLLED_AT)
+        .select(*STATION, F.explode_outer(details["value"]["payment"]).alias("listed"))
         .select(*STATION, F.lower(F.trim("listed")).alias("method"))
-        .where(F.col("method") != "")
-        .groupBy("city", "method")
-        .agg(F.count_distinct("station_id").alias("stations"))
+        .distinct()
     )
-    city_sizes = last_polls.groupBy("city").agg(F.count("*").alias("city_stations"))
-    return accepting.join(city_sizes, "city").select(
-        "city", "method", "stations", (F.col("stations") / F.col("city_stations")).alias("share")
+    city_sizes = methods.groupBy("city").agg(F.count_distinct("station_id").alias("city_stations"))
+    return (
+        methods.where(F.col("method") != "")
+        .groupBy("city", "method")
+        .agg(F.count("*").alias("stations"))
+        .join(city_sizes, "city")
+        .selectExpr("city", "method", "stations", "stations / city_stations AS share")
     )

@@ -9,22 +9,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokelake.functions.availability import tally, totals
 from spokelake.functions.times import utc_hour
-from spokelake.quality.not_null import null_counts
+from spokelake.quality.not_null import null_counts, summed_null_counts
 
 
 def summarize(staged: DataFrame, station_key: Sequence[str] = ("station_id", "name")) -> DataFrame:
     """The summary of staged readings. `is_station_day` tells its two kinds of row apart."""
     day = ["city", "date"]
-    hour = utc_hour("station_timestamp")
     readings = (
         tally(staged)
-        .withColumn("hour_of_day", hour)
-        .withColumn("hour_bit", F.expr("shiftleft(1, int(hour_of_day))"))
+        .withColumn("hour_of_day", utc_hour("station_timestamp"))
+        .withColumn("hours_seen", F.expr("shiftleft(1, int(hour_of_day))"))
     )
     return readings.groupingSets(
         [[*day, *station_key], [*day, "hour_of_day"]], *day, *station_key, "hour_of_day"
@@ -32,12 +31,25 @@ def summarize(staged: DataFrame, station_key: Sequence[str] = ("station_id", "na
         (F.grouping("hour_of_day") == 1).alias("is_station_day"),
         *totals(),
         *null_counts(),
-        F.bit_or("hour_bit").alias("hours_seen"),
-        F.max("station_timestamp").alias("station_timestamp"),
-        F.max("ingestion_timestamp").alias("ingestion_timestamp"),
+        *_times_seen(),
     )
 
 
+def merge_summaries(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The summary of the readings of two summaries together."""
+    keys = ["city", "date", "station_id", "name", "hour_of_day", "is_station_day"]
+    both = one.unionByName(other)
+    return both.groupBy(*keys).agg(*totals(), *summed_null_counts(), *_times_seen())
+
+
 def station_days(summary: DataFrame) -> DataFrame:
     """The summary's rows per station and day, which stand in for readings in the daily marts."""
     return summary.where("is_station_day")
+
+
+def _times_seen() -> list[Column]:
+    return [
+        F.bit_or("hours_seen").alias("hours_seen"),
+        F.max("station_timestamp").alias("station_timestamp"),
+        F.max("ingestion_timestamp").alias("ingestion_timestamp"),
+    ]

@@ -66,7 +66,7 @@ def nearest_within(
     target, by its columns in order. Where targets are crowded, the search starts narrow and widens
     only for spots that still lack neighbours, so the pairs examined grow linearly with the input.
     """
-    *narrow_radii, widest = _search_radii(targets, radius_m, targets_per_slice)
+    *narrow_radii, widest = search_radii(targets, radius_m, targets_per_slice)
     settled = []
     for radius in narrow_radii:
         found = _nearest(spots, targets, count, radius, targets_per_slice)
@@ -77,15 +77,9 @@ def nearest_within(
     return reduce(DataFrame.unionByName, settled, rest)
 
 
-def _nearest(
-    spots: DataFrame, targets: DataFrame, count: int, radius_m: float, targets_per_slice: int
-) -> DataFrame:
-    pairs = pairs_within(spots, targets, radius_m, targets_per_slice=targets_per_slice)
-    flat = pairs.select("origin.latitude", "origin.longitude", "target", "distance_m")
-    return first_per(flat, POSITION, ["distance_m", "target"], count, "place").drop("place")
-
-
-def _search_radii(targets: DataFrame, radius_m: float, targets_per_slice: int) -> list[float]:
+def search_radii(
+    targets: DataFrame, radius_m: float, targets_per_slice: int = TARGETS_PER_SLICE
+) -> list[float]:
     """Growing radii, from the widest one whose grid has no crowded cell up to `radius_m`."""
     radii = [radius_m / _SEARCH_WIDENING**step for step in range(_SEARCH_STEPS)]
     sides = F.array(*(F.lit(_cell_side(radius)) for radius in radii))
@@ -100,6 +94,14 @@ def _search_radii(targets: DataFrame, radius_m: float, targets_per_slice: int) -
     return sorted(radii[: last_crowded + 2])
 
 
+def _nearest(
+    spots: DataFrame, targets: DataFrame, count: int, radius_m: float, targets_per_slice: int
+) -> DataFrame:
+    pairs = pairs_within(spots, targets, radius_m, targets_per_slice=targets_per_slice)
+    flat = pairs.select("origin.latitude", "origin.longitude", "target", "distance_m")
+    return first_per(flat, POSITION, ["distance_m", "target"], count, "place").drop("place")
+
+
 def _cell_side(radius_m: float) -> float:
     """A little over the search diameter, so a search spans at most two cells on each axis."""
     return 2 * radius_m + 0.001

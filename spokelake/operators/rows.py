@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spokelake.scratch import materialize
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
@@ -39,6 +41,29 @@ def greatest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*keys).agg(greatest).select(*keys, "greatest.*")
 
 
+def latest_values(
+    rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]
+) -> DataFrame:
+    """Per key, the `values` at its latest `time`, or the greatest of them if several share it.
+
+    This suits values that seldom change: hashing folds their repeats, and little is left to sort.
+    """
+    last_seen = rows.groupBy(*keys, *values).agg(F.max(time).alias(time))
+    return greatest_per(last_seen, keys, [time, *values]).drop(time)
+
+
+def latest_rows(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """All the rows that have their key's latest `time`.
+
+    This suits wide rows. Most keys share a few latest times, and matching those first spares the
+    rest of the table the shuffle by key.
+    """
+    latest = materialize(rows.groupBy(*keys).agg(F.max(time).alias(time)))
+    times = materialize(latest.select(time).distinct())
+    candidates = rows.join(times, time, "left_semi")
+    return candidates.join(latest, latest.columns, "left_semi").select(*rows.columns)
+
+
 def large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     """The keys that have more than `limit` rows."""
     return rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spokelake.functions.times import DAY, SLOT, iso_text, micros, utc_date
 from spokelake.models.default_profile import with_default_factor
 from spokelake.operators.joins import sliced_join
-from spokelake.operators.rows import greatest_per
+from spokelake.operators.rows import greatest_per, latest_rows
 from spokelake.plans.ingest import extract, readings_of
 from spokelake.schemas import RAW_COLUMNS, STATION
 from spokelake.scratch import materialize
@@ -104,8 +104,8 @@ def feed_snapshot(payloads: DataFrame, networks: DataFrame) -> DataFrame:
 def history_snapshot(readings: DataFrame) -> DataFrame:
     """Each station's newest stored reading that has both counts."""
     counted = readings.where(F.col("free_bikes").isNotNull() & F.col("empty_slots").isNotNull())
-    newest_first = ["ingestion_timestamp", "free_bikes", "empty_slots", "slots"]
-    return greatest_per(counted, STATION, [*newest_first, "name", "latitude", "longitude", "extra"])
+    preference = ["free_bikes", "empty_slots", "slots", "name", "latitude", "longitude", "extra"]
+    return greatest_per(latest_rows(counted, STATION, "ingestion_timestamp"), STATION, preference)
 
 
 def expand_snapshot(snapshot: DataFrame, grid: TimeGrid) -> DataFrame:

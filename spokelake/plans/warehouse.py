@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spokelake.concurrency import run_together
+from spokelake.files import StoragePath
 from spokelake.marts.conventions import LOCAL, Conventions
 from spokelake.marts.definitions import MARTS, Mart
 from spokelake.marts.staging import staging_columns_sql
@@ -18,7 +19,7 @@ from spokelake.marts.summary import station_days, summarize
 from spokelake.quality.not_null import CheckReport, checks_from_counts, report_checks
 from spokelake.schemas import RAW_READINGS
 from spokelake.scratch import materialize, scratch_scope
-from spokelake.sources.catalog import create_external_table, sql_string
+from spokelake.sources.catalog import create_external_table, create_schema
 from spokelake.sources.partitioned_table import stored_columns_sql
 from spokelake.sources.raw_folder import FOLDER
 
@@ -80,9 +81,8 @@ class Warehouse:
             f"{self.name}_marts.{mart.name}",
             format="parquet",
             mode="overwrite",
-            path=f"{self.location}/marts/{mart.name}",
+            path=StoragePath(self.spark, f"{self.location}/marts/{mart.name}").absolute(),
         )
 
     def _create_schema(self, layer: str) -> None:
-        location = sql_string(f"{self.location}/{layer}")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name}_{layer} LOCATION {location}")
+        create_schema(self.spark, f"{self.name}_{layer}", f"{self.location}/{layer}")

@@ -33,6 +33,7 @@ def local_settings(cores: int) -> dict[str, str]:
         "spark.driver.defaultJavaOptions": _QUICK_PROCESS_START if sys.platform == "linux" else "",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     }

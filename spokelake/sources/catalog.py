@@ -28,13 +28,18 @@ def create_external_table(
     partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {partitioning} "
-        f"LOCATION {sql_string(location)}"
+        f"{_location_clause(spark, location)}"
     )
     if partition_by and StoragePath(spark, location).exists():
         spark.catalog.recoverPartitions(name)
 
 
-def sql_string(value: str) -> str:
-    """`value` as a SQL string literal, for statements that take no parameters."""
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+def create_schema(spark: SparkSession, name: str, location: str) -> None:
+    """Create a catalog schema at `location`, unless one of that name exists."""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} {_location_clause(spark, location)}")
+
+
+def _location_clause(spark: SparkSession, location: str) -> str:
+    # The catalog would resolve a relative path against its own folders.
+    escaped = StoragePath(spark, location).absolute().replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{escaped}'"

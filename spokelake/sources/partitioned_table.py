@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
@@ -77,6 +77,13 @@ class PartitionedTable:
         with self._writing():
             self._write(rows, "overwrite")
 
+    def merge_into_partitions(
+        self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace the stored rows of the partitions that `rows` belong in by `merge(stored)`."""
+        with self._writing():
+            self._rewrite(merge(self.read_partitions(rows)))
+
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Replace all stored rows whose `key` occurs in `rows`, which is read several times.
 

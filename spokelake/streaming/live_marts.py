@@ -9,12 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from spokelake.concurrency import run_together
 from spokelake.marts.conventions import LOCAL, Conventions
 from spokelake.marts.definitions import MARTS, Mart
 from spokelake.marts.staging import stage_readings
-from spokelake.marts.summary import station_days, summarize
+from spokelake.marts.summary import merge_summaries, station_days, summarize
 from spokelake.quality.not_null import (
     NULL_COUNTS,
     CheckReport,
@@ -22,6 +23,7 @@ from spokelake.quality.not_null import (
     report_checks,
     summed_null_counts,
 )
+from spokelake.schemas import LONG, schema
 from spokelake.scratch import materialize
 from spokelake.sources.partitioned_table import PartitionedTable
 from spokelake.streaming.micro_batches import CarriedState, start_micro_batches
@@ -30,9 +32,9 @@ from spokelake.streaming.micro_batches import CarriedState, start_micro_batches
 class LiveMarts:
     """Marts below `location`, partitioned by day, that always equal a full rebuild.
 
-    Each delivery is reduced to a summary, which is stored under its dates and its batch number.
-    The dates and weeks it touches are then recomputed from their summaries alone. No watermark is
-    needed, so no reading is too late, and old readings are never scanned again.
+    Each delivery is folded into a stored summary, from which the dates and weeks that it touches
+    are recomputed. No watermark is needed, so no reading is too late, and old readings are never
+    scanned again. A location must stay with the checkpoint that it was first used with.
     """
 
     def __init__(self, spark: SparkSession, location: str, conventions: Conventions = LOCAL):
@@ -76,12 +78,7 @@ class LiveMarts:
         dates = [row.date for row in summary.select("date").distinct().collect()]
         if not dates:
             return
-        numbered = summary.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        summaries = PartitionedTable(
-            self.spark, f"{self.location}/summaries", numbered.schema, ["date", "batch_id"]
-        )
-        summaries.overwrite_partitions(numbered)
-
+        summaries = self._fold_in(summary, batch_id)
         week_days = {day for date in dates for day in self.conventions.week_of(date)}
         touched = {"date": summaries.read(dates), "week_start": summaries.read(week_days)}
 
@@ -90,3 +87,17 @@ class LiveMarts:
             self._tables[mart.name].overwrite_partitions(rows)
 
         run_together(self.spark, [partial(rebuild, mart) for mart in MARTS])
+
+    def _fold_in(self, summary: DataFrame, batch_id: int) -> PartitionedTable:
+        """Add a delivery to the stored summary, skipping dates that a failed try already updated."""
+        stored_schema = StructType([*summary.schema, *schema(batch_id=LONG)])
+        table = PartitionedTable(self.spark, f"{self.location}/summary", stored_schema, ["date"])
+
+        def merge(stored: DataFrame) -> DataFrame:
+            up_to_date = stored.where(F.col("batch_id") == batch_id).select("date").distinct()
+            new = summary.join(up_to_date, "date", "left_anti")
+            merged = merge_summaries(stored.drop("batch_id"), new)
+            return merged.withColumn("batch_id", F.lit(batch_id).cast("long"))
+
+        table.merge_into_partitions(summary, merge)
+        return table

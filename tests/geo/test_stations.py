@@ -7,6 +7,7 @@ from spokelake.geo import neighbors
 from spokelake.geo.rebalancing import rebalancing_plan
 from spokelake.geo.trips import trip_flow_estimate
 from spokelake.geo.zones import walkable_zones
+from spokelake.operators.proximity import search_radii
 from spokelake.sources.tables import read_readings
 from spokelake.sql_definitions import sql_definition
 from tests.builders import at, reading, readings, rows_of
@@ -128,6 +129,17 @@ def test_the_plan_is_that_of_serving_every_pair_in_turn(spark, max_rows_per_task
     assert rows_of(plan) == plan_pair_by_pair(rows)
 
 
+def test_a_crowd_is_planned_in_widening_steps_with_the_same_result(spark):
+    random = Random(10)
+    rows = [
+        reading(str(name), *random.choices(range(9), k=2), latitude=north_by(random.uniform(0, 1100)))
+        for name in range(800)
+    ]
+    crowd = readings(spark, *rows)
+    assert len(search_radii(crowd.where("abs(free_bikes - empty_slots) > 1"), 1000)) > 1
+    assert rows_of(rebalancing_plan(crowd)) == plan_pair_by_pair(rows)
+
+
 @pytest.mark.parametrize("max_rows_per_task", [0, 100], ids=["in passes", "by city"])
 def test_equally_distant_queues_take_turns_by_station_id(spark, max_rows_per_task):
     takers = {"t1": 100.2, "t2": -100.7, "t3": 100.2}

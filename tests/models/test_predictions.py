@@ -18,29 +18,6 @@ from tests.comparison import assert_same_table, run_sql
 
 MONDAY_SLOT = int(MONDAY.timestamp() // SLOT.total_seconds())
 
-HOUR_APART = f"""
-WITH slots AS ({sql_definition("slot_readings")})
-SELECT later.city, later.station_id, later.slot_start,
-       earlier.free_bikes AS earlier_bikes, later.free_bikes AS actual_bikes
-FROM slots AS later JOIN slots AS earlier USING (city, station_id)
-WHERE earlier.slot_start = later.slot_start - INTERVAL 1 HOUR
-  AND later.slot_start >= (SELECT max(date) - 6 FROM station_readings)
-"""
-
-HIDDEN_SLOTS = f"""
-WITH slots AS (
-    SELECT *, epoch(slot_start) / 1800 % 11 >= 2 AS visible
-    FROM ({sql_definition("slot_readings")})
-), grid AS (
-    SELECT city, station_id,
-           unnest(generate_series(min(slot_start), max(slot_start), INTERVAL 30 MINUTE)) AS slot_start
-    FROM slots WHERE visible GROUP BY city, station_id
-)
-SELECT grid.*, free_bikes AS actual_bikes
-FROM grid LEFT JOIN slots USING (city, station_id, slot_start)
-WHERE visible IS NOT TRUE
-"""
-
 
 def capped_error(estimate, actual):
     return np.sqrt((np.minimum(abs(estimate - actual), 10) ** 2).mean())
@@ -58,7 +35,8 @@ def slots_of(spark, series):
 
 def test_the_forecast_beats_repeating_the_last_count(spark, medium_dir):
     found = queries.forecast_free_bikes(spark, medium_dir).toArrow()
-    assert_same_table(found.drop("predicted_bikes"), run_sql(HOUR_APART, medium_dir))
+    expected = sql_definition("readings_an_hour_apart")
+    assert_same_table(found.drop("predicted_bikes"), run_sql(expected, medium_dir))
 
     result = found.to_pandas()
     assert np.isfinite(result.predicted_bikes).all() and (result.predicted_bikes >= 0).all()
@@ -68,8 +46,7 @@ def test_the_forecast_beats_repeating_the_last_count(spark, medium_dir):
 
 def test_the_chance_of_running_empty_ranks_well_and_is_calibrated(spark, medium_dir):
     found = queries.predict_empty_station(spark, medium_dir).toArrow()
-    expected = f"""SELECT city, station_id, slot_start, actual_bikes = 0 AS ran_empty
-                   FROM ({HOUR_APART}) WHERE earlier_bikes > 0"""
+    expected = sql_definition("emptied_within_an_hour")
     assert_same_table(found.drop("probability"), run_sql(expected, medium_dir))
 
     result = found.to_pandas()
@@ -82,7 +59,8 @@ def test_the_chance_of_running_empty_ranks_well_and_is_calibrated(spark, medium_
 
 def test_imputation_beats_repeating_the_last_count(spark, medium_dir):
     found = queries.impute_missed_polls(spark, medium_dir).toArrow()
-    assert_same_table(found.drop("estimated_bikes"), run_sql(HIDDEN_SLOTS, medium_dir))
+    expected = sql_definition("hidden_slots")
+    assert_same_table(found.drop("estimated_bikes"), run_sql(expected, medium_dir))
 
     slots = run_sql(sql_definition("slot_readings"), medium_dir).to_pandas()
     result = slots.merge(

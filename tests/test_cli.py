@@ -1,6 +1,7 @@
 """The commands from end to end, with a folder of made-up documents in place of the feed service."""
 
 import json
+from os.path import relpath
 
 import pytest
 
@@ -11,11 +12,11 @@ from tests.builders import body, network_summary, reading, readings, rows_of
 
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch):
-    """Runs a command line in the tests' session. `@name` is short for `--name <tmp_path>/name`."""
+    """Runs a command line in the tests' session. `@name` gives `--name` a relative path."""
     monkeypatch.setattr(cli, "build_session", lambda settings: spark)
 
     def expand(word):
-        return [f"--{word[1:]}", str(tmp_path / word[1:])] if word.startswith("@") else [word]
+        return [f"--{word[1:]}", relpath(tmp_path / word[1:])] if word[0] == "@" else [word]
 
     return lambda line: cli.main([part for word in line.split() for part in expand(word)])
 
