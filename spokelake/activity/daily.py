@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spokelake.activity.timeline import MAX_POLL_GAP, POLLED_AT, poll_readings
-from spokelake.functions.times import DAY, micros, micros_between, utc_date
+from spokelake.functions.times import DAY, is_weekend, micros, micros_between, utc_date, utc_hour
 from spokelake.schemas import STATION
 
 
@@ -17,23 +17,52 @@ def station_flows(readings: DataFrame, max_gap: timedelta = MAX_POLL_GAP) -> Dat
 
     Polls more than `max_gap` apart make no step. A step belongs to the day on which it ends.
     """
-    pause = micros_between(F.lag(POLLED_AT).over(_station_day()), POLLED_AT)
-    steps = _with_eve(readings, max_gap).withColumns(
-        {"pause": pause, "change": F.col("free_bikes") - F.lag("free_bikes").over(_station_day())}
-    )
-    change = F.col("change")
     return (
-        steps.where((F.col("pause") <= micros(max_gap)) & (utc_date(POLLED_AT) == F.col("date")))
+        _steps(readings, max_gap)
         .groupBy(*STATION, "date")
         .agg(
             F.count("*").alias("steps"),
-            F.sum(F.greatest(-change, F.lit(0))).alias("pickups"),
-            F.sum(F.greatest(change, F.lit(0))).alias("returns"),
-            F.max(F.abs(change)).alias("largest_change"),
+            F.sum("pickups").alias("pickups"),
+            F.sum("returns").alias("returns"),
+            F.max(F.greatest("pickups", "returns")).alias("largest_change"),
         )
     )
 
 
+def lost_demand(readings: DataFrame, max_gap: timedelta = MAX_POLL_GAP) -> DataFrame:
+    """For each day on which a station stood empty, an estimate of the pickups it missed.
+
+    Empty time is valued at the station's own rate of pickups while it had bikes, in the same UTC
+    hour on the same kind of day. `unrated_seconds` is empty time in hours when it never had any.
+    """
+    peers = [*STATION, "is_weekend", "hour"]
+    was_empty, pause = F.col("bikes_before") == 0, F.col("pause")
+    hours = (
+        _steps(readings, max_gap)
+        .withColumns({"is_weekend": is_weekend(POLLED_AT), "hour": utc_hour(POLLED_AT)})
+        .groupBy(*peers, "date")
+        .agg(
+            F.sum("pickups").alias("pickups"),
+            F.sum(F.when(was_empty, pause).otherwise(0)).alias("empty"),
+            F.sum(F.when(~was_empty, pause)).alias("stocked"),
+        )
+    )
+    # This window holds one row per day.
+    all_days = Window.partitionBy(*peers)
+    rate, empty = F.col("rate"), F.col("empty")
+    return (
+        hours.withColumn("rate", F.sum("pickups").over(all_days) / F.sum("stocked").over(all_days))
+        .groupBy(*STATION, "date")
+        .agg(
+            F.sum("pickups").alias("pickups"),
+            (F.sum(empty) / 1e6).alias("empty_seconds"),
+            (F.sum(F.when(rate.isNull(), empty).otherwise(0)) / 1e6).alias("unrated_seconds"),
+            F.sum(F.coalesce(rate * empty, F.lit(0.0))).alias("lost_pickups"),
+        )
+        .where(F.col("empty_seconds") > 0)
+    )
+
+
 def time_weighted_service(readings: DataFrame, max_hold: timedelta = MAX_POLL_GAP) -> DataFrame:
     """Per station and day: seconds covered, empty and full, and the mean of bikes over time.
 
@@ -46,6 +75,7 @@ def time_weighted_service(readings: DataFrame, max_hold: timedelta = MAX_POLL_GA
         F.lead(polled).over(_station_day()), polled + micros(max_hold), midnight + micros(DAY)
     )
     held = F.col("held")
+    bike_time = F.sum(held.cast("double") * F.col("free_bikes"))
 
     def seconds(condition: Column) -> Column:
         return F.sum(F.when(condition, held).otherwise(0)) / 1e6
@@ -59,11 +89,27 @@ def time_weighted_service(readings: DataFrame, max_hold: timedelta = MAX_POLL_GA
             seconds(F.lit(True)).alias("covered_seconds"),
             seconds(F.col("free_bikes") == 0).alias("empty_seconds"),
             seconds(F.col("empty_slots") == 0).alias("full_seconds"),
-            (F.sum(held.cast("double") * F.col("free_bikes")) / F.sum(held)).alias("avg_free_bikes"),
+            (bike_time / F.sum(held)).alias("avg_free_bikes"),
         )
     )
 
 
+def _steps(readings: DataFrame, max_gap: timedelta) -> DataFrame:
+    """Each reading with the `pause` since the one before, and its `pickups` or `returns`."""
+    change = F.col("free_bikes") - F.col("bikes_before")
+    previous = {
+        "pause": micros_between(F.lag(POLLED_AT).over(_station_day()), POLLED_AT),
+        "bikes_before": F.lag("free_bikes").over(_station_day()),
+    }
+    return (
+        _with_eve(readings, max_gap)
+        .withColumns(previous)
+        .where((F.col("pause") <= micros(max_gap)) & (utc_date(POLLED_AT) == F.col("date")))
+        .withColumn("pickups", F.greatest(-change, F.lit(0)))
+        .withColumn("returns", F.greatest(change, F.lit(0)))
+    )
+
+
 def _with_eve(readings: DataFrame, reach: timedelta) -> DataFrame:
     """Each poll reading under its own `date` and under any later one that begins within `reach`.
 

@@ -14,6 +14,11 @@ def station_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.station_flows(read_readings(spark, data_dir))
 
 
+def lost_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pickups that each station is estimated to have missed while it was empty, per day."""
+    return daily.lost_demand(read_readings(spark, data_dir))
+
+
 def time_weighted_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's daily time empty and full."""
     return daily.time_weighted_service(read_readings(spark, data_dir))

@@ -1,7 +1,8 @@
 WITH marked AS (
     SELECT *,
            (state = lag(state) OVER history
-            AND polled_at <= lag(polled_at) OVER history + INTERVAL 45 MINUTE) IS NOT TRUE AS starts,
+            AND polled_at <= lag(polled_at) OVER history + INTERVAL 45 MINUTE) IS NOT TRUE
+               AS starts,
            lead(polled_at) OVER history AS next_at
     FROM ${poll_readings}
     WINDOW history AS (PARTITION BY city, station_id ORDER BY polled_at)

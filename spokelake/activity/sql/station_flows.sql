@@ -3,10 +3,5 @@ SELECT city, station_id, polled_at::DATE AS date,
        coalesce(-sum(change) FILTER (change < 0), 0)::BIGINT AS pickups,
        coalesce(sum(change) FILTER (change > 0), 0)::BIGINT AS returns,
        max(abs(change)) AS largest_change
-FROM (
-    SELECT *, free_bikes - lag(free_bikes) OVER history AS change
-    FROM ${poll_readings}
-    WINDOW history AS (PARTITION BY city, station_id ORDER BY polled_at)
-    QUALIFY polled_at <= lag(polled_at) OVER history + INTERVAL 45 MINUTE
-)
+FROM ${poll_steps}
 GROUP BY ALL

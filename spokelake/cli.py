@@ -189,7 +189,9 @@ _COMMANDS: dict[Command, str] = {
     _build: "--raw --warehouse --name --cloud --epoch-nanos",
     _check: "--raw --epoch-nanos",
     _run: "--payloads --raw --quarantine --warehouse --networks --name --cloud",
-    _backfill: "--payloads --raw --networks --start --end --days-back --step-minutes --major-cities",
+    _backfill: (
+        "--payloads --raw --networks --start --end --days-back --step-minutes --major-cities"
+    ),
     _compact: "--raw --dates --output",
     _migrate: "--legacy --raw",
     _query: "query --data --output",

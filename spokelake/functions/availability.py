@@ -9,16 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_CAPACITY = "coalesce(slots, try_add(free_bikes, empty_slots))"
+# Counts are added as doubles. That is exact up to 2^53, and one absurd value cannot overflow.
+_COUNTED = "double(free_bikes) + empty_slots"
+_CAPACITY = f"coalesce(slots, {_COUNTED})"
 _FILL = f"try_divide(free_bikes, {_CAPACITY})"
 
 _SHARES = {
     "readings": "1L",
     "empty_readings": "bigint(free_bikes <=> 0)",
     "full_readings": "bigint(empty_slots <=> 0)",
-    "bikes_sum": "free_bikes",
+    "bikes_sum": "double(free_bikes)",
     "bikes_count": "bigint(free_bikes IS NOT NULL)",
-    "docks_sum": "empty_slots",
+    "docks_sum": "double(empty_slots)",
     "docks_count": "bigint(empty_slots IS NOT NULL)",
     "capacity_sum": _CAPACITY,
     "capacity_count": f"bigint({_CAPACITY} IS NOT NULL)",
@@ -68,9 +70,12 @@ def capacity_fill() -> Column:
 
 def observed_fill() -> Column:
     """One reading's bikes over its bikes plus docks; null unless `has_observed_fill`."""
-    return F.when(
-        has_observed_fill(), F.col("free_bikes") / (F.col("free_bikes") + F.col("empty_slots"))
-    )
+    return F.when(has_observed_fill(), F.col("free_bikes") / F.expr(_COUNTED))
+
+
+def pooled_fill() -> Column:
+    """Aggregate over readings with both counts: all their bikes over all their bikes and docks."""
+    return F.expr(f"try_divide(sum(double(free_bikes)), sum({_COUNTED}))")
 
 
 def has_usable_counts() -> Column:

@@ -138,7 +138,7 @@ def text_or_texts(value: Column) -> Column:
 
 
 def entries(item: JsonType) -> JsonType:
-    """Any list. Its elements are read as `item`, and judging them is left to the caller."""
+    """Any list. Its elements are read as `item`, and checking them is left to the caller."""
     return JsonType(lambda items: F.transform(items, item.read), f"array<{item.shape}>")
 
 
@@ -167,7 +167,7 @@ class Field:
 
     @property
     def shape(self) -> str:
-        """An optional member stays a variant at first, so that absent and broken can be told apart."""
+        """An optional member stays a variant at first, to tell absent from broken."""
         return "variant" if self.optional else self.type.shape
 
     def read(self, members: Column) -> Column:
@@ -217,10 +217,10 @@ class Record:
         )
 
     def _first_broken(self, members: Column, typed: Column) -> Column:
-        verdict = F.when(members.isNull(), NOT_AN_OBJECT)
+        first = F.when(members.isNull(), NOT_AN_OBJECT)
         for field in self.fields:
-            verdict = verdict.when(field.is_broken(members, typed), field.name)
-        return verdict
+            first = first.when(field.is_broken(members, typed), field.name)
+        return first
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -24,7 +24,7 @@ def micros(length: timedelta) -> int:
 
 
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
-    """Microseconds from one instant to another; negative if they are the other way round."""
+    """Microseconds from one instant to another; negative if `later` comes first."""
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 

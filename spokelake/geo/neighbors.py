@@ -106,14 +106,15 @@ def neighbor_correlations(
     )
     days = materialize(_daily_series(readings))
     both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    spread = F.when(both_vary, F.stddev_pop("a") * F.stddev_pop("b"))
+    correlation = F.try_divide(F.covar_pop("a", "b"), spread)
     return (
         pairs.join(days.toDF("city", "station_a", "day", "a"), ["city", "station_a"])
         .join(days.toDF("city", "station_b", "day", "b"), ["city", "station_b", "day"])
         .select(*pairs.columns, F.inline(F.arrays_zip("a", "b")))
         .where(F.col("a").isNotNull() & F.col("b").isNotNull())
         .groupBy(*pairs.columns)
-        .agg(F.count("*").alias("shared_slots"), F.when(both_vary, correlation).alias("correlation"))
+        .agg(F.count("*").alias("shared_slots"), correlation.alias("correlation"))
         .where(F.col("shared_slots") >= min_shared_slots)
     )
 

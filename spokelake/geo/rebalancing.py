@@ -76,7 +76,10 @@ def _routes(stations: DataFrame, radius_m: float) -> DataFrame:
     queues = stations.select("city", "queue", "gives", *POSITION).distinct()
     pairs = pairs_within(queues.where("gives"), queues.where("NOT gives"), radius_m, same=["city"])
     return pairs.selectExpr(
-        "city", "origin.queue AS origin", "target.queue AS target", "floor(distance_m) AS distance_m"
+        "city",
+        "origin.queue AS origin",
+        "target.queue AS target",
+        "floor(distance_m) AS distance_m",
     )
 
 

@@ -1,6 +1,7 @@
 -- Serves each city's routes one by one, carrying the list of moves made so far.
 WITH RECURSIVE stations AS MATERIALIZED (
-    SELECT city, station_id, arg_max(free_bikes - (free_bikes + empty_slots) // 2, polled_at) AS excess
+    SELECT city, station_id,
+           arg_max(free_bikes - (free_bikes + empty_slots) // 2, polled_at) AS excess
     FROM ${poll_readings}
     GROUP BY ALL
 ), routes AS MATERIALIZED (

@@ -1,6 +1,6 @@
 WITH docks AS MATERIALIZED (
     SELECT * FROM ${normalize_stations} WHERE ${valid_position}
-), judged AS (
+), checked AS (
     SELECT *, NOT EXISTS (SELECT 1 FROM docks AS b
                           WHERE b.payload_id = a.payload_id AND ${haversine_metres} <= 100) AS stray
     FROM ${flatten_vehicles} AS a
@@ -11,5 +11,5 @@ SELECT network_id, fetched_at::DATE AS date,
        count(*) FILTER (stray) AS stray_sightings,
        count(DISTINCT vehicle_id) AS vehicles,
        count(DISTINCT vehicle_id) FILTER (stray) AS stray_vehicles
-FROM judged
+FROM checked
 GROUP BY ALL

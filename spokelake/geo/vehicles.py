@@ -52,8 +52,9 @@ def stray_vehicles(networks: DataFrame, radius_m: float = 100) -> DataFrame:
     docks = with_vehicles.select("payload_id", F.inline("stations")).where(has_valid_position())
 
     place = ["payload_id", *POSITION]
+    spots = sightings.select(*place).distinct()
     near_a_dock = (
-        pairs_within(sightings.select(*place).distinct(), docks.distinct(), radius_m, ["payload_id"])
+        pairs_within(spots, docks.distinct(), radius_m, same=["payload_id"])
         .select("payload_id", "origin.*", F.lit(True).alias("near_a_dock"))
         .distinct()
     )

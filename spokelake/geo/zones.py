@@ -67,8 +67,8 @@ def _stations_in_reach(spots: DataFrame, walk_m: float) -> DataFrame:
         spots.drop("stations"), cells.select("*", "member.*").drop("member"), 2 * walk_m
     ).select("origin", "origin.*", "target", F.col("target.node").alias("neighbor"))
 
-    box = F.col("target")
-    sides = [(box["low"][axis] - at, at - box["high"][axis]) for axis, at in enumerate(cartesian_m())]
+    low, high = F.col("target.low"), F.col("target.high")
+    sides = [(low[axis] - at, at - high[axis]) for axis, at in enumerate(cartesian_m())]
     nearest = F.sqrt(sum(F.greatest(*gaps, F.lit(0.0)) ** 2 for gaps in sides))
     farthest = F.sqrt(sum(F.least(*gaps) ** 2 for gaps in sides))
     touched = materialize(

@@ -66,7 +66,7 @@ VEHICLE_ENTRY = Record(
     Field("kind", text, optional=True),
 )
 
-# Each station and vehicle keeps its own verdict, so that a rejection can be explained.
+# Each station and vehicle names its own bad field, so that a rejection can be explained.
 NETWORK = Record(
     *SUMMARY.fields,
     Field("stations", entries(STATION_ENTRY.inspected)),

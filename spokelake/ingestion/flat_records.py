@@ -13,7 +13,7 @@ from spokelake.schemas import RAW_COLUMNS
 
 
 def check_flat_records(records: DataFrame) -> DataFrame:
-    """Judge each JSON `line` by itself, adding `bad_field` and the raw columns.
+    """Check each JSON `line` by itself, adding `bad_field` and the raw columns.
 
     `bad_field` is the first field that fails, `line` if the text is no JSON object, and null for a
     good record. The raw columns are null for a bad one. Nothing is defaulted or repaired.

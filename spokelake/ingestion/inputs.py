@@ -10,7 +10,7 @@ from spokelake.sources.tables import read_payloads, read_table
 
 
 def read_decoded_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed payload with its typed content and its verdict."""
+    """Every landed payload with its typed content or the reason for rejecting it."""
     return decode_payloads(read_payloads(spark, data_dir))
 
 

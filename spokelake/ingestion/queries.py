@@ -26,11 +26,11 @@ def select_networks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on each payload. Rejected ones are also written to a quarantine table."""
+    """Whether each payload is sound. Rejected ones are also written to a quarantine table."""
     decoded = read_decoded_payloads(spark, data_dir)
-    verdicts = materialize(decoded.drop("network").withColumn("body", body_if_rejected()))
-    Quarantine(spark, scratch_location(spark, "quarantine")).keep_rejects(verdicts)
-    return verdicts.select("payload_id", "network_id", "accepted", "reject_reason")
+    checked = materialize(decoded.drop("network").withColumn("body", body_if_rejected()))
+    Quarantine(spark, scratch_location(spark, "quarantine")).keep_rejects(checked)
+    return checked.select("payload_id", "network_id", "accepted", "reject_reason")
 
 
 def parse_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def salvage_rejected_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on each station of a rejected payload. Sound ones go to a new raw folder."""
+    """Which stations of the rejected payloads are broken. Sound ones go to a new raw folder."""
     entries = materialize(stations.salvage_stations(read_decoded_payloads(spark, data_dir)))
     salvaged = RawFolder(spark, scratch_location(spark, "salvaged"))
     salvaged.append(flat_records.good_readings(entries))
@@ -109,7 +109,7 @@ def salvage_rejected_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_bad_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on each flat record. Good ones go to a raw folder, bad ones to a reject table."""
+    """Each flat record, checked. Good ones go to a raw folder, bad ones to a reject table."""
     records = read_table(spark, data_dir, "flat_records")
     checked = materialize(flat_records.check_flat_records(records))
     RawFolder(spark, scratch_location(spark, "raw")).append(flat_records.good_readings(checked))

@@ -9,7 +9,8 @@ SELECT CASE
         THEN written IN ('true', 'false', '1', '0') OR coalesce(amount IN (0, 1), false)
     WHEN kind = 'VARCHAR' THEN CASE type
         WHEN 'int'
-            THEN regexp_full_match(written, '[+-]?[0-9]+') AND try_cast(written AS BIGINT) IS NOT NULL
+            THEN regexp_full_match(written, '[+-]?[0-9]+')
+                 AND try_cast(written AS BIGINT) IS NOT NULL
         WHEN 'float'
             THEN regexp_full_match(written, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
         ELSE type IN ('int_or_text', 'text_or_texts') END

@@ -2,7 +2,7 @@ WITH entries AS (
     SELECT * EXCLUDE (document),
            generate_subscripts(document -> '$.network.vehicles[*]', 1) - 1 AS entry_no,
            unnest(document -> '$.network.vehicles[*]') AS entry
-    FROM ${payload_verdicts}
+    FROM ${checked_payloads}
     WHERE reject_reason IS NULL
 )
 SELECT payload_id, entry_no, network_id, city, fetched_at,

@@ -3,7 +3,7 @@ WITH outcomes AS (
            strftime(time_bucket(INTERVAL 30 MINUTE, fetched_at), '%Y-%m-%d %H:%M') AS run,
            reject_reason IS NULL AS accepted,
            json_array_length(document, '$.network.stations') AS entries
-    FROM ${payload_verdicts}
+    FROM ${checked_payloads}
 )
 SELECT CASE grouping(network_id, run) WHEN 1 THEN 'network' WHEN 2 THEN 'run' ELSE 'total' END
            AS level,

@@ -1,5 +1,5 @@
 -- The id of the last accepted payload of each fetch.
 SELECT max(payload_id)
-FROM ${payload_verdicts}
+FROM ${checked_payloads}
 WHERE reject_reason IS NULL
 GROUP BY network_id, fetched_at

@@ -1,7 +1,7 @@
 WITH entries AS (
     SELECT network_id, fetched_at::DATE AS date,
            unnest(document -> '$.network.stations[*]') AS entry
-    FROM ${payload_verdicts}
+    FROM ${checked_payloads}
     WHERE reject_reason IS NULL
 ), repaired AS (
     SELECT *, entry ->> 'timestamp' AS sent_time,

@@ -1,6 +1,6 @@
 WITH accepted AS (
     SELECT payload_id, document -> 'network' AS network
-    FROM ${payload_verdicts}
+    FROM ${checked_payloads}
     WHERE reject_reason IS NULL
 )
 SELECT payload_id, network ->> 'id' AS id, summary.*,

@@ -7,7 +7,7 @@ WITH documents AS MATERIALIZED (
     FROM documents JOIN ${feed_fields} AS fields USING (record)
     WHERE NOT ${field_is_sound}
     GROUP BY record_id
-), judged AS (
+), checked AS (
     SELECT record_id, bad_field, CASE WHEN bad_field IS NULL THEN object END AS good
     FROM documents LEFT JOIN faults USING (record_id)
 )
@@ -23,4 +23,4 @@ SELECT record_id, bad_field,
        (SELECT ${parsed_time} FROM (SELECT good ->> 'ingestion_timestamp' AS "timestamp"))
            AS ingestion_timestamp,
        good ->> 'city' AS city
-FROM judged
+FROM checked

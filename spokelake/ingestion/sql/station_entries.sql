@@ -3,7 +3,7 @@ WITH entries AS (
     SELECT * EXCLUDE (document),
            generate_subscripts(document -> '$.network.stations[*]', 1) - 1 AS entry_no,
            unnest(document -> '$.network.stations[*]') AS entry
-    FROM ${payload_verdicts}
+    FROM ${checked_payloads}
 ), converted AS (
     SELECT *,
            [coalesce(try_cast(item AS BIGINT), try_cast(json_extract_string(item, '$') AS BIGINT))

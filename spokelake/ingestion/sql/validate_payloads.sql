@@ -1,2 +1,2 @@
 SELECT payload_id, network_id, reject_reason IS NULL AS accepted, reject_reason
-FROM ${payload_verdicts}
+FROM ${checked_payloads}

@@ -80,7 +80,7 @@ def city_hourly_trends(summary: DataFrame, conventions: Conventions = LOCAL) ->
             conventions.day_of_week("date").alias("day_of_week"),
             mean("bikes").alias("avg_free_bikes"),
             mean("docks").alias("avg_empty_slots"),
-            F.col("bikes_sum").alias("total_free_bikes"),
+            F.col("bikes_sum").try_cast("long").alias("total_free_bikes"),
             "active_stations",
         )
     )

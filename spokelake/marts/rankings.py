@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokelake.functions.availability import pooled_fill
 from spokelake.functions.times import utc_date
 from spokelake.ingestion.payloads import last_landed
 from spokelake.ingestion.stations import default_empty_slots
@@ -49,15 +50,15 @@ def network_station_ranking(networks: DataFrame) -> DataFrame:
     """
     station = F.col("station")
     fetches = last_landed(networks, stations=["id", "free_bikes", "empty_slots"])
-    bikes, docks = F.sum(station["free_bikes"]), F.sum(default_empty_slots(station))
-    daily = (
-        fetches.withColumn("station", F.explode("stations"))
-        .withColumns({"date": utc_date("fetched_at"), "station_id": station["id"]})
-        .groupBy("network_id", "date", "station_id")
-        .agg(
-            F.count("*").alias("reading_count"),
-            F.try_divide(bikes, bikes + docks).alias("availability_rate"),
-        )
+    readings = fetches.withColumn("station", F.explode("stations")).select(
+        "network_id",
+        utc_date("fetched_at").alias("date"),
+        station["id"].alias("station_id"),
+        "station.free_bikes",
+        default_empty_slots(station).alias("empty_slots"),
+    )
+    daily = readings.groupBy("network_id", "date", "station_id").agg(
+        F.count("*").alias("reading_count"), pooled_fill().alias("availability_rate")
     )
     return with_rate_rank(daily, ["network_id", "date"], "availability_rate", "utilization_rank")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokelake.functions.availability import has_observed_fill
+from spokelake.functions.availability import has_observed_fill, pooled_fill
 from spokelake.functions.times import SLOTS_PER_DAY, slot_number, slot_start
 from spokelake.models.rhythm import learn_rhythm, level_at
 from spokelake.schemas import FILL_PROFILES
@@ -17,11 +17,10 @@ def learn_fill_profile(readings: DataFrame, first_slot: int, days: int = 7) -> D
 
     Only earlier readings are learnt from. `observed_fill` is what then happened, where known.
     """
-    bikes = F.sum("free_bikes")
     fills = materialize(
         readings.where(has_observed_fill())
         .groupBy("city", slot_number("ingestion_timestamp").alias("slot"))
-        .agg((bikes / (bikes + F.sum("empty_slots"))).alias("observed_fill"))
+        .agg(pooled_fill().alias("observed_fill"))
     )
     slot = F.col("slot")
     slots = F.sequence(F.lit(first_slot).cast("long"), F.lit(first_slot + days * SLOTS_PER_DAY - 1))

@@ -126,8 +126,8 @@ def _with_recent_counts(slots: DataFrame) -> DataFrame:
 def _with_rhythm(recent: DataFrame, first_slot: int) -> DataFrame:
     """Add what is usual for the station at that time of day; neutral where nothing is known.
 
-    A training example sees only the rhythm of the odd days if its own is even, and the other way
-    round. With its own outcome in the rhythm, the regression would trust the rhythm too much.
+    A training example sees only the rhythm of the odd days if its own is even, and vice versa.
+    With its own outcome in the rhythm, the regression would trust the rhythm too much.
     """
     slot = F.col("slot")
     change = _clip(F.col("actual_bikes") - F.col("bikes"))
@@ -172,10 +172,8 @@ def _fitted_score(
     estimator: Estimator, examples: DataFrame, features: Sequence[Column], label: Column
 ) -> Column | None:
     """The fitted linear score as a column expression, or None if the label never varies."""
-    training = examples.select(
-        array_to_vector(F.array(*(feature.cast("double") for feature in features))).alias("features"),
-        label.cast("double").alias("label"),
-    )
+    vector = array_to_vector(F.array(*features).cast("array<double>"))
+    training = examples.select(vector.alias("features"), label.cast("double").alias("label"))
     if not training.agg(F.min("label") < F.max("label")).first()[0]:
         return None
     model = estimator.fit(training)

@@ -36,7 +36,7 @@ def pooled_by_period(
 ) -> DataFrame:
     """Per key and `period` of `slot`, each of `sums` over that period and those around it.
 
-    Periods up to `reach` half-hours away count too, with a weight that falls off in a straight line.
+    Periods up to `reach` half-hours away count too, with a weight that falls off linearly.
     """
     offset, period = F.col("offset"), F.col("period")
     time_of_day = period % SLOTS_PER_DAY

@@ -1,5 +1,6 @@
 -- The default fill factor for the enclosing query's `city` and `ingestion_timestamp`.
-SELECT least(greatest(in_city + 0.05e0 * sin(minute(ingestion_timestamp) * 0.1047e0), 0.25e0), 0.85e0)
+SELECT least(greatest(in_city + 0.05e0 * sin(minute(ingestion_timestamp) * 0.1047e0), 0.25e0),
+             0.85e0)
 FROM (
     SELECT hour(ingestion_timestamp) AS h,
            CASE WHEN h <= 4 THEN 0.7e0 + h / 20

@@ -76,5 +76,6 @@ def first_per(
 
     Spark applies the limit in every task before the shuffle, so a hot key stays small.
     """
-    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    numbered = rows.withColumn(place, F.row_number().over(in_order))
     return numbered.where(F.col(place) <= count).withColumn(place, F.col(place).cast("long"))

@@ -11,11 +11,12 @@ from datetime import UTC, datetime, time, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokelake.functions.times import DAY, SLOT, iso_text, micros, utc_date
+from spokelake.functions.times import DAY, SLOT, iso_text, micros, slot_number, slot_start, utc_date
 from spokelake.models.default_profile import with_default_factor
 from spokelake.operators.joins import sliced_join
 from spokelake.operators.rows import greatest_per, latest_rows
 from spokelake.plans.ingest import extract, readings_of
+from spokelake.quality.history import poll_gaps
 from spokelake.schemas import RAW_COLUMNS, STATION
 from spokelake.scratch import materialize
 from spokelake.sources.raw_folder import RawFolder, write_manifest
@@ -23,6 +24,9 @@ from spokelake.sources.raw_folder import RawFolder, write_manifest
 # A task pairs at most about this many of a city's stations with that city's profile.
 _STATIONS_PER_SLICE = 2_000
 
+# Of a station's rows in one poll, a snapshot takes the greatest by these columns.
+_PREFERENCE = ("free_bikes", "empty_slots", "slots", "name", "latitude", "longitude", "extra")
+
 
 @dataclass(frozen=True)
 class TimeGrid:
@@ -94,6 +98,35 @@ def backfill_from_profile(readings: DataFrame, profile: DataFrame, raw: RawFolde
     return _store(modelled_readings(expected), raw)
 
 
+def backfill_poll_gaps(readings: DataFrame, major_cities: DataFrame, raw: RawFolder) -> DataFrame:
+    """Fill only the half-hours in which nothing was stored for a city, by the default profile.
+
+    A gap gets the stations of the half-hour before it. A gap that has not ended is left open, as
+    its feed may be gone for good. Returns the rows written per date and city.
+    """
+    gaps = materialize(
+        poll_gaps(readings)
+        .where(~F.col("ongoing"))
+        .select("city", (slot_number("gap_start") - 1).alias("slot"), "missed_slots")
+    )
+    before_gap = (
+        _with_counts(readings)
+        .withColumn("slot", slot_number("ingestion_timestamp"))
+        .join(gaps, ["city", "slot"])
+    )
+    gap_of_station = [*STATION, "slot", "missed_slots"]
+    snapshot = materialize(
+        greatest_per(before_gap, gap_of_station, ["ingestion_timestamp", *_PREFERENCE])
+    )
+    missed = F.sequence(F.col("slot") + 1, F.col("slot") + F.col("missed_slots"))
+    expanded = (
+        snapshot.repartition(*gap_of_station)
+        .withColumn("slot", F.explode(missed))
+        .withColumn("instant", slot_start(F.col("slot")))
+    )
+    return _store(modelled_readings(with_default_factor(expanded, major_cities, "instant")), raw)
+
+
 def feed_snapshot(payloads: DataFrame, networks: DataFrame) -> DataFrame:
     """The raw rows of each listed network's newest accepted payload."""
     extracted = extract(payloads, networks)
@@ -103,9 +136,8 @@ def feed_snapshot(payloads: DataFrame, networks: DataFrame) -> DataFrame:
 
 def history_snapshot(readings: DataFrame) -> DataFrame:
     """Each station's newest stored reading that has both counts."""
-    counted = readings.where(F.col("free_bikes").isNotNull() & F.col("empty_slots").isNotNull())
-    preference = ["free_bikes", "empty_slots", "slots", "name", "latitude", "longitude", "extra"]
-    return greatest_per(latest_rows(counted, STATION, "ingestion_timestamp"), STATION, preference)
+    last_polls = latest_rows(_with_counts(readings), STATION, "ingestion_timestamp")
+    return greatest_per(last_polls, STATION, _PREFERENCE)
 
 
 def expand_snapshot(snapshot: DataFrame, grid: TimeGrid) -> DataFrame:
@@ -146,6 +178,10 @@ def modelled_readings(expected: DataFrame) -> DataFrame:
     ).select(*RAW_COLUMNS)
 
 
+def _with_counts(readings: DataFrame) -> DataFrame:
+    return readings.where(F.col("free_bikes").isNotNull() & F.col("empty_slots").isNotNull())
+
+
 def _store(readings: DataFrame, raw: RawFolder) -> DataFrame:
     raw.replace_batches(readings)
     return write_manifest(readings)

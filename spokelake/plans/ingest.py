@@ -31,7 +31,7 @@ def ingest(
 
 
 def extract(payloads: DataFrame, networks: DataFrame) -> DataFrame:
-    """Decode the listed networks' payloads once and store each with its verdict and `readings`."""
+    """Decode the listed networks' payloads once and store each with its `readings`, if sound."""
     decoded = decode_payloads(select_networks(payloads, networks))
     readings = F.transform("network.stations.fields", lambda station: reading_of(station))
     return materialize(

@@ -60,7 +60,7 @@ def materialize_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bucket_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the warehouse over the cloud store, and return all five marts' view of each city-day."""
+    """Build the warehouse over the cloud store, and return each city-day as the marts see it."""
     raw = RawFolder(spark, f"{scratch_location(spark, 'bucket')}/raw", EPOCH_READINGS)
     raw.append(read_table(spark, data_dir, "bucket_readings"))
     warehouse = _new_warehouse(spark, CLOUD)
@@ -131,6 +131,14 @@ def backfill_from_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def backfill_poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model the polls that the history lacks into a new raw folder, and return its rows."""
+    raw = RawFolder(spark, scratch_location(spark, "raw"))
+    major_cities = read_major_cities(spark, data_dir)
+    log_manifest(backfill.backfill_poll_gaps(read_readings(spark, data_dir), major_cities, raw))
+    return raw.read()
+
+
 def _new_warehouse(spark: SparkSession, conventions: Conventions = LOCAL) -> Warehouse:
     name = f"spokelake_{uuid.uuid4().hex}"
     return Warehouse(spark, scratch_location(spark, "warehouse"), name, conventions)

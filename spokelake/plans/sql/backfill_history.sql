@@ -1,6 +1,6 @@
 WITH newest AS (
     SELECT last(payload_id ORDER BY fetched_at, payload_id)
-    FROM ${payload_verdicts}
+    FROM ${checked_payloads}
     WHERE reject_reason IS NULL AND network_id IN ${listed_networks}
     GROUP BY network_id
 ), instants AS (

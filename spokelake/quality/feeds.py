@@ -1,4 +1,4 @@
-"""The health of the feeds, judged from the payloads they sent."""
+"""The health of the feeds, as seen in the payloads they sent."""
 
 from __future__ import annotations
 

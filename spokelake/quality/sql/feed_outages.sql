@@ -1,6 +1,6 @@
 WITH fetches AS (
     SELECT network_id, fetched_at, bool_or(reject_reason IS NULL) AS good
-    FROM ${payload_verdicts}
+    FROM ${checked_payloads}
     GROUP BY ALL
 )
 SELECT network_id, min(fetched_at) AS first_failed_at, max(fetched_at) AS last_failed_at,

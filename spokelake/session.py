@@ -39,7 +39,9 @@ def local_settings(cores: int) -> dict[str, str]:
     }
 
 
-def build_session(name: str = "spokelake", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "spokelake", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. The master and its sizing come from `settings` or spark-submit."""
     merged = {**_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=merged).getOrCreate()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 from functools import reduce
 
@@ -13,6 +14,8 @@ from spokelake.schemas import PAYLOADS
 from spokelake.scratch import materialize
 from spokelake.sources.transports import Transport
 
+log = logging.getLogger(__name__)
+
 MAX_ATTEMPTS = 3
 
 # Outcomes that another try may cure. An HTTP error is an answer, and is final.
@@ -73,6 +76,9 @@ def poll_networks(
     request_id = F.unix_seconds("polled_at") * _IDS_PER_POLL + F.col("count_before")
     fetched = fetch(numbered.withColumn("request_id", request_id), transport)
     land_payloads(fetched, location, polled_at)
+    polled, failed = fetched.agg(F.count("*"), F.count("fetch_error")).first()
+    level = logging.WARNING if failed else logging.INFO
+    log.log(level, "Polled %d feeds; %d failed", polled, failed)
 
 
 def fetch_catalog(spark: SparkSession, transport: Transport, catalog_id: int) -> DataFrame:

@@ -89,7 +89,7 @@ class LiveMarts:
         run_together(self.spark, [partial(rebuild, mart) for mart in MARTS])
 
     def _fold_in(self, summary: DataFrame, batch_id: int) -> PartitionedTable:
-        """Add a delivery to the stored summary, skipping dates that a failed try already updated."""
+        """Add a delivery to the stored summary, except on dates that an earlier try updated."""
         stored_schema = StructType([*summary.schema, *schema(batch_id=LONG)])
         table = PartitionedTable(self.spark, f"{self.location}/summary", stored_schema, ["date"])
 

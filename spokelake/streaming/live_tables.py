@@ -109,9 +109,8 @@ class CityWindows:
                 F.count_if(F.col("free_bikes") == 0).alias("empty_readings"),
                 F.count_if(F.col("empty_slots") == 0).alias("full_readings"),
             )
-            .withColumns(
-                {"window_start": F.col("window.start"), "week": period_number("window.start", _WEEK)}
-            )
+            .withColumn("window_start", F.col("window.start"))
+            .withColumn("week", period_number("window_start", _WEEK))
             .drop("window")
         )
         return start_micro_batches(

@@ -1,4 +1,4 @@
-"""The streaming jobs, fed from a data folder in several deliveries. Each returns its final table."""
+"""The streaming jobs, fed from a data folder in several deliveries. Each returns its table."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokelake.activity.timeline import POLLED_AT
 from spokelake.ingestion.inputs import read_listed_networks
 from spokelake.ingestion.quarantine import Quarantine
 from spokelake.marts.audit import control_totals
@@ -20,13 +21,11 @@ from spokelake.streaming.ingest import start_ingestion
 from spokelake.streaming.live_marts import LiveMarts
 from spokelake.streaming.live_tables import CityWindows, CurrentState, Observations
 from spokelake.streaming.polling import start_polling
-from spokelake.streaming.replay import replay, split_by
-
-_THREE_DELIVERIES = (0.3, 0.65)
+from spokelake.streaming.replay import in_order, quantiles, replay
 
 
 def poll_live_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payloads that one poll of all listed networks lands, with recorded replies as the feed."""
+    """The payloads of one poll of all listed networks, with recorded replies as the service."""
     landing = scratch_location(spark, "landing")
     start_polling(
         spark,
@@ -48,7 +47,7 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         raw=raw,
         quarantine=Quarantine(spark, scratch_location(spark, "quarantine")),
     )
-    replay(split_by(read_payloads(spark, data_dir), F.col("payload_id"), _THREE_DELIVERIES), start)
+    replay(in_order(read_payloads(spark, data_dir), "payload_id"), start)
     return (
         raw.read()
         .groupBy(*BATCH, "date")
@@ -96,27 +95,26 @@ def stream_new_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_status_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a station between empty, full, offline and normal."""
     alerts = StatusAlerts(spark, scratch_location(spark, "status-alerts"))
-    replay(_in_time_order(_readings(spark, data_dir, "free_bikes", "empty_slots")), alerts.start)
+    readings = _readings(spark, data_dir, "free_bikes", "empty_slots")
+    replay(in_order(readings, POLLED_AT), alerts.start)
     return alerts.read()
 
 
 def stream_silent_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time a station was missing from its feed for over two hours, and its return."""
     alerts = SilenceAlerts(spark, scratch_location(spark, "silence-alerts"))
-    replay(_in_time_order(_readings(spark, data_dir)), alerts.start)
+    replay(in_order(_readings(spark, data_dir), POLLED_AT), alerts.start)
     return alerts.read()
 
 
 def _readings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return read_readings(spark, data_dir).select(*STATION, "ingestion_timestamp", *columns)
-
-
-def _in_time_order(readings: DataFrame) -> list[DataFrame]:
-    return split_by(readings, F.unix_seconds("ingestion_timestamp"), _THREE_DELIVERIES)
+    return read_readings(spark, data_dir).select(*STATION, POLLED_AT, *columns)
 
 
 def _with_late_polls(readings: DataFrame) -> list[DataFrame]:
     """Two deliveries in time order, then half the polls of the oldest days, which were held up."""
-    oldest, older, newer = split_by(readings, F.unix_seconds("ingestion_timestamp"), (0.1, 0.55))
-    held_up = F.xxhash64(*BATCH) < 0
-    return [oldest.where(~held_up).unionByName(older), newer, oldest.where(held_up)]
+    oldest, older = quantiles(readings, POLLED_AT, (0.1, 0.55))
+    polled_at = F.col(POLLED_AT)
+    held_up = (polled_at <= oldest) & (F.xxhash64(*BATCH) < 0)
+    parts = ((polled_at <= older) & ~held_up, polled_at > older, held_up)
+    return [readings.where(part) for part in parts]

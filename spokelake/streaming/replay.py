@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,11 +26,18 @@ def replay(
         start(landed_stream(spark, landing, schema), checkpoint).awaitTermination()
 
 
-def split_by(rows: DataFrame, position: Column, shares: Sequence[float]) -> list[DataFrame]:
-    """All rows, cut into consecutive deliveries where `position` passes the given quantiles.
+def quantiles(rows: DataFrame, column: str, shares: Sequence[float]) -> list[Column]:
+    """Rough quantiles of a column as literals, so that filters on them reach the scan."""
+    found = rows.agg(F.percentile_approx(column, list(shares), 100)).toArrow()[0][0].as_py()
+    return [F.lit(value) for value in found or [None for _ in shares]]
 
-    `position` is an integer that is never null. Rows with equal positions stay together.
+
+def in_order(rows: DataFrame, column: str) -> list[DataFrame]:
+    """All rows as three deliveries in the order of a column that is never null.
+
+    Rows with equal values stay together.
     """
-    cuts = rows.agg(F.percentile_approx(position.cast("double"), list(shares), 100)).first()[0]
-    bounds = [-math.inf, *(cuts or [0 for _ in shares]), math.inf]
-    return [rows.where((position > low) & (position <= high)) for low, high in pairwise(bounds)]
+    first, second = quantiles(rows, column, (0.3, 0.65))
+    value = F.col(column)
+    parts = (value <= first, (value > first) & (value <= second), value > second)
+    return [rows.where(part) for part in parts]

@@ -2,6 +2,8 @@
 
 from datetime import date
 
+from pytest import approx
+
 from spokelake.activity import anomalies, daily, fleet, spells, timeline
 from tests.builders import at, reading, readings, rows_of
 
@@ -28,6 +30,12 @@ def test_a_step_may_cross_midnight_but_not_a_missed_poll(spark):
     assert of_station(daily.station_flows(rows)) == [(EVE, 1, 0, 3, 3), (MONDAY, 2, 6, 1, 6)]
 
 
+def test_empty_time_is_valued_at_the_usual_pickups_of_that_hour(spark):
+    tuesday = 24 * 60
+    rows = polls(spark, (0, 9), (30, 3), (tuesday, 0), (tuesday + 45, 0), (tuesday + 60, 1))
+    assert of_station(daily.lost_demand(rows)) == [(date(2024, 1, 2), 0, 3600, 900, approx(9))]
+
+
 def test_held_time_is_capped_and_split_at_midnight(spark):
     rows = polls(spark, (-10, 0), (5, 4, 0), (24 * 60 - 45, 8))
     assert of_station(daily.time_weighted_service(rows)) == [

@@ -50,8 +50,8 @@ def test_junk_and_repeated_keys_are_not_json(spark):
     sound = ["null", ' {"a": 1, "A": 2}\n', "[[]]"]
     unsound = [None, "", "{", '{"a": 1} x', '{"a": 1}}', "{}{}", "{},{}", "{}]", "1,2]", "NaN"]
     unsound += ["{'a': 1}", '{"a": 1,}', '{"a": 1, "a": 1}', '{"x": [{"a": 1, "a": 2}]}']
-    verdicts = dict(rows_of(decoded(spark, sound + unsound, types.text), "source", "is_json"))
-    assert verdicts == dict.fromkeys(sound, True) | dict.fromkeys(unsound, False)
+    checked = dict(rows_of(decoded(spark, sound + unsound, types.text), "source", "is_json"))
+    assert checked == dict.fromkeys(sound, True) | dict.fromkeys(unsound, False)
 
 
 def test_a_record_names_its_first_broken_field(spark):

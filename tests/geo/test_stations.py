@@ -96,7 +96,10 @@ def test_zones_match_a_search_over_all_pairs(spark):
 
 
 def plan_pair_by_pair(rows):
-    left = {r["station_id"]: r["free_bikes"] - (r["free_bikes"] + r["empty_slots"]) // 2 for r in rows}
+    def excess(row):
+        return row["free_bikes"] - (row["free_bikes"] + row["empty_slots"]) // 2
+
+    left = {r["station_id"]: excess(r) for r in rows}
     spot = {r["station_id"]: (r["latitude"], r["longitude"]) for r in rows}
     city = {r["station_id"]: r["city"] for r in rows}
     pairs = [
@@ -132,8 +135,8 @@ def test_the_plan_is_that_of_serving_every_pair_in_turn(spark, max_rows_per_task
 def test_a_crowd_is_planned_in_widening_steps_with_the_same_result(spark):
     random = Random(10)
     rows = [
-        reading(str(name), *random.choices(range(9), k=2), latitude=north_by(random.uniform(0, 1100)))
-        for name in range(800)
+        reading(str(name), *random.choices(range(9), k=2), latitude=north_by(metres))
+        for name, metres in enumerate(random.uniform(0, 1100) for _ in range(800))
     ]
     crowd = readings(spark, *rows)
     assert len(search_radii(crowd.where("abs(free_bikes - empty_slots) > 1"), 1000)) > 1

@@ -24,7 +24,9 @@ def test_drift_and_lost_fixes_are_not_trips(spark):
         (5000, {"vehicles": [parked(200)]}),
     )
     moves = vehicle_moves(flatten_vehicles(decoded))
-    assert rows_of(moves, "left_at", "arrived_at", "distance_m") == [(at(30), at(5000), approx(101))]
+    assert rows_of(moves, "left_at", "arrived_at", "distance_m") == [
+        (at(30), at(5000), approx(101))
+    ]
 
 
 def test_a_vehicle_is_judged_by_the_stations_of_its_own_payload(spark):

@@ -43,7 +43,7 @@ def test_only_a_z_after_a_plus_sign_is_dropped(spark):
 def test_extra_has_exactly_the_ten_declared_keys_in_order(spark):
     keys = "uid renting returning last_updated has_ebikes ebikes payment payment_terminal slots"
     blank = dict.fromkeys([*keys.split(), "rental_uris"])
-    sent = {"slots": 18.0, "returning": "1", "renting": True, "payment-terminal": 1, "colour": "red"}
+    sent = {"slots": 18.0, "returning": "1", "renting": True, "payment-terminal": 1, "zone": "A"}
     kept = {"slots": 18, "returning": "1", "renting": 1, "payment_terminal": True}
 
     none, empty, full = normalized(spark, [{}, {"extra": {}}, {"extra": sent}], "extra")

@@ -83,6 +83,13 @@ def test_a_mart_built_from_the_summary_equals_one_built_from_readings(spark, odd
     assert_same_rows(built, getattr(queries, mart.name)(spark, odd_dir))
 
 
+def test_absurd_counts_do_not_fail_a_mart(spark):
+    absurd = reading(bikes=2**63 - 1, docks=2**63 - 1)
+    summary = summarize(stage_readings(readings(spark, absurd, absurd)))
+    for mart in MARTS:
+        assert mart.build(summary, LOCAL).first().avg_free_bikes == 2.0**63
+
+
 def test_strict_staging_fails_on_bad_text_but_not_on_null(spark):
     sound = readings(spark, reading(), reading(timestamp=None))
     assert rows_of(stage_readings(sound, strict=True), "station_timestamp") == [(None,), (at(0),)]

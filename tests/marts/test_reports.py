@@ -18,10 +18,10 @@ def test_ties_can_put_more_stations_on_a_side_than_there_are_places(spark):
 
 
 def test_a_later_copy_of_a_fetch_supersedes_the_earlier_even_without_stations(spark):
-    landed = [payload(1, body()), payload(2, body(stations=[])), payload(3, body(), network="other")]
+    landed = [payload(1, body()), payload(2, body(stations=[])), payload(3, body(), network="b")]
     networks = typed_networks(decode_payloads(payloads(spark, *landed)))
     ranking = rankings.network_station_ranking(networks)
-    assert rows_of(ranking.drop("date")) == [("other", "s1", 1, 10 / 15, 1)]
+    assert rows_of(ranking.drop("date")) == [("b", "s1", 1, 10 / 15, 1)]
 
 
 def test_only_the_week_just_before_counts_as_previous(spark):
@@ -35,7 +35,7 @@ def test_only_the_week_just_before_counts_as_previous(spark):
 
 
 def test_local_hours_follow_daylight_saving_and_fall_back_to_utc(spark):
-    zones = table(spark, "city string, time_zone string", [("A", "Europe/Berlin"), ("B", "Mars/Base")])
+    zones = table(spark, "city string, time_zone string", [("A", "Europe/Berlin"), ("B", "Mars")])
     friday_nights = [datetime(2024, month, 5, 22, 30, tzinfo=UTC) for month in (1, 7)]
     rows = [reading(city=city, when=night) for city in "ABC" for night in friday_nights]
     profile = trends.weekday_weekend_profile(stage_readings(readings(spark, *rows)), zones)
@@ -53,7 +53,8 @@ def test_a_rolling_week_counts_each_station_once_and_forgets_it_after_seven_days
     rolling = trends.rolling_city_availability(rows).selectExpr(
         "day(date)", "days_seen", "readings", "active_stations"
     )
-    assert rows_of(rolling) == [(1, 1, 2, 2), (2, 2, 3, 2), (7, 3, 4, 2), (8, 3, 3, 1), (21, 1, 1, 1)]
+    expected = [(1, 1, 2, 2), (2, 2, 3, 2), (7, 3, 4, 2), (8, 3, 3, 1), (21, 1, 1, 1)]
+    assert rows_of(rolling) == expected
 
 
 def test_payment_methods_come_from_all_rows_of_a_stations_last_poll(spark):

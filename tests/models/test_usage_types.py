@@ -40,7 +40,8 @@ def test_four_types_explain_most_of_the_variation(spark, medium_dir):
     zones = read_table(spark, medium_dir, "service_cities")
     shapes = usage_types.daily_shapes(read_readings(spark, medium_dir), zones)
     clusters = queries.station_usage_clusters(spark, medium_dir)
-    result = shapes.join(clusters, ["city", "station_id", "hours_seen"], "full").toArrow().to_pandas()
+    joined = shapes.join(clusters, ["city", "station_id", "hours_seen"], "full")
+    result = joined.toArrow().to_pandas()
 
     def scatter(group):
         points = np.stack(group)

@@ -56,6 +56,8 @@ TIME_TEXTS = [
     "2025-03-30T00:59:59.9999999Z",
     "2025-03-30T03:00:00+02:00",
     "1969-12-31T23:59:59.5-00:00",
+    "0001-01-01T12:00:00Z",
+    "9999-12-31T12:00:00Z",
     "2031-01-01T00:00:00-09:30",
 ]
 

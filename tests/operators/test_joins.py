@@ -8,9 +8,8 @@ def test_gives_the_inner_join_and_spreads_a_hot_key_over_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     left = table(session, "key string, a long", [("hot", 1), ("hot", 1), ("cold", 2), ("left", 3)])
-    right = table(
-        session, "key string, b long", [("hot", n) for n in range(100)] + [("cold", None), (None, 0)]
-    )
+    hot = [("hot", number) for number in range(100)]
+    right = table(session, "key string, b long", [*hot, ("cold", None), (None, 0)])
     joined = sliced_join(left, right, ["key"], rows_per_slice=5)
 
     assert rows_of(joined) == rows_of(left.join(right, "key"))

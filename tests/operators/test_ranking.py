@@ -13,10 +13,8 @@ from tests.builders import rows_of, table
 def test_rank_is_one_more_than_the_number_of_lower_rates(spark, max_sorted_group, nulls_first):
     random = Random(2)
     tied = [None, 0.0, -0.0, 0.5, math.nextafter(0.5, 1), 1.0, -3.0, 255.0]
-    rows = [
-        (number, random.choice(["hot", "hot", "cold", None]), random.choice([random.random(), *tied]))
-        for number in range(300)
-    ]
+    keys = random.choices(["hot", "hot", "cold", None], k=300)
+    rows = [(n, key, random.choice([random.random(), *tied])) for n, key in enumerate(keys)]
 
     def order(rate):
         return (-math.inf if nulls_first else math.inf) if rate is None else rate

@@ -7,6 +7,7 @@ from spokelake.plans.backfill import (
     TimeGrid,
     backfill_from_profile,
     backfill_history,
+    backfill_poll_gaps,
     expand_snapshot,
 )
 from spokelake.sources.raw_folder import RawFolder
@@ -80,6 +81,18 @@ def test_history_is_modelled_on_the_newest_sound_payload(spark, raw):
         ]
 
 
+def test_gaps_are_filled_in_place_with_the_stations_seen_just_before(spark, raw):
+    observed = [reading(name, when=at(m)) for name, m in (("closed", -61), ("a", -31), ("b", 31))]
+    raw.append(readings(spark, *observed, reading(city="Still silent", when=at(-61))))
+    major_cities = table(spark, "city string", [])
+
+    manifest = backfill_poll_gaps(raw.read(), major_cities, raw)
+    assert rows_of(manifest, "rows_written") == [(1,), (1,)]
+    modelled = raw.read().where("city = 'Alton'").exceptAll(readings(spark, *observed))
+    assert rows_of(modelled, "station_id", "ingestion_timestamp") == [("a", at(-30)), ("a", at(0))]
+    assert backfill_poll_gaps(raw.read(), major_cities, raw).isEmpty()
+
+
 def test_an_empty_snapshot_is_an_error(spark, raw):
     landed = [payload(1, body()), payload(2, body(stations=[]), at(30))]
     with pytest.raises(ValueError, match="No listed network"):

@@ -52,7 +52,7 @@ def test_any_city_name_reads_back_unchanged(spark, raw):
     cities = ["", " ", "007", "2024-01-01", "Köln", "Köln", "KÖLN ", "a/b=c", "5%2F", "[*?]"]
     batch = readings(spark, *(reading(city=city) for city in cities))
     raw.append(batch)
-    assert raw.read().dtypes == [(field.name, field.dataType.simpleString()) for field in RAW_READINGS]
+    assert raw.read().schema.simpleString() == RAW_READINGS.simpleString()
     assert_same_rows(raw.read(), batch)
 
 
@@ -144,7 +144,7 @@ def test_compaction_merges_files_and_drops_only_exact_copies(spark, raw, folder)
 def test_compaction_can_be_limited_to_some_dates(spark, raw):
     raw.append(readings(spark, *[reading(), reading(when=TUESDAY)] * 2))
     raw.compact([TUESDAY.date()])
-    assert rows_of(raw.inventory(), "date", "rows") == [(date(2024, 1, 1), 2), (date(2024, 1, 2), 1)]
+    assert rows_of(raw.inventory(), "date", "rows") == [(date(2024, 1, 1), 2), (TUESDAY.date(), 1)]
 
 
 def test_rerunning_an_interrupted_compaction_loses_nothing(spark, raw, folder, monkeypatch):

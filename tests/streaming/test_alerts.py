@@ -1,5 +1,7 @@
+from spokelake.ingestion.payloads import decode_payloads
+from spokelake.ingestion.stations import normalize_stations
 from spokelake.streaming.alerts import SilenceAlerts, StatusAlerts
-from tests.builders import at, reading, readings, rows_of
+from tests.builders import at, body, payload, payloads, reading, readings, rows_of, station_entry
 
 
 def test_a_state_is_remembered_across_deliveries(spark, tmp_path, deliver):
@@ -16,6 +18,17 @@ def test_a_state_is_remembered_across_deliveries(spark, tmp_path, deliver):
     ]
 
 
+def test_alerts_can_be_raised_straight_from_landing_payloads(spark, tmp_path, deliver):
+    alerts = StatusAlerts(spark, str(tmp_path / "alerts"))
+
+    def start(landed, checkpoint):
+        return alerts.start(normalize_stations(decode_payloads(landed)), checkpoint)
+
+    emptied = body(stations=[station_entry(free_bikes=0)])
+    deliver(start, payloads(spark, payload(1, body()), payload(2, emptied, at(30))))
+    assert rows_of(alerts.read(), "changed_at", "new_state") == [(at(30), "empty")]
+
+
 def test_an_alert_opens_on_the_other_stations_clock_and_closes_on_return(spark, tmp_path, deliver):
     alerts = SilenceAlerts(spark, str(tmp_path / "alerts"))
 

@@ -50,7 +50,7 @@ def test_replays_and_late_payloads_neither_lose_nor_double_rows(spark, tmp_path,
 
 
 def test_a_restarted_poller_polls_once_and_sees_the_edited_list(spark, tmp_path):
-    landing, settings = str(tmp_path / "landing"), iter(["a", "a,b"])
+    landing, settings = str(tmp_path / "landing"), iter(["a", "b", "c"])
     poll = partial(
         start_polling,
         spark,
@@ -59,11 +59,12 @@ def test_a_restarted_poller_polls_once_and_sees_the_edited_list(spark, tmp_path)
         landing,
         str(tmp_path / "checkpoint"),
     )
-    poll(every=None).awaitTermination()
+    for _ in range(2):
+        poll(every=None).awaitTermination()
 
     on_a_timer = poll(every=timedelta(days=365))
     deadline = time.monotonic() + 120
     while on_a_timer.isActive and not on_a_timer.lastProgress and time.monotonic() < deadline:
         time.sleep(0.1)
     on_a_timer.stop()
-    assert rows_of(spark.read.parquet(landing), "network_id") == [("a",), ("a",), ("b",)]
+    assert rows_of(spark.read.parquet(landing), "network_id") == [("a",), ("b",), ("c",)]
