@@ -12,6 +12,7 @@ from spokelake.activity.timeline import slot_readings
 from spokelake.functions.sphere import POSITION
 from spokelake.functions.times import SLOTS_PER_DAY, slot_start
 from spokelake.geo.positions import station_positions
+from spokelake.operators.joins import never_broadcast
 from spokelake.operators.proximity import nearest_within, pairs_within
 from spokelake.operators.rows import first_per
 from spokelake.schemas import STATION
@@ -72,12 +73,12 @@ def nearest_available_bike(readings: DataFrame, radius_m: float = 500) -> DataFr
     alternatives = (
         empty.select(*here)
         .distinct()
-        .join(walks, list(POSITION))
-        .join(supply, there)
+        .join(never_broadcast(walks), list(POSITION))
+        .join(never_broadcast(supply), there)
         .groupBy(*here)
         .agg(F.sum("bikes").alias("bikes"), F.min(F.struct("distance_m", "station")).alias("best"))
     )
-    return empty.join(alternatives, here, "left").select(
+    return empty.join(never_broadcast(alternatives), here, "left").select(
         *STATION,
         slot_start(F.col("slot")).alias("slot_start"),
         F.coalesce("bikes", F.lit(0)).alias("bikes_nearby"),
@@ -104,7 +105,7 @@ def neighbor_correlations(
         )
         .where(F.col("station_a") < F.col("station_b"))
     )
-    days = materialize(_daily_series(readings))
+    days = never_broadcast(materialize(_daily_series(readings)))
     both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
     spread = F.when(both_vary, F.stddev_pop("a") * F.stddev_pop("b"))
     correlation = F.try_divide(F.covar_pop("a", "b"), spread)

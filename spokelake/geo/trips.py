@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spokelake.activity.daily import station_flows
 from spokelake.geo.positions import station_positions
+from spokelake.operators.joins import never_broadcast
 from spokelake.operators.proximity import pairs_within
 from spokelake.operators.rows import large_groups
 from spokelake.schemas import STATION
@@ -96,7 +97,7 @@ def _fit_by_joins(routes: DataFrame, iterations: int) -> DataFrame:
         leaving = _balance(routes, arriving, "origin", "pickups")
     trips = F.col("trips") * F.col("leaving") * F.col("arriving")
     return (
-        routes.join(leaving.toDF("origin", "leaving"), "origin")
+        routes.join(never_broadcast(leaving.toDF("origin", "leaving")), "origin")
         .join(arriving.toDF("target", "arriving"), "target")
         .select(*_ROUTE, trips.alias("trips"))
     )
@@ -106,7 +107,7 @@ def _balance(routes: DataFrame, other_end: DataFrame, end: str, total: str) -> D
     """The `factor` per `end` that makes its routes sum to `total`, given those of the other end."""
     scaled = F.sum(F.col("trips") * F.col("factor"))
     return (
-        routes.join(other_end, other_end.columns[0])
+        routes.join(never_broadcast(other_end), other_end.columns[0])
         .groupBy(end)
         .agg((F.max(total) / scaled).alias("factor"))
     )

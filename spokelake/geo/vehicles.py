@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spokelake.functions.sphere import POSITION, distance_m, has_valid_position
 from spokelake.functions.times import utc_date
 from spokelake.ingestion.payloads import last_landed
+from spokelake.operators.joins import never_broadcast
 from spokelake.operators.proximity import pairs_within
 from spokelake.operators.rows import greatest_per
 from spokelake.operators.sequences import with_next
@@ -60,7 +61,7 @@ def stray_vehicles(networks: DataFrame, radius_m: float = 100) -> DataFrame:
     )
     stray_id = F.when(F.col("near_a_dock").isNull(), F.col("id"))
     return (
-        sightings.join(near_a_dock, place, "left")
+        sightings.join(never_broadcast(near_a_dock), place, "left")
         .groupBy("network_id", utc_date("fetched_at").alias("date"))
         .agg(
             F.count("*").alias("sightings"),

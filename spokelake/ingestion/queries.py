@@ -13,7 +13,7 @@ from spokelake.ingestion.quarantine import Quarantine, body_if_rejected
 from spokelake.operators.rows import with_column_once
 from spokelake.scratch import materialize, scratch_location
 from spokelake.sources.raw_folder import RawFolder
-from spokelake.sources.tables import read_payloads, read_table
+from spokelake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 def select_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payloads of listed networks, whether or not they are sound."""
     listed = read_listed_networks(spark, data_dir)
-    selected = networks.select_networks(read_payloads(spark, data_dir), listed)
+    selected = networks.select_networks(read_table(spark, data_dir, "feed_payloads"), listed)
     return selected.select("payload_id", "network_id", "fetched_at")
 
 
@@ -134,5 +134,5 @@ def network_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.network_directory(
         networks.catalog_entries(catalogs),
         read_listed_networks(spark, data_dir),
-        read_payloads(spark, data_dir),
+        read_table(spark, data_dir, "feed_payloads"),
     )

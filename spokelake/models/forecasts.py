@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from spokelake.functions.times import SLOTS_PER_DAY, slot_start
 from spokelake.models.rhythm import GLITCH_JUMP, period_of, pooled_by_period
+from spokelake.operators.joins import never_broadcast
 from spokelake.schemas import STATION
 from spokelake.scratch import materialize
 
@@ -157,7 +158,7 @@ def _with_rhythm(recent: DataFrame, first_slot: int) -> DataFrame:
 
     return (
         recent.withColumn("period", period_of(slot))
-        .join(rhythm, [*STATION, "period"], "left")
+        .join(never_broadcast(rhythm), [*STATION, "period"], "left")
         .select(
             *recent.columns,
             shrunk(known("change")).alias("usual_change"),

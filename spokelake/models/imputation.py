@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spokelake.functions.times import slot_start
 from spokelake.models.rhythm import GLITCH_JUMP, learn_rhythm, level_at
+from spokelake.operators.joins import never_broadcast
 from spokelake.operators.sequences import with_next
 from spokelake.schemas import STATION
 from spokelake.scratch import materialize
@@ -46,7 +47,7 @@ def impute_gaps(slots: DataFrame, persistence: float = 0.92) -> DataFrame:
     ) / (1 - (from_before * from_after) ** 2)
     return (
         steps.where(after > before + 1)
-        .join(rhythm, list(STATION))
+        .join(never_broadcast(rhythm), list(STATION))
         .withColumn("missing", F.explode(F.sequence(before + 1, after - 1)))
         .select(
             *STATION,
@@ -61,7 +62,7 @@ def impute_with_holdout(slots: DataFrame, held_back: Column) -> DataFrame:
     slots = materialize(slots.select(*STATION, "slot", "free_bikes"))
     return (
         impute_gaps(slots.where(~held_back))
-        .join(slots.where(held_back), [*STATION, "slot"], "left")
+        .join(never_broadcast(slots.where(held_back)), [*STATION, "slot"], "left")
         .select(
             *STATION,
             slot_start(F.col("slot")).alias("slot_start"),

@@ -1,4 +1,4 @@
-"""A many-to-many join whose work for one key is spread over many tasks."""
+"""Keeping joins spread over the cluster."""
 
 from __future__ import annotations
 
@@ -8,6 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join shuffle both its sides, because these rows grow with the history.
+
+    Spark goes by the size of files, and a few megabytes of Parquet can hold millions of rows.
+    """
+    return rows.hint("merge")
+
+
 def sliced_join(
     repeated: DataFrame, sliced: DataFrame, keys: Sequence[str], rows_per_slice: int
 ) -> DataFrame:
@@ -26,4 +34,4 @@ def sliced_join(
         *repeated.columns, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice")
     )
     # A broadcast join would leave all the slices of a key with the task that made the copies.
-    return copies.join(slices.hint("merge"), [*keys, "_slice"]).drop("_slice")
+    return copies.join(never_broadcast(slices), [*keys, "_slice"]).drop("_slice")

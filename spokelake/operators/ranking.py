@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokelake.operators.joins import never_broadcast
 from spokelake.operators.rows import large_groups
 from spokelake.scratch import materialize
 
@@ -74,7 +75,8 @@ def with_rate_rank(
     ranks = with_running_count(ties, keys, "_rate", band, F.col("count")).select(
         tie.alias("_tie"), (F.col("count_before") + 1).alias(name)
     )
-    return keyed.withColumn("_tie", tie).join(ranks, "_tie").select(*rows.columns, name)
+    ranked = keyed.withColumn("_tie", tie).join(never_broadcast(ranks), "_tie")
+    return ranked.select(*rows.columns, name)
 
 
 def value_at_share(value: str, numerator: int, denominator: int) -> Column:

@@ -14,8 +14,15 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Readings compress well. Allowing for that keeps a broadcast near its limit in memory too.
+    "spark.sql.sources.fileCompressionFactor": "10",
     # Unlike the INT96 default, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streams keep their state without a watermark, so it must be able to outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every Column makes wide expressions slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs that run many small plans, such as streams, would overflow the default of 100.

@@ -38,8 +38,14 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed feed payloads, one per fetch of one network."""
-    return read_table(spark, data_dir, "feed_payloads")
+    """The landed feed payloads, one per fetch of one network, for jobs that decode them.
+
+    Bodies compress so well that a few small files can hold minutes of work. If the scan would
+    leave most cores idle, the payloads are dealt out first.
+    """
+    payloads = read_table(spark, data_dir, "feed_payloads")
+    cores = spark.sparkContext.defaultParallelism
+    return payloads.repartition(cores) if 2 * payloads.rdd.getNumPartitions() < cores else payloads
 
 
 def read_major_cities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokelake.functions.times import SLOT, parse_iso_time, period_number, utc_date
+from spokelake.operators.joins import never_broadcast
 from spokelake.operators.rows import with_column_once
 from spokelake.schemas import DATE, DOUBLE, LONG, STATION, STRING, TIMESTAMP, schema
 from spokelake.scratch import materialize
@@ -151,7 +152,7 @@ class Observations:
 
     def _append_new(self, delivery: DataFrame, _batch_id: int) -> None:
         reports = materialize(delivery.distinct())
-        stored = self._table.read_partitions(reports)
+        stored = never_broadcast(self._table.read_partitions(reports))
         same = [reports[name].eqNullSafe(stored[name]) for name in reports.columns]
         self._table.append(materialize(reports.join(stored, same, "left_anti")))
 

@@ -21,7 +21,7 @@ from spokelake.streaming.ingest import start_ingestion
 from spokelake.streaming.live_marts import LiveMarts
 from spokelake.streaming.live_tables import CityWindows, CurrentState, Observations
 from spokelake.streaming.polling import start_polling
-from spokelake.streaming.replay import in_order, quantiles, replay
+from spokelake.streaming.replay import backlog_last, in_order, replay
 
 
 def poll_live_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the marts after each delivery, and return their control totals per city and day."""
     marts = LiveMarts(spark, scratch_location(spark, "marts"))
-    replay(_with_late_polls(read_readings(spark, data_dir).drop("extra")), marts.start)
+    replay(backlog_last(read_readings(spark, data_dir).drop("extra"), POLLED_AT), marts.start)
     return control_totals(marts.mart, "city", "day").drop("first_day", "last_day")
 
 
@@ -72,7 +72,7 @@ def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of each station's latest reading."""
     table = CurrentState(spark, scratch_location(spark, "current-state"))
     readings = _readings(spark, data_dir, "name", "free_bikes", "empty_slots", "slots")
-    replay(_with_late_polls(readings), table.start)
+    replay(backlog_last(readings, POLLED_AT), table.start)
     return table.read()
 
 
@@ -80,7 +80,7 @@ def stream_city_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding two-hour availability per city."""
     table = CityWindows(spark, scratch_location(spark, "city-windows"))
     readings = _readings(spark, data_dir, "timestamp", "free_bikes", "empty_slots")
-    replay(_with_late_polls(readings), table.start)
+    replay(backlog_last(readings, POLLED_AT), table.start)
     return table.read()
 
 
@@ -88,7 +88,7 @@ def stream_new_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct station report, passed on once."""
     table = Observations(spark, scratch_location(spark, "observations"))
     readings = _readings(spark, data_dir, "timestamp", "free_bikes", "empty_slots")
-    replay(_with_late_polls(readings), table.start)
+    replay(backlog_last(readings, POLLED_AT), table.start)
     return table.read()
 
 
@@ -109,12 +109,3 @@ def stream_silent_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _readings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return read_readings(spark, data_dir).select(*STATION, POLLED_AT, *columns)
-
-
-def _with_late_polls(readings: DataFrame) -> list[DataFrame]:
-    """Two deliveries in time order, then half the polls of the oldest days, which were held up."""
-    oldest, older = quantiles(readings, POLLED_AT, (0.1, 0.55))
-    polled_at = F.col(POLLED_AT)
-    held_up = (polled_at <= oldest) & (F.xxhash64(*BATCH) < 0)
-    parts = ((polled_at <= older) & ~held_up, polled_at > older, held_up)
-    return [readings.where(part) for part in parts]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,18 +26,22 @@ def replay(
         start(landed_stream(spark, landing, schema), checkpoint).awaitTermination()
 
 
-def quantiles(rows: DataFrame, column: str, shares: Sequence[float]) -> list[Column]:
-    """Rough quantiles of a column as literals, so that filters on them reach the scan."""
-    found = rows.agg(F.percentile_approx(column, list(shares), 100)).toArrow()[0][0].as_py()
-    return [F.lit(value) for value in found or [None for _ in shares]]
-
-
 def in_order(rows: DataFrame, column: str) -> list[DataFrame]:
     """All rows as three deliveries in the order of a column that is never null.
 
     Rows with equal values stay together.
     """
-    first, second = quantiles(rows, column, (0.3, 0.65))
+    cuts = rows.agg(F.percentile_approx(column, [0.3, 0.62], 100)).toArrow()[0][0].as_py()
+    first, second = (F.lit(cut) for cut in cuts or [None, None])
     value = F.col(column)
     parts = (value <= first, (value > first) & (value <= second), value > second)
     return [rows.where(part) for part in parts]
+
+
+def backlog_last(rows: DataFrame, column: str) -> list[DataFrame]:
+    """`in_order`, with the oldest rows delivered last so that the tables are current sooner.
+
+    This is only for jobs that accept late rows.
+    """
+    backlog, *recent = in_order(rows, column)
+    return [*recent, backlog]
