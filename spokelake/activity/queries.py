@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokelake.activity import anomalies, daily, fleet, spells, timeline
-from spokelake.scratch import materialize
-from spokelake.sources.tables import read_readings
+from spokelake.scratch import scratch_location
+from spokelake.sources.tables import read_readings, write_table
 
 
 def station_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,8 @@ def stuck_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the station dimension table and return it."""
-    return materialize(spells.station_versions(read_readings(spark, data_dir)))
+    versions = spells.station_versions(read_readings(spark, data_dir))
+    return write_table(versions, scratch_location(spark, "output"), "station_versions")
 
 
 def resample_half_hours(spark: SparkSession, data_dir: str) -> DataFrame:

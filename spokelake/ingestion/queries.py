@@ -13,7 +13,7 @@ from spokelake.ingestion.quarantine import Quarantine, body_if_rejected
 from spokelake.operators.rows import with_column_once
 from spokelake.scratch import materialize, scratch_location
 from spokelake.sources.raw_folder import RawFolder
-from spokelake.sources.tables import read_table
+from spokelake.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -113,7 +113,8 @@ def reject_bad_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_table(spark, data_dir, "flat_records")
     checked = materialize(flat_records.check_flat_records(records))
     RawFolder(spark, scratch_location(spark, "raw")).append(flat_records.good_readings(checked))
-    flat_records.rejected_records(checked).write.parquet(scratch_location(spark, "rejected"))
+    rejected = flat_records.rejected_records(checked)
+    write_table(rejected, scratch_location(spark, "output"), "rejected_records")
     return checked.drop("line", "extra", "date")
 
 
@@ -122,9 +123,9 @@ def network_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = materialize(networks.decode_catalogs(read_table(spark, data_dir, "network_catalogs")))
     invalid = networks.invalid_catalogs(decoded)
     if count := invalid.count():
-        location = scratch_location(spark, "invalid-catalogs")
-        invalid.write.parquet(location)
-        log.warning("%d catalog bodies are invalid; see %s", count, location)
+        output = scratch_location(spark, "output")
+        write_table(invalid, output, "invalid_catalogs")
+        log.warning("%d catalog bodies are invalid; see %s", count, output)
     return networks.catalog_entries(decoded)
 
 

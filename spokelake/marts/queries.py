@@ -8,8 +8,8 @@ from spokelake.ingestion.inputs import read_decoded_payloads
 from spokelake.ingestion.payloads import typed_networks
 from spokelake.marts import core, estimates, rankings, services, staging, trends
 from spokelake.marts.summary import summarize
-from spokelake.scratch import materialize
-from spokelake.sources.tables import read_readings, read_table
+from spokelake.scratch import scratch_location
+from spokelake.sources.tables import read_readings, read_table, write_table
 
 
 def stage_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,8 +102,9 @@ def payment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per city and day, then estimate distinct stations from those alone."""
-    sketches = materialize(estimates.daily_station_sketches(read_readings(spark, data_dir)))
-    return estimates.approx_active_stations(sketches)
+    sketches = estimates.daily_station_sketches(read_readings(spark, data_dir))
+    stored = write_table(sketches, scratch_location(spark, "output"), "station_sketches")
+    return estimates.approx_active_stations(stored)
 
 
 def approx_fill_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

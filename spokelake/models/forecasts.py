@@ -34,7 +34,7 @@ def forecast_free_bikes(slots: DataFrame, first_slot: int) -> DataFrame:
     examples = _examples(slots, first_slot)
     change = _fitted_score(
         LinearRegression(fitIntercept=False, solver="normal", regParam=1e-3),
-        examples.where(F.col("slot") < first_slot),
+        examples.where(_is_training(first_slot)),
         features=[F.col(name) for name in _CHANGE_FEATURES],
         label=_clip(F.col("actual_bikes") - F.col("bikes")),
     )
@@ -57,7 +57,7 @@ def predict_empty_station(slots: DataFrame, first_slot: int) -> DataFrame:
     )
     log_odds = _fitted_score(
         LogisticRegression(regParam=1e-5, maxIter=30, tol=1e-4),
-        examples.where(F.col("slot") < first_slot),
+        examples.where(_is_training(first_slot)),
         features=[
             *(F.col(name) for name in _CHANGE_FEATURES),
             F.log(F.greatest("bikes", F.lit(1))),
@@ -145,7 +145,7 @@ def _with_rhythm(recent: DataFrame, first_slot: int) -> DataFrame:
         for name, measure in measures.items()
         for days, is_such_day in on_day.items()
     }
-    rhythm = pooled_by_period(recent.where(slot < first_slot), STATION, sums, reach=2)
+    rhythm = pooled_by_period(recent.where(_is_training(first_slot)), STATION, sums, reach=2)
 
     def known(name: str) -> Column:
         return sum(
@@ -182,6 +182,11 @@ def _fitted_score(
     return sum(terms, F.lit(model.intercept))
 
 
+def _is_training(first_slot: int) -> Column:
+    """Whether a reading was already known when the first prediction had to be made."""
+    return F.col("slot") <= first_slot - HORIZON_SLOTS
+
+
 def _day_of(slot: Column) -> Column:
     return F.floor(slot / SLOTS_PER_DAY)
 

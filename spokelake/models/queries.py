@@ -12,7 +12,7 @@ from spokelake.models import default_profile, fill_profile, forecasts, imputatio
 from spokelake.models.rhythm import first_slot_of_last_days
 from spokelake.schemas import BATCH
 from spokelake.scratch import materialize, scratch_location
-from spokelake.sources.tables import read_major_cities, read_readings, read_table
+from spokelake.sources.tables import read_major_cities, read_readings, read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +38,8 @@ def learn_fill_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = read_readings(spark, data_dir)
     first_slot = first_slot_of_last_days(readings, TEST_DAYS)
     learnt = materialize(fill_profile.learn_fill_profile(readings, first_slot, TEST_DAYS))
-    fill_profile.as_fill_profile(learnt).write.parquet(scratch_location(spark, "fill-profiles"))
+    profile = fill_profile.as_fill_profile(learnt)
+    write_table(profile, scratch_location(spark, "output"), "fill_profiles")
     return learnt
 
 

@@ -55,10 +55,10 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 4, restarts: int = 3) -> D
     shapes = materialize(shapes)
     some_shapes = shapes.select("shape").distinct().limit(clusters + 1).collect()
     if len(some_shapes) <= clusters:
-        centres = sorted(row.shape for row in some_shapes) or [[0.0 for _ in _HOURS]]
+        centres = [row.shape for row in some_shapes] or [[0.0 for _ in _HOURS]]
     else:
         centres = _fill_up(shapes, _best_centres(shapes, clusters, restarts), clusters)
-    return shapes.withColumn("cluster", _nearest_centre(centres)["cluster"])
+    return shapes.withColumn("cluster", _nearest_centre(sorted(centres))["cluster"])
 
 
 def cluster_profiles(clustered: DataFrame) -> DataFrame:
@@ -79,6 +79,7 @@ def _best_centres(shapes: DataFrame, clusters: int, restarts: int) -> list[Shape
 def _fill_up(shapes: DataFrame, centres: list[Shape], clusters: int) -> list[Shape]:
     """Replace centres that attract no station, one at a time, by the shape that fits worst."""
     while True:
+        centres = sorted(centres)
         assigned = shapes.select("shape", F.inline(F.array(_nearest_centre(centres))))
         used = [row.mean_shape for row in cluster_profiles(assigned).collect()]
         if len(used) == clusters:

@@ -6,10 +6,9 @@ import logging
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokelake.operators.ranking import with_running_count
 from spokelake.schemas import PAYLOADS
 from spokelake.scratch import materialize
 from spokelake.sources.transports import Transport
@@ -22,7 +21,9 @@ MAX_ATTEMPTS = 3
 _PASSING_FAILURES = ("timeout", "connection_error")
 
 # A poll's requests are numbered from its epoch second times this, so later polls have higher ids.
+# Within a poll they are numbered in interleaved lanes, which needs no global sort.
 _IDS_PER_POLL = 1_000_000_000
+_LANES = 1024
 
 
 def fetch(requests: DataFrame, transport: Transport, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
@@ -65,16 +66,11 @@ def poll_networks(
     networks: DataFrame, transport: Transport, location: str, polled_at: datetime
 ) -> None:
     """Fetch each distinct `network_id` once and append the payloads to the table at `location`."""
-    band = F.pmod(F.xxhash64("network_id"), F.lit(1024))
-    numbered = with_running_count(
-        networks.select("network_id", F.lit(polled_at).alias("polled_at")).distinct(),
-        keys=["polled_at"],
-        order="network_id",
-        band=band,
-        weight=F.lit(1),
-    )
-    request_id = F.unix_seconds("polled_at") * _IDS_PER_POLL + F.col("count_before")
-    fetched = fetch(numbered.withColumn("request_id", request_id), transport)
+    lane = F.pmod(F.xxhash64("network_id"), F.lit(_LANES))
+    number = F.row_number().over(Window.partitionBy(lane).orderBy("network_id")) * _LANES + lane
+    request_id = F.unix_seconds(F.lit(polled_at)) * _IDS_PER_POLL + number
+    requests = networks.select("network_id").distinct().withColumn("request_id", request_id)
+    fetched = fetch(requests, transport)
     land_payloads(fetched, location, polled_at)
     polled, failed = fetched.agg(F.count("*"), F.count("fetch_error")).first()
     level = logging.WARNING if failed else logging.INFO

@@ -1,13 +1,17 @@
-"""The input tables of a data folder, each stored as `<name>.parquet`."""
+"""The tables of a data folder, each stored as `<name>.parquet`."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spokelake import schemas
 from spokelake.scratch import scratch_location
 from spokelake.sources.raw_folder import RawFolder
 
+log = logging.getLogger(__name__)
+
 TABLE_SCHEMAS = {
     "station_readings": schemas.RAW_READINGS,
     "bucket_readings": schemas.EPOCH_READINGS,
@@ -32,6 +36,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_location(data_dir, name))
 
 
+def write_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Store rows as a new table of a data folder, and return the stored table."""
+    location = table_location(data_dir, name)
+    rows.write.parquet(location)
+    log.info("Stored %s", location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw history of station readings."""
     return read_table(spark, data_dir, "station_readings")

@@ -6,6 +6,7 @@ import json
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -112,6 +113,15 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def write_legacy_file(root: Path, rows: list[dict]) -> None:
+    """Write as the earlier loader did: types taken from the values, nanoseconds, dates as text."""
+    file = pd.DataFrame(rows).astype({"date": str})
+    file["ingestion_timestamp"] += pd.Timedelta(999, "ns")
+    folder = root / f"date={rows[0]['date']}" / f"city={rows[0]['city']}"
+    folder.mkdir(parents=True)
+    file.to_parquet(folder / "stations.parquet", index=False)
+
+
 def data_files(folder: Path) -> set[Path]:
     """The Parquet files below a folder, relative to it."""
     return {path.relative_to(folder) for path in folder.rglob("*.parquet")}

@@ -79,16 +79,21 @@ def test_a_prediction_does_not_change_with_readings_from_its_last_hour(spark, mo
     random = Random(9)
     series = {station: random.choices(range(4), k=200) for station in "abc"}
     series["new"] = [None] * 150 + random.choices([1, 255], k=50)
-    changed = {station: counts[:180] + [9] * 20 for station, counts in series.items()}
 
     def predictions(counts):
         result = model(slots_of(spark, counts), MONDAY_SLOT + 144)
-        unaffected = result.where(F.col("slot_start") < at(30 * 182))
-        return rows_of(unaffected, "station_id", "slot_start", result.columns[-1])
+        return rows_of(result, "station_id", "slot_start", result.columns[-1])
 
     before = predictions(series)
-    assert predictions(changed) == [(*key, approx(value, abs=1e-6)) for *key, value in before]
     assert {station for station, *_ in before} == set(series)
+    for cut in (143, 180):
+        after = predictions({name: counts[:cut] + [9] * 20 for name, counts in series.items()})
+        unaffected_until = at(30 * (cut + 1))
+        assert [row for row in after if row[1] <= unaffected_until] == [
+            (station, start, approx(value, abs=1e-6))
+            for station, start, value in before
+            if start <= unaffected_until
+        ]
 
 
 def test_predictions_are_made_even_without_anything_to_learn_from(spark):

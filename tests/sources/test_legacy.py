@@ -1,20 +1,9 @@
-import pandas as pd
-
 from spokelake.sources.legacy import migrate_legacy_files
 from spokelake.sources.raw_folder import RawFolder
-from tests.builders import at, reading, readings
+from tests.builders import at, reading, readings, write_legacy_file
 from tests.comparison import assert_same_rows
 
 
-def write_legacy_file(root, rows):
-    """Write as the earlier loader did: types taken from the values, nanoseconds, dates as text."""
-    file = pd.DataFrame(rows).astype({"date": str})
-    file["ingestion_timestamp"] += pd.Timedelta(999, "ns")
-    folder = root / f"date={rows[0]['date']}" / f"city={rows[0]['city']}"
-    folder.mkdir(parents=True)
-    file.to_parquet(folder / "stations.parquet", index=False)
-
-
 def test_files_with_differing_schemas_migrate_exactly_and_stay_as_they_are(spark, tmp_path):
     legacy, raw = tmp_path / "legacy", RawFolder(spark, str(tmp_path / "raw"))
     files = [

@@ -7,7 +7,7 @@ import pytest
 
 from spokelake import cli
 from spokelake.sources.raw_folder import RawFolder
-from tests.builders import body, network_summary, reading, readings, rows_of
+from tests.builders import body, network_summary, reading, readings, rows_of, write_legacy_file
 
 
 @pytest.fixture
@@ -35,6 +35,15 @@ def test_from_polling_to_checked_marts(spark, tmp_path, run):
     assert rows_of(spark.table("commands_marts.station_ranking"), "reading_count") == [(1,), (48,)]
 
 
+def test_old_files_are_migrated_compacted_and_built_by_cloud_conventions(spark, tmp_path, run):
+    write_legacy_file(tmp_path / "legacy", [reading()] * 2)
+    assert run("migrate @legacy @raw") == 0
+    assert run("compact @raw --dates 2024-01-01 @output") == 0
+    assert run("build @raw @warehouse --name migrated --cloud") == 0
+    hourly = spark.table("migrated_marts.city_hourly_trends")
+    assert rows_of(hourly, "day_of_week", "total_free_bikes") == [(2, 5)]
+
+
 def test_failed_checks_and_bad_ranges_give_status_one(spark, tmp_path, run):
     RawFolder(spark, str(tmp_path / "raw")).append(readings(spark, reading(latitude=None)))
     assert run("check @raw") == 1
