@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokelake.scratch import materialize
+from spokelake.scratch import discard, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,17 +25,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         merged = materialize(_merge_targets(edges, seed))
         merges.append(merged)
-        edges = materialize(_contract(edges, merged))
+        earlier_edges, edges = edges, materialize(_contract(edges, merged))
+        discard(earlier_edges)
         if edges.isEmpty():
             break
 
     # Later passes have fewer nodes, so composing from the last one keeps each join small.
-    labels = merges.pop()
-    for earlier in reversed(merges):
+    labels = merges[-1]
+    for earlier in reversed(merges[:-1]):
         later = labels.toDF("component", "merged_into")
         labels = earlier.join(later, "component", "left").select(
             "node", F.coalesce("merged_into", "component").alias("component")
         )
+    labels = materialize(labels)
+    discard(edges, *merges)
     return labels
 
 

@@ -12,12 +12,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokelake.files import StoragePath
 
 _made_in_scope: ContextVar[list[StoragePath] | None] = ContextVar("made_in_scope", default=None)
+_stored_at: WeakKeyDictionary[DataFrame, StoragePath] = WeakKeyDictionary()
 
 
 def scratch_location(spark: SparkSession, purpose: str) -> str:
@@ -31,12 +33,20 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     The copy belongs to the session `spark`, by default that of `rows`.
     """
     spark = spark or rows.sparkSession
-    location = scratch_location(spark, "table")
+    table = StoragePath(spark, scratch_location(spark, "table"))
     made = _made_in_scope.get()
     if made is not None:
-        made.append(StoragePath(spark, location))
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+        made.append(table)
+    rows.write.parquet(table.uri)
+    stored = spark.read.schema(rows.schema).parquet(table.uri)
+    _stored_at[stored] = table
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned, once nothing will read them again."""
+    for stored in tables:
+        _stored_at.pop(stored).remove()
 
 
 @contextmanager
