@@ -43,6 +43,11 @@ def segment_sums(values: np.ndarray, bounds: np.ndarray, dtype=np.int64) -> np.n
     return sums
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable `argsort` of numbers below 2^31. Sorting them with their positions is far quicker."""
+    return np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys))) & 0xFFFFFFFF
+
+
 def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The position of each wanted value in the sorted `keys`, or -1."""
     if not len(keys):

@@ -90,19 +90,21 @@ def bounded(
 
 def derive(
     rows: DataFrame,
-    source: Column,
-    compute: Callable[[pa.Array], Sequence[pa.Array | np.ndarray]],
+    sources: Sequence[Column],
+    compute: Callable[..., Sequence[pa.Array | np.ndarray]],
     added: str,
     **batch_size: int,
 ) -> DataFrame:
-    """Add the columns that `compute` makes from bounded batches of `source`, without a shuffle."""
+    """Add the columns that `compute` makes from `sources`, in batches bounded by the first."""
     new = StructType.fromDDL(added)
-    name = unused_name(rows, "_source")
-    inputs = rows.withColumn(name, source).drop(*new.names)
-    schema = StructType([*inputs.schema.fields[:-1], *new])
+    names = [unused_name(rows, f"_source_{number}") for number in range(len(sources))]
+    inputs = rows.withColumns(dict(zip(names, sources))).drop(*new.names)
+    passing = len(inputs.columns) - len(names)
+    schema = StructType([*inputs.schema.fields[:passing], *new])
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, name, **batch_size):
-            yield pa.record_batch([*batch.columns[:-1], *compute(batch[name])], schema.names)
+        for batch in bounded(batches, names[0], **batch_size):
+            results = compute(*batch.columns[passing:])
+            yield pa.record_batch([*batch.columns[:passing], *results], schema.names)
 
     return inputs.mapInArrow(extend, schema)

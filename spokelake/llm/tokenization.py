@@ -39,7 +39,7 @@ def encode(
     def compute(texts: pa.Array) -> list[pa.Array]:
         return [encode_texts(model, texts.to_pylist(), begin, end)]
 
-    return derive(rows, _valid_utf8(text), compute, "ids array<int>", size=_BATCH_BYTES)
+    return derive(rows, [_valid_utf8(text)], compute, "ids array<int>", size=_BATCH_BYTES)
 
 
 def decode(rows: DataFrame, model: PieceModel, ids: str = "ids") -> DataFrame:
@@ -47,7 +47,7 @@ def decode(rows: DataFrame, model: PieceModel, ids: str = "ids") -> DataFrame:
 
     A null list spells the empty text. Null ids and those outside the vocabulary spell nothing.
     """
-    return derive(rows, F.col(ids), lambda lists: [decode_ids(model, lists)], "decoded string")
+    return derive(rows, [F.col(ids)], lambda lists: [decode_ids(model, lists)], "decoded string")
 
 
 def round_trip(
@@ -60,7 +60,7 @@ def round_trip(
         return [ids, decode_ids(model, ids)]
 
     added = "ids array<int>, decoded string"
-    return derive(rows, _valid_utf8(text), compute, added, size=_BATCH_BYTES)
+    return derive(rows, [_valid_utf8(text)], compute, added, size=_BATCH_BYTES)
 
 
 def encode_texts(model: PieceModel, texts: list[bytes], begin: bool, end: bool) -> pa.ListArray:
