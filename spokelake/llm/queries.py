@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from spokelake.llm.mixing import mix_sources, repeating_weights
 from spokelake.llm.piece_model import load_piece_model
+from spokelake.llm.substring_dedup import remove_repeated_passages
+from spokelake.llm.suffix_dedup import remove_repeated_bytes
 from spokelake.llm.tables import read_corpus_table
 from spokelake.llm.tokenization import round_trip
 from spokelake.llm.top_k_search import quantized, top_k
@@ -17,6 +19,26 @@ from spokelake.llm.warc_format import base32, header_field
 from spokelake.scratch import scratch_location
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once every repeated string of 400 bytes is cut out."""
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_bytes(documents, length=400).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once every repeated window of 35 words is cut out."""
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_passages(documents, window=35, keep_layout=False).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
+
+
 def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the highest integer inner product."""
     vectors = read_corpus_table(spark, data_dir, "embeddings").select(
