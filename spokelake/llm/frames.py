@@ -6,7 +6,7 @@ to the caller's rows. A result replaces an input column of its name; all others
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -44,6 +44,11 @@ def utf8(text: str) -> Column:
     return F.coalesce(F.col(text).cast("binary"), F.lit(b""))
 
 
+def valid_utf8(text: str) -> Column:
+    """As `utf8`, with U+FFFD for any bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(text), F.lit("")).cast("binary")
+
+
 def row_key(identifier: str, *content: Column | str) -> Column:
     """A join key that is never null, and that tells rows apart even if their id does not."""
     return F.struct(F.col(identifier).alias("id"), F.xxhash64(*content).alias("content"))
@@ -93,12 +98,18 @@ def derive(
     sources: Sequence[Column],
     compute: Callable[..., Sequence[pa.Array | np.ndarray]],
     added: str,
+    kept: Mapping[str, Column] | None = None,
     **batch_size: int,
 ) -> DataFrame:
-    """Add the columns that `compute` makes from `sources`, in batches bounded by the first."""
+    """Add the columns that `compute` makes from `sources`, in batches bounded by the first.
+
+    They follow the `kept` columns, by default all those of `rows`.
+    """
     new = StructType.fromDDL(added)
     names = [unused_name(rows, f"_source_{number}") for number in range(len(sources))]
-    inputs = rows.withColumns(dict(zip(names, sources))).drop(*new.names)
+    staying = ["*"] if kept is None else [column.alias(name) for name, column in kept.items()]
+    named = (source.alias(name) for name, source in zip(names, sources))
+    inputs = rows.select(*staying, *named).drop(*new.names)
     passing = len(inputs.columns) - len(names)
     schema = StructType([*inputs.schema.fields[:passing], *new])
 

@@ -16,16 +16,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokelake.llm.frames import attach, row_key, store
-from spokelake.llm.running_totals import with_total_before
+from spokelake.llm.running_totals import stretch_of, with_place, with_total_before
 from spokelake.llm.words import word_count
 from spokelake.scratch import discard
 
 # Gives the weights from the source names, in a table that has one row for each source.
 Weighting = Callable[[Column], Column]
 
-# A queue is summed in 2^12 stretches, and the sorted mix in stretches of 2^16 rows.
+# A queue is summed in 2^12 stretches.
 _QUEUE_STRETCH_BITS = 12
-_MIX_STRETCH_BITS = 16
 
 
 def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> Weighting:
@@ -115,16 +114,11 @@ def mix_sources(
     sources = store(_targets(sizes, weighting, budget_share, max_epochs))
     budget = budget_share * (sources.agg(F.sum("source_size")).first()[0] or 0)
 
-    by_time = ["finish", "luck", "key", "epoch"]
-    schedule = store(
-        _finish_times(sizes, sources, max_epochs, seed)
-        .repartitionByRange(*by_time)
-        .sortWithinPartitions(*by_time)
-        .select("key", "epoch", "size", F.monotonically_increasing_id().alias("place"))
-    )
-    stretch = F.shiftright("place", _MIX_STRETCH_BITS)
+    timed = _finish_times(sizes, sources, max_epochs, seed)
+    by_time = with_place(timed, "place", ["finish", "luck", "key", "epoch"])
+    schedule = store(by_time.select("key", "epoch", "size", "place"))
     draws = store(
-        with_total_before(schedule, "mix_offset", F.col("size"), [], ["place"], stretch)
+        with_total_before(schedule, "mix_offset", F.col("size"), [], ["place"], stretch_of("place"))
         .where(F.col("mix_offset") + F.col("size") / 2 <= budget)
         .select("key", "epoch", "mix_offset")
     )

@@ -7,8 +7,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokelake.llm.jaccard_join import similar_documents
 from spokelake.llm.mixing import mix_sources, repeating_weights
+from spokelake.llm.neighbor_classifier import fit_classifier
 from spokelake.llm.piece_model import load_piece_model
+from spokelake.llm.quality_rules import apply_quality_rules
 from spokelake.llm.substring_dedup import remove_repeated_passages
 from spokelake.llm.suffix_dedup import remove_repeated_bytes
 from spokelake.llm.tables import read_corpus_table
@@ -39,6 +42,32 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures, its perplexity, and whether the quality rules keep it."""
+    return apply_quality_rules(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept", "log2_perplexity", "band_low", "band_high"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality by its labelled neighbours, with a quarter of the labels held out."""
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    scored = fit_classifier(documents, labels).score(documents)
+    predicted = (F.col("score") >= 0.7).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents linked by a Jaccard similarity of 0.9 over shingles of three words."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    grouped = similar_documents(documents, shingle_words=3, threshold=0.9)
+    return grouped.select("doc_id", "n_shingles", "component_id")
+
+
 def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the highest integer inner product."""
     vectors = read_corpus_table(spark, data_dir, "embeddings").select(

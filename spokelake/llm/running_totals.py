@@ -1,12 +1,28 @@
-"""Running totals over groups too large for one task."""
+"""Running totals and maxima over groups too large for one task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_STRETCH_BITS = 16
+
+
+def with_place(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
+    """Range-sort the rows, and add distinct numbers that rise along `order`, with gaps.
+
+    The numbers differ from one computation to the next, so the result must be stored.
+    """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return in_order.withColumn(name, F.monotonically_increasing_id())
+
+
+def stretch_of(place: str) -> Column:
+    """A `block` for rows ordered by the numbers of `with_place`."""
+    return F.shiftright(place, _STRETCH_BITS)
+
 
 def with_total_before(
     rows: DataFrame,
@@ -22,17 +38,41 @@ def with_total_before(
     stretch, and only the stretches' totals meet. Neither `groups` nor `block` may be null.
     `rows` are read twice, so they should be stored.
     """
+    parts = _with_earlier(rows, F.sum, value, groups, order, block)
+    total = F.zeroifnull("_carried") + F.zeroifnull("_within")
+    return parts.withColumn(name, total).drop("_carried", "_within")
+
+
+def with_greatest_before(
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    groups: Sequence[str],
+    order: Sequence[Column | str],
+    block: Column,
+) -> DataFrame:
+    """As `with_total_before`, for the greatest earlier `value`; null if there is none."""
+    parts = _with_earlier(rows, F.max, value, groups, order, block)
+    return parts.withColumn(name, F.greatest("_carried", "_within")).drop("_carried", "_within")
+
+
+def _with_earlier(
+    rows: DataFrame,
+    aggregate: Callable[[str], Column],
+    value: Column,
+    groups: Sequence[str],
+    order: Sequence[Column | str],
+    block: Column,
+) -> DataFrame:
+    """Add the aggregates of the earlier stretches, `_carried`, and of the rows `_within` this."""
     rows = rows.withColumns({"_block": block, "_value": value})
     stretch = [*groups, "_block"]
 
     def earlier(partition: Sequence[str], by: Sequence[Column | str]) -> Column:
-        so_far = Window.partitionBy(*partition).orderBy(*by)
-        return F.sum("_value").over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_value")
+        in_order = Window.partitionBy(*partition).orderBy(*by)
+        return aggregate("_value").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
 
-    totals = rows.groupBy(*stretch).agg(F.sum("_value").alias("_value"))
+    totals = rows.groupBy(*stretch).agg(aggregate("_value").alias("_value"))
     carried = totals.select(*stretch, earlier(groups, ["_block"]).alias("_carried"))
-    return (
-        rows.join(carried, stretch)
-        .withColumn(name, F.col("_carried") + earlier(stretch, order))
-        .drop("_block", "_value", "_carried")
-    )
+    joined = rows.join(carried, stretch)
+    return joined.withColumn("_within", earlier(stretch, order)).drop("_block", "_value")

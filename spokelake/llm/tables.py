@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokelake.sources.tables import table_location
 
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of `documents`, `labels`, `embeddings`, `pages` and `conversations`, as it is stored."""

@@ -10,7 +10,7 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokelake.llm.arrays import (
@@ -21,7 +21,7 @@ from spokelake.llm.arrays import (
     offsets,
     segment_sums,
 )
-from spokelake.llm.frames import derive
+from spokelake.llm.frames import derive, valid_utf8
 from spokelake.llm.piece_merging import merge_words
 from spokelake.llm.piece_model import SPACE_MARK, PieceModel
 
@@ -39,7 +39,7 @@ def encode(
     def compute(texts: pa.Array) -> list[pa.Array]:
         return [encode_texts(model, texts.to_pylist(), begin, end)]
 
-    return derive(rows, [_valid_utf8(text)], compute, "ids array<int>", size=_BATCH_BYTES)
+    return derive(rows, [valid_utf8(text)], compute, "ids array<int>", size=_BATCH_BYTES)
 
 
 def decode(rows: DataFrame, model: PieceModel, ids: str = "ids") -> DataFrame:
@@ -60,7 +60,7 @@ def round_trip(
         return [ids, decode_ids(model, ids)]
 
     added = "ids array<int>, decoded string"
-    return derive(rows, [_valid_utf8(text)], compute, added, size=_BATCH_BYTES)
+    return derive(rows, [valid_utf8(text)], compute, added, size=_BATCH_BYTES)
 
 
 def encode_texts(model: PieceModel, texts: list[bytes], begin: bool, end: bool) -> pa.ListArray:
@@ -105,10 +105,6 @@ def decode_ids(model: PieceModel, lists: pa.Array) -> pa.StringArray:
     return pa.array(texts, pa.string())
 
 
-def _valid_utf8(text: str) -> Column:
-    return F.coalesce(F.make_valid_utf8(text), F.lit("")).cast("binary")
-
-
 def _encode_words(model: PieceModel, words: pa.LargeBinaryArray) -> pa.ListArray:
     data, bounds = joined_bytes(words)
     octets = np.frombuffer(data, np.uint8)
