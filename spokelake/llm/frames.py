@@ -110,12 +110,14 @@ def derive(
     staying = ["*"] if kept is None else [column.alias(name) for name, column in kept.items()]
     named = (source.alias(name) for name, source in zip(names, sources))
     inputs = rows.select(*staying, *named).drop(*new.names)
-    passing = len(inputs.columns) - len(names)
-    schema = StructType([*inputs.schema.fields[:passing], *new])
+    # Python sees the columns under plain names, as Spark cannot pass it one like "a.b".
+    passing = inputs.columns[: -len(names)]
+    inputs = inputs.toDF(*(f"_passing_{number}" for number in range(len(passing))), *names)
+    schema = StructType([*inputs.schema.fields[: len(passing)], *new])
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, names[0], **batch_size):
-            results = compute(*batch.columns[passing:])
-            yield pa.record_batch([*batch.columns[:passing], *results], schema.names)
+            results = compute(*batch.columns[len(passing) :])
+            yield pa.record_batch([*batch.columns[: len(passing)], *results], schema.names)
 
-    return inputs.mapInArrow(extend, schema)
+    return inputs.mapInArrow(extend, schema).toDF(*passing, *new.names)
