@@ -10,30 +10,30 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from spokelake.files import StoragePath
 from spokelake.scratch import materialize, scratch_scope
 
-_MAX_NAMED_PARTITIONS = 5_000
-
 _JOURNAL = "_journal"
 _READY = "_READY"
 _APPLIED = "_APPLIED"
 
 
 class StorageError(Exception):
-    """A write failed. The underlying error is its cause."""
+    """A write failed or is unfinished. Any underlying error is its cause."""
 
 
 class PartitionedTable:
     """A Parquet folder on any file system, with one writer at a time.
 
     The first partition column is a date or a small integer. Reads and upserts list only the
-    folders of the values they need, so their cost does not grow with the rest of the table.
+    folders of the values they need, and open only the files of the partitions they need. Like
+    Spark's own file index, they hold one name for each such partition.
 
     Replacing a partition is not atomic. Rows that derive from the table itself are therefore
-    written to a journal first, and the next write finishes an interrupted one from there.
+    written to a journal first. The next write finishes an interrupted one from there, and until
+    then the table refuses to be read.
     """
 
     def __init__(
@@ -41,30 +41,24 @@ class PartitionedTable:
     ) -> None:
         self.spark = spark
         self.location = str(location)
-        self.schema = schema
+        self.schema = self.stored_schema = schema
         self.partition_by = list(partition_by)
         self._root = StoragePath(spark, self.location)
 
     def stored_values(self) -> list[str]:
         """The values of the first partition column that have a folder, as text."""
         prefix = f"{self.partition_by[0]}="
-        names = self._root.children()
+        with _as_storage_error(f"Could not list {self.location}"):
+            names = self._root.children()
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def read(self, values: Iterable[object] | None = None) -> DataFrame:
         """All rows, or those with one of `values` in the first partition column."""
-        stored = self.stored_values()
-        wanted = stored if values is None else sorted(set(stored) & set(map(str, values)))
-        folders = [(self._root / f"{self.partition_by[0]}={value}").uri for value in wanted]
-        reader = self.spark.read.schema(self.schema)
-        if folders:
-            reader = reader.option("basePath", self.location)
-        columns = stored_columns_sql(self.schema, self.partition_by)
-        return reader.parquet(*folders).selectExpr(*columns)
+        return self._from_stored(self._scan(values))
 
     def read_partitions(self, wanted: DataFrame) -> DataFrame:
         """The rows of every partition that a row of `wanted` belongs in."""
-        return self._read_only(_Partitions(wanted, self.partition_by))
+        return self._read_named(self._partition_names(wanted))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Without rows, nothing is created."""
@@ -84,110 +78,134 @@ class PartitionedTable:
         with self._writing():
             self._rewrite(merge(self.read_partitions(rows)))
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Replace all stored rows whose `key` occurs in `rows`, which is read several times.
+    def upsert(self, rows: DataFrame, key: Sequence[str], keys: DataFrame | None = None) -> None:
+        """Replace all stored rows whose `key` occurs in `rows`.
 
         A key's rows must all belong in one partition. Only partitions that hold such a key are
         rewritten; new keys in other partitions are appended. Repeating an upsert, finished or
-        not, gives the same table.
+        not, gives the same table. `rows` are read several times, unless the caller has a stored
+        table of their distinct `keys` and partitions.
         """
         key = list(dict.fromkeys([*self.partition_by, *key]))
         rows = rows.select(*self.schema.names)
         with self._writing(), scratch_scope():
-            if self.stored_values():
-                keys = materialize(rows.select(*key).distinct())
-                clashes = self.read_partitions(keys).join(keys, key, "left_semi")
-                if affected := _Partitions(clashes, self.partition_by):
-                    kept = self._read_only(affected).join(keys, key, "left_anti")
-                    self._rewrite(kept.unionByName(affected.inside(rows)))
-                    rows = affected.outside(rows)
-            if not rows.isEmpty():
-                self._write(rows, "append")
+            if not self.stored_values():
+                if not (rows if keys is None else keys).isEmpty():
+                    self._write(rows, "append")
+                return
+            keys = materialize(rows.select(*key).distinct()) if keys is None else keys
+            # Comparing structs lets null match null.
+            offered = keys.select(F.struct(*key).alias("_key"))
+            matches = F.struct(*key) == F.col("_key")
+            touched = self._partition_names(keys)
+            replaced = self._read_named(touched).join(offered, matches, "left_semi")
+            clashes = self._partition_names(replaced)
+            in_clash = F.expr(is_among_sql(self._name_sql(self._folder_sql()), clashes))
+            if clashes:
+                kept = self._read_named(clashes).join(offered, matches, "left_anti")
+                self._rewrite(kept.unionByName(rows.where(in_clash)))
+            if touched - clashes:
+                self._write(rows.where(~in_clash), "append")
 
     def recover(self) -> None:
         """Finish any rewrite that was interrupted. Every write does this first.
 
         The journal of the interrupted run is marked as applied and left for an operator to delete.
         """
-        for name in (self._root / _JOURNAL).children():
-            entry = self._root / _JOURNAL / name
-            if (entry / _READY).exists() and not (entry / _APPLIED).exists():
-                self._write(self.spark.read.parquet(entry.uri), "overwrite")
-                (entry / _APPLIED).touch()
+        for entry in self._unfinished():
+            self._apply(entry, self.spark.read.parquet(entry.uri))
+            (entry / _APPLIED).touch()
+
+    def require_whole(self) -> None:
+        """Fail if partitions may be missing because a rewrite is under way or was interrupted."""
+        if self._unfinished():
+            raise StorageError(f"A rewrite of {self.location} is unfinished; wait, or recover it")
+
+    def _folder_sql(self) -> list[str]:
+        """The values in the names of a row's folders, as SQL."""
+        return self.partition_by
+
+    def _to_stored(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _from_stored(self, stored: DataFrame) -> DataFrame:
+        return stored.select(*self.schema.names)
+
+    def _scan(self, values: Iterable[object] | None) -> DataFrame:
+        return self._load("parquet", self.stored_schema, values)
 
-    def _read_only(self, partitions: _Partitions) -> DataFrame:
-        return partitions.inside(self.read(partitions.leading_values))
+    def _load(self, source: str, schema: StructType, values: Iterable[object] | None) -> DataFrame:
+        stored = self.stored_values()
+        self.require_whole()
+        wanted = stored if values is None else sorted(set(stored) & set(map(str, values)))
+        folders = [(self._root / f"{self.partition_by[0]}={value}").uri for value in wanted]
+        options = {"basePath": self.location} if folders else {}
+        return self.spark.read.load(folders, source, schema, **options)
+
+    @staticmethod
+    def _name_sql(values: Sequence[str]) -> str:
+        return f"concat_ws('/', {', '.join(f'string({value})' for value in values)})"
+
+    def _partition_names(self, rows: DataFrame) -> set[str]:
+        partitions = rows.select(*self.partition_by).distinct()
+        names = partitions.selectExpr(self._name_sql(self._folder_sql()))
+        return {name for (name,) in names.collect()}
+
+    def _read_named(self, names: set[str]) -> DataFrame:
+        listed = self._scan({name.split("/")[0] for name in names})
+        is_named = is_among_sql(self._name_sql(self.partition_by), names)
+        return self._from_stored(listed.where(is_named))
 
-    def _rewrite(self, rows: DataFrame) -> None:
-        """Make `rows` the content of their partitions, by way of the journal."""
+    def _unfinished(self) -> list[StoragePath]:
+        entries = (self._root / _JOURNAL / name for name in (self._root / _JOURNAL).children())
+        return [e for e in entries if (e / _READY).exists() and not (e / _APPLIED).exists()]
+
+    def _rewrite(self, rows: DataFrame, **notes: DataFrame) -> None:
+        """Make `rows` the content of their partitions, by way of the journal.
+
+        `notes` are stored in the same entry, for `_apply` to act on.
+        """
         entry = self._root / _JOURNAL / uuid.uuid4().hex
         rows.write.parquet(entry.uri)
+        for name, note in notes.items():
+            note.write.parquet((entry / "_notes" / name).uri)
         (entry / _READY).touch()
-        self._write(self.spark.read.schema(rows.schema).parquet(entry.uri), "overwrite")
+        self._apply(entry, self.spark.read.schema(rows.schema).parquet(entry.uri))
         # The marker goes first, so that a half-removed entry is never taken for a whole one.
         (entry / _READY).remove()
         entry.remove()
 
+    def _apply(self, entry: StoragePath, rows: DataFrame) -> None:
+        self._write(rows, "overwrite")
+
     def _write(self, rows: DataFrame, mode: str) -> None:
         """Write few files per partition: one per `file_no` if given, else as its size demands."""
         if "file_no" in rows.columns:
             laid_out = rows.repartition(*self.partition_by, "file_no")
         else:
             laid_out = rows.hint("rebalance", *self.partition_by)
-        writer = laid_out.select(*self.schema.names).write.partitionBy(*self.partition_by)
+        stored = self._to_stored(laid_out).select(*self.stored_schema.names)
+        writer = stored.write.partitionBy(*self.partition_by)
         if mode == "overwrite":
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.mode(mode).parquet(self.location)
 
     @contextmanager
     def _writing(self) -> Iterator[None]:
-        try:
+        with _as_storage_error(f"Could not write to {self.location}"):
             self.recover()
             yield
-        except (Py4JJavaError, PySparkException) as error:
-            raise StorageError(f"Could not write to {self.location}") from error
 
 
-class _Partitions:
-    """The partitions that some rows belong in.
+def is_among_sql(value: str, texts: Iterable[str]) -> str:
+    """SQL that tests whether a text is one of any number of others, which need no escaping."""
+    listed = ", ".join(f"'{text.encode().hex().upper()}'" for text in sorted(texts))
+    return f"(hex({value}) IN ({listed}))" if listed else "false"
 
-    Up to a limit they are held as names, which make a filter that skips all other folders. Beyond
-    it they stay a table, and only their first column narrows a scan.
-    """
 
-    def __init__(self, rows: DataFrame, columns: list[str]) -> None:
-        self._columns = columns
-        self._name = F.concat_ws("/", *columns)
-        distinct = rows.select(*columns).distinct()
-        named = distinct.select(self._name).limit(_MAX_NAMED_PARTITIONS + 1).collect()
-        self._names = [row[0] for row in named]
-        self._table = materialize(distinct) if len(named) > _MAX_NAMED_PARTITIONS else None
-
-    def __bool__(self) -> bool:
-        return bool(self._names)
-
-    @property
-    def leading_values(self) -> set[object]:
-        if self._table is None:
-            return {name.split("/")[0] for name in self._names}
-        return {row[0] for row in self._table.select(self._columns[0]).distinct().collect()}
-
-    def inside(self, rows: DataFrame) -> DataFrame:
-        if self._table is None:
-            return rows.where(self._name.isin(self._names))
-        return rows.join(self._table, self._columns, "left_semi").select(*rows.columns)
-
-    def outside(self, rows: DataFrame) -> DataFrame:
-        if self._table is None:
-            return rows.where(~self._name.isin(self._names))
-        return rows.join(self._table, self._columns, "left_anti").select(*rows.columns)
-
-
-def stored_columns_sql(schema: StructType, partition_by: Sequence[str]) -> list[str]:
-    """A select list in schema order. Empty text in a folder name reads as null and is restored."""
-    return [
-        f"coalesce(`{field.name}`, '') AS `{field.name}`"
-        if field.name in partition_by and field.dataType == StringType()
-        else f"`{field.name}`"
-        for field in schema
-    ]
+@contextmanager
+def _as_storage_error(message: str) -> Iterator[None]:
+    try:
+        yield
+    except (Py4JJavaError, PySparkException) as error:
+        raise StorageError(message) from error

@@ -5,14 +5,23 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from spokelake.schemas import BATCH, RAW_COLUMNS, RAW_READINGS
-from spokelake.scratch import materialize
-from spokelake.sources.partitioned_table import PartitionedTable
+from spokelake.files import StoragePath
+from spokelake.schemas import BATCH, RAW_COLUMNS, RAW_READINGS, STRING
+from spokelake.scratch import materialize, scratch_scope
+from spokelake.sources.catalog import create_external_table
+from spokelake.sources.city_folders import (
+    CITY_TEXT,
+    FOLDER_OF_CITY_SQL,
+    TEXT_OF_CITY_SQL,
+    exact_city_selections,
+)
+from spokelake.sources.partitioned_table import PartitionedTable, is_among_sql
 
 log = logging.getLogger(__name__)
 
@@ -21,17 +30,28 @@ FOLDER = ("date", "city")
 # Compaction aims at files of this many readings, which is roughly 100 MB.
 ROWS_PER_FILE = 5_000_000
 
+# A data file's URI, relative to the raw folder.
+_FILE_SQL = "substring_index(_metadata.file_path, '/', -3)"
+_FILE_LISTING = (
+    "path string, modificationTime timestamp, length long, content binary, date date, city string"
+)
+
 
 class RawFolder(PartitionedTable):
     """Readings stored by date and city, on local disk or in a bucket as the location's scheme says.
 
     `date` is the UTC day of `ingestion_timestamp`, so each batch lies in exactly one folder.
+
+    Nothing here deletes a folder. Files that are no longer wanted are *retired*: they are listed
+    by `retired_files`, are never read again, and may then be deleted by whoever owns the storage.
     """
 
     def __init__(
         self, spark: SparkSession, location: str, schema: StructType = RAW_READINGS
     ) -> None:
         super().__init__(spark, location, schema, FOLDER)
+        self.stored_schema = StructType([*schema, StructField(CITY_TEXT, STRING)])
+        self._retired = self._root / "_retired" / "files"
 
     def dates(self) -> list[dt.date]:
         """The stored dates in ascending order, from the folder names alone."""
@@ -48,13 +68,75 @@ class RawFolder(PartitionedTable):
         Files of other dates and cities are not opened.
         """
         dates = [date for date in self.dates() if first <= date <= last]
-        if cities is None or not dates:
+        if cities is None:
             return self.read(dates)
-        return self.read_partitions(cities.select("city", F.explode(F.lit(dates)).alias("date")))
+        folders = cities.selectExpr(FOLDER_OF_CITY_SQL).dropna().distinct().collect()
+        is_wanted = is_among_sql("city", (folder for (folder,) in folders))
+        return self._from_stored(self._scan(dates).where(is_wanted))
+
+    def register(self, name: str) -> None:
+        """Create or replace the external table `<name>_files`, and on it the view `name`.
+
+        The view has the raw columns and shows what `read` returns now.
+        """
+        self.require_whole()
+        table, is_live = f"{name}_files", self._is_live_sql(None)
+        create_external_table(self.spark, table, self.location, self.stored_schema, FOLDER)
+        parts = (
+            f"SELECT {', '.join(columns)} FROM {table} WHERE {condition} AND {is_live}"
+            for condition, columns in exact_city_selections(self.schema.names).items()
+        )
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(parts)}")
+
+    def side_table(self, name: str, schema: StructType) -> PartitionedTable:
+        """A table about this folder, kept inside it by `date`, that readers of the folder skip."""
+        return PartitionedTable(self.spark, (self._root / f"_{name}").uri, schema, ["date"])
+
+    def fingerprints(self) -> DataFrame:
+        """Per `date`, a `fingerprint` of its file names now, which any write to it changes."""
+        return self._files().groupBy("date").agg(F.bit_xor(F.xxhash64("file")).alias("fingerprint"))
+
+    def replace_batches(self, readings: DataFrame, batches: DataFrame | None = None) -> None:
+        """Store readings in place of any stored ones of the same city and fetch time.
 
-    def replace_batches(self, readings: DataFrame) -> None:
-        """Store readings in place of any stored ones of the same city and fetch time."""
-        self.upsert(readings, BATCH)
+        A stored table of their `batches`, with dates, saves computing the readings to find them.
+        """
+        self.upsert(readings, BATCH, batches)
+
+    def expire(self, retention_days: int | None, today: dt.date) -> DataFrame:
+        """Retire the folders that are at least `retention_days` old; without a retention, none.
+
+        Returns the `rows` that each such date and city held.
+        """
+        if retention_days is not None and retention_days < 1:
+            raise ValueError("The retention must be at least one day")
+        with self._writing():
+            old = [d for d in self.dates() if retention_days and (today - d).days >= retention_days]
+            expired = materialize(self.read(old).groupBy(*FOLDER).agg(F.count("*").alias("rows")))
+            self._retire(self._files(old))
+        return expired
+
+    def rename_cities(self, renames: DataFrame) -> None:
+        """Move the readings of each `city` to its `new_city`, and retire the folders they leave.
+
+        No new city may itself be renamed. Folders that neither lose nor gain rows are untouched.
+        """
+
+        def renamed(rows: DataFrame) -> DataFrame:
+            return rows.join(renames, "city").withColumn("city", F.col("new_city")).drop("new_city")
+
+        with self._writing(), scratch_scope():
+            moving = self.scan(cities=renames)
+            folders = materialize(moving.select(*FOLDER).distinct())
+            if names := self._partition_names(folders):
+                merged = self.read_partitions(renamed(folders)).unionByName(renamed(moving))
+                left = self._files().where(is_among_sql(self._name_sql(FOLDER), names))
+                self._rewrite(merged, retiring=left)
+
+    def retired_files(self) -> DataFrame:
+        """The `date` and relative URI of each retired `file`."""
+        folders = [self._retired.uri] if self._retired.exists() else []
+        return self.spark.read.schema("date date, file string").parquet(*folders).distinct()
 
     def compact(
         self, dates: Iterable[dt.date] | None = None, rows_per_file: int = ROWS_PER_FILE
@@ -94,8 +176,9 @@ class RawFolder(PartitionedTable):
         Rows are told apart by hash, so `distinct_rows` may be a little low but never too high.
         """
         return (
-            self.read(dates)
+            self._scan(dates)
             .withColumn("opens_file", F.col("_metadata.row_index") == 0)
+            .withColumn("city", F.coalesce(CITY_TEXT, "city"))
             .groupBy(*FOLDER)
             .agg(
                 F.count_if("opens_file").alias("files"),
@@ -105,12 +188,61 @@ class RawFolder(PartitionedTable):
             )
         )
 
+    def _folder_sql(self) -> list[str]:
+        return ["date", FOLDER_OF_CITY_SQL]
+
+    def _to_stored(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(
+            {"city": F.expr(FOLDER_OF_CITY_SQL), CITY_TEXT: F.expr(TEXT_OF_CITY_SQL)}
+        )
+
+    def _from_stored(self, stored: DataFrame) -> DataFrame:
+        selections = exact_city_selections(self.schema.names).items()
+        parts = (stored.where(condition).selectExpr(*columns) for condition, columns in selections)
+        return reduce(DataFrame.union, parts)
+
+    def _load(self, source: str, schema: StructType, values: Iterable[object] | None) -> DataFrame:
+        values = None if values is None else list(values)
+        return super()._load(source, schema, values).where(self._is_live_sql(values))
+
+    def _files(self, dates: Iterable[dt.date] | None = None) -> DataFrame:
+        """Each data `file` in use with the values of its folders, from a listing alone.
+
+        The `dates` must be stored ones. Only the Parquet source can stand for no folders at all.
+        """
+        dates = self.dates() if dates is None else list(dates)
+        source = "binaryFile" if dates else "parquet"
+        listing = self._load(source, StructType.fromDDL(_FILE_LISTING), dates)
+        return listing.selectExpr(*FOLDER, f"{_FILE_SQL} AS file")
+
+    def _is_live_sql(self, dates: Iterable[object] | None) -> str:
+        if not self._retired.exists():
+            return "true"
+        dates = self.stored_values() if dates is None else map(str, dates)
+        retired = self.retired_files().where(is_among_sql("string(date)", dates)).collect()
+        return f"NOT {is_among_sql(_FILE_SQL, (row.file for row in retired))}"
+
+    def _retire(self, files: DataFrame) -> None:
+        if not files.isEmpty():
+            listed = files.select("date", "file").hint("rebalance")
+            listed.write.mode("append").parquet(self._retired.uri)
+
+    def _apply(self, entry: StoragePath, rows: DataFrame) -> None:
+        super()._apply(entry, rows)
+        if (retiring := entry / "_notes" / "retiring").exists():
+            self._retire(self.spark.read.parquet(retiring.uri))
+
 
 def write_manifest(readings: DataFrame) -> DataFrame:
     """What storing these readings writes: `rows_written` per date and city."""
     return readings.groupBy(*FOLDER).agg(F.count("*").alias("rows_written"))
 
 
+def manifest_of_batches(batches: DataFrame) -> DataFrame:
+    """The `write_manifest` of batches that know their own `rows_written`."""
+    return batches.groupBy(*FOLDER).agg(F.sum("rows_written").alias("rows_written"))
+
+
 def log_manifest(manifest: DataFrame) -> None:
     """Log how many rows, cities and dates a `write_manifest` covers."""
     rows, cities, dates = manifest.agg(

@@ -1,10 +1,9 @@
 import shutil
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
 from spokelake.schemas import RAW_READINGS
-from spokelake.sources import partitioned_table
 from spokelake.sources.partitioned_table import StorageError
 from spokelake.sources.raw_folder import RawFolder, write_manifest
 from tests.builders import at, data_files, reading, readings, rows_of, table
@@ -80,11 +79,56 @@ def test_a_scan_opens_no_file_of_another_date_or_city(spark, raw, folder):
     assert rows_of(found, "station_id") == [("wanted",)]
 
 
-@pytest.mark.parametrize("named_partitions", [1, 100], ids=["by join", "by name"])
-def test_resent_batches_replace_their_rows_and_nothing_else(
-    spark, raw, folder, monkeypatch, named_partitions
-):
-    monkeypatch.setattr(partitioned_table, "_MAX_NAMED_PARTITIONS", named_partitions)
+def test_ten_thousand_wanted_folders_open_no_other(spark, raw, folder):
+    raw.append(readings(spark, reading(city="7"), reading(city="Bray")))
+    (other,) = (file for file in data_files(folder) if "Bray" in str(file))
+    (folder / other).write_text("corrupted on purpose, so that reading it would fail")
+    wanted = spark.range(10_000).selectExpr("string(id) AS city", "DATE '2024-01-01' AS date")
+    assert rows_of(raw.scan(cities=wanted), "city") == [("7",)]
+    assert rows_of(raw.read_partitions(wanted), "city") == [("7",)]
+    assert rows_of(raw.read().where("city = '7'"), "city") == [("7",)]
+
+
+def test_cities_unfit_for_a_folder_name_are_stored_replaced_and_found(spark, raw):
+    cities = [None, "", "x" * 300, "é" * 126, "/" * 84, "/" * 83, "a\0b", "~sha256~"]
+    batch = readings(spark, *(reading(city=c) for c in [*cities, "__HIVE_DEFAULT_PARTITION__"]))
+    raw.append(batch)
+    raw.replace_batches(batch)
+    raw.register("unfit_cities")
+    assert_same_rows(raw.read(), batch)
+    assert_same_rows(spark.table("unfit_cities"), batch)
+    assert_same_rows(raw.scan(cities=batch), batch.dropna(subset="city"))
+
+
+def test_expired_folders_are_never_read_again_and_their_files_are_listed(spark, raw, folder):
+    raw.append(readings(spark, reading("old"), reading("old"), reading("kept", when=TUESDAY)))
+    files, today = data_files(folder), date(2024, 1, 1) + timedelta(days=14)
+    assert raw.expire(None, today).isEmpty()
+    assert rows_of(raw.expire(14, today)) == [(date(2024, 1, 1), "Alton", 2)]
+    assert raw.expire(14, today).isEmpty() and files <= data_files(folder)
+
+    ((retired,),) = rows_of(raw.retired_files(), "file")
+    (folder / retired).write_text("corrupted on purpose, so that reading it would fail")
+    raw.append(readings(spark, reading("late")))
+    raw.register("expired")
+    for rows in (raw.read(), spark.table("expired")):
+        assert rows_of(rows, "station_id") == [("kept",), ("late",)]
+
+
+def test_an_interrupted_renaming_neither_loses_nor_doubles_rows(spark, raw, folder, monkeypatch):
+    moved = [reading("b", city="ALTON "), reading("c", city="ALTON ", when=TUESDAY)]
+    raw.append(readings(spark, reading("a"), *moved, reading("d", city="Bray")))
+    untouched = {file for file in data_files(folder) if "Bray" in str(file)}
+    renames = table(spark, "city string, new_city string", [("ALTON ", "Alton")])
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        crash_while_replacing(patch, folder / "date=2024-01-01" / "city=Alton")
+        raw.rename_cities(renames)
+    raw.rename_cities(renames)
+    assert rows_of(raw.read(), "city", "station_id") == [*zip(["Alton"] * 3, "abc"), ("Bray", "d")]
+    assert untouched <= data_files(folder)
+
+
+def test_resent_batches_replace_their_rows_and_nothing_else(spark, raw, folder):
     kept = [reading(when=at(microseconds=1))] * 2 + [reading(city="Bray"), reading(when=TUESDAY)]
     raw.append(readings(spark, reading("a"), reading("gone"), reading(city=""), *kept))
     other_day = {file for file in data_files(folder) if "date=2024-01-02" in str(file)}
@@ -109,7 +153,9 @@ def test_rerunning_an_interrupted_replacement_loses_nothing(spark, raw, folder,
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         crash_while_replacing(patch, folder / "date=2024-01-01")
         raw.replace_batches(resent)
-    assert raw.read().isEmpty()
+    for reader in (raw.read, raw.fingerprints, lambda: raw.register("interrupted")):
+        with pytest.raises(StorageError, match="unfinished"):
+            reader()
 
     raw.replace_batches(resent)
     raw.append(readings(spark, reading("later", when=at(60))))
