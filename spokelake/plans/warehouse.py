@@ -1,27 +1,50 @@
-"""The warehouse: the raw table and staging view in one schema, the five marts in another."""
+"""The warehouse: the raw table and staging view in one schema, the five marts in another.
+
+The marts are stored on one of two sides. A rebuild writes the side that is not in use, and only
+when all five are complete does it publish a new *edition* and point the catalog there. An edition
+records which raw files each date was made from, so a refresh can redo just the dates that changed.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+import zlib
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokelake.concurrency import run_together
 from spokelake.files import StoragePath
 from spokelake.marts.conventions import LOCAL, Conventions
 from spokelake.marts.definitions import MARTS, Mart
-from spokelake.marts.staging import staging_columns_sql
+from spokelake.marts.staging import stage_readings, staging_columns_sql
 from spokelake.marts.summary import station_days, summarize
-from spokelake.quality.not_null import CheckReport, checks_from_counts, report_checks
-from spokelake.schemas import RAW_READINGS
+from spokelake.quality.not_null import (
+    NULL_COUNTS,
+    CheckReport,
+    checks_from_counts,
+    report_checks,
+    summed_null_counts,
+)
+from spokelake.schemas import DATE, LONG, RAW_READINGS, schema
 from spokelake.scratch import materialize, scratch_scope
 from spokelake.sources.catalog import create_external_table, create_schema
-from spokelake.sources.partitioned_table import stored_columns_sql
-from spokelake.sources.raw_folder import FOLDER
+from spokelake.sources.partitioned_table import PartitionedTable
+from spokelake.sources.raw_folder import RawFolder
+
+_DATES = StructType([*schema(date=DATE, fingerprint=LONG), *NULL_COUNTS])
+
+
+@dataclass(frozen=True)
+class _Edition:
+    """A publication, by the name of its marker. `origin` stands for the input and conventions."""
+
+    number: int
+    side: str
+    origin: str
 
 
 @dataclass(frozen=True)
@@ -42,47 +65,134 @@ class Warehouse:
         return f"{self.name}_staging.stage_readings"
 
     def mart(self, name: str) -> DataFrame:
-        """The published mart of that name."""
-        return self.spark.table(f"{self.name}_marts.{name}")
+        """The published mart of that name. A filter on its day skips the folders of other days."""
+        (columns,) = (mart.schema.names for mart in MARTS if mart.name == name)
+        return self.spark.table(f"{self.name}_marts.{name}").select(*columns)
 
     def build(
-        self,
-        raw_location: str,
-        raw_schema: StructType = RAW_READINGS,
-        partition_by: Sequence[str] = FOLDER,
+        self, raw_location: str, raw_schema: StructType = RAW_READINGS, is_raw_folder: bool = True
     ) -> CheckReport:
-        """Publish staging over the raw files, rebuild every mart in full, then report the checks.
+        """Publish staging, rebuild every mart in full, then report the checks.
 
-        The history is scanned once for all of it. Failed checks do not withdraw the marts.
+        The readings are a raw folder, or else a plain Parquet table, and are scanned once. If the
+        build fails, all the earlier marts stay as they are. Failed checks withdraw nothing.
         """
-        self.publish_staging(raw_location, raw_schema, partition_by)
-        self._create_schema("marts")
+        raw = RawFolder(self.spark, raw_location, raw_schema) if is_raw_folder else None
+        fingerprints = raw and raw.fingerprints()
+        self._publish_staging(raw or raw_location, raw_schema)
+        number, side = 0, "left"
+        if current := self._current_edition():
+            self._register_marts(current)
+            number, side = current.number + 1, "right" if current.side == "left" else "left"
+        edition = _Edition(number, side, self._origin(raw_location))
+
+        def write(mart: Mart, summary: DataFrame) -> None:
+            rows = mart.build(summary, self.conventions).hint("rebalance", mart.day)
+            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.partitionBy(mart.day).parquet(self._table(mart, edition).location)
+
         with scratch_scope():
             summary = materialize(summarize(self.spark.table(self.staging_view)))
-            run_together(self.spark, [partial(self._publish_mart, m, summary) for m in MARTS])
-            return report_checks(checks_from_counts(station_days(summary)))
+            note_dates = partial(self._save_dates, _by_date(summary, fingerprints), edition)
+            run_together(self.spark, [note_dates, *(partial(write, m, summary) for m in MARTS)])
+        return self._publish(edition)
+
+    def refresh(self, raw: RawFolder) -> CheckReport:
+        """Bring the marts up to date by redoing only the weeks in which raw files have changed.
+
+        All new rows are computed before any folder is replaced, and what an interrupted refresh
+        left is redone by the next. Dates that have expired from the raw folder keep their rows.
+        """
+        current = self._current_edition()
+        if not current or current.origin != self._origin(raw.location):
+            return self.build(raw.location, raw.schema)
+        fingerprints, known = raw.fingerprints(), self._dates(current)
+        stale = fingerprints.join(known, fingerprints.columns, "left_anti")
+        changed = [row.date for row in stale.collect()]
+        weeks = [self.conventions.week_of(date) for date in changed]
+        days = {"date": changed, "week_start": [week[0] for week in weeks]}
+        self._publish_staging(raw, raw.schema)
+
+        def prepare(mart: Mart, summary: DataFrame) -> DataFrame | None:
+            """The new rows, unless a folder is left without any, which no overwrite can express."""
+            needed = summary.where(F.col("date").isin(changed)) if mart.day == "date" else summary
+            rows = materialize(mart.build(needed, self.conventions))
+            filled = {day for (day,) in rows.select(mart.day).distinct().collect()}
+            emptied = {str(day) for day in days[mart.day] if day not in filled}
+            return rows if emptied.isdisjoint(self._table(mart, current).stored_values()) else None
+
+        edition = replace(current, number=current.number + 1)
+        with scratch_scope():
+            summary = materialize(summarize(stage_readings(raw.read(set().union(*weeks)))))
+            preparing = [partial(prepare, mart, summary) for mart in MARTS if changed]
+            prepared = run_together(self.spark, preparing)
+            if any(rows is None for rows in prepared):
+                return self.build(raw.location, raw.schema)
+            new_dates = _by_date(summary, fingerprints).where(F.col("date").isin(changed))
+            dates = known.where(~F.col("date").isin(changed)).unionByName(new_dates)
+            writes = (
+                partial(self._table(mart, edition).overwrite_partitions, rows)
+                for mart, rows in zip(MARTS, prepared)
+            )
+            run_together(self.spark, [partial(self._save_dates, dates, edition), *writes])
+        return self._publish(edition)
 
-    def publish_staging(
-        self, raw_location: str, raw_schema: StructType, partition_by: Sequence[str]
-    ) -> None:
-        """Register the raw files as an external table and define the staging view over it."""
+    def _publish_staging(self, readings: RawFolder | str, raw_schema: StructType) -> None:
         self._create_schema("staging")
-        raw_table = f"{self.name}_staging.raw_readings"
-        create_external_table(self.spark, raw_table, raw_location, raw_schema, partition_by)
-        stored = ", ".join(stored_columns_sql(raw_schema, partition_by))
+        name = f"{self.name}_staging.raw_readings"
+        if isinstance(readings, RawFolder):
+            readings.register(name)
+        else:
+            name += "_files"
+            create_external_table(self.spark, name, readings, raw_schema)
         staged = ", ".join(staging_columns_sql(raw_schema))
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.staging_view} AS "
-            f"SELECT {staged} FROM (SELECT {stored} FROM {raw_table})"
-        )
-
-    def _publish_mart(self, mart: Mart, summary: DataFrame) -> None:
-        mart.build(summary, self.conventions).write.saveAsTable(
-            f"{self.name}_marts.{mart.name}",
-            format="parquet",
-            mode="overwrite",
-            path=StoragePath(self.spark, f"{self.location}/marts/{mart.name}").absolute(),
-        )
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.staging_view} AS SELECT {staged} FROM {name}")
+
+    def _publish(self, edition: _Edition) -> CheckReport:
+        (self._marts / "editions" / f"{edition.number:010}-{edition.side}-{edition.origin}").touch()
+        self._register_marts(edition)
+        return report_checks(checks_from_counts(self._dates(edition)))
+
+    def _current_edition(self) -> _Edition | None:
+        if not (markers := (self._marts / "editions").children()):
+            return None
+        number, side, origin = markers[-1].split("-")
+        return _Edition(int(number), side, origin)
+
+    def _origin(self, raw_location: str) -> str:
+        described = f"{StoragePath(self.spark, raw_location).absolute()} {self.conventions}"
+        return f"{zlib.crc32(described.encode()):08x}"
+
+    def _register_marts(self, edition: _Edition) -> None:
+        self._create_schema("marts")
+        for mart in MARTS:
+            name, location = f"{self.name}_marts.{mart.name}", self._table(mart, edition).location
+            create_external_table(self.spark, name, location, mart.schema, [mart.day])
+
+    def _table(self, mart: Mart, edition: _Edition) -> PartitionedTable:
+        location = (self._marts / edition.side / mart.name).uri
+        return PartitionedTable(self.spark, location, mart.schema, [mart.day])
+
+    def _dates(self, edition: _Edition) -> DataFrame:
+        return self.spark.read.schema(_DATES).parquet(self._dates_location(edition))
+
+    def _save_dates(self, dates: DataFrame, edition: _Edition) -> None:
+        dates.write.mode("overwrite").parquet(self._dates_location(edition))
+
+    def _dates_location(self, edition: _Edition) -> str:
+        return (self._marts / "dates" / ("odd" if edition.number % 2 else "even")).uri
+
+    @property
+    def _marts(self) -> StoragePath:
+        return StoragePath(self.spark, self.location) / "marts"
 
     def _create_schema(self, layer: str) -> None:
         create_schema(self.spark, f"{self.name}_{layer}", f"{self.location}/{layer}")
+
+
+def _by_date(summary: DataFrame, fingerprints: DataFrame | None) -> DataFrame:
+    """Each date's null counts, and the fingerprint of the files that it was read from."""
+    counts = station_days(summary).groupBy("date").agg(*summed_null_counts())
+    if fingerprints is None:
+        return counts.withColumn("fingerprint", F.lit(None).cast("long"))
+    return counts.join(fingerprints, "date", "left")

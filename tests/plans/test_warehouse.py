@@ -1,12 +1,16 @@
 import pytest
+from pyspark.sql import functions as F
 
+from spokelake.marts import core
 from spokelake.marts.definitions import MARTS
+from spokelake.marts.staging import stage_readings
 from spokelake.plans.warehouse import Warehouse
+from spokelake.quality.not_null import not_null_checks, report_checks
 from spokelake.sources.raw_folder import RawFolder
 from spokelake.sources.tables import stored_history
 from spokelake.sql_definitions import sql_definition
-from tests.builders import reading, readings, rows_of
-from tests.comparison import assert_matches_sql
+from tests.builders import at, data_files, reading, readings, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows
 
 
 def test_a_build_publishes_a_view_and_five_tables_and_a_rebuild_replaces_them(
@@ -29,6 +33,42 @@ def test_a_build_publishes_a_view_and_five_tables_and_a_rebuild_replaces_them(
         assert rows_of(warehouse.mart(mart.name), "city") == [("Alton",)]
 
 
+def test_a_failed_rebuild_leaves_all_five_marts_as_they_were(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), "failing")
+    raw = RawFolder(spark, str(tmp_path / "raw"))
+    raw.append(readings(spark, reading(city=None)))
+    assert warehouse.build(raw.location).failures["city"] == 1
+
+    raw.append(readings(spark, reading(city="Bray")))
+    sound, failure = core.city_comparison, F.raise_error(F.lit("disk full")).cast("long")
+    monkeypatch.setattr(core, "city_comparison", lambda rows: sound(rows).withColumn("x", failure))
+    with pytest.raises(Exception, match="disk full"):
+        warehouse.build(raw.location)
+    for mart in MARTS:
+        assert rows_of(warehouse.mart(mart.name), "city") == [(None,)]
+
+
+def test_a_refresh_equals_a_rebuild_and_spares_the_other_weeks(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), "refreshed")
+    raw = RawFolder(spark, str(tmp_path / "raw"))
+
+    def refresh_and_compare():
+        report, staged = warehouse.refresh(raw), stage_readings(raw.read())
+        assert report == report_checks(not_null_checks(staged))
+        for mart in MARTS:
+            assert_same_rows(warehouse.mart(mart.name), getattr(core, mart.name)(staged))
+
+    raw.append(readings(spark, reading(), reading(bikes=None, when=at(days=7))))
+    warehouse.refresh(raw)
+    other_week = {file for file in data_files(tmp_path / "warehouse") if "=2024-01-08" in str(file)}
+    raw.append(readings(spark, reading("late", when=at(days=1), latitude=None)))
+    refresh_and_compare()
+    assert len(other_week) == 5 and other_week <= data_files(tmp_path / "warehouse")
+
+    raw.replace_batches(readings(spark, reading(timestamp="no hour at all")))
+    refresh_and_compare()
+
+
 def test_a_name_that_is_no_identifier_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="schema name"):
         Warehouse(spark, str(tmp_path), "two words")
