@@ -64,6 +64,16 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     return candidates.join(latest, latest.columns, "left_semi").select(*rows.columns)
 
 
+def rows_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose integer `key` is in the stored table `wanted`.
+
+    This suits keys that rise as rows are added: files outside their range are not decoded.
+    """
+    least, greatest = wanted.agg(F.min(key), F.max(key)).first()
+    in_range = rows.where(F.col(key).between(F.lit(least), F.lit(greatest)))
+    return in_range.join(wanted, key, "left_semi").select(*rows.columns)
+
+
 def large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     """The keys that have more than `limit` rows."""
     return rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)

@@ -11,9 +11,11 @@ from spokelake.ingestion.networks import select_networks
 from spokelake.ingestion.payloads import decode_payloads
 from spokelake.ingestion.quarantine import Quarantine, body_if_rejected
 from spokelake.ingestion.stations import reading_of
-from spokelake.schemas import RAW_COLUMNS
-from spokelake.scratch import materialize
-from spokelake.sources.raw_folder import RawFolder, write_manifest
+from spokelake.operators.rows import greatest_per
+from spokelake.schemas import BATCH, RAW_COLUMNS
+from spokelake.scratch import discard, materialize
+from spokelake.sources.ledger import Ledger
+from spokelake.sources.raw_folder import RawFolder, manifest_of_batches
 
 
 def ingest(
@@ -21,51 +23,47 @@ def ingest(
 ) -> DataFrame:
     """Store the stations of the listed networks' sound payloads, and quarantine the unsound ones.
 
-    Each batch replaces any stored one of its city and fetch time, so a rerun changes nothing.
-    Returns the rows written per date and city. Without stations, the raw folder is not touched.
+    Payloads that the folder has taken in before are not decoded again. A new batch replaces any
+    stored one of its city and fetch time, unless that came from a payload with a higher id.
+    Returns the rows written per date and city. Without stations, no raw folder is made.
     """
-    extracted = extract(payloads, networks)
-    batches = materialize(newest_batches(extracted))
-    store(extracted, batches, raw, quarantine)
-    return write_manifest(readings_of(extracted, batches))
+    ledger = Ledger(raw)
+    extracted = extract(ledger.unseen(select_networks(payloads, networks)))
+    batches = materialize(ledger.not_superseded(newest_batches(extracted)))
+    run_together(
+        raw.spark,
+        [
+            lambda: raw.replace_batches(readings_of(extracted, batches), batches),
+            lambda: quarantine.keep_rejects(extracted),
+        ],
+    )
+    ledger.record(extracted)
+    discard(extracted)
+    return manifest_of_batches(batches)
 
 
-def extract(payloads: DataFrame, networks: DataFrame) -> DataFrame:
-    """Decode the listed networks' payloads once and store each with its `readings`, if sound."""
-    decoded = decode_payloads(select_networks(payloads, networks))
+def extract(payloads: DataFrame) -> DataFrame:
+    """Decode payloads once and store each with its `readings`, if sound."""
     readings = F.transform("network.stations.fields", lambda station: reading_of(station))
-    return materialize(
-        decoded.withColumns(
-            {
-                "body": body_if_rejected(),
-                "readings": F.when(F.col("accepted"), readings),
-                "city": F.col("network.location.city"),
-                "ingestion_timestamp": F.col("fetched_at"),
-                "date": utc_date("fetched_at"),
-                "has_readings": F.col("accepted") & (F.array_size("network.stations") > 0),
-            }
-        ).drop("network")
-    )
+    parts = {
+        "body": body_if_rejected(),
+        "readings": F.when(F.col("accepted"), readings),
+        "city": F.col("network.location.city"),
+        "ingestion_timestamp": F.col("fetched_at"),
+        "date": utc_date("fetched_at"),
+        "rows_written": F.array_size("network.stations"),
+        "has_readings": F.col("accepted") & (F.array_size("network.stations") > 0),
+    }
+    return materialize(decode_payloads(payloads).withColumns(parts).drop("network"))
 
 
 def newest_batches(extracted: DataFrame) -> DataFrame:
-    """Per city and fetch time, the `payload_id` of the last payload to bring stations for it."""
-    batch = extracted.where("has_readings").groupBy("date", "city", "ingestion_timestamp")
-    return batch.agg(F.max("payload_id").alias("payload_id"))
+    """Per city and fetch time, the last `payload_id` to bring stations, and its `rows_written`."""
+    with_readings = extracted.where("has_readings")
+    return greatest_per(with_readings, ["date", *BATCH], ["payload_id", "rows_written"])
 
 
 def readings_of(extracted: DataFrame, batches: DataFrame) -> DataFrame:
     """The raw rows of the payloads that `batches` names. Networks that share a city are pooled."""
     chosen = extracted.join(batches, "payload_id", "left_semi")
     return chosen.select("*", F.inline("readings")).select(*RAW_COLUMNS)
-
-
-def store(extracted: DataFrame, batches: DataFrame, raw: RawFolder, quarantine: Quarantine) -> None:
-    """Write the named batches to the raw folder and all rejects to the quarantine."""
-    run_together(
-        raw.spark,
-        [
-            lambda: raw.replace_batches(readings_of(extracted, batches)),
-            lambda: quarantine.keep_rejects(extracted),
-        ],
-    )

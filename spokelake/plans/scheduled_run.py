@@ -1,8 +1,9 @@
-"""The recurring end-to-end run: ingest, rebuild the warehouse, check."""
+"""The recurring end-to-end run: poll, ingest, bring the warehouse up to date, check."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +11,13 @@ from spokelake.ingestion.quarantine import Quarantine
 from spokelake.plans.ingest import ingest
 from spokelake.plans.warehouse import Warehouse
 from spokelake.quality.not_null import CheckReport
+from spokelake.sources.feeds import poll_networks
 from spokelake.sources.raw_folder import RawFolder
+from spokelake.sources.transports import Transport
+
+
+class ServiceUnreachable(Exception):
+    """Every request of a poll failed."""
 
 
 @dataclass(frozen=True)
@@ -21,6 +28,25 @@ class RunReport:
     checks: CheckReport
 
 
+def poll_and_publish(
+    transport: Transport,
+    landing: str,
+    polled_at: datetime,
+    networks: DataFrame,
+    raw: RawFolder,
+    quarantine: Quarantine,
+    warehouse: Warehouse,
+) -> RunReport:
+    """Fetch and land one poll, then ingest only its payloads and publish.
+
+    If every request fails, the failures are landed and nothing else is touched.
+    """
+    poll = poll_networks(networks, transport, landing, polled_at)
+    if poll.failed:
+        raise ServiceUnreachable(f"No feed could be fetched at {polled_at:%Y-%m-%d %H:%M}")
+    return ingest_and_publish(poll.payloads, networks, raw, quarantine, warehouse)
+
+
 def ingest_and_publish(
     payloads: DataFrame,
     networks: DataFrame,
@@ -28,9 +54,9 @@ def ingest_and_publish(
     quarantine: Quarantine,
     warehouse: Warehouse,
 ) -> RunReport:
-    """Add new polls to the history and rebuild the marts from all of it.
+    """Add the payloads that are new to the history, and redo the marts for the days that changed.
 
     A stage that fails raises, so the later ones do not run and the published marts stay.
     """
     manifest = ingest(payloads, networks, raw, quarantine)
-    return RunReport(manifest, warehouse.build(raw.location))
+    return RunReport(manifest, warehouse.refresh(raw))

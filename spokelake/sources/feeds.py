@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
@@ -20,12 +21,25 @@ MAX_ATTEMPTS = 3
 # Outcomes that another try may cure. An HTTP error is an answer, and is final.
 _PASSING_FAILURES = ("timeout", "connection_error")
 
-# A poll's requests are numbered from its epoch second times this, so later polls have higher ids.
+# A poll's payloads are numbered from its epoch second times this, so later polls have higher ids.
 # Within a poll they are numbered in interleaved lanes, which needs no global sort.
 _IDS_PER_POLL = 1_000_000_000
 _LANES = 1024
 
 
+@dataclass(frozen=True)
+class Poll:
+    """One fetch of every network. It has `failed` if there were requests and none succeeded."""
+
+    polled_at: datetime
+    results: DataFrame
+    failed: bool
+
+    @property
+    def payloads(self) -> DataFrame:
+        return self.results.select(*PAYLOADS.names)
+
+
 def fetch(requests: DataFrame, transport: Transport, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """One row per (`request_id`, `network_id`) with its `body`, or else its `fetch_error`.
 
@@ -54,27 +68,42 @@ def fetch(requests: DataFrame, transport: Transport, max_attempts: int = MAX_ATT
     )
 
 
-def land_payloads(fetched: DataFrame, location: str, asked_at: datetime) -> None:
-    """Append fetch results to a payload table. Those that never got a reply take `asked_at`."""
-    payloads = fetched.withColumns(
-        {"payload_id": F.col("request_id"), "fetched_at": F.coalesce("fetched_at", F.lit(asked_at))}
-    )
+def as_payloads(fetched: DataFrame, asked_at: datetime) -> DataFrame:
+    """Give fetch results a `payload_id`, and `asked_at` as their time if they got no reply.
+
+    The id is that of the request. Results without one, at most one per network, are numbered.
+    """
+    lane = F.pmod(F.xxhash64("network_id"), F.lit(_LANES))
+    number = F.row_number().over(Window.partitionBy(lane).orderBy("network_id")) * _LANES + lane
+    new_id = F.unix_seconds(F.lit(asked_at)) * _IDS_PER_POLL + number
+    unnamed = fetched.where(F.col("request_id").isNull()).withColumn("payload_id", new_id)
+    named = fetched.dropna(subset="request_id").withColumn("payload_id", F.col("request_id"))
+    timed = F.coalesce("fetched_at", F.lit(asked_at))
+    return named.unionByName(unnamed).withColumn("fetched_at", timed)
+
+
+def land_payloads(payloads: DataFrame, location: str) -> None:
+    """Append to the payload table at `location`."""
     payloads.select(*PAYLOADS.names).hint("rebalance").write.mode("append").parquet(location)
 
 
 def poll_networks(
     networks: DataFrame, transport: Transport, location: str, polled_at: datetime
-) -> None:
-    """Fetch each distinct `network_id` once and append the payloads to the table at `location`."""
-    lane = F.pmod(F.xxhash64("network_id"), F.lit(_LANES))
-    number = F.row_number().over(Window.partitionBy(lane).orderBy("network_id")) * _LANES + lane
-    request_id = F.unix_seconds(F.lit(polled_at)) * _IDS_PER_POLL + number
-    requests = networks.select("network_id").distinct().withColumn("request_id", request_id)
-    fetched = fetch(requests, transport)
-    land_payloads(fetched, location, polled_at)
+) -> Poll:
+    """Fetch each distinct `network_id` once and append the payloads to the table at `location`.
+
+    `networks` may have a `request_id` for a transport that goes by it.
+    """
+    if "request_id" not in networks.columns:
+        networks = networks.withColumn("request_id", F.lit(None).cast("long"))
+    fetched = fetch(networks.select("request_id", "network_id").distinct(), transport)
+    results = as_payloads(fetched, polled_at)
+    land_payloads(results, location)
     polled, failed = fetched.agg(F.count("*"), F.count("fetch_error")).first()
-    level = logging.WARNING if failed else logging.INFO
+    poll = Poll(polled_at, results, failed=0 < polled == failed)
+    level = logging.ERROR if poll.failed else logging.WARNING if failed else logging.INFO
     log.log(level, "Polled %d feeds; %d failed", polled, failed)
+    return poll
 
 
 def fetch_catalog(spark: SparkSession, transport: Transport, catalog_id: int) -> DataFrame:

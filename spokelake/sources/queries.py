@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from spokelake.functions.times import utc_hour
 from spokelake.scratch import materialize, scratch_location
 from spokelake.sources import feeds, stores
-from spokelake.sources.catalog import create_external_table
 from spokelake.sources.raw_folder import FOLDER, RawFolder, latest_per_batch, write_manifest
 from spokelake.sources.tables import read_major_cities, read_readings, read_table, stored_history
 from spokelake.sources.transports import RecordedTransport
@@ -19,12 +18,10 @@ from spokelake.sources.transports import RecordedTransport
 
 def feed_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make every recorded request again, with retries, and land the results as payloads."""
-    replies = read_table(spark, data_dir, "feed_replies")
-    requests = replies.groupBy("request_id").agg(
-        F.min_by("network_id", "attempt").alias("network_id")
-    )
-    fetched = feeds.fetch(requests, RecordedTransport(replies))
-    feeds.land_payloads(fetched, scratch_location(spark, "payloads"), datetime.now(UTC))
+    recording = RecordedTransport(read_table(spark, data_dir, "feed_replies"))
+    fetched = feeds.fetch(recording.requests(), recording)
+    payloads = feeds.as_payloads(fetched, datetime.now(UTC))
+    feeds.land_payloads(payloads, scratch_location(spark, "payloads"))
     return fetched
 
 
@@ -73,8 +70,8 @@ def external_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def add_and_register(batch: DataFrame) -> GroupedData:
         raw.append(batch)
-        create_external_table(spark, table, raw.location, raw.schema, FOLDER)
-        return spark.table(table).fillna("", "city").groupBy(*FOLDER)
+        raw.register(table)
+        return spark.table(table).groupBy(*FOLDER)
 
     before = materialize(
         add_and_register(readings.where(~on_last_day)).agg(F.count("*").alias("rows_before"))

@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from spokelake.functions.times import SLOT, slot_number
 from spokelake.schemas import REPLIES
+from spokelake.scratch import materialize
 
 # The task code below travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -37,20 +39,31 @@ class RecordedTransport:
     """Answers each try from a table of recorded replies. An unrecorded try fails to connect."""
 
     replies: DataFrame
-    match_on: str = "request_id"
 
-    @classmethod
-    def by_network(cls, replies: DataFrame) -> RecordedTransport:
-        """A stand-in for the live service that repeats each network's last recorded exchange."""
-        last = replies.groupBy("network_id").agg(F.max("request_id").alias("request_id"))
-        return cls(replies.join(last, last.columns, "left_semi"), "network_id")
+    def requests(self) -> DataFrame:
+        """Each `request_id`, with the `network_id` and half-hour `slot` of its first try."""
+        return self.replies.groupBy("request_id").agg(
+            F.min_by("network_id", "attempt").alias("network_id"),
+            slot_number(F.min_by("replied_at", "attempt")).alias("slot"),
+        )
+
+    def polls(self, networks: DataFrame) -> Iterator[tuple[datetime, DataFrame]]:
+        """The start of each recorded half-hour and of the silent one after the last, in order.
+
+        With each come the `networks`, and the last `request_id` that each has in it, or null.
+        """
+        asked = self.requests().groupBy("slot", "network_id")
+        asked = materialize(asked.agg(F.max("request_id").alias("request_id")))
+        slots = sorted(slot for (slot,) in asked.select("slot").distinct().collect())
+        for slot in [*slots, *(last + 1 for last in slots[-1:])]:
+            answering = asked.where(F.col("slot") == slot).drop("slot")
+            start = datetime.fromtimestamp(0, UTC) + slot * SLOT
+            yield start, networks.join(answering, "network_id", "left")
 
     def send(self, requests: DataFrame, attempt: int) -> DataFrame:
-        recorded = self.replies.where(F.col("attempt") == attempt).select(
-            self.match_on, "replied_at", "outcome", "http_status", "body"
-        )
+        recorded = self.replies.where(F.col("attempt") == attempt).drop("attempt", "network_id")
         return (
-            requests.join(recorded, self.match_on, "left")
+            requests.join(recorded, "request_id", "left")
             .fillna("connection_error", "outcome")
             .withColumn("attempt", F.lit(attempt))
             .select(*REPLIES.names)

@@ -5,19 +5,13 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokelake.ingestion.quarantine import Quarantine
-from spokelake.plans.ingest import extract, newest_batches, store
-from spokelake.schemas import BATCH, DATE, LONG, STRING, TIMESTAMP, schema
-from spokelake.scratch import materialize
-from spokelake.sources.partitioned_table import PartitionedTable
+from spokelake.plans.ingest import ingest
 from spokelake.sources.raw_folder import RawFolder
 from spokelake.streaming.micro_batches import start_micro_batches
 
-_LEDGER = schema(date=DATE, city=STRING, ingestion_timestamp=TIMESTAMP, payload_id=LONG)
-
 
 def start_ingestion(
     payloads: DataFrame,
@@ -29,21 +23,8 @@ def start_ingestion(
 ) -> StreamingQuery:
     """Ingest a stream of payloads into a raw folder that batch jobs can read and write too.
 
-    No payload is too late. A ledger records which payloads have been stored for each batch, so one
-    that is delivered again, or after its successor, changes nothing.
+    No payload is too late. One that is delivered again, or after its successor, changes nothing.
     """
-    ledger = PartitionedTable(raw.spark, f"{checkpoint}/ledger", _LEDGER, ["date"])
-
-    def ingest_delivery(delivery: DataFrame, _batch_id: int) -> None:
-        extracted = extract(delivery, networks)
-        offered = newest_batches(extracted)
-        stored = ledger.read_partitions(offered).groupBy(*BATCH)
-        newer = materialize(
-            offered.join(stored.agg(F.max("payload_id").alias("stored_id")), list(BATCH), "left")
-            .where(F.col("stored_id").isNull() | (F.col("payload_id") > F.col("stored_id")))
-            .drop("stored_id")
-        )
-        store(extracted, newer, raw, quarantine)
-        ledger.append(newer)
-
-    return start_micro_batches(payloads, ingest_delivery, checkpoint, every)
+    return start_micro_batches(
+        payloads, lambda delivery, _: ingest(delivery, networks, raw, quarantine), checkpoint, every
+    )

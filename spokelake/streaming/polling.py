@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from spokelake.functions.times import SLOT
-from spokelake.sources.feeds import poll_networks
+from spokelake.sources.feeds import Poll, poll_networks
 from spokelake.sources.transports import Transport
 from spokelake.streaming.micro_batches import start_micro_batches
 
@@ -21,15 +21,19 @@ def start_polling(
     landing: str,
     checkpoint: str,
     every: timedelta | None = SLOT,
+    on_poll: Callable[[Poll], object] | None = None,
 ) -> StreamingQuery:
     """Poll once per interval, or just once if `every` is None.
 
     `networks` is asked before each poll, so edits to the lists apply without a restart. A feed only
     knows its present state, so polls missed while the job was down are not made up for.
+    `on_poll` is told of each poll and whether it failed. A failed one does not stop the later ones.
     """
 
     def poll(_tick: DataFrame, _batch_id: int) -> None:
-        poll_networks(networks(), transport, landing, datetime.now(UTC))
+        outcome = poll_networks(networks(), transport, landing, datetime.now(UTC))
+        if on_poll:
+            on_poll(outcome)
 
     # This source gives exactly one row per trigger, however long ago the last trigger was.
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()

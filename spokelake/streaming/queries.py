@@ -11,8 +11,10 @@ from spokelake.activity.timeline import POLLED_AT
 from spokelake.ingestion.inputs import read_listed_networks
 from spokelake.ingestion.quarantine import Quarantine
 from spokelake.marts.audit import control_totals
-from spokelake.schemas import BATCH, PAYLOADS, STATION
-from spokelake.scratch import scratch_location
+from spokelake.operators.rows import no_rows
+from spokelake.schemas import BATCH, BOOLEAN, LONG, STATION, STRING, TIMESTAMP, schema
+from spokelake.scratch import materialize, scratch_location, scratch_scope
+from spokelake.sources.feeds import poll_networks
 from spokelake.sources.raw_folder import RawFolder
 from spokelake.sources.tables import read_payloads, read_readings, read_table
 from spokelake.sources.transports import RecordedTransport
@@ -20,22 +22,31 @@ from spokelake.streaming.alerts import SilenceAlerts, StatusAlerts
 from spokelake.streaming.ingest import start_ingestion
 from spokelake.streaming.live_marts import LiveMarts
 from spokelake.streaming.live_tables import CityWindows, CurrentState, Observations
-from spokelake.streaming.polling import start_polling
 from spokelake.streaming.replay import backlog_last, in_order, replay
 
+_POLL_LOG = schema(
+    poll_at=TIMESTAMP,
+    network_id=STRING,
+    request_id=LONG,
+    attempts=LONG,
+    fetched_at=TIMESTAMP,
+    body=STRING,
+    fetch_error=STRING,
+    poll_failed=BOOLEAN,
+)
+
 
 def poll_live_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payloads of one poll of all listed networks, with recorded replies as the service."""
-    landing = scratch_location(spark, "landing")
-    start_polling(
-        spark,
-        partial(read_listed_networks, spark, data_dir),
-        RecordedTransport.by_network(read_table(spark, data_dir, "feed_replies")),
-        landing,
-        scratch_location(spark, "checkpoint"),
-        every=None,
-    ).awaitTermination()
-    return spark.read.schema(PAYLOADS).parquet(landing)
+    """Poll the listed networks in each half-hour of the recording, and once after its end."""
+    recording = RecordedTransport(read_table(spark, data_dir, "feed_replies"))
+    landing, log = scratch_location(spark, "landing"), scratch_location(spark, "polls")
+    no_rows(spark, _POLL_LOG).write.parquet(log)
+    for polled_at, networks in recording.polls(materialize(read_listed_networks(spark, data_dir))):
+        with scratch_scope():
+            poll = poll_networks(networks, recording, landing, polled_at)
+            outcome = {"poll_at": F.lit(polled_at), "poll_failed": F.lit(poll.failed)}
+            poll.results.withColumns(outcome).write.mode("append").parquet(log)
+    return spark.read.schema(_POLL_LOG).parquet(log)
 
 
 def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:

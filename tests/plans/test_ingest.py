@@ -10,7 +10,17 @@ from spokelake.plans.scheduled_run import ingest_and_publish
 from spokelake.plans.warehouse import Warehouse
 from spokelake.sources.partitioned_table import StorageError
 from spokelake.sources.raw_folder import RawFolder
-from tests.builders import at, body, payload, payloads, reading, readings, rows_of, station_entry
+from tests.builders import (
+    at,
+    body,
+    data_files,
+    payload,
+    payloads,
+    reading,
+    readings,
+    rows_of,
+    station_entry,
+)
 
 
 @pytest.fixture
@@ -42,15 +52,28 @@ def test_the_last_payload_with_stations_wins_its_batch(spark, networks, raw, qua
         payload(5, with_stations("unlisted"), network="unlisted"),
         payload(6, with_stations("b"), at(30)),
     )
-    for _ in range(2):
-        manifest = ingest(landed, networks, raw, quarantine)
-        assert rows_of(manifest) == [(date(2024, 1, 1), "Alton", 3)]
+    for written in ([(date(2024, 1, 1), "Alton", 3)], []):
+        assert rows_of(ingest(landed, networks, raw, quarantine)) == written
         assert rows_of(raw.read(), "station_id") == [("a",), ("a",), ("b",)]
         assert rows_of(quarantine.read(), "payload_id", "reject_reason", "body") == [
             (4, "station", with_stations("sound", None))
         ]
 
 
+def test_a_rerun_decodes_only_new_payloads(spark, tmp_path, networks, raw, quarantine):
+    first = [payload(2, with_stations("replaced")), payload(3, with_stations("old"), at(days=1))]
+    ingest(payloads(spark, *first), networks, raw, quarantine)
+    untouched = {file for file in data_files(tmp_path / "raw") if "2024-01-02" in str(file)}
+
+    # Decoding the first two again would quarantine them, as their bodies are now made-up junk.
+    seen = [row | {"body": "junk"} for row in first]
+    new = [payload(1, with_stations("outdated"), at(days=1)), payload(4, with_stations("new"))]
+    manifest = ingest(payloads(spark, *seen, *new), networks, raw, quarantine)
+    assert rows_of(manifest) == [(date(2024, 1, 1), "Alton", 1)]
+    assert rows_of(raw.read(), "station_id") == [("new",), ("old",)]
+    assert untouched <= data_files(tmp_path / "raw") and quarantine.read().isEmpty()
+
+
 def test_without_stations_no_raw_folder_is_made(spark, tmp_path, networks, raw, quarantine):
     landed = payloads(spark, payload(1, with_stations()), payload(2, None, error="timeout"))
     assert ingest(landed, networks, raw, quarantine).isEmpty()

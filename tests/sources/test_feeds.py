@@ -9,7 +9,9 @@ import pytest
 from spokelake.schemas import PAYLOADS, REPLIES
 from spokelake.sources.feeds import fetch, poll_networks
 from spokelake.sources.transports import HttpTransport, RecordedTransport, Reply, http_get
+from spokelake.streaming.queries import poll_live_feeds
 from tests.builders import at, frame, rows_of, table
+from tests.odd_tables import write_tables
 
 REQUESTS = "request_id long, network_id string"
 
@@ -88,15 +90,34 @@ def test_failures_become_outcomes(monkeypatch, error, reply):
 
 
 def test_each_poll_lands_one_payload_per_network_with_higher_ids(spark, tmp_path):
-    transport = RecordedTransport.by_network(recording(spark, [[Reply("response", 200, "{}")]]))
+    def get(url, timeout_s):
+        return Reply("response", 200, "{}") if url.endswith("n0") else Reply("connection_error")
+
+    transport = HttpTransport("https://feeds.example", 1, first_wait_s=0, get=get)
     networks = table(spark, "network_id string", [("n0",), ("n0",), ("silent",)])
     for minute in (30, 60):
-        poll_networks(networks, transport, str(tmp_path), at(minute))
+        assert not poll_networks(networks, transport, str(tmp_path), at(minute)).failed
 
     landed = rows_of(spark.read.schema(PAYLOADS).parquet(str(tmp_path)))
     assert len({payload_id for payload_id, *_ in landed}) == 4
-    for poll, minute in ((landed[:2], 30), (landed[2:], 60)):
-        assert sorted(row[1:] for row in poll) == [
-            ("n0", at(1), "{}", None),
-            ("silent", at(minute), None, "connection_error"),
+    for poll in (landed[:2], landed[2:]):
+        assert sorted((network, body, error) for _, network, _, body, error in poll) == [
+            ("n0", "{}", None),
+            ("silent", None, "connection_error"),
         ]
+
+
+def test_a_recording_is_polled_in_its_half_hours_and_once_more(spark, tmp_path):
+    tries = [(1, 1, "a", at(1)), (2, 1, "a", at(29)), (3, 1, "other", at(95)), (4, 2, "b", at(2))]
+    replies = [dict(zip(REPLIES.names, (*row, "response", 200, f"body {row[0]}"))) for row in tries]
+    lists = [{"list_id": 1, "network_ids": "a, b,a"}]
+    write_tables(tmp_path, {"feed_replies": replies, "network_lists": lists})
+    assert rows_of(poll_live_feeds(spark, str(tmp_path))) == [
+        (at(0), "a", 2, 1, at(29), "body 2", None, False),
+        (at(0), "b", 4, 2, at(2), "body 4", None, False),
+        *(
+            (at(minute), network, None, 3, at(minute), None, "connection_error", True)
+            for minute in (90, 120)
+            for network in "ab"
+        ),
+    ]

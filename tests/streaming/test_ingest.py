@@ -49,6 +49,18 @@ def test_replays_and_late_payloads_neither_lose_nor_double_rows(spark, tmp_path,
     assert rows_of(quarantine.read(), "payload_id", "reject_reason") == [(5, "json")]
 
 
+def test_no_city_text_stops_the_stream_or_its_restart(spark, tmp_path, deliver):
+    raw = RawFolder(spark, str(tmp_path / "raw"))
+    quarantine = Quarantine(spark, str(tmp_path / "quarantine"))
+    networks = networks_from_setting(spark, "net")
+    start = partial(start_ingestion, networks=networks, raw=raw, quarantine=quarantine)
+
+    cities = ["", "Alton", "a\0b", "x" * 300]
+    landed = payloads(spark, *(payload(n, body(city=city)) for n, city in enumerate(cities)))
+    deliver(start, landed, twice=True)
+    assert rows_of(raw.read(), "city") == [(city,) for city in cities]
+
+
 def test_a_restarted_poller_polls_once_and_sees_the_edited_list(spark, tmp_path):
     landing, settings = str(tmp_path / "landing"), iter(["a", "b", "c"])
     poll = partial(
@@ -59,8 +71,10 @@ def test_a_restarted_poller_polls_once_and_sees_the_edited_list(spark, tmp_path)
         landing,
         str(tmp_path / "checkpoint"),
     )
+    outcomes = []
     for _ in range(2):
-        poll(every=None).awaitTermination()
+        poll(every=None, on_poll=outcomes.append).awaitTermination()
+    assert [outcome.failed for outcome in outcomes] == [True, True]
 
     on_a_timer = poll(every=timedelta(days=365))
     deadline = time.monotonic() + 120
