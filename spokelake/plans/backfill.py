@@ -1,25 +1,34 @@
 """Backfill: modelled readings for a time in which no feed was polled.
 
-The rows are estimates, not observations. They replace stored batches of the same city and instant.
+The rows are estimates, not observations. They replace stored batches of the same city and instant,
+and the raw folder keeps a list of them, which `modelled_batches` returns.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import UTC, datetime, time, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokelake.functions.times import DAY, SLOT, iso_text, micros, slot_number, slot_start, utc_date
+from spokelake.ingestion.networks import select_networks
 from spokelake.models.default_profile import with_default_factor
 from spokelake.operators.joins import sliced_join
-from spokelake.operators.rows import greatest_per, latest_rows
+from spokelake.operators.rows import first_per, greatest_per, latest_rows, rows_among
 from spokelake.plans.ingest import extract, readings_of
 from spokelake.quality.history import poll_gaps
-from spokelake.schemas import RAW_COLUMNS, STATION
+from spokelake.schemas import BATCH, DATE, LONG, RAW_COLUMNS, STATION, STRING, TIMESTAMP, schema
 from spokelake.scratch import materialize
-from spokelake.sources.raw_folder import RawFolder, write_manifest
+from spokelake.sources.partitioned_table import PartitionedTable
+from spokelake.sources.raw_folder import RawFolder, manifest_of_batches
+
+_MODELLED = schema(city=STRING, ingestion_timestamp=TIMESTAMP, rows_written=LONG, date=DATE)
+
+# Each look further back for a sound payload decodes this many times as many as the one before.
+_LOOK_BACK_GROWTH = 8
 
 # A task pairs at most about this many of a city's stations with that city's profile.
 _STATIONS_PER_SLICE = 2_000
@@ -64,6 +73,19 @@ class TimeGrid:
         return -((_in_utc(self.start) - _in_utc(self.end)) // self.step)
 
 
+@dataclass(frozen=True)
+class GapReport:
+    """The rows written per date and city, and the closed gaps that could not be filled."""
+
+    manifest: DataFrame
+    unfilled: DataFrame
+
+
+def modelled_batches(raw: RawFolder) -> PartitionedTable:
+    """The city and time of each batch that a backfill has written to a raw folder."""
+    return raw.side_table("modelled", _MODELLED)
+
+
 def backfill_history(
     payloads: DataFrame,
     networks: DataFrame,
@@ -79,7 +101,7 @@ def backfill_history(
     if snapshot.isEmpty():
         raise ValueError("No listed network has a sound payload with stations to backfill from")
     expected = with_default_factor(expand_snapshot(snapshot, grid), major_cities, "instant")
-    return _store(modelled_readings(expected), raw)
+    return _store(expected, expand_snapshot(snapshot.groupBy("city").count(), grid), raw)
 
 
 def backfill_from_profile(readings: DataFrame, profile: DataFrame, raw: RawFolder) -> DataFrame:
@@ -95,43 +117,56 @@ def backfill_from_profile(readings: DataFrame, profile: DataFrame, raw: RawFolde
     )
     snapshot = materialize(history_snapshot(readings))
     expected = sliced_join(factors, snapshot, ["city"], _STATIONS_PER_SLICE)
-    return _store(modelled_readings(expected), raw)
+    return _store(expected, factors.join(snapshot.groupBy("city").count(), "city"), raw)
 
 
-def backfill_poll_gaps(readings: DataFrame, major_cities: DataFrame, raw: RawFolder) -> DataFrame:
+def backfill_poll_gaps(readings: DataFrame, major_cities: DataFrame, raw: RawFolder) -> GapReport:
     """Fill only the half-hours in which nothing was stored for a city, by the default profile.
 
-    A gap gets the stations of the half-hour before it. A gap that has not ended is left open, as
-    its feed may be gone for good. Returns the rows written per date and city.
+    A gap gets the stations of the city's last half-hour with counts before it, and is reported if
+    there is none. A gap that has not ended is left open, as its feed may be gone for good.
     """
+    counted = _with_counts(readings).withColumn("seed", slot_number("ingestion_timestamp"))
+    closed = poll_gaps(readings).where(~F.col("ongoing")).drop("ongoing")
+    so_far = Window.partitionBy("city").orderBy(F.coalesce("seed", slot_number("gap_start")))
     gaps = materialize(
-        poll_gaps(readings)
-        .where(~F.col("ongoing"))
-        .select("city", (slot_number("gap_start") - 1).alias("slot"), "missed_slots")
-    )
-    before_gap = (
-        _with_counts(readings)
-        .withColumn("slot", slot_number("ingestion_timestamp"))
-        .join(gaps, ["city", "slot"])
+        closed.unionByName(counted.select("city", "seed").distinct(), allowMissingColumns=True)
+        .withColumn("seed", F.max("seed").over(so_far))
+        .where(F.col("gap_start").isNotNull())
     )
-    gap_of_station = [*STATION, "slot", "missed_slots"]
+    seeding = counted.join(gaps, ["city", "seed"], "left_semi")
     snapshot = materialize(
-        greatest_per(before_gap, gap_of_station, ["ingestion_timestamp", *_PREFERENCE])
+        greatest_per(seeding, [*STATION, "seed"], ["ingestion_timestamp", *_PREFERENCE])
     )
-    missed = F.sequence(F.col("slot") + 1, F.col("slot") + F.col("missed_slots"))
-    expanded = (
-        snapshot.repartition(*gap_of_station)
-        .withColumn("slot", F.explode(missed))
-        .withColumn("instant", slot_start(F.col("slot")))
+    slots = F.explode(F.sequence(slot_number("gap_start"), slot_number("gap_end") - 1))
+    missed = gaps.select("city", "seed", slots.alias("slot")).withColumn(
+        "instant", slot_start(F.col("slot"))
     )
-    return _store(modelled_readings(with_default_factor(expanded, major_cities, "instant")), raw)
+    factors = with_default_factor(missed, major_cities, "instant")
+    expected = sliced_join(factors, snapshot, ["city", "seed"], _STATIONS_PER_SLICE)
+    counts = missed.join(snapshot.groupBy("city", "seed").count(), ["city", "seed"])
+    return GapReport(_store(expected, counts, raw), gaps.where("seed IS NULL").drop("seed"))
 
 
 def feed_snapshot(payloads: DataFrame, networks: DataFrame) -> DataFrame:
-    """The raw rows of each listed network's newest accepted payload."""
-    extracted = extract(payloads, networks)
-    newest = greatest_per(extracted.where("accepted"), ["network_id"], ["fetched_at", "payload_id"])
-    return readings_of(extracted, newest)
+    """The raw rows of each listed network's newest accepted payload.
+
+    Older payloads are decoded only for networks whose newer ones were all rejected.
+    """
+    newness = ["fetched_at", "payload_id"]
+    newest_first = [F.desc(name) for name in newness]
+    fetched = select_networks(payloads.where(F.col("fetch_error").isNull()), networks)
+    untried, accepted, depth = fetched.select("network_id", *newness), [], 1
+    while True:
+        newest = materialize(first_per(untried, ["network_id"], newest_first, depth, "place"))
+        if accepted and newest.isEmpty():
+            break
+        accepted.append(extract(rows_among(payloads, newest, "payload_id")).where("accepted"))
+        unsettled = untried.join(accepted[-1], "network_id", "left_anti")
+        untried = unsettled.join(newest, "payload_id", "left_anti")
+        depth *= _LOOK_BACK_GROWTH
+    sound = reduce(DataFrame.unionByName, accepted)
+    return readings_of(sound, greatest_per(sound, ["network_id"], newness))
 
 
 def history_snapshot(readings: DataFrame) -> DataFrame:
@@ -152,7 +187,7 @@ def expand_snapshot(snapshot: DataFrame, grid: TimeGrid) -> DataFrame:
     instant = F.unix_micros(F.lit(_in_utc(grid.start))) + F.col("index") * micros(grid.step)
     return (
         snapshot.withColumn("chunk", F.explode(chunk_starts))
-        .repartition("chunk", *STATION)
+        .repartition("chunk", *(name for name in STATION if name in snapshot.columns))
         .withColumn("index", F.explode(indexes))
         .select(*snapshot.columns, F.timestamp_micros(instant).alias("instant"))
     )
@@ -182,9 +217,15 @@ def _with_counts(readings: DataFrame) -> DataFrame:
     return readings.where(F.col("free_bikes").isNotNull() & F.col("empty_slots").isNotNull())
 
 
-def _store(readings: DataFrame, raw: RawFolder) -> DataFrame:
-    raw.replace_batches(readings)
-    return write_manifest(readings)
+def _store(expected: DataFrame, counts: DataFrame, raw: RawFolder) -> DataFrame:
+    """Write the modelled readings. With their `count` per city and instant, that takes one pass."""
+    batches = materialize(
+        counts.select("city", "instant", "count", utc_date("instant")).toDF(*_MODELLED.names)
+    )
+    # The list comes first, so that no modelled row is ever stored without being on it.
+    modelled_batches(raw).upsert(batches, BATCH, batches)
+    raw.replace_batches(modelled_readings(expected), batches)
+    return manifest_of_batches(batches)
 
 
 def _in_utc(moment: datetime) -> datetime:

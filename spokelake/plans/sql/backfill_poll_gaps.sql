@@ -1,10 +1,15 @@
-WITH last_known AS (
+WITH stored AS (
+    SELECT *, time_bucket(INTERVAL 30 MINUTE, ingestion_timestamp) AS seed
+    FROM ${raw_readings}
+    WHERE free_bikes IS NOT NULL AND empty_slots IS NOT NULL
+), seeded AS (
+    SELECT city, gap_start, gap_end, max(seed) AS seed
+    FROM ${poll_gaps} AS gaps JOIN (SELECT DISTINCT city, seed FROM stored) USING (city)
+    WHERE NOT ongoing AND seed < gap_start
+    GROUP BY ALL
+), last_known AS (
     SELECT stored.*, gap_start, gap_end
-    FROM ${raw_readings} AS stored
-    JOIN ${poll_gaps} AS gaps
-        ON gaps.city = stored.city
-        AND gap_start = time_bucket(INTERVAL 30 MINUTE, ingestion_timestamp) + INTERVAL 30 MINUTE
-    WHERE NOT ongoing AND free_bikes IS NOT NULL AND empty_slots IS NOT NULL
+    FROM stored JOIN seeded USING (city, seed)
     QUALIFY row_number() OVER (
         PARTITION BY stored.city, station_id, gap_start
         ORDER BY ingestion_timestamp DESC, free_bikes DESC, empty_slots DESC, slots DESC NULLS LAST,

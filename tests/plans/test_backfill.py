@@ -9,7 +9,10 @@ from spokelake.plans.backfill import (
     backfill_history,
     backfill_poll_gaps,
     expand_snapshot,
+    feed_snapshot,
+    modelled_batches,
 )
+from spokelake.plans.ingest import extract
 from spokelake.sources.raw_folder import RawFolder
 from tests.builders import (
     at,
@@ -86,11 +89,39 @@ def test_gaps_are_filled_in_place_with_the_stations_seen_just_before(spark, raw)
     raw.append(readings(spark, *observed, reading(city="Still silent", when=at(-61))))
     major_cities = table(spark, "city string", [])
 
-    manifest = backfill_poll_gaps(raw.read(), major_cities, raw)
+    manifest = backfill_poll_gaps(raw.read(), major_cities, raw).manifest
     assert rows_of(manifest, "rows_written") == [(1,), (1,)]
     modelled = raw.read().where("city = 'Alton'").exceptAll(readings(spark, *observed))
     assert rows_of(modelled, "station_id", "ingestion_timestamp") == [("a", at(-30)), ("a", at(0))]
-    assert backfill_poll_gaps(raw.read(), major_cities, raw).isEmpty()
+    assert backfill_poll_gaps(raw.read(), major_cities, raw).manifest.isEmpty()
+    assert rows_of(modelled_batches(raw).read(), "ingestion_timestamp") == [(at(-30),), (at(0),)]
+
+
+def test_every_closed_gap_is_filled_or_reported(spark, raw):
+    seeded = [reading(when=at(0)), reading(bikes=None, when=at(30)), reading(when=at(150))]
+    unseeded = [reading(bikes=None, city="Bray"), reading(city="Bray", when=at(150))]
+    report = backfill_poll_gaps(
+        readings(spark, *seeded, *unseeded), table(spark, "city string", []), raw
+    )
+    filled = rows_of(raw.read(), "city", "ingestion_timestamp")
+    assert filled == [("Alton", at(minute)) for minute in (60, 90, 120)]
+    assert rows_of(report.unfilled) == [("Bray", at(30), at(150), 4)]
+
+
+def test_older_payloads_are_decoded_only_behind_rejected_ones(spark, monkeypatch):
+    healthy = [payload(n, body(), at(n)) for n in range(30)]
+    broken = [payload(100 + n, "junk" if n else body(city="Bray"), at(n), "b") for n in range(20)]
+    decoded = []
+
+    def watched(chosen):
+        decoded.extend(payload_id for (payload_id,) in rows_of(chosen, "payload_id"))
+        return extract(chosen)
+
+    monkeypatch.setattr("spokelake.plans.backfill.extract", watched)
+    networks = networks_from_setting(spark, "net,b")
+    snapshot = feed_snapshot(payloads(spark, *healthy, *broken), networks)
+    assert rows_of(snapshot, "city", "ingestion_timestamp") == [("Alton", at(29)), ("Bray", at(0))]
+    assert sorted(decoded) == [29, *range(100, 120)]
 
 
 def test_an_empty_snapshot_is_an_error(spark, raw):
