@@ -23,17 +23,18 @@ from spokelake.marts.staging import stage_readings
 from spokelake.models.default_profile import DEFAULT_MAJOR_CITIES
 from spokelake.plans.backfill import TimeGrid, backfill_history
 from spokelake.plans.ingest import ingest
-from spokelake.plans.scheduled_run import ingest_and_publish
+from spokelake.plans.scheduled_run import ServiceUnreachable, ingest_and_publish, poll_and_publish
 from spokelake.plans.warehouse import Warehouse
 from spokelake.quality.not_null import not_null_checks, report_checks
 from spokelake.query_index import all_queries
-from spokelake.schemas import EPOCH_READINGS, PAYLOADS, RAW_READINGS
-from spokelake.scratch import scratch_scope
+from spokelake.schemas import EPOCH_READINGS, PAYLOADS, RAW_READINGS, SERVICE_CITIES
+from spokelake.scratch import materialize, scratch_scope
 from spokelake.session import build_session, local_settings
 from spokelake.sources.feeds import fetch_catalog
 from spokelake.sources.legacy import migrate_legacy_files
 from spokelake.sources.partitioned_table import StorageError
 from spokelake.sources.raw_folder import RawFolder, log_manifest
+from spokelake.sources.spellings import match_spellings
 from spokelake.sources.transports import HttpTransport
 from spokelake.streaming.ingest import start_ingestion
 from spokelake.streaming.micro_batches import landed_stream
@@ -53,13 +54,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope():
             return 1 if args.command(spark, args) is False else 0
-    except (PySparkException, StorageError, ValueError) as error:
+    except (PySparkException, ServiceUnreachable, StorageError, ValueError) as error:
         log.error("%s", error, exc_info=args.verbose)
         return 1
 
 
-def _poll(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fetch the networks' live feeds and land the payloads."""
+def _poll(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Fetch the networks' live feeds and land the payloads. Fails if no feed could be fetched."""
+    failures = []
     start_polling(
         spark,
         lambda: networks_from_setting(spark, args.networks),
@@ -67,7 +69,9 @@ def _poll(spark: SparkSession, args: argparse.Namespace) -> None:
         args.payloads,
         args.checkpoint,
         args.every,
+        on_poll=lambda poll: failures.append(poll.failed),
     ).awaitTermination()
+    return not any(failures)
 
 
 def _networks(spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -81,7 +85,7 @@ def _networks(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Store the stations of all landed payloads in the raw folder."""
+    """Store the stations of the landed payloads that the raw folder has not seen."""
     log_manifest(ingest(_payloads(spark, args), *_ingest_arguments(spark, args)))
 
 
@@ -94,20 +98,23 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Rebuild staging and the marts from the raw folder, and check them."""
-    warehouse = Warehouse(spark, args.warehouse, args.name, CLOUD if args.cloud else LOCAL)
-    return warehouse.build(args.raw, EPOCH_READINGS if args.epoch_nanos else RAW_READINGS).passed
+    return _warehouse(spark, args).build(args.raw, args.raw_schema).passed
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run the not-null checks on the raw folder."""
-    raw = RawFolder(spark, args.raw, EPOCH_READINGS if args.epoch_nanos else RAW_READINGS)
+    raw = RawFolder(spark, args.raw, args.raw_schema)
     return report_checks(not_null_checks(stage_readings(raw.read()))).passed
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Ingest, build and check, in that order."""
-    warehouse = Warehouse(spark, args.warehouse, args.name, CLOUD if args.cloud else LOCAL)
-    report = ingest_and_publish(_payloads(spark, args), *_ingest_arguments(spark, args), warehouse)
+    """Poll the service, or take the landed payloads; then ingest, refresh the marts and check."""
+    stores = (*_ingest_arguments(spark, args), _warehouse(spark, args))
+    if args.poll:
+        service = HttpTransport(args.poll)
+        report = poll_and_publish(service, args.payloads, datetime.now(UTC), *stores)
+    else:
+        report = ingest_and_publish(_payloads(spark, args), *stores)
     log_manifest(report.manifest)
     return report.checks.passed
 
@@ -125,6 +132,33 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(RawFolder(spark, args.raw).compact(args.dates), args.output)
 
 
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Finish an interrupted rewrite of the raw folder."""
+    RawFolder(spark, args.raw, args.raw_schema).recover()
+
+
+def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Retire the raw folders that have reached the retention age, and list them."""
+    today = args.today or datetime.now(UTC).date()
+    _deliver(RawFolder(spark, args.raw).expire(args.retention_days, today), args.output)
+
+
+def _retired(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the raw folder's retired files, which are safe to delete."""
+    _deliver(RawFolder(spark, args.raw).retired_files(), args.output)
+
+
+def _respell(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Move misspelt cities to their configured names, restate the marts, and list the spellings."""
+    configured = spark.read.schema(SERVICE_CITIES).parquet(args.cities)
+    raw = RawFolder(spark, args.raw)
+    raw.recover()
+    matches = materialize(match_spellings(raw.read(), configured))
+    raw.rename_cities(matches.dropna())
+    _deliver(matches, args.output)
+    return _warehouse(spark, args).refresh(raw).passed
+
+
 def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the earlier loader's files into the raw folder."""
     migrate_legacy_files(args.legacy, RawFolder(spark, args.raw))
@@ -146,6 +180,10 @@ def _ingest_arguments(
     return networks, RawFolder(spark, args.raw), Quarantine(spark, args.quarantine)
 
 
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, args.name, CLOUD if args.cloud else LOCAL)
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -171,7 +209,17 @@ _OPTIONS = {
     "--networks": dict(help="comma-separated network ids (default: twelve German networks)"),
     "--name": dict(default="spokelake", help="prefix of the catalog schemas"),
     "--cloud": dict(action="store_true", help="Sunday is day 1 and begins the week"),
-    "--epoch-nanos": dict(action="store_true", help="ingestion times are stored as nanoseconds"),
+    "--epoch-nanos": dict(
+        dest="raw_schema",
+        action="store_const",
+        const=EPOCH_READINGS,
+        default=RAW_READINGS,
+        help="ingestion times are stored as nanoseconds",
+    ),
+    "--poll": dict(metavar="BASE_URL", help="first poll this service, and ingest only that poll"),
+    "--cities": dict(required=True, help="table of the configured cities"),
+    "--retention-days": dict(type=int, help="age at which a folder expires (default: never)"),
+    "--today": dict(type=date.fromisoformat, help="day to count ages from (default: UTC today)"),
     "--every-minutes": dict(dest="every", type=_minutes, help="keep running (default: run once)"),
     "--start": dict(type=datetime.fromisoformat, help="first instant; overrides --days-back"),
     "--end": dict(type=datetime.fromisoformat, help="end, exclusive (default: now)"),
@@ -188,11 +236,15 @@ _COMMANDS: dict[Command, str] = {
     _follow: "--payloads --raw --quarantine --checkpoint --networks --every-minutes",
     _build: "--raw --warehouse --name --cloud --epoch-nanos",
     _check: "--raw --epoch-nanos",
-    _run: "--payloads --raw --quarantine --warehouse --networks --name --cloud",
+    _run: "--payloads --raw --quarantine --warehouse --poll --networks --name --cloud",
     _backfill: (
         "--payloads --raw --networks --start --end --days-back --step-minutes --major-cities"
     ),
     _compact: "--raw --dates --output",
+    _recover: "--raw --epoch-nanos",
+    _expire: "--raw --retention-days --today --output",
+    _retired: "--raw --output",
+    _respell: "--raw --cities --warehouse --name --cloud --output",
     _migrate: "--legacy --raw",
     _query: "query --data --output",
 }

@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 import uuid
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spokelake.ingestion.inputs import read_listed_networks
 from spokelake.ingestion.quarantine import Quarantine
 from spokelake.marts.audit import control_totals
 from spokelake.marts.conventions import CLOUD, LOCAL, Conventions
+from spokelake.operators.rows import greatest_per, no_rows
 from spokelake.plans import backfill
 from spokelake.plans.ingest import ingest
-from spokelake.plans.scheduled_run import ingest_and_publish
+from spokelake.plans.scheduled_run import ServiceUnreachable, ingest_and_publish, poll_and_publish
 from spokelake.plans.warehouse import Warehouse
 from spokelake.schemas import EPOCH_READINGS, STATION
-from spokelake.scratch import scratch_location
-from spokelake.sources.raw_folder import RawFolder, log_manifest
+from spokelake.scratch import materialize, scratch_location, scratch_scope
+from spokelake.sources.raw_folder import FOLDER, RawFolder, log_manifest
+from spokelake.sources.spellings import match_spellings
 from spokelake.sources.tables import (
     read_major_cities,
     read_payloads,
@@ -26,7 +29,12 @@ from spokelake.sources.tables import (
     read_table,
     stored_history,
     table_location,
+    write_table,
 )
+from spokelake.sources.transports import RecordedTransport
+
+_RUN_LOG = """poll_at timestamp, city string, poll_failed boolean, rows_written long, readings long,
+    latest_date date, total_stations long, avg_availability_rate double"""
 
 
 def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,10 +60,79 @@ def ingest_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.mart("city_comparison")
 
 
+def poll_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make one scheduled run per recorded poll, and return each city as published after each."""
+    raw, warehouse = _published_history(spark, data_dir)
+    recording = RecordedTransport(read_table(spark, data_dir, "feed_replies"))
+    stores = raw, Quarantine(spark, scratch_location(spark, "quarantine")), warehouse
+    landing, log = scratch_location(spark, "landing"), scratch_location(spark, "runs")
+    nothing = no_rows(spark, StructType.fromDDL(_RUN_LOG))
+    nothing.write.parquet(log)
+    for at, networks in recording.polls(materialize(read_listed_networks(spark, data_dir))):
+        with scratch_scope():
+            try:
+                report = poll_and_publish(recording, landing, at, networks, *stores)
+            except ServiceUnreachable:
+                report = None
+            cities = _city_figures(warehouse, report.manifest if report else nothing)
+            outcome = {"poll_at": F.lit(at), "poll_failed": F.lit(report is None)}
+            cities.withColumns(outcome).write.mode("append").parquet(log)
+    return spark.read.schema(_RUN_LOG).parquet(log)
+
+
+def expire_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retire the folders that are 14 days old, and set each folder's rows against the marts."""
+    raw, warehouse = _published_history(spark, data_dir)
+    today = max(raw.dates(), default=date.today())
+    before = materialize(_rows_per_folder(raw, "rows_before"))
+    expired = raw.expire(14, today).select(*FOLDER, F.lit(True).alias("expired"))
+    in_mart = warehouse.mart("station_utilization").groupBy(*FOLDER)
+    return (
+        before.join(expired, list(FOLDER), "left")
+        .join(_rows_per_folder(raw, "rows_after"), list(FOLDER), "left")
+        .join(in_mart.agg(F.sum("readings_count").alias("mart_readings")), list(FOLDER), "left")
+        .fillna({"expired": False, "rows_after": 0})
+        .withColumn("age_days", F.datediff(F.lit(today), "date").cast("long"))
+        .select(*FOLDER, "age_days", "expired", "rows_before", "rows_after", "mart_readings")
+    )
+
+
+def merge_city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move misspelt cities to their configured names, and return the restated city-days.
+
+    The spellings that were replaced, and those without a match, are stored as `city_spellings`.
+    """
+    raw, warehouse = _published_history(spark, data_dir)
+    configured = read_table(spark, data_dir, "service_cities")
+    before = materialize(_rows_per_folder(raw, "rows"))
+    matches = match_spellings(before, configured)
+    matches = write_table(matches, scratch_location(spark, "output"), "city_spellings")
+    raw.rename_cities(matches.dropna())
+    warehouse.refresh(raw)
+
+    moved = F.when(F.col("new_city").isNotNull(), F.col("rows")).otherwise(0)
+    origins = (
+        before.join(matches, "city", "left")
+        .groupBy("date", F.coalesce("new_city", "city").alias("city"))
+        .agg(F.sum(moved).alias("moved_rows"), F.count("*").alias("spellings"))
+    )
+    return (
+        warehouse.mart("city_comparison")
+        .join(_rows_per_folder(raw, "readings"), list(FOLDER), "left")
+        .join(origins, list(FOLDER), "left")
+        .join(configured.select("city", F.lit(True).alias("known")), "city", "left")
+        .fillna({"known": False})
+        .select(
+            *("city", "date", "known", "readings", "moved_rows", "spellings"),
+            *("total_stations", "avg_availability_rate"),
+        )
+    )
+
+
 def materialize_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse over the history, and return each mart's control totals per city."""
     warehouse = _new_warehouse(spark)
-    warehouse.build(table_location(data_dir, "station_readings"), partition_by=())
+    warehouse.build(table_location(data_dir, "station_readings"), is_raw_folder=False)
     return control_totals(warehouse.mart, "city")
 
 
@@ -132,13 +209,41 @@ def backfill_from_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model the polls that the history lacks into a new raw folder, and return its rows."""
+    """Model the polls that the history lacks into a new raw folder, and return its rows.
+
+    The gaps with no usable reading before them are stored as `unfilled_gaps`.
+    """
     raw = RawFolder(spark, scratch_location(spark, "raw"))
     major_cities = read_major_cities(spark, data_dir)
-    log_manifest(backfill.backfill_poll_gaps(read_readings(spark, data_dir), major_cities, raw))
+    report = backfill.backfill_poll_gaps(read_readings(spark, data_dir), major_cities, raw)
+    log_manifest(report.manifest)
+    write_table(report.unfilled, scratch_location(spark, "output"), "unfilled_gaps")
     return raw.read()
 
 
+def _published_history(spark: SparkSession, data_dir: str) -> tuple[RawFolder, Warehouse]:
+    raw, warehouse = stored_history(spark, data_dir), _new_warehouse(spark)
+    warehouse.build(raw.location)
+    return raw, warehouse
+
+
+def _rows_per_folder(raw: RawFolder, name: str) -> DataFrame:
+    return raw.read().groupBy(*FOLDER).agg(F.count("*").alias(name))
+
+
+def _city_figures(warehouse: Warehouse, manifest: DataFrame) -> DataFrame:
+    day = ["date", "total_stations", "avg_availability_rate"]
+    readings = warehouse.mart("station_utilization").groupBy("city")
+    written = manifest.groupBy("city").agg(F.sum("rows_written").alias("rows_written"))
+    return (
+        greatest_per(warehouse.mart("city_comparison"), ["city"], day)
+        .withColumnRenamed("date", "latest_date")
+        .join(readings.agg(F.sum("readings_count").alias("readings")), "city")
+        .join(written, "city", "left")
+        .fillna({"rows_written": 0})
+    )
+
+
 def _new_warehouse(spark: SparkSession, conventions: Conventions = LOCAL) -> Warehouse:
     name = f"spokelake_{uuid.uuid4().hex}"
     return Warehouse(spark, scratch_location(spark, "warehouse"), name, conventions)

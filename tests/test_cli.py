@@ -1,13 +1,22 @@
 """The commands from end to end, with a folder of made-up documents in place of the feed service."""
 
 import json
+from functools import partial
 from os.path import relpath
 
 import pytest
 
 from spokelake import cli
 from spokelake.sources.raw_folder import RawFolder
-from tests.builders import body, network_summary, reading, readings, rows_of, write_legacy_file
+from tests.builders import (
+    body,
+    network_summary,
+    reading,
+    readings,
+    rows_of,
+    table,
+    write_legacy_file,
+)
 
 
 @pytest.fixture
@@ -35,6 +44,34 @@ def test_from_polling_to_checked_marts(spark, tmp_path, run):
     assert rows_of(spark.table("commands_marts.station_ranking"), "reading_count") == [(1,), (48,)]
 
 
+def test_a_run_can_poll_first_and_fails_during_an_outage(spark, tmp_path, run, monkeypatch):
+    monkeypatch.setattr(cli, "HttpTransport", partial(cli.HttpTransport, first_wait_s=0))
+    service = f"{tmp_path.as_uri()} --networks net @payloads"
+    scheduled = f"run --poll {service} @raw @quarantine @warehouse --name scheduled"
+    assert run(f"poll --base-url {service} @checkpoint") == 1
+    assert run(scheduled) == 1
+    assert not (tmp_path / "raw").exists() and not (tmp_path / "warehouse").exists()
+
+    (tmp_path / "networks").mkdir()
+    (tmp_path / "networks" / "net").write_text(body())
+    assert run(scheduled) == 0
+    assert rows_of(spark.table("scheduled_marts.city_comparison"), "city") == [("Alton",)]
+
+
+def test_spellings_are_merged_and_old_folders_expire(spark, tmp_path, run):
+    raw = RawFolder(spark, str(tmp_path / "raw"))
+    raw.append(readings(spark, *(reading(city=c) for c in ("Köln", "KO\u0308LN\t", "Koln"))))
+    table(spark, "city string", [("köln",), ("Köln",)]).write.parquet(str(tmp_path / "cities"))
+
+    assert run("respell @raw @cities @warehouse --name respelt @output") == 0
+    spellings = rows_of(spark.read.parquet(str(tmp_path / "output")))
+    assert spellings == [("KO\u0308LN\t", "Köln"), ("Koln", None)]
+    assert run("expire @raw --retention-days 1") == run("recover @raw") == run("retired @raw") == 0
+    assert raw.read().isEmpty()
+    mart = spark.table("respelt_marts.station_utilization")
+    assert rows_of(mart, "city", "readings_count") == [("Koln", 1), ("Köln", 2)]
+
+
 def test_old_files_are_migrated_compacted_and_built_by_cloud_conventions(spark, tmp_path, run):
     write_legacy_file(tmp_path / "legacy", [reading()] * 2)
     assert run("migrate @legacy @raw") == 0
