@@ -50,24 +50,17 @@ def decode_document(source: Column, json_type: JsonType) -> Column:
 
 
 def with_integer_members(rows: DataFrame, source: str, *keys: str) -> DataFrame:
-    """Add the named members of a JSON object as numbers, at half the cost of `decode_document`.
+    """Add the named members of a JSON object as numbers.
 
-    A member is null unless it is an integer or a string of digits in a well-formed object.
+    A member is null unless it is written as an integer, quoted or not, in a well-formed object.
     """
-    # json_tuple overlooks junk behind the object too. A marker goes in front of the last brace,
-    # and is found only if that brace closes the first object. Bytes are quicker to cut than text.
-    given = F.col(source)
-    trimmed = F.when(given.endswith("}"), given).otherwise(F.rtrim(given, F.lit(" \t\r\n")))
-    marked = F.overlay(trimmed.cast("binary"), F.lit(b',"_end":1}'), F.octet_length(trimmed))
-    members = F.json_tuple(F.when(trimmed.endswith("}"), marked.cast("string")), *keys, "_end")
-
-    def checked(written: Column) -> Column:
-        is_known = F.col("_end").isNotNull() & written.rlike(_INTEGER_TEXT)
-        return F.when(is_known, written.try_cast("double"))
-
-    return rows.select("*", members.alias(*keys, "_end")).select(
-        *rows.columns, *(checked(F.col(key)).alias(key) for key in keys)
-    )
+
+    def read(members: Column) -> Column:
+        return F.struct(*(written_integer.read(members[key]).alias(key) for key in keys))
+
+    shape = f"struct<{','.join(f'`{key}`:variant' for key in keys)}>"
+    document = decode_document(F.col(source), JsonType(read, shape))
+    return rows.select("*", F.inline(F.array(document["value"])))
 
 
 def json_kind(value: Column) -> Column:
@@ -101,6 +94,14 @@ def integer(value: Column) -> Column:
     return F.when(is_exact, whole)
 
 
+@JsonType
+def written_integer(value: Column) -> Column:
+    """Integers of any size and strings of optionally signed digits, as doubles; not `1.0`."""
+    digits = value.try_cast("string")
+    is_integer = F.schema_of_variant(value).isin("BIGINT", "STRING") | (F.length(digits) > 18)
+    return F.when(is_integer & digits.rlike(_INTEGER_TEXT), digits.try_cast("double"))
+
+
 @JsonType
 def number(value: Column) -> Column:
     """Numbers and decimal strings, as doubles."""

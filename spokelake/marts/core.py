@@ -16,8 +16,10 @@ from spokelake.functions.availability import (
     tally,
     totals,
 )
+from spokelake.functions.times import utc_hour
 from spokelake.marts.conventions import LOCAL, Conventions
 from spokelake.operators.ranking import with_rate_rank
+from spokelake.operators.rows import with_column_once
 from spokelake.schemas import STATION
 
 
@@ -56,33 +58,36 @@ def city_comparison(readings: DataFrame) -> DataFrame:
     )
 
 
-def city_hourly_trends(summary: DataFrame, conventions: Conventions = LOCAL) -> DataFrame:
-    """Per city, ingestion day and hour of the feed's own time, from the `summarize`d readings.
+def city_hourly_trends(readings: DataFrame, conventions: Conventions = LOCAL) -> DataFrame:
+    """Per city, ingestion day and hour of the feed's own time: counts and active stations.
 
     A reading from 23:50 that was ingested at 00:10 lands in hour 23 of the new day. Readings
-    without a station time are left out.
+    without a station time are left out. This mart takes a whole summary, not just its station-days.
     """
     keys = ["city", "date", "hour_of_day"]
-    is_station = F.col("is_station_day")
-    # A station that was renamed during the day has two rows, and must count once.
-    by_station = summary.groupBy(*keys, "is_station_day", "station_id").agg(
-        *totals(where=~is_station), F.bit_or("hours_seen").alias("hours_seen")
-    )
-    return (
-        by_station.withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(23))))
-        .where(F.bit_get("hours_seen", "hour_of_day") == 1)
-        .groupBy(*keys)
-        .agg(*totals(), F.count("station_id").alias("active_stations"))
-        .select(
-            "city",
-            "date",
-            F.col("hour_of_day").cast("long"),
-            conventions.day_of_week("date").alias("day_of_week"),
-            mean("bikes").alias("avg_free_bikes"),
-            mean("docks").alias("avg_empty_slots"),
-            F.col("bikes_sum").try_cast("long").alias("total_free_bikes"),
-            "active_stations",
+    if "is_station_day" in readings.columns:
+        # A station that was renamed during the day has two rows, and must count once.
+        hours_seen = F.bit_or("hours_seen").alias("hours_seen")
+        hours = (
+            readings.groupBy(*keys, "is_station_day", "station_id")
+            .agg(*totals(where=~F.col("is_station_day")), hours_seen)
+            .withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(23))))
+            .where(F.bit_get("hours_seen", "hour_of_day") == 1)
+            .groupBy(*keys)
+            .agg(*totals(), F.count("station_id").alias("stations"))
         )
+    else:
+        timed = with_column_once(readings, "hour_of_day", utc_hour("station_timestamp"))
+        hours = totals_with_stations(timed.where(F.col("hour_of_day").isNotNull()), *keys)
+    return hours.select(
+        "city",
+        "date",
+        F.col("hour_of_day").cast("long"),
+        conventions.day_of_week("date").alias("day_of_week"),
+        mean("bikes").alias("avg_free_bikes"),
+        mean("docks").alias("avg_empty_slots"),
+        F.col("bikes_sum").try_cast("long").alias("total_free_bikes"),
+        F.col("stations").alias("active_stations"),
     )
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from spokelake.ingestion.inputs import read_decoded_payloads
 from spokelake.ingestion.payloads import typed_networks
 from spokelake.marts import core, estimates, rankings, services, staging, trends
-from spokelake.marts.summary import summarize
 from spokelake.scratch import scratch_location
 from spokelake.sources.tables import read_readings, read_table, write_table
 
@@ -34,8 +33,7 @@ def city_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_hourly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly mart per city and day."""
-    summary = summarize(stage_readings(spark, data_dir), station_key=["station_id"])
-    return core.city_hourly_trends(summary)
+    return core.city_hourly_trends(stage_readings(spark, data_dir))
 
 
 def weekly_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,6 @@ hours it was seen in as 24 bits instead.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +15,9 @@ from spokelake.functions.times import utc_hour
 from spokelake.quality.not_null import null_counts, summed_null_counts
 
 
-def summarize(staged: DataFrame, station_key: Sequence[str] = ("station_id", "name")) -> DataFrame:
+def summarize(staged: DataFrame) -> DataFrame:
     """The summary of staged readings. `is_station_day` tells its two kinds of row apart."""
-    day = ["city", "date"]
+    day, station_key = ["city", "date"], ["station_id", "name"]
     readings = (
         tally(staged)
         .withColumn("hour_of_day", utc_hour("station_timestamp"))

@@ -1,5 +1,7 @@
 from datetime import UTC, date, datetime
 
+from pytest import approx
+
 from spokelake.ingestion.payloads import decode_payloads, typed_networks
 from spokelake.marts import rankings, services, trends
 from spokelake.marts.staging import stage_readings
@@ -57,6 +59,48 @@ def test_a_rolling_week_counts_each_station_once_and_forgets_it_after_seven_days
     assert rows_of(rolling) == expected
 
 
+def test_the_busiest_hour_has_the_fewest_bikes_and_ties_go_to_the_earliest(spark):
+    counts = [(7, 1), (7, 3), (8, 2), (12, 9), (13, 9), (14, None)]
+    rows = [reading(bikes=bikes, when=at(hours=hour)) for hour, bikes in counts]
+    staged = stage_readings(readings(spark, *rows, reading(bikes=0, timestamp="soon")))
+    assert rows_of(trends.rush_hours(staged)) == [("Alton", 1, 7, 2, 12, 9, 4)]
+
+
+def test_rollups_count_a_station_once_per_period_and_city(spark):
+    rows = readings(spark, reading(bikes=0), reading(when=at(days=7)), reading(city="Bray"))
+    countries = table(spark, "city string, country string", [("Alton", "XX")])
+    totals = {row[:3]: row[3:] for row in rows_of(trends.availability_rollup(rows, countries))}
+    assert len(totals) == 13
+    assert totals["all", "all", "all"] == (3, 2, approx(0.4), 1 / 3)
+    assert totals["all", "all", "2024-01-01"] == (2, 2, 1 / 3, 0.5)
+    assert totals["country", "XX", "all"] == totals["city", "Alton", "all"] == (2, 1, 1 / 3, 0.5)
+    assert totals["country", "unknown", "all"] == (1, 1, 0.5, 0)
+
+
+def test_map_cells_round_down_and_pool_cities(spark):
+    rows = readings(
+        spark,
+        reading(bikes=0, latitude=-0.001, longitude=8.005),
+        reading(latitude=-0.009, longitude=8.001, city="Bray"),
+        reading(latitude=0.0, longitude=0.0),
+    )
+    assert rows_of(trends.availability_map_cells(rows)) == [(-1, 800, 0, 2, 2, 1 / 3, 0.5)]
+
+
+def test_service_details_in_malformed_json_are_unknown(spark):
+    # These texts are malformed on purpose.
+    malformed = ["{'renting': 0}", '{"renting": 0, "a": "\n"}', '{"renting": 0, "_end": 1} junk}']
+    rows = readings(
+        spark,
+        *(reading(bikes=100, extra=text) for text in [*malformed, None, '{"renting": false}']),
+        reading(bikes=3, extra='{"renting": "+0", "returning": 0, "ebikes": 1}'),
+        reading(bikes=5, extra='{"renting": 1, "ebikes": "3"}'),
+        reading(bikes=None, extra='{"renting": 0, "ebikes": 9}'),
+    )
+    status = services.ebike_and_service_status(rows).drop("city", "date")
+    assert rows_of(status) == [(8, 3, 2, 1, 3, 0.5)]
+
+
 def test_payment_methods_come_from_all_rows_of_a_stations_last_poll(spark):
     rows = readings(
         spark,
