@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_000.0
 POSITION = ("latitude", "longitude")
 
+# Leaves room for rounding, and for the ground being curved, wherever a bound replaces a distance.
+BOUND_MARGIN = 0.999
+
 
 def is_valid_position(latitude: Column, longitude: Column) -> Column:
     """Whether coordinates are in range and not the (0, 0) that a receiver without a fix sends."""
@@ -29,12 +34,12 @@ def distance_m(one: Column, other: Column) -> Column:
     return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
 
 
-def cartesian_m() -> list[Column]:
-    """A row's position as x, y and z in metres from the Earth's centre.
+def cartesian_m(place: Column | None = None) -> list[Column]:
+    """A struct's position, or else the row's, as x, y and z in metres from the Earth's centre.
 
     Nearby places are close on all three axes, also at the poles and across the date line.
     """
-    latitude, longitude = F.radians("latitude"), F.radians("longitude")
+    latitude, longitude = (F.radians(axis if place is None else place[axis]) for axis in POSITION)
     return [
         EARTH_RADIUS_M * F.cos(latitude) * F.cos(longitude),
         EARTH_RADIUS_M * F.cos(latitude) * F.sin(longitude),
@@ -42,6 +47,24 @@ def cartesian_m() -> list[Column]:
     ]
 
 
+def bounding_box() -> Column:
+    """Aggregate: the `low` and the `high` corner of the box around the rows' positions."""
+    corners = {"low": F.min, "high": F.max}
+    return F.struct(*(F.array(*map(of, cartesian_m())).alias(name) for name, of in corners.items()))
+
+
+def distances_to_box(place: Column, box: Column) -> tuple[Column, Column]:
+    """The straight metres from a place to the nearest and to the farthest point of a box."""
+    sides = [(box["low"][i] - at, at - box["high"][i]) for i, at in enumerate(cartesian_m(place))]
+    nearest = F.sqrt(sum(F.greatest(*gaps, F.lit(0.0)) ** 2 for gaps in sides))
+    return nearest, F.sqrt(sum(F.least(*gaps) ** 2 for gaps in sides))
+
+
+def close_cell(metres: float) -> Column:
+    """A `grid_cell` so small that any two positions in it are within `metres` of each other."""
+    return grid_cell(BOUND_MARGIN * metres / math.sqrt(3))
+
+
 def grid_cell(side_m: float | Column) -> Column:
     """The struct (x, y, z) that numbers the cube of the given side holding a row's position."""
     return F.struct(*(F.floor(at / side_m).alias(axis) for axis, at in zip("xyz", cartesian_m())))

@@ -14,6 +14,7 @@ from spokelake.functions.times import SLOTS_PER_DAY, slot_start
 from spokelake.geo.positions import station_positions
 from spokelake.operators.joins import never_broadcast
 from spokelake.operators.proximity import nearest_within, pairs_within
+from spokelake.operators.reach import totals_within
 from spokelake.operators.rows import first_per
 from spokelake.schemas import STATION
 from spokelake.scratch import materialize
@@ -56,35 +57,21 @@ def nearest_available_bike(readings: DataFrame, radius_m: float = 500) -> DataFr
     """For each half-hour a station stood empty: the bikes within `radius_m`, and the closest."""
     positions = materialize(station_positions(readings))
     slots = materialize(slot_readings(readings).drop("empty_slots").join(positions, list(STATION)))
-    here, there = [*POSITION, "slot"], ["to_latitude", "to_longitude", "slot"]
+    here = ["slot", *POSITION]
     empty = slots.where(F.col("free_bikes") == 0)
-    supply = (
+    supply = materialize(
         slots.where(F.col("free_bikes") > 0)
         .groupBy(*here)
-        .agg(F.sum("free_bikes"), F.min(F.struct(*STATION)))
-        .toDF(*there, "bikes", "station")
-    )
-    spots = positions.select(*POSITION).distinct()
-    walks = (
-        pairs_within(spots, spots, radius_m)
-        .select("origin.*", "target.*", "distance_m")
-        .toDF(*POSITION, "to_latitude", "to_longitude", "distance_m")
-    )
-    alternatives = (
-        empty.select(*here)
-        .distinct()
-        .join(never_broadcast(walks), list(POSITION))
-        .join(never_broadcast(supply), there)
-        .groupBy(*here)
-        .agg(F.sum("bikes").alias("bikes"), F.min(F.struct("distance_m", "station")).alias("best"))
+        .agg(F.sum("free_bikes").alias("amount"), F.min(F.struct(*STATION)).alias("label"))
     )
+    alternatives = totals_within(empty.select(*here).distinct(), supply, radius_m, same=["slot"])
     return empty.join(never_broadcast(alternatives), here, "left").select(
         *STATION,
         slot_start(F.col("slot")).alias("slot_start"),
-        F.coalesce("bikes", F.lit(0)).alias("bikes_nearby"),
-        F.col("best.station.city").alias("neighbor_city"),
-        F.col("best.station.station_id").alias("neighbor_id"),
-        "best.distance_m",
+        F.coalesce("amount", F.lit(0)).alias("bikes_nearby"),
+        F.col("nearest.label.city").alias("neighbor_city"),
+        F.col("nearest.label.station_id").alias("neighbor_id"),
+        "nearest.distance_m",
     )
 
 
@@ -94,27 +81,26 @@ def neighbor_correlations(
     """The Pearson correlation of the bike counts of each two nearby stations of a city.
 
     It is taken over the half-hours in which both have a reading, and is null if either count never
-    changes. Counts travel as one array per station and day, so the shuffles carry a row per pair
-    and day instead of one per pair and half-hour.
+    changes. Counts travel as one array per station and day, and stations meet only on days that
+    both have. Those with too few half-hours in all meet nobody.
     """
-    positions = materialize(station_positions(readings))
-    pairs = (
-        pairs_within(positions, positions, radius_m, same=["city"])
-        .selectExpr(
-            "city", "origin.station_id AS station_a", "target.station_id AS station_b", "distance_m"
-        )
-        .where(F.col("station_a") < F.col("station_b"))
+    series = materialize(_daily_series(readings))
+    lengths = series.groupBy(*STATION).agg(F.sum(F.size(F.array_compact("bikes"))).alias("slots"))
+    positions = station_positions(readings).join(
+        lengths.where(F.col("slots") >= min_shared_slots), list(STATION), "left_semi"
     )
-    days = never_broadcast(materialize(_daily_series(readings)))
+    days = series.join(materialize(positions), list(STATION))
+    pair = {"station_a": F.col("origin.station_id"), "station_b": F.col("target.station_id")}
     both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
     spread = F.when(both_vary, F.stddev_pop("a") * F.stddev_pop("b"))
     correlation = F.try_divide(F.covar_pop("a", "b"), spread)
     return (
-        pairs.join(days.toDF("city", "station_a", "day", "a"), ["city", "station_a"])
-        .join(days.toDF("city", "station_b", "day", "b"), ["city", "station_b", "day"])
-        .select(*pairs.columns, F.inline(F.arrays_zip("a", "b")))
+        pairs_within(days, days, radius_m, same=["city", "day"])
+        .withColumns(pair | {"a": F.col("origin.bikes"), "b": F.col("target.bikes")})
+        .where(F.col("station_a") < F.col("station_b"))
+        .select("city", *pair, "distance_m", F.inline(F.arrays_zip("a", "b")))
         .where(F.col("a").isNotNull() & F.col("b").isNotNull())
-        .groupBy(*pairs.columns)
+        .groupBy("city", *pair, "distance_m")
         .agg(F.count("*").alias("shared_slots"), correlation.alias("correlation"))
         .where(F.col("shared_slots") >= min_shared_slots)
     )

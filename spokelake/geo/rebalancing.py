@@ -8,6 +8,7 @@ therefore run between queues, and a crowded spot adds no routes.
 from __future__ import annotations
 
 import heapq
+import math
 import sys
 from collections import defaultdict, deque
 from functools import reduce
@@ -20,16 +21,17 @@ from pyspark.sql import functions as F
 from spokelake.activity.timeline import latest_counts
 from spokelake.functions.sphere import POSITION
 from spokelake.geo.positions import station_positions
+from spokelake.operators.components import connected_components
 from spokelake.operators.proximity import pairs_within, search_radii
 from spokelake.operators.ranking import with_running_count
 from spokelake.operators.rows import large_groups
 from spokelake.schemas import STATION
-from spokelake.scratch import materialize
+from spokelake.scratch import discard, materialize, scratch_scope
 
 # The task code below travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The most stations and routes of one city, together, that a single task works through.
+# The most stations and routes, together, that a single task works through.
 MAX_ROWS_PER_TASK = 500_000
 
 _MOVES = "city string, from_station string, to_station string, bikes long, distance_m long"
@@ -86,30 +88,47 @@ def _routes(stations: DataFrame, radius_m: float) -> DataFrame:
 def _serve_routes(stations: DataFrame, routes: DataFrame, max_rows_per_task: int) -> DataFrame:
     """The moves on all the given routes.
 
-    A route that comes first at both its ends depends on no other, so all such routes are served at
-    once, across the cluster. That repeats until one task can finish what is left of a city.
+    Routes that share no station, even by way of others, do not depend on each other. A task serves
+    one such `part`: a city, or a connected component of one that is too large. In a part that is
+    still too large, all routes that come first at both their ends are served at once, across the
+    cluster, until it is small enough or falls apart.
     """
-    plans = []
+    routes = materialize(routes.withColumn("part", F.col("city")))
+    plans, earlier_pass, routes_at_split = [], [], math.inf
     while True:
-        routes = materialize(routes)
-        ends = routes.select(F.explode(F.array("origin", "target")).alias("queue")).distinct()
-        stations = stations.join(ends, "queue", "left_semi")
-        cities = stations.select("city").union(routes.select("city"))
-        large = materialize(large_groups(cities, ["city"], max_rows_per_task))
-        if large.isEmpty():
-            return reduce(DataFrame.unionByName, plans, _serve_by_city(stations, routes))
-
-        small = [rows.join(large, "city", "left_anti") for rows in (stations, routes)]
-        stations, routes = (rows.join(large, "city", "left_semi") for rows in (stations, routes))
-        # Ranges of station ids number each queue's bikes without one task holding the queue.
-        in_ranges = stations.repartitionByRange("queue", "station_id")
-        stations = materialize(in_ranges.withColumn("band", F.spark_partition_id()))
-        moves = materialize(_serve_uncontested(stations, routes))
-        plans += [materialize(_serve_by_city(*small)), moves]
-
-        stations = materialize(_still_unbalanced(stations, moves))
-        for end in ("origin", "target"):
-            routes = routes.join(stations.select("queue").distinct().toDF(end), end, "left_semi")
+        with scratch_scope() as keep:
+            ends = routes.select("part", F.explode(F.array("origin", "target")).alias("queue"))
+            stations = stations.drop("part").join(ends.distinct(), "queue")
+            parts = stations.select("part").union(routes.select("part"))
+            large = materialize(large_groups(parts, ["part"], max_rows_per_task))
+            if large.isEmpty():
+                return reduce(DataFrame.unionByName, plans, _serve_by_part(stations, routes))
+
+            small = [rows.join(large, "part", "anti") for rows in (stations, routes)]
+            moves = _serve_by_part(*small)
+            stations, routes = (rows.join(large, "part", "semi") for rows in (stations, routes))
+            # Looking for components again pays once half of the routes have gone.
+            if 2 * (remaining := routes.count()) <= routes_at_split:
+                stations, routes = keep(stations), keep(_by_component(routes))
+                routes_at_split = remaining
+            else:
+                # Ranges of station ids number each queue's bikes without one task holding it.
+                in_ranges = stations.repartitionByRange("queue", "station_id")
+                stations = materialize(in_ranges.withColumn("band", F.spark_partition_id()))
+                served = materialize(_serve_uncontested(stations, routes))
+                moves = moves.unionByName(served)
+                stations = keep(_still_unbalanced(stations, served))
+                for end in ("origin", "target"):
+                    routes = routes.join(stations.select("queue").distinct().toDF(end), end, "semi")
+                routes = keep(routes)
+            plans.append(keep(moves))
+        discard(*earlier_pass)
+        earlier_pass = [stations, routes]
+
+
+def _by_component(routes: DataFrame) -> DataFrame:
+    components = connected_components(routes.selectExpr("origin AS node", "target AS neighbor"))
+    return routes.drop("part").join(components.toDF("origin", "part"), "origin")
 
 
 def _serve_uncontested(stations: DataFrame, routes: DataFrame) -> DataFrame:
@@ -188,13 +207,15 @@ def _still_unbalanced(stations: DataFrame, moves: DataFrame) -> DataFrame:
     )
 
 
-def _serve_by_city(stations: DataFrame, routes: DataFrame) -> DataFrame:
-    return stations.groupBy("city").cogroup(routes.groupBy("city")).applyInPandas(_serve, _MOVES)
+def _serve_by_part(stations: DataFrame, routes: DataFrame) -> DataFrame:
+    # The stations took their part from these routes, and Spark must not confuse the two columns.
+    own = routes.select(*(F.col(name).alias(name) for name in routes.columns))
+    return stations.groupBy("part").cogroup(own.groupBy("part")).applyInPandas(_serve, _MOVES)
 
 
-def _serve(key: tuple, stations: pd.DataFrame, routes: pd.DataFrame) -> pd.DataFrame:
-    """Serve one city's routes in turn. A route is put back whenever its front stations change."""
-    bikes = dict(zip(stations.station_id, stations.bikes))
+def _serve(stations: pd.DataFrame, routes: pd.DataFrame) -> pd.DataFrame:
+    """Serve one part's routes in turn. A route is put back whenever its front stations change."""
+    city, bikes = stations.city.min(), dict(zip(stations.station_id, stations.bikes))
     queues = defaultdict(deque)
     for station_id, queue in sorted(zip(stations.station_id, stations.queue)):
         queues[queue].append(station_id)
@@ -207,7 +228,7 @@ def _serve(key: tuple, stations: pd.DataFrame, routes: pd.DataFrame) -> pd.DataF
         givers, takers = queues[origin], queues[target]
         if givers and takers and (giver, taker) == (givers[0], takers[0]):
             load = min(bikes[giver], bikes[taker])
-            moves.append((*key, giver, taker, load, distance))
+            moves.append((city, giver, taker, load, distance))
             for queue in (givers, takers):
                 bikes[queue[0]] -= load
                 if not bikes[queue[0]]:

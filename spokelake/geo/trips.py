@@ -15,7 +15,7 @@ from spokelake.operators.joins import never_broadcast
 from spokelake.operators.proximity import pairs_within
 from spokelake.operators.rows import large_groups
 from spokelake.schemas import STATION
-from spokelake.scratch import materialize
+from spokelake.scratch import discard, materialize
 
 # The task code below travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -92,9 +92,11 @@ def _fit_by_city(routes: DataFrame, iterations: int) -> DataFrame:
 def _fit_by_joins(routes: DataFrame, iterations: int) -> DataFrame:
     """The same fit without rewriting the routes: only one factor per station and end changes."""
     leaving = routes.select("origin", F.lit(1.0).alias("factor")).distinct()
+    earlier = []
     for _ in range(iterations):
         arriving = materialize(_balance(routes, leaving, "target", "returns"))
-        leaving = _balance(routes, arriving, "origin", "pickups")
+        discard(*earlier)
+        earlier, leaving = [arriving], _balance(routes, arriving, "origin", "pickups")
     trips = F.col("trips") * F.col("leaving") * F.col("arriving")
     return (
         routes.join(never_broadcast(leaving.toDF("origin", "leaving")), "origin")

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokelake.functions.sphere import POSITION, distance_m, has_valid_position
+from spokelake.functions.sphere import POSITION, close_cell, distance_m, has_valid_position
 from spokelake.functions.times import utc_date
 from spokelake.ingestion.payloads import last_landed
 from spokelake.operators.joins import never_broadcast
-from spokelake.operators.proximity import pairs_within
+from spokelake.operators.reach import totals_within
 from spokelake.operators.rows import greatest_per
 from spokelake.operators.sequences import with_next
+from spokelake.scratch import materialize
 
 
 def vehicle_moves(vehicles: DataFrame, min_move_m: float = 100) -> DataFrame:
@@ -53,15 +54,20 @@ def stray_vehicles(networks: DataFrame, radius_m: float = 100) -> DataFrame:
     docks = with_vehicles.select("payload_id", F.inline("stations")).where(has_valid_position())
 
     place = ["payload_id", *POSITION]
-    spots = sightings.select(*place).distinct()
-    near_a_dock = (
-        pairs_within(spots, docks.distinct(), radius_m, same=["payload_id"])
-        .select("payload_id", "origin.*", F.lit(True).alias("near_a_dock"))
+    docks = materialize(docks.distinct()).withColumns({"amount": F.lit(1), "label": F.lit("dock")})
+    # Sharing a small cell with a dock settles most sightings without measuring anything.
+    docked_cells = docks.select("payload_id", close_cell(radius_m).alias("cell")).distinct()
+    in_doubt = materialize(
+        sightings.select(*place, close_cell(radius_m).alias("cell"))
         .distinct()
+        .join(docked_cells, ["payload_id", "cell"], "left_anti")
+        .drop("cell")
     )
-    stray_id = F.when(F.col("near_a_dock").isNull(), F.col("id"))
+    near_a_dock = totals_within(in_doubt, docks, radius_m, same=["payload_id"])
+    astray = in_doubt.join(near_a_dock, place, "left_anti").withColumn("is_stray", F.lit(True))
+    stray_id = F.when(F.col("is_stray"), F.col("id"))
     return (
-        sightings.join(never_broadcast(near_a_dock), place, "left")
+        sightings.join(never_broadcast(astray), place, "left")
         .groupBy("network_id", utc_date("fetched_at").alias("date"))
         .agg(
             F.count("*").alias("sightings"),

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokelake.functions.sphere import POSITION, cartesian_m, distance_m, grid_cell
+from spokelake.functions.sphere import (
+    BOUND_MARGIN,
+    POSITION,
+    bounding_box,
+    close_cell,
+    distance_m,
+    distances_to_box,
+)
 from spokelake.geo.positions import station_positions
 from spokelake.operators.components import connected_components
 from spokelake.operators.joins import sliced_join
@@ -15,9 +20,6 @@ from spokelake.operators.proximity import TARGETS_PER_SLICE, pairs_within
 from spokelake.schemas import STATION
 from spokelake.scratch import materialize
 
-# Leaves room for rounding, and for the ground being curved, wherever a bound replaces a distance.
-_MARGIN = 0.999
-
 
 def walkable_zones(readings: DataFrame, walk_m: float = 400) -> DataFrame:
     """Each station's zone: all stations reached by a chain of walks of at most `walk_m`.
@@ -28,8 +30,7 @@ def walkable_zones(readings: DataFrame, walk_m: float = 400) -> DataFrame:
     All stations in a grid cell whose diagonal is under one walk are linked, so the graph is one of
     such cells. Its degree is bounded however densely the stations stand.
     """
-    cell = grid_cell(_MARGIN * walk_m / math.sqrt(3))
-    stations = materialize(station_positions(readings).withColumn("node", cell))
+    stations = materialize(station_positions(readings).withColumn("node", close_cell(walk_m)))
     spots = stations.groupBy(*POSITION, "node").agg(F.count("*").alias("stations"))
     reach = materialize(_stations_in_reach(spots, walk_m))
     links = reach.groupBy(*POSITION).agg((F.sum("stations") - 1).alias("links"))
@@ -60,20 +61,17 @@ def _stations_in_reach(spots: DataFrame, walk_m: float) -> DataFrame:
     cells = spots.groupBy("node").agg(
         F.sum("stations").alias("stations"),
         F.min(F.struct(*POSITION)).alias("member"),
-        F.array(*map(F.min, cartesian_m())).alias("low"),
-        F.array(*map(F.max, cartesian_m())).alias("high"),
+        bounding_box().alias("box"),
     )
     around = pairs_within(
         spots.drop("stations"), cells.select("*", "member.*").drop("member"), 2 * walk_m
-    ).select("origin", "origin.*", "target", F.col("target.node").alias("neighbor"))
+    ).select("origin", "target", F.col("target.node").alias("neighbor"))
 
-    low, high = F.col("target.low"), F.col("target.high")
-    sides = [(low[axis] - at, at - high[axis]) for axis, at in enumerate(cartesian_m())]
-    nearest = F.sqrt(sum(F.greatest(*gaps, F.lit(0.0)) ** 2 for gaps in sides))
-    farthest = F.sqrt(sum(F.least(*gaps) ** 2 for gaps in sides))
+    nearest, farthest = distances_to_box(F.col("origin"), F.col("target.box"))
+    is_whole = farthest <= BOUND_MARGIN * walk_m
     touched = materialize(
-        around.where(_MARGIN * nearest <= walk_m).select(
-            "origin", "neighbor", "target.stations", (farthest <= _MARGIN * walk_m).alias("whole")
+        around.where(BOUND_MARGIN * nearest <= walk_m).select(
+            "origin", "neighbor", "target.stations", is_whole.alias("whole")
         )
     )
 

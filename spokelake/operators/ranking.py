@@ -60,7 +60,7 @@ def with_rate_rank(
     """Add the rank by ascending `rate` within `keys`, from 1. Ties share a rank and leave gaps.
 
     The rows are stored and their groups measured first. If all groups are small, one window ranks
-    them. Otherwise ties are counted up and the range from 0 to 1 is ranked in bands.
+    them. Otherwise ties are counted up and ranked in bands, which are narrowest from -1 to 1.
     """
     rows = materialize(rows)
     sort_key = F.coalesce(rate, F.lit(-math.inf if nulls_first else math.inf))
@@ -70,7 +70,7 @@ def with_rate_rank(
 
     keyed = rows.withColumn("_rate", sort_key)
     ties = keyed.groupBy(*keys, "_rate").count()
-    band = F.floor(F.least(F.greatest("_rate", F.lit(0.0)), F.lit(1.0)) * _RATE_BANDS)
+    band = F.floor(F.atan("_rate") * _RATE_BANDS)
     tie = F.struct(*keys, "_rate")
     ranks = with_running_count(ties, keys, "_rate", band, F.col("count")).select(
         tie.alias("_tie"), (F.col("count_before") + 1).alias(name)

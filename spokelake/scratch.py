@@ -9,9 +9,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,15 +50,17 @@ def discard(*tables: DataFrame) -> None:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove, on exit, the tables that `materialize` wrote inside the block.
 
-    DataFrames built in the block must not be used after it.
+    DataFrames built in the block must not be used after it. The block gets a function that
+    materializes a result which is to outlive it.
     """
+    outside = copy_context()
     made: list[StoragePath] = []
     token = _made_in_scope.set(made)
     try:
-        yield
+        yield lambda rows: outside.run(materialize, rows)
     finally:
         _made_in_scope.reset(token)
         for table in made:

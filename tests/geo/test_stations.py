@@ -71,6 +71,11 @@ def test_correlation_is_null_for_a_station_that_never_changes(spark):
     ]
 
 
+def test_a_crowd_of_stations_with_few_readings_is_never_paired(spark):
+    crowd = readings(spark, *(reading(str(number)) for number in range(60_000)))
+    assert rows_of(neighbors.neighbor_correlations(crowd)) == []
+
+
 def test_zones_match_a_search_over_all_pairs(spark):
     random = Random(7)
     spots = [(north_by(random.uniform(0, 4000)), 8 + random.uniform(0, 0.06)) for _ in range(120)]
@@ -151,6 +156,30 @@ def test_equally_distant_queues_take_turns_by_station_id(spark, max_rows_per_tas
     assert rows_of(plan, "to_station", "bikes") == [("t1", 2), ("t2", 2), ("t3", 1)]
 
 
+def test_separate_parts_of_a_large_city_need_no_passes(spark, monkeypatch):
+    monkeypatch.delattr("spokelake.geo.rebalancing._serve_uncontested")
+    rows = [
+        reading(f"{part}-{n}", *counts, latitude=north_by(5000 * part + 10.3 * n * n))
+        for part in range(5)
+        for n, counts in enumerate([(9, 0), (0, 6)] * 3)
+    ]
+    plan = rebalancing_plan(readings(spark, *rows), max_rows_per_task=20)
+    assert rows_of(plan) == plan_pair_by_pair(rows)
+
+
+def test_one_origin_shares_its_pickups_out_by_the_returns_around_it(spark):
+    changes = {"from": (0, 8, 0), "near": (100, 0, 1), "further": (1400, 0, 3), "far": (1501, 0, 9)}
+    rows = [
+        reading(name, bikes, when=at(30 * poll), latitude=north_by(metres))
+        for name, (metres, *counts) in changes.items()
+        for poll, bikes in enumerate(counts)
+    ]
+    assert rows_of(trip_flow_estimate(readings(spark, *rows)), "to_station", "trips") == [
+        ("further", approx(6)),
+        ("near", approx(2)),
+    ]
+
+
 def test_cities_too_large_for_one_task_get_the_same_trips(spark, small_dir):
     trips = trip_flow_estimate(read_readings(spark, small_dir), max_routes_per_task=6)
     assert_matches_sql(trips, sql_definition("trip_flow_estimate"), small_dir)

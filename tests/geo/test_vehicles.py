@@ -2,7 +2,7 @@ from pytest import approx
 
 from spokelake.geo.vehicles import stray_vehicles, vehicle_moves
 from spokelake.ingestion.payloads import decode_payloads, flatten_vehicles, typed_networks
-from tests.builders import at, body, payload, payloads, rows_of, vehicle_entry
+from tests.builders import at, body, payload, payloads, rows_of, station_entry, vehicle_entry
 from tests.geometry import north_by
 
 
@@ -37,3 +37,11 @@ def test_a_vehicle_is_judged_by_the_stations_of_its_own_payload(spark):
         (30, {"vehicles": [parked(0)], "stations": []}),
     )
     assert rows_of(stray_vehicles(typed_networks(decoded)).drop("date")) == [("net", 5, 2, 3, 2)]
+
+
+def test_crowds_of_vehicles_and_docks_are_not_measured_pair_by_pair(spark):
+    offsets = [number / 1000 for number in range(10_000)]
+    docks = [station_entry(latitude=north_by(offset)) for offset in offsets]
+    vehicles = [parked(start + offset) for start in (0, 80, 120) for offset in offsets]
+    decoded = decode(spark, (0, {"stations": docks, "vehicles": vehicles}))
+    assert rows_of(stray_vehicles(typed_networks(decoded)), "stray_sightings") == [(10_000,)]
