@@ -2,11 +2,14 @@
 
 Each job carries one row per station from batch to batch and puts it in front of the station's new
 readings. The sequence operators then do the rest in the JVM, without gathering a station's rows in
-one task. A reading that is not newer than its station's carried row is ignored.
+one task. A reading that is not newer than its station's carried row comes too late to count.
+Each job logs how many such readings a delivery had, and tells its `on_late`.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +26,8 @@ from spokelake.scratch import materialize
 from spokelake.sources.partitioned_table import PartitionedTable
 from spokelake.streaming.micro_batches import CarriedState, start_micro_batches
 
+log = logging.getLogger(__name__)
+
 
 class StatusAlerts:
     """An alert whenever a station runs empty, fills up, goes offline or recovers."""
@@ -48,7 +53,11 @@ class StatusAlerts:
         return self._table.read().drop("date")
 
     def start(
-        self, readings: DataFrame, checkpoint: str, every: timedelta | None = None
+        self,
+        readings: DataFrame,
+        checkpoint: str,
+        every: timedelta | None = None,
+        on_late: Callable[[int], object] | None = None,
     ) -> StreamingQuery:
         """Follow a stream of raw readings. A station's first reading raises no alert."""
         carried = CarriedState(self._spark, f"{checkpoint}/stations", self._STATE)
@@ -62,6 +71,7 @@ class StatusAlerts:
                 [
                     lambda: self._table.upsert(alerts, [*STATION, "changed_at"]),
                     lambda: carried.save(batch_id, current),
+                    lambda: _report_late(delivery, carried.before(batch_id), on_late),
                 ],
             )
 
@@ -92,7 +102,11 @@ class SilenceAlerts:
         return self._table.read().drop("date")
 
     def start(
-        self, readings: DataFrame, checkpoint: str, every: timedelta | None = None
+        self,
+        readings: DataFrame,
+        checkpoint: str,
+        every: timedelta | None = None,
+        on_late: Callable[[int], object] | None = None,
     ) -> StreamingQuery:
         """Follow a stream of raw readings. Any row is a sign of life, whatever its counts."""
         carried = CarriedState(self._spark, f"{checkpoint}/stations", self._STATE)
@@ -107,6 +121,7 @@ class SilenceAlerts:
                 [
                     lambda: self._table.upsert(alerts, [*STATION, "last_seen"]),
                     lambda: carried.save(batch_id, pauses.where(still_away)),
+                    lambda: _report_late(delivery, carried.before(batch_id), on_late),
                 ],
             )
 
@@ -131,6 +146,16 @@ class SilenceAlerts:
         return pauses.withColumn("overdue", back_at.isNotNull() | (silence > limit))
 
 
+def _report_late(
+    delivery: DataFrame, known: DataFrame, on_late: Callable[[int], object] | None
+) -> None:
+    late = delivery.join(known, list(STATION)).where(F.col(POLLED_AT) <= F.col("last_seen")).count()
+    if late:
+        log.warning("Left out %d readings that were not newer than their station's last", late)
+    if on_late:
+        on_late(late)
+
+
 def _newer_than_known(polls: DataFrame, known: DataFrame) -> DataFrame:
     seen = F.col("last_seen")
     joined = polls.join(known.select(*STATION, seen), list(STATION), "left")

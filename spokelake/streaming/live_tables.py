@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokelake.functions.times import SLOT, parse_iso_time, period_number, utc_date
+from spokelake.functions.availability import mean
+from spokelake.functions.times import SLOT, parse_iso_time, utc_date
 from spokelake.operators.joins import never_broadcast
 from spokelake.operators.rows import with_column_once
 from spokelake.schemas import DATE, DOUBLE, LONG, STATION, STRING, TIMESTAMP, schema
@@ -16,8 +17,6 @@ from spokelake.scratch import materialize
 from spokelake.sources.partitioned_table import PartitionedTable
 from spokelake.streaming.micro_batches import start_micro_batches
 
-_WEEK = timedelta(weeks=1)
-
 
 class CurrentState:
     """Each station's latest reading, with when it was first seen and how many readings it has.
@@ -70,18 +69,29 @@ class CurrentState:
 class CityWindows:
     """Availability per city in sliding windows of the feeds' own times.
 
-    There is no watermark, so the state keeps one small row per city and window for good.
+    Each delivery is added to the stored sums of the days that it touches. The table is the only
+    state, so no watermark is needed and no reading is too late. A location must stay with the
+    checkpoint that it was first used with.
     """
 
     _SCHEMA = schema(
         city=STRING,
         window_start=TIMESTAMP,
         readings=LONG,
-        avg_free_bikes=DOUBLE,
+        bikes_sum=DOUBLE,
+        bikes_count=LONG,
         empty_readings=LONG,
         full_readings=LONG,
-        week=LONG,
+        batch_id=LONG,
+        day=DATE,
     )
+    _SHARES = {
+        "readings": "1L",
+        "bikes_sum": "double(free_bikes)",
+        "bikes_count": "bigint(free_bikes IS NOT NULL)",
+        "empty_readings": "bigint(free_bikes <=> 0)",
+        "full_readings": "bigint(empty_slots <=> 0)",
+    }
 
     def __init__(
         self,
@@ -90,40 +100,50 @@ class CityWindows:
         length: timedelta = timedelta(hours=2),
         slide: timedelta = SLOT,
     ) -> None:
-        self._table = PartitionedTable(spark, location, self._SCHEMA, ["week"])
+        self._table = PartitionedTable(spark, location, self._SCHEMA, ["day"])
         self._window = [f"{span.total_seconds()} seconds" for span in (length, slide)]
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("week")
+        bikes = mean("bikes").alias("avg_free_bikes")
+        return self._table.read().select(
+            "city", "window_start", "readings", bikes, "empty_readings", "full_readings"
+        )
 
     def start(
         self, readings: DataFrame, checkpoint: str, every: timedelta | None = None
     ) -> StreamingQuery:
         """Follow a stream of raw readings. Those without a station time are in no window."""
-        key = ["city", "window_start"]
-        updates = (
-            _timed(readings)
-            .groupBy("city", F.window("station_timestamp", *self._window))
-            .agg(
-                F.count("*").alias("readings"),
-                F.avg("free_bikes").alias("avg_free_bikes"),
-                F.count_if(F.col("free_bikes") == 0).alias("empty_readings"),
-                F.count_if(F.col("empty_slots") == 0).alias("full_readings"),
+        return start_micro_batches(_timed(readings), self._add, checkpoint, every)
+
+    def _add(self, delivery: DataFrame, batch_id: int) -> None:
+        """Add a delivery, except on the days that an earlier try at it has updated."""
+
+        def summed(rows: DataFrame) -> DataFrame:
+            sums = (F.sum(name).alias(name) for name in self._SHARES)
+            return rows.groupBy("city", "window_start", "day").agg(*sums)
+
+        news = materialize(
+            summed(
+                delivery.select("*", F.window("station_timestamp", *self._window))
+                .withColumns({name: F.expr(share) for name, share in self._SHARES.items()})
+                .withColumn("window_start", F.col("window.start"))
+                .withColumn("day", utc_date("window_start"))
             )
-            .withColumn("window_start", F.col("window.start"))
-            .withColumn("week", period_number("window_start", _WEEK))
-            .drop("window")
-        )
-        return start_micro_batches(
-            updates, lambda rows, _: self._table.upsert(rows, key), checkpoint, every, "update"
         )
 
+        def merge(stored: DataFrame) -> DataFrame:
+            up_to_date = stored.where(F.col("batch_id") == batch_id).select("day").distinct()
+            both = stored.drop("batch_id").unionByName(news.join(up_to_date, "day", "left_anti"))
+            return summed(both).withColumn("batch_id", F.lit(batch_id).cast("long"))
+
+        self._table.merge_into_partitions(news, merge)
+
 
 class Observations:
     """Each distinct station report once, however many polls repeat it.
 
-    The stored table is its own memory of what was seen. A delivery is compared only with the days
-    that its reports are stamped with, so no state store has to hold the whole history.
+    The stored table is its own memory of what was seen. A delivery is compared only with the
+    cities and times that its reports are stamped with, so no state store holds the history.
     """
 
     _SCHEMA = schema(
@@ -150,9 +170,21 @@ class Observations:
             reports.select(*self._SCHEMA.names), self._append_new, checkpoint, every
         )
 
+    def stored_around(self, reports: DataFrame) -> DataFrame:
+        """The stored reports from the first to the last of `reports` in each city and day."""
+        spans = materialize(
+            reports.groupBy("day", "city").agg(
+                F.min("station_timestamp").alias("first"), F.max("station_timestamp").alias("last")
+            )
+        )
+        stored = self._table.read_partitions(spans)
+        same = [stored[name] == spans[name] for name in ("day", "city")]
+        in_span = stored["station_timestamp"].between(spans["first"], spans["last"])
+        return stored.join(spans, [*same, in_span], "left_semi")
+
     def _append_new(self, delivery: DataFrame, _batch_id: int) -> None:
         reports = materialize(delivery.distinct())
-        stored = never_broadcast(self._table.read_partitions(reports))
+        stored = never_broadcast(self.stored_around(reports))
         same = [reports[name].eqNullSafe(stored[name]) for name in reports.columns]
         self._table.append(materialize(reports.join(stored, same, "left_anti")))
 

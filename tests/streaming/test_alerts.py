@@ -1,3 +1,7 @@
+from functools import partial
+
+import pytest
+
 from spokelake.ingestion.payloads import decode_payloads
 from spokelake.ingestion.stations import normalize_stations
 from spokelake.streaming.alerts import SilenceAlerts, StatusAlerts
@@ -18,6 +22,15 @@ def test_a_state_is_remembered_across_deliveries(spark, tmp_path, deliver):
     ]
 
 
+@pytest.mark.parametrize("job", [StatusAlerts, SilenceAlerts])
+def test_late_readings_are_counted(spark, tmp_path, deliver, job):
+    late = []
+    start = partial(job(spark, str(tmp_path / "alerts")).start, on_late=late.append)
+    deliver(start, readings(spark, reading(when=at(30))))
+    deliver(start, readings(spark, *(reading(when=at(m)) for m in (0, 30, 60)), reading("new")))
+    assert late == [0, 2]
+
+
 def test_alerts_can_be_raised_straight_from_landing_payloads(spark, tmp_path, deliver):
     alerts = StatusAlerts(spark, str(tmp_path / "alerts"))
 

@@ -7,7 +7,7 @@ from spokelake.marts.staging import stage_readings
 from spokelake.marts.summary import summarize
 from spokelake.streaming.live_marts import LiveMarts
 from spokelake.streaming.live_tables import CityWindows, CurrentState, Observations
-from tests.builders import at, data_files, reading, readings, rows_of
+from tests.builders import at, data_files, plan_of, reading, readings, rows_of
 from tests.comparison import assert_same_rows
 
 
@@ -54,6 +54,17 @@ def test_windows_are_corrected_by_readings_however_late(spark, tmp_path, deliver
     ]
 
 
+def test_a_frozen_sensor_brings_no_other_rows_of_its_day_to_the_shuffle(spark, tmp_path, deliver):
+    observations = Observations(spark, str(tmp_path / "observations"))
+    day = [reading(city=city, when=at(m)) for city in ("Alton", "Bray") for m in (0, 30, 60)]
+    deliver(observations.start, readings(spark, *day))
+
+    frozen = stage_readings(readings(spark, reading(when=at(30)))).withColumnRenamed("date", "day")
+    compared = observations.stored_around(frozen)
+    assert "hashpartitioning" not in plan_of(compared)
+    assert rows_of(compared, "city", "station_timestamp") == [("Alton", at(30))]
+
+
 def test_a_report_is_passed_on_once_and_no_scratch_table_is_left(spark, tmp_path, deliver):
     scratch = Path(spark.conf.get("spark.checkpoint.dir"))
     tables_before = set(scratch.iterdir())
