@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +12,6 @@ from spokelake.schemas import BATCH
 from spokelake.scratch import materialize, scratch_location
 from spokelake.sources.tables import read_major_cities, read_readings, read_table, write_table
 
-log = logging.getLogger(__name__)
-
 # The newest days of the history are predicted, and only the days before them are learnt from.
 TEST_DAYS = 7
 
@@ -64,11 +60,10 @@ def impute_missed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usage type, 0 to 3, of each station. Each type's mean daily shape is logged."""
+    """The usage type, 0 to 3, of each station. Their mean shapes are stored as `usage_types`."""
     service_cities = read_table(spark, data_dir, "service_cities")
     shapes = usage_types.daily_shapes(read_readings(spark, data_dir), service_cities)
     clustered = usage_types.cluster_shapes(shapes)
-    for cluster, stations, mean_shape in sorted(usage_types.cluster_profiles(clustered).collect()):
-        hours = " ".join(f"{departure:+.2f}" for departure in mean_shape)
-        log.info("Usage type %d has %d stations and the mean shape %s", cluster, stations, hours)
+    profiles = usage_types.cluster_profiles(clustered)
+    write_table(profiles, scratch_location(spark, "output"), "usage_types")
     return clustered.drop("shape")

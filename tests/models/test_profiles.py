@@ -5,7 +5,7 @@ from pytest import approx
 from spokelake.functions.availability import has_observed_fill
 from spokelake.functions.times import slot_number
 from spokelake.models import queries
-from spokelake.models.default_profile import with_default_factor
+from spokelake.models.default_profile import profile_error, with_default_factor
 from spokelake.models.fill_profile import as_fill_profile, learn_fill_profile
 from spokelake.models.rhythm import first_slot_of_last_days
 from spokelake.plans.backfill import backfill_from_profile
@@ -64,3 +64,13 @@ def test_a_learnt_profile_beats_each_citys_mean(spark, medium_dir):
     errors = result[["factor", "usual"]].sub(result.observed_fill, axis=0)
     root_mean_square = np.sqrt((errors**2).mean())
     assert root_mean_square.factor <= 0.9 * root_mean_square.usual
+
+
+def test_the_profile_is_judged_only_by_readings_with_a_fill(spark):
+    counts = [(9, 1), (1, 1), (0, 0), (-1, 5), (None, 5)]
+    rows = [reading("a", *pair, city=city) for pair in counts for city in ("Alton", "Major")]
+    errors = profile_error(readings(spark, *rows), table(spark, "city string", [("Major",)]))
+    assert rows_of(errors) == [
+        ("Alton", False, 0, 2, approx(0.7), approx(0.7), approx(0.2)),
+        ("Major", False, 0, 2, approx(0.7), approx(0.6), approx(0.2)),
+    ]

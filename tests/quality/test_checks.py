@@ -68,3 +68,16 @@ def test_drift_shows_what_ingestion_drops_or_rejects(spark):
         ("Zone", "null", False),
         ("uid", "number", True),
     ]
+
+
+def test_a_reading_can_be_implausible_in_several_ways(spark):
+    rows = readings(
+        spark,
+        *[reading("over", 6, slots=5)] * 2,
+        reading("full", 5, slots=5),
+        reading("broken", 1, -1, slots=0, latitude=0.0, longitude=0.0),
+        reading("ahead", timestamp=at(1).isoformat(), latitude=91.0),
+        reading("unknown", None, None, latitude=None, timestamp=None),
+    )
+    checks = history.reading_range_checks(stage_readings(rows)).drop("city", "date")
+    assert rows_of(checks) == [(6, 1, 1, 2, 2, 1, 1)]
