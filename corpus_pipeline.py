@@ -1,7 +1,9 @@
 """From raw documents to token ids for training: filter, deduplicate twice, mix and tokenize.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns of `documents`.
+but the last return the columns of `documents`, and drop any others. A null text is empty, null is a
+language and a source like any other, and an empty table stays empty. Repeated rows share a quality
+verdict and are near duplicates of each other.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from spokelake.scratch import discard
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repetitive, or outside their language's perplexity band."""
+    """Drop documents that are short, repetitive, or outside their language's perplexity band."""
     return apply_quality_rules(docs).where("kept").select(*DOCUMENT_COLUMNS)
 
 
@@ -41,9 +43,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw 150% of the words, weighing sources 3, 1 and 2 in turn. A document may come twice."""
+    """Draw 150% of the words in training order, weighing sources 3, 1 and 2 in turn.
+
+    A document may be drawn twice, and one without words is not drawn.
+    """
     mix = mix_sources(docs, repeating_weights([3, 1, 2]), budget_share=1.5, max_epochs=2)
-    return mix.documents().select(*DOCUMENT_COLUMNS)
+    return mix.documents().orderBy("mix_offset").select(*DOCUMENT_COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
