@@ -16,6 +16,19 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def join_aggregate(
+    rows: DataFrame, aggregate: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join with a table that was just grouped by `keys`, in a way that lets Spark split hot keys.
+
+    Spark does so only where both sides come straight from a shuffle. Joining on a struct of the
+    keys gives the aggregate a shuffle of its own, and lets null match null.
+    """
+    group = F.struct(*keys)
+    regrouped = aggregate.withColumn("_group", group).drop(*keys)
+    return rows.withColumn("_group", group).join(regrouped, "_group", how).drop("_group")
+
+
 def sliced_join(
     repeated: DataFrame, sliced: DataFrame, keys: Sequence[str], rows_per_slice: int
 ) -> DataFrame:
@@ -27,10 +40,10 @@ def sliced_join(
     """
     keys = list(keys)
     sizes = sliced.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices"))
-    slices = sliced.join(sizes, keys).select(
+    slices = join_aggregate(sliced, sizes, keys).select(
         *sliced.columns, F.pmod(F.xxhash64(*sliced.columns), F.col("_slices")).alias("_slice")
     )
-    copies = repeated.join(sizes, keys).select(
+    copies = join_aggregate(repeated, sizes, keys).select(
         *repeated.columns, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice")
     )
     # A broadcast join would leave all the slices of a key with the task that made the copies.
