@@ -132,7 +132,7 @@ def merge_city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 def materialize_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse over the history, and return each mart's control totals per city."""
     warehouse = _new_warehouse(spark)
-    warehouse.build(table_location(data_dir, "station_readings"), is_raw_folder=False)
+    warehouse.build_from_table(table_location(data_dir, "station_readings"))
     return control_totals(warehouse.mart, "city")
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -22,6 +23,7 @@ from spokelake.marts.conventions import LOCAL, Conventions
 from spokelake.marts.definitions import MARTS, Mart
 from spokelake.marts.staging import stage_readings, staging_columns_sql
 from spokelake.marts.summary import station_days, summarize
+from spokelake.operators.rows import no_rows
 from spokelake.quality.not_null import (
     NULL_COUNTS,
     CheckReport,
@@ -35,7 +37,8 @@ from spokelake.sources.catalog import create_external_table, create_schema
 from spokelake.sources.partitioned_table import PartitionedTable
 from spokelake.sources.raw_folder import RawFolder
 
-_DATES = StructType([*schema(date=DATE, fingerprint=LONG), *NULL_COUNTS])
+_FINGERPRINTS = schema(date=DATE, fingerprint=LONG)
+_DATES = StructType([*_FINGERPRINTS, *NULL_COUNTS])
 
 
 @dataclass(frozen=True)
@@ -69,39 +72,32 @@ class Warehouse:
         (columns,) = (mart.schema.names for mart in MARTS if mart.name == name)
         return self.spark.table(f"{self.name}_marts.{name}").select(*columns)
 
-    def build(
-        self, raw_location: str, raw_schema: StructType = RAW_READINGS, is_raw_folder: bool = True
-    ) -> CheckReport:
-        """Publish staging, rebuild every mart in full, then report the checks.
+    def build(self, raw_location: str, raw_schema: StructType = RAW_READINGS) -> CheckReport:
+        """Publish staging over a raw folder, rebuild every mart in full, then report the checks.
 
-        The readings are a raw folder, or else a plain Parquet table, and are scanned once. If the
-        build fails, all the earlier marts stay as they are. Failed checks withdraw nothing.
+        The history is scanned once for all of it. If the build fails, all the earlier marts stay
+        as they are. Failed checks withdraw nothing.
         """
-        raw = RawFolder(self.spark, raw_location, raw_schema) if is_raw_folder else None
-        fingerprints = raw and raw.fingerprints()
-        self._publish_staging(raw or raw_location, raw_schema)
-        number, side = 0, "left"
-        if current := self._current_edition():
-            self._register_marts(current)
-            number, side = current.number + 1, "right" if current.side == "left" else "left"
-        edition = _Edition(number, side, self._origin(raw_location))
+        raw = RawFolder(self.spark, raw_location, raw_schema)
+        fingerprints = raw.fingerprints()
+        self._publish_staging(raw.register, raw_schema)
+        return self._rebuild(raw_location, fingerprints)
 
-        def write(mart: Mart, summary: DataFrame) -> None:
-            rows = mart.build(summary, self.conventions).hint("rebalance", mart.day)
-            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-            writer.partitionBy(mart.day).parquet(self._table(mart, edition).location)
+    def build_from_table(self, location: str) -> CheckReport:
+        """As `build`, for readings in a plain Parquet table."""
 
-        with scratch_scope():
-            summary = materialize(summarize(self.spark.table(self.staging_view)))
-            note_dates = partial(self._save_dates, _by_date(summary, fingerprints), edition)
-            run_together(self.spark, [note_dates, *(partial(write, m, summary) for m in MARTS)])
-        return self._publish(edition)
+        def register(name: str) -> None:
+            create_external_table(self.spark, name, location, RAW_READINGS)
+
+        self._publish_staging(register, RAW_READINGS, "plain_readings")
+        return self._rebuild(location, no_rows(self.spark, _FINGERPRINTS))
 
     def refresh(self, raw: RawFolder) -> CheckReport:
         """Bring the marts up to date by redoing only the weeks in which raw files have changed.
 
         All new rows are computed before any folder is replaced, and what an interrupted refresh
-        left is redone by the next. Dates that have expired from the raw folder keep their rows.
+        left is redone by the next. Dates that have expired from the raw folder keep their rows,
+        until their week changes or the marts are rebuilt.
         """
         current = self._current_edition()
         if not current or current.origin != self._origin(raw.location):
@@ -111,7 +107,7 @@ class Warehouse:
         changed = [row.date for row in stale.collect()]
         weeks = [self.conventions.week_of(date) for date in changed]
         days = {"date": changed, "week_start": [week[0] for week in weeks]}
-        self._publish_staging(raw, raw.schema)
+        self._publish_staging(raw.register, raw.schema)
 
         def prepare(mart: Mart, summary: DataFrame) -> DataFrame | None:
             """The new rows, unless a folder is left without any, which no overwrite can express."""
@@ -137,16 +133,33 @@ class Warehouse:
             run_together(self.spark, [partial(self._save_dates, dates, edition), *writes])
         return self._publish(edition)
 
-    def _publish_staging(self, readings: RawFolder | str, raw_schema: StructType) -> None:
+    def _rebuild(self, readings_location: str, fingerprints: DataFrame) -> CheckReport:
+        number, side = 0, "left"
+        if current := self._current_edition():
+            # A run that died while publishing may have left the catalog on the other side.
+            self._register_marts(current)
+            number, side = current.number + 1, "right" if current.side == "left" else "left"
+        edition = _Edition(number, side, self._origin(readings_location))
+
+        def write(mart: Mart, summary: DataFrame) -> None:
+            rows = mart.build(summary, self.conventions).hint("rebalance", mart.day)
+            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.partitionBy(mart.day).parquet(self._table(mart, edition).location)
+
+        with scratch_scope():
+            summary = materialize(summarize(self.spark.table(self.staging_view)))
+            note_dates = partial(self._save_dates, _by_date(summary, fingerprints), edition)
+            run_together(self.spark, [note_dates, *(partial(write, m, summary) for m in MARTS)])
+        return self._publish(edition)
+
+    def _publish_staging(
+        self, register: Callable[[str], None], raw_schema: StructType, name: str = "raw_readings"
+    ) -> None:
         self._create_schema("staging")
-        name = f"{self.name}_staging.raw_readings"
-        if isinstance(readings, RawFolder):
-            readings.register(name)
-        else:
-            name += "_files"
-            create_external_table(self.spark, name, readings, raw_schema)
-        staged = ", ".join(staging_columns_sql(raw_schema))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.staging_view} AS SELECT {staged} FROM {name}")
+        source = f"{self.name}_staging.{name}"
+        register(source)
+        staged = f"SELECT {', '.join(staging_columns_sql(raw_schema))} FROM {source}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.staging_view} AS {staged}")
 
     def _publish(self, edition: _Edition) -> CheckReport:
         (self._marts / "editions" / f"{edition.number:010}-{edition.side}-{edition.origin}").touch()
@@ -190,9 +203,7 @@ class Warehouse:
         create_schema(self.spark, f"{self.name}_{layer}", f"{self.location}/{layer}")
 
 
-def _by_date(summary: DataFrame, fingerprints: DataFrame | None) -> DataFrame:
+def _by_date(summary: DataFrame, fingerprints: DataFrame) -> DataFrame:
     """Each date's null counts, and the fingerprint of the files that it was read from."""
     counts = station_days(summary).groupBy("date").agg(*summed_null_counts())
-    if fingerprints is None:
-        return counts.withColumn("fingerprint", F.lit(None).cast("long"))
     return counts.join(fingerprints, "date", "left")

@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         "spark.log.level": "OFF",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # Workers must get by without this package, so they are kept from finding it.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         # No result may depend on the session's zone, so the tests use an awkward one.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
