@@ -32,6 +32,7 @@ from spokelake.llm.arrays import (
     segment_sums,
 )
 from spokelake.llm.frames import bounded, schema_with, store
+from spokelake.llm.spans import merged_spans
 from spokelake.llm.words import hash_slices
 from spokelake.scratch import discard
 
@@ -74,17 +75,13 @@ class RepeatFinder:
     def covered_spans(self, texts: DataFrame) -> DataFrame:
         """For each `key` whose `data` has repeated windows, the `spans` that they cover.
 
-        Spans have a `start` and an `end`, come in no order and may overlap.
+        Spans have a `start` and an `end`, and are maximal and in order. The result is stored.
         """
         sequences = texts.select("key", "data", F.lit(1).cast("long").alias("copies"))
-        runs = self._repeated_runs(sequences, choices=ceil(0.6 * self.window))
-        span = F.struct("start", (F.col("start") + F.col("windows") + self.window - 1).alias("end"))
-        spans = store(runs.groupBy("key").agg(F.collect_set(span).alias("spans")))
-        discard(runs)
-        return spans
+        return self._covered_spans(sequences, choices=ceil(0.6 * self.window))
 
-    def _repeated_runs(self, sequences: DataFrame, choices: int) -> DataFrame:
-        """The `key`, `start` and number of `windows` of runs of repeated windows, stored.
+    def _covered_spans(self, sequences: DataFrame, choices: int) -> DataFrame:
+        """As `covered_spans`, for sequences that each stand for some number of `copies`.
 
         A window's anchor starts at one of its first `choices` positions.
         """
@@ -106,7 +103,7 @@ class RepeatFinder:
             .withColumn("shard", shard)
             .groupBy("shard")
             .applyInArrow(
-                lambda rows: self._search_shard(rows), f"{_PASSAGE_TYPES}, start long, windows long"
+                lambda rows: self._search_shard(rows), f"{_PASSAGE_TYPES}, start long, end long"
             )
         )
         steps = [candidates, distinct, crowded, passages, found]
@@ -114,16 +111,19 @@ class RepeatFinder:
             again = passages.join(crowded, "anchor", "left_semi")
             again = again.select(F.struct(*_PASSAGE).alias("key"), "data", "copies")
             finer = replace(self, symbolize=stored_symbols(self.dtype))
-            steps.append(finer._repeated_runs(again, max(choices // 12, 1)))
-            found = found.unionByName(steps[-1].select("key.*", "start", "windows"))
+            steps.append(finer._covered_spans(again, max(choices // 12, 1)))
+            found = found.unionByName(steps[-1].select("key.*", F.inline("spans")))
 
-        runs = store(
+        span = F.struct(*((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
+        spans = store(
             candidates.select(*_PASSAGE, "key", F.col("start").alias("offset"))
             .join(found, _PASSAGE)
-            .select("key", (F.col("offset") + F.col("start")).alias("start"), "windows")
+            .groupBy("key")
+            .agg(F.collect_set(span).alias("spans"))
+            .withColumn("spans", merged_spans(F.col("spans")))
         )
         discard(*steps)
-        return runs
+        return spans
 
     def _candidates(self, sequences: DataFrame, choices: int) -> DataFrame:
         """Where the passages lie whose anchor occurs more than once, stored."""
@@ -174,8 +174,9 @@ class RepeatFinder:
         windows = np.diff(starts, append=len(symbols))[repeated[starts]]
         starts = starts[repeated[starts]]
         rows = np.searchsorted(bounds, starts, side="right") - 1
-        runs = shard.select(_PASSAGE).take(rows)
-        return runs.append_column("start", [starts - bounds[rows]]).append_column("windows", [windows])
+        starts -= bounds[rows]
+        spans = shard.select(_PASSAGE).take(rows).append_column("start", [starts])
+        return spans.append_column("end", [starts + windows + self.window - 1])
 
 
 def find_passages(

@@ -8,12 +8,28 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from spokelake.llm.arrays import as_lists, from_lists, offsets, segment_sums
 
 SPANS_TYPE = "array<struct<start: long, end: long>>"
 
 
+def merged_spans(spans: Column) -> Column:
+    """An array of spans in order, with those that touch or overlap joined."""
+
+    def merge(edges: Column) -> Column:
+        starts, ends = edges["starts"], edges["ends"]
+        opening = F.filter(starts, lambda start, i: (i == 0) | (start > F.get(ends, i - 1)))
+        closing = F.filter(ends, lambda end, i: F.coalesce(end < F.get(starts, i + 1), F.lit(True)))
+        return F.zip_with(opening, closing, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
+
+    # Passing the sorted edges as a lambda's argument sorts them once, not once for each span.
+    edges = F.struct(*(F.sort_array(spans[edge]).alias(f"{edge}s") for edge in ("start", "end")))
+    return F.transform(F.array(edges), merge)[0]
+
+
 @dataclass(frozen=True)
 class Spans:
     """Half-open spans, in order and apart. Text `t` has those from `bounds[t]` to the next bound."""
@@ -23,18 +39,10 @@ class Spans:
     bounds: np.ndarray
 
     @classmethod
-    def merged(cls, spans: pa.ListArray, sizes: np.ndarray) -> Spans:
-        """Join the spans that touch or overlap, in texts of the given sizes."""
+    def from_arrow(cls, spans: pa.ListArray) -> Spans:
+        """From a column of `merged_spans`, where null means none."""
         flat, counts = from_lists(spans)
-        # The texts are laid end to end, with a gap that keeps their spans apart.
-        origins = offsets(sizes + 1)
-        shift = np.repeat(origins[:-1], counts)
-        starts, ends = (np.sort(field.to_numpy() + shift) for field in flat.flatten())
-        opens = starts > np.append(-1, ends)[:-1]
-        starts, ends = starts[opens], ends[np.roll(opens, -1)]
-        bounds = np.searchsorted(starts, origins)
-        shift = np.repeat(origins[:-1], np.diff(bounds))
-        return cls(starts - shift, ends - shift, bounds)
+        return cls(*(edges.to_numpy() for edges in flat.flatten()), offsets(counts))
 
     def totals(self) -> np.ndarray:
         """How much of each text the spans cover."""

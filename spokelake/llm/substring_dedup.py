@@ -69,7 +69,7 @@ def _cut_out(
 ) -> list[pa.Array | np.ndarray]:
     texts = texts.to_pylist()
     words = Words(texts)
-    removed = Spans.merged(covered, words.counts)
+    removed = Spans.from_arrow(covered)
     lost = removed.totals()
     kept = []
     for text, first, gaps, loss in zip(texts, words.bounds, removed.gaps(words.counts), lost):

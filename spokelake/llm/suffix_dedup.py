@@ -64,7 +64,7 @@ def repeated_starts(
 def _cut_out(texts: pa.Array, covered: pa.ListArray) -> list[pa.Array | np.ndarray]:
     texts = texts.to_pylist()
     sizes = np.array([len(text) for text in texts], np.int64)
-    removed = Spans.merged(covered, sizes)
+    removed = Spans.from_arrow(covered)
     kept = [
         b"".join(text[start:end] for start, end in gaps)
         for text, gaps in zip(texts, removed.gaps(sizes))
