@@ -48,6 +48,16 @@ def stable_order(keys: np.ndarray) -> np.ndarray:
     return np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys))) & 0xFFFFFFFF
 
 
+def sorted_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`np.unique` with its inverse. Hashing first is far quicker where values repeat a lot."""
+    coded = pa.array(values).dictionary_encode()
+    distinct = coded.dictionary.to_numpy()
+    order = np.argsort(distinct)
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+    return distinct[order], places[coded.indices.to_numpy()]
+
+
 def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The position of each wanted value in the sorted `keys`, or -1."""
     if not len(keys):

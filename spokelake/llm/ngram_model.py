@@ -29,6 +29,7 @@ from spokelake.llm.arrays import (
     offsets,
     scramble,
     segment_sums,
+    sorted_distinct,
 )
 from spokelake.llm.frames import bounded, store, valid_utf8
 from spokelake.scratch import discard
@@ -75,12 +76,13 @@ class CommonEntries:
         units = np.zeros(len(texts), np.int64)
         unseen, unseen_in = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for language, rows, grams, bounds in _grams_by_language(texts, languages, self.order):
-            coded = pa.array(grams).dictionary_encode()
-            distinct, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+            distinct, codes = sorted_distinct(grams)
             total = np.full(len(distinct), -8 * UNITS_PER_BIT)
             for kind, parts in _terms(distinct, self.order):
                 wanted = _entry_hashes(language, kind, parts)
-                at = find_sorted(hashes, wanted)
+                # Searching for each hash once, and in order, keeps the search in the cache.
+                probes, probe_of = sorted_distinct(wanted)
+                at = find_sorted(hashes, probes)[probe_of]
                 total[at >= 0] += weights[at[at >= 0]]
                 if (at < 0).any():
                     positions = np.flatnonzero((at < 0)[codes])

@@ -26,6 +26,8 @@ SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
 
 _MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+# The larger a batch, the more often its n-grams repeat, and each is looked up once.
+_BATCH_BYTES = 1 << 22
 # White space, and the bytes that continue a UTF-8 character.
 _NO_NEW_CHARACTER = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 # The standard deviation of a normal distribution, in median absolute deviations.
@@ -81,7 +83,8 @@ def apply_quality_rules(
     key = row_key(identifier, text, language_code(language))
     keyed = {"key": key, "language": language_code(language)}
     sources = [valid_utf8(text), language_code(language)]
-    examined = derive(documents, sources, examine, f"{_MEASURES}, {PARTIAL_SCORE}", kept=keyed)
+    added = f"{_MEASURES}, {PARTIAL_SCORE}"
+    examined = derive(documents, sources, examine, added, keyed, size=_BATCH_BYTES)
     examined = store(examined.dropDuplicates(["key"]))
 
     words = F.col("n_words")
