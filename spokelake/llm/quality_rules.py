@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -30,6 +31,7 @@ _MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_
 _BATCH_BYTES = 1 << 22
 # White space, and the bytes that continue a UTF-8 character.
 _NO_NEW_CHARACTER = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
+_PUNCTUATION = string.punctuation.encode()
 # The standard deviation of a normal distribution, in median absolute deviations.
 _NORMAL_SPREAD = 1.4826
 
@@ -67,7 +69,8 @@ def apply_quality_rules(
     earlier line, and `n_repeat_words` in windows of eight that occur twice. `base_failed` says
     that the text is too short or too repetitive. The others set the bands, and are kept if their
     `log2_perplexity` per word is from `band_low` to `band_high`: boilerplate falls below and noise
-    above. The model is counted on all the documents, unless one is given.
+    above. Punctuation that stands alone is no word there, so separators cannot dilute the noise
+    between them. The model is counted on all the documents, unless one is given.
 
     A null text is empty and fails. Null is a language of its own, and a language's only document
     is always within its band. Repeated rows get the same verdict, and count once for the bands.
@@ -78,12 +81,13 @@ def apply_quality_rules(
 
     def examine(texts: pa.Array, languages: pa.Array) -> list[np.ndarray | pa.Array]:
         texts = texts.to_pylist()
-        return [*measure_texts(texts), *common.score(texts, languages.to_numpy())]
+        spoken = [len(text.translate(None, _PUNCTUATION).split()) for text in texts]
+        return [*measure_texts(texts), np.array(spoken), *common.score(texts, languages.to_numpy())]
 
     key = row_key(identifier, text, language_code(language))
     keyed = {"key": key, "language": language_code(language)}
     sources = [valid_utf8(text), language_code(language)]
-    added = f"{_MEASURES}, {PARTIAL_SCORE}"
+    added = f"{_MEASURES}, spoken long, {PARTIAL_SCORE}"
     examined = derive(documents, sources, examine, added, keyed, size=_BATCH_BYTES)
     examined = store(examined.dropDuplicates(["key"]))
 
@@ -92,8 +96,8 @@ def apply_quality_rules(
     scored = store(
         with_log2_probability(examined, rare_entries)
         .withColumn("base_failed", (words < rules.min_words) | too_repetitive)
-        .withColumn("log2_perplexity", -F.col("log2_probability") / (words + 1))
-        .drop("log2_probability")
+        .withColumn("log2_perplexity", -F.col("log2_probability") / (F.col("spoken") + 1))
+        .drop("log2_probability", "spoken")
     )
     discard(examined, *([] if model else [trained.entries]))
     in_band = F.col("log2_perplexity").between(F.col("band_low"), F.col("band_high"))

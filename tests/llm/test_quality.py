@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from math import log2
 from random import Random
+from string import punctuation
 
 import numpy as np
 import pytest
@@ -26,6 +27,7 @@ def rows():
     texts = [prose(random, random.randint(20, 200)) for _ in range(40)]
     texts += [phrase + prose(random, words) + phrase for words in (41, 42)]
     texts += [*ODD_TEXTS, prose(random, 19), noisy(random, 100), prose(random, 12_000)]
+    texts.append(" | ".join(words_of(prose(random, 100, "de"))))
     german = [(100 + number, prose(random, 100, "de"), "de") for number in range(10)]
     return [*((*row, "en") for row in numbered(texts)), *german, (200, noisy(random, 50), None)]
 
@@ -79,7 +81,7 @@ class PlainKneserNey:
 
     def log2_perplexity(self, text):
         bits = -sum(log2(self.probability(gram)) for gram in self.grams(text))
-        return bits / (len(words_of(text)) + 1)
+        return bits / (sum(1 for word in words_of(text) if word.strip(punctuation)) + 1)
 
 
 def test_the_plain_model_is_a_distribution(rows):
