@@ -32,6 +32,7 @@ from spokelake.llm.arrays import (
     sorted_distinct,
 )
 from spokelake.llm.frames import bounded, store, valid_utf8
+from spokelake.operators.joins import join_aggregate
 from spokelake.scratch import discard
 
 # Weights are whole multiples of a small unit, so that their sums do not depend on any order.
@@ -180,7 +181,7 @@ def _discounted(grams: DataFrame) -> DataFrame:
     siblings = Window.partitionBy("language", "size", "context")
     total = F.sum("count").over(siblings)
     return (
-        grams.join(discounts, ["language", "size"])
+        join_aggregate(grams, discounts, ["language", "size"])
         .withColumn("context", F.expr("gram & (shiftleft(1L, 8 * (size - 1)) - 1)"))
         .withColumn("own", (F.col("count") - discount) / total)
         .withColumn("backoff", F.sum(discount).over(siblings) / total)

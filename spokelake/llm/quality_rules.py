@@ -21,6 +21,7 @@ from spokelake.llm.ngram_model import (
     with_log2_probability,
 )
 from spokelake.llm.words import Words, gram_hashes
+from spokelake.operators.joins import join_aggregate
 from spokelake.scratch import discard
 
 SYMBOLS = b"#*$%&|<>"
@@ -136,9 +137,8 @@ def _with_bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
     centres = sound.groupBy("language").agg(F.median(F.rint(value * 256) / 256).alias("centre"))
     deviation = F.rint(F.abs(value - F.col("centre")) / leeway * 256) / 256
     spread = F.greatest(_NORMAL_SPREAD * F.median(deviation), rules.min_spread * F.col("centre"))
-    bands = store(
-        sound.join(centres, "language").groupBy("language", "centre").agg(spread.alias("spread"))
-    )
+    centred = join_aggregate(sound, centres, ["language"])
+    bands = store(centred.groupBy("language", "centre").agg(spread.alias("spread")))
     return (
         scored.join(bands, "language", "left")
         .withColumn("band_low", F.col("centre") - rules.spreads_below * F.col("spread") * leeway)
