@@ -21,7 +21,7 @@ from spokelake.llm.warc_format import (
     header_block,
     header_field,
 )
-from spokelake.operators.joins import never_broadcast
+from spokelake.operators.joins import join_aggregate, never_broadcast
 from spokelake.scratch import discard
 
 PAGE_ID_FIELD = "WARC-Page-ID"
@@ -75,7 +75,7 @@ class WarcArchive:
             .where(F.col("copies") > 1)
         )
         is_revisit = F.coalesce(F.col("page.serial") != F.col("original.serial"), F.lit(False))
-        heads = captures.join(originals, "digest", "left").select(
+        heads = join_aggregate(captures, originals, ["digest"], "left").select(
             _page_head(is_revisit, captured_at),
             F.when(is_revisit, _address(F.lit(b""))).otherwise(F.col("digest")),
             F.when(is_revisit, 0).otherwise(F.col("size")),
@@ -105,11 +105,12 @@ class WarcArchive:
         originals = complete.groupBy(header_field("head", "WARC-Record-ID").alias("target")).agg(
             F.max(F.struct("head", "digest")).alias("original")
         )
+        target = header_field("head", "WARC-Refers-To")
+        asking = heads.where(is_revisit).withColumn("target", target)
         revisits = (
-            heads.where(is_revisit)
-            .withColumn("target", header_field("head", "WARC-Refers-To"))
-            .join(originals, "target", "left")
-            .withColumns({"digest": F.col("original.digest"), "original_head": F.col("original.head")})
+            join_aggregate(asking, originals.dropna(subset="target"), ["target"], "left")
+            .withColumn("digest", F.col("original.digest"))
+            .withColumn("original_head", F.col("original.head"))
             .drop("target", "original")
         )
         resolved = complete.unionByName(revisits, allowMissingColumns=True)
