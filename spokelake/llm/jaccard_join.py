@@ -21,6 +21,7 @@ from spokelake.llm.frames import attach, derive, row_key, store, unused_name, ut
 from spokelake.llm.set_blocks import SetJoin, least_overlap
 from spokelake.llm.words import Words, gram_hashes
 from spokelake.operators.components import connected_components
+from spokelake.operators.joins import join_aggregate
 from spokelake.scratch import discard
 
 
@@ -111,7 +112,7 @@ def _groups(texts: DataFrame, shingle_words: int, join: SetJoin) -> DataFrame:
     placed = nodes.join(components, "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
     firsts = placed.groupBy("component").agg(F.min("first")["key"].alias("first_key"))
-    outcomes = placed.join(firsts, "component")
+    outcomes = join_aggregate(placed, firsts, ["component"])
     counted = []
     if join.count_links:
         outcomes = outcomes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")

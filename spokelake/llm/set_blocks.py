@@ -23,7 +23,7 @@ from spokelake.llm.arrays import from_lists, opens_run, owners
 from spokelake.llm.frames import store
 from spokelake.llm.signature_tree import NumberSets, SignatureTree, merge_labels
 from spokelake.operators.components import connected_components
-from spokelake.operators.joins import never_broadcast
+from spokelake.operators.joins import join_aggregate, never_broadcast
 from spokelake.scratch import discard
 
 _TILE = ["block", "row", "column"]
@@ -89,7 +89,7 @@ class SetJoin:
             .distinct()
         )
         blocks = placed.groupBy("block").agg(F.sum("weight").alias("block_weight"))
-        members = store(placed.join(blocks, "block").where("block_weight > weight"))
+        members = store(join_aggregate(placed, blocks, ["block"]).where("block_weight > weight"))
         discard(shared, placed)
         return members
 
@@ -119,7 +119,7 @@ class SetJoin:
             # Pairs within a slice are counted in its own tile, so elsewhere it has one label.
             label = F.when(own == F.col("partner"), label).otherwise(own)
         return (
-            members.join(slices.where(outer > 0), "block")
+            join_aggregate(members, slices.where(outer > 0), ["block"])
             .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
             .select(
                 "block",
@@ -173,7 +173,8 @@ def _with_cores(members: DataFrame, components: DataFrame) -> DataFrame:
     )
     parts = labelled.groupBy("block", "label").agg(F.sum("weight").alias("weight"))
     cores = parts.groupBy("block").agg(F.max(F.struct("weight", "label"))["label"].alias("core"))
-    return labelled.join(cores, "block").withColumn("in_core", F.col("label") == F.col("core"))
+    in_core = F.col("label") == F.col("core")
+    return join_aggregate(labelled, cores, ["block"]).withColumn("in_core", in_core)
 
 
 def _tiles_of(bundle: pa.Table) -> Iterator[pa.RecordBatch]:
