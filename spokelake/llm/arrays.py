@@ -44,7 +44,7 @@ def segment_sums(values: np.ndarray, bounds: np.ndarray, dtype=np.int64) -> np.n
 
 
 def stable_order(keys: np.ndarray) -> np.ndarray:
-    """A stable `argsort` of numbers below 2^31. Sorting them with their positions is far quicker."""
+    """A stable `argsort` of numbers below 2^31. Sorting them with their positions is quicker."""
     return np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys))) & 0xFFFFFFFF
 
 

@@ -73,7 +73,8 @@ def shingle_sets(texts: Sequence[bytes], size: int) -> tuple[np.ndarray, np.ndar
     padded = np.insert(words.hashes(), np.repeat(words.bounds[1:], size - 1), 0)
     counts = np.maximum(words.counts - size + 1, words.counts > 0)
     starts = words.bounds[:-1] + (size - 1) * np.arange(len(texts))
-    tokens, bounds = gram_hashes(padded, size)[ranges(starts, counts)].view(np.int64), offsets(counts)
+    tokens = gram_hashes(padded, size)[ranges(starts, counts)].view(np.int64)
+    bounds = offsets(counts)
     for first, last in pairwise(bounds.tolist()):
         tokens[first:last].sort()
     is_new = opens_run(tokens)
@@ -115,7 +116,8 @@ def _groups(texts: DataFrame, shingle_words: int, join: SetJoin) -> DataFrame:
     outcomes = join_aggregate(placed, firsts, ["component"])
     counted = []
     if join.count_links:
-        outcomes = outcomes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        totals = links.groupBy("node").agg(F.sum("links").alias("links"))
+        outcomes = outcomes.join(totals, "node", "left")
         counted = [F.zeroifnull(F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links")]
     first = F.coalesce("first_key", "key")
     groups = store(
@@ -135,7 +137,7 @@ def _groups(texts: DataFrame, shingle_words: int, join: SetJoin) -> DataFrame:
 
 
 def _describe(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
-    """Each set's `size` and `digest`, and as its `probe` twice the tokens it can spare, plus one."""
+    """Each set's `size` and `digest`, and a `probe` of twice the tokens it can spare, plus one."""
 
     def describe(data: pa.Array) -> list[np.ndarray | pa.Array]:
         tokens, bounds = shingle_sets(data.to_pylist(), shingle_words)

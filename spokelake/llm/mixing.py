@@ -145,7 +145,8 @@ def _targets(
     budget = F.sum("source_size").over(everything) * budget_share
     timed = sources.withColumn("lasts_until", F.try_divide(budget - spent, sharing))
     end = F.coalesce(F.max("lasts_until").over(everything), F.lit(0.0))
-    return timed.select("queue", "source_size", "weight", F.least(limit, end * weight).alias("target"))
+    target = F.least(limit, end * weight)
+    return timed.select("queue", "source_size", "weight", target.alias("target"))
 
 
 def _finish_times(sizes: DataFrame, sources: DataFrame, max_epochs: int, seed: int) -> DataFrame:
@@ -156,7 +157,8 @@ def _finish_times(sizes: DataFrame, sources: DataFrame, max_epochs: int, seed: i
         .withColumn("luck", F.xxhash64(F.lit(seed), "key"))
     )
     stretch = F.shiftright("luck", 64 - _QUEUE_STRETCH_BITS)
-    queued = with_total_before(shuffled, "ahead", F.col("size"), ["queue"], ["luck", "key"], stretch)
+    order = ["luck", "key"]
+    queued = with_total_before(shuffled, "ahead", F.col("size"), ["queue"], order, stretch)
     served = F.col("epoch") * F.col("source_size") + F.col("ahead") + F.col("size")
     return (
         queued.join(sources.where(F.col("weight") > 0), "queue")

@@ -79,7 +79,8 @@ def fit_classifier(
     width = space.directions.shape[1]
 
     def embed(texts: pa.Array) -> list[pa.Array]:
-        return [as_lists(space.vectors(texts.to_pylist()).ravel(), width * np.arange(len(texts) + 1))]
+        components = space.vectors(texts.to_pylist()).ravel()
+        return [as_lists(components, width * np.arange(len(texts) + 1))]
 
     marked = {"label": F.col("label")}
     embedded = derive(

@@ -39,6 +39,7 @@ from spokelake.scratch import discard
 UNITS_PER_BIT = 1 << 20
 PARTIAL_SCORE = "units long, unseen array<long>"
 
+_ENTRIES = "hash long, weight int, occurrences long"
 # Neither byte occurs in UTF-8.
 _BEGIN, _END = b"\xff", b"\xfe"
 _LIFT, _BACKOFF = 0, 8
@@ -108,8 +109,8 @@ def with_log2_probability(scored: DataFrame, rare_entries: DataFrame) -> DataFra
         .groupBy("key")
         .agg(F.sum("weight").alias("rare_units"))
     )
-    units = F.col("units") + F.coalesce("rare_units", F.lit(0))
-    completed = scored.join(rare, "key", "left").withColumn("log2_probability", units / UNITS_PER_BIT)
+    bits = (F.col("units") + F.zeroifnull("rare_units")) / UNITS_PER_BIT
+    completed = scored.join(rare, "key", "left").withColumn("log2_probability", bits)
     return completed.drop("units", "unseen", "rare_units")
 
 
@@ -138,10 +139,11 @@ def train_model(
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes = _entry_hashes(*(batch[name].to_numpy() for name in ("language", "kind", "gram")))
-            yield batch.select(["weight", "occurrences"]).add_column(0, "hash", pa.array(hashes))
+            parts = (batch[name].to_numpy() for name in ("language", "kind", "gram"))
+            hashes = pa.array(_entry_hashes(*parts))
+            yield batch.select(["weight", "occurrences"]).add_column(0, "hash", hashes)
 
-    entries = _weights(estimates, order).mapInArrow(hashed, "hash long, weight int, occurrences long")
+    entries = _weights(estimates, order).mapInArrow(hashed, _ENTRIES)
     model = NgramModel(order, store(entries.sortWithinPartitions("hash")))
     discard(longest, estimates)
     return model
@@ -158,7 +160,8 @@ def _adjusted_counts(longest: DataFrame, order: int) -> DataFrame:
         .where(F.col("size") > 1)
         .groupBy("language", "size", suffix.alias("gram"))
         .agg(F.sum("occurrences").alias("occurrences"))
-        .groupBy("language", (F.col("size") - 1).alias("size"), F.shiftright("gram", 8).alias("gram"))
+        .withColumns({"size": F.col("size") - 1, "gram": F.shiftright("gram", 8)})
+        .groupBy("language", "size", "gram")
         .agg(F.sum("occurrences").alias("occurrences"), F.count("*").alias("count"))
     )
     return shorter.unionByName(
@@ -175,8 +178,9 @@ def _discounted(grams: DataFrame) -> DataFrame:
         value = count - (count + 1) * scale * F.try_divide(having[count + 1], having[count])
         return F.when((value > 0) & (value < count), value).otherwise(count / 2)
 
-    discounts = grams.groupBy("language", "size").agg(F.array(*map(estimate, (1, 2, 3))).alias("by"))
-    discount = F.col("by")[F.least("count", F.lit(3)) - 1]
+    by_count = F.array(*map(estimate, (1, 2, 3)))
+    discounts = grams.groupBy("language", "size").agg(by_count.alias("discounts"))
+    discount = F.col("discounts")[F.least("count", F.lit(3)) - 1]
     # A context is followed by at most 256 different bytes.
     siblings = Window.partitionBy("language", "size", "context")
     total = F.sum("count").over(siblings)
@@ -185,7 +189,7 @@ def _discounted(grams: DataFrame) -> DataFrame:
         .withColumn("context", F.expr("gram & (shiftleft(1L, 8 * (size - 1)) - 1)"))
         .withColumn("own", (F.col("count") - discount) / total)
         .withColumn("backoff", F.sum(discount).over(siblings) / total)
-        .drop("by", "count")
+        .drop("discounts", "count")
     )
 
 
@@ -202,24 +206,25 @@ def _weights(estimates: DataFrame, order: int) -> DataFrame:
         )
 
     backed_off = F.col("backoff") * F.col("of_suffix")
+    probability = F.col("own") + backed_off
     levels = [estimates.where(F.col("size") == 1).withColumn("of_suffix", F.lit(1 / 256))]
     for size in range(2, order + 1):
         suffixes = levels[-1].select(
-            "language", F.col("gram").alias("suffix"), (F.col("own") + backed_off).alias("of_suffix")
+            "language", F.col("gram").alias("suffix"), probability.alias("of_suffix")
         )
         level = estimates.where(F.col("size") == size).withColumn("suffix", F.shiftright("gram", 8))
         levels.append(level.join(suffixes, ["language", "suffix"]).drop("suffix"))
     contexts = estimates.groupBy("language", "size", "context").agg(
         F.max("backoff").alias("backoff"), F.sum("occurrences").alias("occurrences")
     )
-    lifts = entries(reduce(DataFrame.unionByName, levels), _LIFT, "gram", 1 + F.col("own") / backed_off)
+    lifts = entries(reduce(DataFrame.unionByName, levels), _LIFT, "gram", probability / backed_off)
     return lifts.unionByName(entries(contexts, _BACKOFF, "context", F.col("backoff")))
 
 
 def _grams_by_language(
     texts: Sequence[bytes], languages: np.ndarray, order: int
 ) -> Iterator[tuple[np.ndarray, ...]]:
-    """Each language, its rows, the n-gram that ends at each byte or text's end, and their bounds."""
+    """Each language, its rows, the n-grams that end at their bytes and ends, and their bounds."""
     for language in np.unique(languages)[:, None]:
         rows = np.flatnonzero(languages == language)
         data = b"".join(_BEGIN * (order - 1) + texts[row] + _END for row in rows)

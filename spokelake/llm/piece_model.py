@@ -102,7 +102,8 @@ def _require_supported(
 ) -> None:
     if not all(source.is_byte(number) for number in byte_ids):
         raise ValueError("The model has no byte fallback")
-    if source.normalize(_NORMALIZATION_PROBE) != f" {_NORMALIZATION_PROBE}".replace(" ", SPACE_MARK):
+    only_marked = f" {_NORMALIZATION_PROBE}".replace(" ", SPACE_MARK)
+    if source.normalize(_NORMALIZATION_PROBE) != only_marked:
         raise ValueError("The model normalizes text, or does not put a space before it")
     if any(" " in piece.lstrip(" ") for piece in pieces):
         raise ValueError("The model has pieces that span words")

@@ -1,4 +1,4 @@
-"""Each operator applied to a whole table of a data folder, with digests in place of bulky output."""
+"""Each operator applied to a whole table of a data folder, with digests for bulky output."""
 
 from __future__ import annotations
 
@@ -57,12 +57,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
     scored = fit_classifier(documents, labels).score(documents)
-    predicted = (F.col("score") >= 0.7).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of documents linked by a Jaccard similarity of 0.9 over shingles of three words."""
+    """The groups of documents linked by a Jaccard similarity of 0.9 over three-word shingles."""
     documents = read_corpus_table(spark, data_dir, "documents")
     grouped = similar_documents(documents, shingle_words=3, threshold=0.9)
     return grouped.select("doc_id", "n_shingles", "component_id")

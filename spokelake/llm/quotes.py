@@ -40,7 +40,7 @@ def without_quotes(text: str) -> str:
 
 
 def hashed_passages(text: str) -> set[tuple[int, int, int]]:
-    """The level, 63-bit hash and length of each sentence, however it is cased, spaced or wrapped."""
+    """The level, 63-bit hash and length of each sentence, whatever its case and wrapping."""
     passages = set()
     for level, block in quote_blocks(text):
         for sentence in _PASSAGE_END.split(unicodedata.normalize("NFKC", block).casefold() + " "):

@@ -143,8 +143,9 @@ class SetJoin:
             found = np.concatenate([self._search_tile(tile) for tile in _tiles_of(bundle)], axis=1)
             return pa.table(list(found), schema=_FINDINGS)
 
-        bundled = filled.withColumn("bundle", F.pmod(F.xxhash64(*_TILE), F.lit(bundles)))
-        return bundled.groupBy("bundle").applyInArrow(search, "node long, neighbor long, links long")
+        bundle = F.pmod(F.xxhash64(*_TILE), F.lit(bundles))
+        bundled = filled.withColumn("bundle", bundle).groupBy("bundle")
+        return bundled.applyInArrow(search, "node long, neighbor long, links long")
 
     def _search_tile(self, tile: pa.RecordBatch) -> np.ndarray:
         tokens, sizes = from_lists(tile["tokens"])

@@ -68,7 +68,9 @@ class _Level:
             _by_parent(np.maximum, self.hidden),
         )
 
-    def common_bits(self, one: np.ndarray, other: np.ndarray, words: int | None = None) -> np.ndarray:
+    def common_bits(
+        self, one: np.ndarray, other: np.ndarray, words: int | None = None
+    ) -> np.ndarray:
         both = self.bitmaps[one, :words] & self.bitmaps[other, :words]
         return np.bitwise_count(both).sum(axis=1, dtype=np.int64)
 
@@ -121,8 +123,8 @@ class SignatureTree:
             most = np.minimum(nodes.largest[one], nodes.largest[other])
             apart = (label[one] != label[other]) | (label[one] == _MIXED)
             one, other = self._reaching(nodes, one, other, most * apart)
-            most = nodes.common_bits(one, other) + np.minimum(nodes.hidden[one], nodes.hidden[other])
-            one, other = self._reaching(nodes, one, other, most)
+            hidden = np.minimum(nodes.hidden[one], nodes.hidden[other])
+            one, other = self._reaching(nodes, one, other, nodes.common_bits(one, other) + hidden)
             if height:
                 one, other = _child_pairs(one, other, len(self.levels[height - 1].bitmaps))
                 for at in reversed(range(0, len(one), step)):

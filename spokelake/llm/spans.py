@@ -32,7 +32,7 @@ def merged_spans(spans: Column) -> Column:
 
 @dataclass(frozen=True)
 class Spans:
-    """Half-open spans, in order and apart. Text `t` has those from `bounds[t]` to the next bound."""
+    """Half-open spans, in order and apart. Text `t` has those from `bounds[t]` to the next."""
 
     starts: np.ndarray
     ends: np.ndarray

@@ -74,7 +74,7 @@ def _cut_out(
     kept = []
     for text, first, gaps, loss in zip(texts, words.bounds, removed.gaps(words.counts), lost):
         if loss:
-            edges = ((words.starts[first + start], words.ends[first + end - 1]) for start, end in gaps)
-            text = b"\n".join(words.data[start:end] for start, end in edges)
+            starts, ends = words.starts[first:], words.ends[first:]
+            text = b"\n".join(words.data[starts[start] : ends[end - 1]] for start, end in gaps)
         kept.append(text if keep_layout else b" ".join(text.split()))
     return [words.counts, lost, removed.to_arrow(), pa.array(kept, pa.binary()).view(pa.string())]

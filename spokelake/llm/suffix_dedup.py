@@ -32,8 +32,9 @@ def remove_repeated_bytes(
     other. The last two arguments bound a task's memory and do not affect the result.
     """
     key = row_key(identifier, text)
+    as_bytes = stored_symbols(np.uint8)
     finder = RepeatFinder(
-        length, np.uint8, stored_symbols(np.uint8), repeated_starts, shard_bytes, passages_per_anchor
+        length, np.uint8, as_bytes, repeated_starts, shard_bytes, passages_per_anchor
     )
     covered = finder.covered_spans(documents.select(key.alias("key"), utf8(text).alias("data")))
     marked = attach(documents, key, covered.withColumnRenamed("spans", "removed_spans"))

@@ -20,7 +20,8 @@ sequences = st.lists(st.integers(0, 3), max_size=40)
 
 
 def end_to_end(lists):
-    return np.array([item for items in lists for item in items], np.int64), offsets([*map(len, lists)])
+    flat = np.array([item for items in lists for item in items], np.int64)
+    return flat, offsets([len(items) for items in lists])
 
 
 def check_suffixes(text):

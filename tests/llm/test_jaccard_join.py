@@ -14,7 +14,8 @@ from tests.llm.corpora import ODD_TEXTS, documents, edited, numbered, prose, rec
 def rows():
     random = Random(2)
     crowd, header, long = prose(random, 150), prose(random, 30), prose(random, 20_000)
-    texts = [prose(random, 80), "ONE", "école", "ÉCOLE", "a b", "A\nB", long, edited(random, long, 9)]
+    texts = [prose(random, 80), "ONE", "école", "ÉCOLE", "a b", "A\nB"]
+    texts += [long, edited(random, long, 9)]
     texts += [edited(random, crowd, random.randint(0, 4)) for _ in range(150)]
     texts += [header + prose(random, random.randint(0, 40)) for _ in range(60)]
     chain = [prose(random, 100)]

@@ -24,7 +24,8 @@ def rows():
 
 
 def mixed(spark, rows):
-    return mix_sources(documents(spark, rows, "source string"), repeating_weights([3, 1, 2]), 1.5, 2)
+    corpus = documents(spark, rows, "source string")
+    return mix_sources(corpus, repeating_weights([3, 1, 2]), budget_share=1.5, max_epochs=2)
 
 
 @pytest.fixture(scope="module")

@@ -53,9 +53,10 @@ def test_the_classifier_is_right_on_held_out_labels(spark, medium_dir):
 
 def test_the_rules_keep_good_documents_and_reject_most_bad_ones(spark, medium_dir):
     labels = read_corpus_table(spark, medium_dir, "labels")
-    judged = queries.quality_verdicts(spark, medium_dir).where("n_words >= 20").join(labels, "doc_id")
-    outcomes = Counter(rows_of(judged, "quality", "kept"))
-    assert outcomes[1, True] >= 19 * outcomes[1, False] and outcomes[0, False] >= 3 * outcomes[0, True]
+    judged = queries.quality_verdicts(spark, medium_dir).where("n_words >= 20")
+    outcomes = Counter(rows_of(judged.join(labels, "doc_id"), "quality", "kept"))
+    assert outcomes[1, True] >= 19 * outcomes[1, False]
+    assert outcomes[0, False] >= 9 * outcomes[0, True]
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
@@ -82,7 +83,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_copes_with_odd_rows(spark, name, stage):
     rows = [(*row, None, None, None) for row in numbered(ODD_TEXTS)]
-    expected = {"quality_rules": 0, "ngram_jaccard_join": 10, "substring_dedup": 6, "sentencepiece": 11}
+    expected = dict(quality_rules=0, ngram_jaccard_join=10, substring_dedup=6, sentencepiece=11)
     count = stage(spark, documents(spark, rows, MORE_COLUMNS), "").count()
     assert count == expected[name] if name in expected else 0 < count <= 2 * len(rows)
 

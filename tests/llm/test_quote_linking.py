@@ -21,13 +21,15 @@ def quoting(text):
 
 
 def test_levels_are_counted_and_introductions_dropped():
-    text = "Hi,\r\nOn Monday, Kim wrote:\r\n\r\n> Lee wrote:\n > > old\n>newer\nmine > yours\nI wrote:"
-    assert quote_blocks(text) == [(0, "Hi,"), (2, " old"), (1, "newer"), (0, "mine > yours\nI wrote:")]
-    assert without_quotes(text) == "Hi,\nmine > yours\nI wrote:"
+    text = "Hi,\r\nKim wrote:\r\n\r\n> Lee wrote:\n > > old\n>newer\nmine > yours\nI wrote:"
+    ending = "mine > yours\nI wrote:"
+    assert quote_blocks(text) == [(0, "Hi,"), (2, " old"), (1, "newer"), (0, ending)]
+    assert without_quotes(text) == f"Hi,\n{ending}"
 
 
 def test_case_spacing_and_wrapping_do_not_change_a_passage():
-    assert hashed_passages("Is it ﬁne?  It is\nfine.") == hashed_passages("IS IT\tFINE? it is fine.\n")
+    wrapped = hashed_passages("Is it ﬁne?  It is\nfine.")
+    assert wrapped == hashed_passages("IS IT\tFINE? it is fine.\n")
     assert hashed_passages("It is fine.") != hashed_passages("It is not fine.")
 
 
@@ -56,7 +58,8 @@ def test_a_random_forest_is_recovered_in_reply_order(spark):
             waiting += [(reply, depth + 1) for reply in reversed(replies[number])]
             position += 1
 
-    found = records(link_conversations(messages(spark, *((f"m{n}", n, t) for n, t in enumerate(texts)))))
+    sent = [(f"m{number}", number, text) for number, text in enumerate(texts)]
+    found = records(link_conversations(messages(spark, *sent)))
     columns = ("parent_id", "conversation_id", "depth", "position", "body")
     assert {row["message_id"]: tuple(row[name] for name in columns) for row in found} == expected
     assert all(len(row["quoted"]) == min(row["depth"], 2) for row in found)
@@ -80,7 +83,8 @@ def test_odd_messages_have_defined_places(spark):
     linked = link_conversations(messages(spark, *rows), board="list")
     found = records(linked)
     assert len(found) == len(rows)
-    assert {row["message_id"]: (row["parent_id"], row["depth"]) for row in found if row["depth"]} == {
+    replies = [row for row in found if row["depth"]]
+    assert {row["message_id"]: (row["parent_id"], row["depth"]) for row in replies} == {
         "to the latest copy": ("copy", 1),
         "parent missing": ("to the latest copy", 2),
         "long": (None, 1),

@@ -45,7 +45,8 @@ def test_any_ids_get_the_text_of_the_library(model, library, lists):
 def test_documents_make_the_round_trip_of_the_library(spark, model, library):
     random = Random(7)
     unbroken = "".join(prose(random, 3000).split())
-    rows = numbered([prose(random, 50, "de"), *ODD_TEXTS, " " * 500, unbroken, prose(random, 99_000)])
+    long = [" " * 500, unbroken, prose(random, 99_000)]
+    rows = numbered([prose(random, 50, "de"), *ODD_TEXTS, *long])
     corpus = documents(spark, rows)
     for coded in (round_trip(corpus, model), decode(encode(corpus, model), model)):
         found = records(coded)

@@ -51,9 +51,9 @@ def test_equal_payloads_are_stored_once_and_revisit_the_largest_id(spark, tmp_pa
     ]
     assert archive.payloads().count() == 3
     payloads = sorted((html or "").encode() for *_, html in PAGES)
-    assert rows_of(archive.read().select("payload", header_field("head", "WARC-Payload-Digest"))) == [
-        (data, f"sha1:{base64.b32encode(hashlib.sha1(data).digest()).decode()}") for data in payloads
-    ]
+    digests = [f"sha1:{base64.b32encode(hashlib.sha1(p).digest()).decode()}" for p in payloads]
+    stated = archive.read().select("payload", header_field("head", "WARC-Payload-Digest"))
+    assert rows_of(stated) == list(zip(payloads, digests))
 
 
 def test_small_payloads_are_never_revisits(spark, tmp_path):
