@@ -7,5 +7,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Tasks carry the code they run, so executors need no copy of the package.
+# Tasks carry the code they run, so executors need no copy of the package. That holds as long as
+# they capture plain values, and no object whose methods lead to the rest of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

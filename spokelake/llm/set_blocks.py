@@ -138,33 +138,35 @@ class SetJoin:
         if self.count_links:
             visited = members.groupBy("node").agg(F.collect_list("block").alias("blocks"))
             filled = filled.join(visited, "node")
+        settings = self.threshold, self.count_links
 
         def search(bundle: pa.Table) -> pa.Table:
-            found = np.concatenate([self._search_tile(tile) for tile in _tiles_of(bundle)], axis=1)
-            return pa.table(list(found), schema=_FINDINGS)
+            found = [_search_tile(tile, *settings) for tile in _tiles_of(bundle)]
+            return pa.table(list(np.concatenate(found, axis=1)), schema=_FINDINGS)
 
         bundle = F.pmod(F.xxhash64(*_TILE), F.lit(bundles))
         bundled = filled.withColumn("bundle", bundle).groupBy("bundle")
         return bundled.applyInArrow(search, "node long, neighbor long, links long")
 
-    def _search_tile(self, tile: pa.RecordBatch) -> np.ndarray:
-        tokens, sizes = from_lists(tile["tokens"])
-        tree = SignatureTree(tokens.to_numpy(), sizes, self.threshold)
-        nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        _, firsts, groups = np.unique(tile["label"].to_numpy(), True, True)
-        labels, links = firsts[groups], np.zeros(len(nodes), np.int64)
-        if self.count_links:
-            joined, earlier_blocks = np.arange(len(nodes)), _earlier_blocks(tile)
-            for one, other in tree.similar_pairs(labels):
-                merge_labels(joined, one, other)
-                is_first_meeting = earlier_blocks.overlaps(one, other) == 0
-                np.add.at(links, one, copies[other] * is_first_meeting)
-                np.add.at(links, other, copies[one] * is_first_meeting)
-        else:
-            joined = labels
-            for one, other in tree.similar_pairs(joined):
-                merge_labels(joined, one, other)
-        return np.stack([nodes, nodes[joined], links])[:, (nodes != nodes[joined]) | (links > 0)]
+
+def _search_tile(tile: pa.RecordBatch, threshold: Fraction, count_links: bool) -> np.ndarray:
+    tokens, sizes = from_lists(tile["tokens"])
+    tree = SignatureTree(tokens.to_numpy(), sizes, threshold)
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    _, firsts, groups = np.unique(tile["label"].to_numpy(), True, True)
+    labels, links = firsts[groups], np.zeros(len(nodes), np.int64)
+    if count_links:
+        joined, earlier_blocks = np.arange(len(nodes)), _earlier_blocks(tile)
+        for one, other in tree.similar_pairs(labels):
+            merge_labels(joined, one, other)
+            is_first_meeting = earlier_blocks.overlaps(one, other) == 0
+            np.add.at(links, one, copies[other] * is_first_meeting)
+            np.add.at(links, other, copies[one] * is_first_meeting)
+    else:
+        joined = labels
+        for one, other in tree.similar_pairs(joined):
+            merge_labels(joined, one, other)
+    return np.stack([nodes, nodes[joined], links])[:, (nodes != nodes[joined]) | (links > 0)]
 
 
 def _with_cores(members: DataFrame, components: DataFrame) -> DataFrame:

@@ -44,6 +44,7 @@ ShardSearch = Callable[[np.ndarray, np.ndarray, np.ndarray, int], np.ndarray]
 
 _PASSAGE = ["anchor", "fingerprint"]
 _PASSAGE_TYPES = "anchor long, fingerprint long"
+_FOUND_TYPES = f"{_PASSAGE_TYPES}, start long, end long"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -98,13 +99,12 @@ class RepeatFinder:
         passages = self._cut(sequences, distinct)
 
         shard = F.pmod("anchor", F.lit(ceil(symbol_count / self.shard_symbols)))
+        settings = self.dtype, self.search, self.window
         found = store(
             passages.join(crowded, "anchor", "left_anti")
             .withColumn("shard", shard)
             .groupBy("shard")
-            .applyInArrow(
-                lambda rows: self._search_shard(rows), f"{_PASSAGE_TYPES}, start long, end long"
-            )
+            .applyInArrow(lambda rows: _search_shard(rows, *settings), _FOUND_TYPES)
         )
         steps = [candidates, distinct, crowded, passages, found]
         if not crowded.isEmpty():
@@ -129,11 +129,12 @@ class RepeatFinder:
         """Where the passages lie whose anchor occurs more than once, stored."""
         added = "start long, windows long, anchor long, fingerprint long, anchor_count long"
         schema = schema_with(sequences, ["key", "copies"], added)
+        symbolize, window = self.symbolize, self.window
 
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in bounded(batches, "data", size=1 << 18):
-                symbols, bounds = self.symbolize(batch["data"].to_pylist())
-                rows, *columns = find_passages(symbols, bounds, self.window, choices)
+                symbols, bounds = symbolize(batch["data"].to_pylist())
+                rows, *columns = find_passages(symbols, bounds, window, choices)
                 owners = batch.select(["key", "copies"]).take(rows)
                 yield pa.record_batch([*owners.columns, *columns], schema.names)
 
@@ -146,14 +147,15 @@ class RepeatFinder:
 
     def _cut(self, sequences: DataFrame, distinct: DataFrame) -> DataFrame:
         """The symbols of each distinct passage, taken from one sequence that holds it, stored."""
+        symbolize, window = self.symbolize, self.window
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in bounded(_first_of_each_key(batches), "data"):
-                symbols, bounds = self.symbolize(batch["data"].to_pylist())
+                symbols, bounds = symbolize(batch["data"].to_pylist())
                 wanted, counts = from_lists(batch["wanted"])
                 wanted = pa.RecordBatch.from_struct_array(wanted)
                 starts = np.repeat(bounds[:-1], counts) + wanted["start"].to_numpy()
-                lengths = wanted["windows"].to_numpy() + self.window - 1
+                lengths = wanted["windows"].to_numpy() + window - 1
                 data = symbols[ranges(starts, lengths)].tobytes()
                 data = byte_strings(data, offsets(lengths) * symbols.itemsize).cast(pa.binary())
                 yield wanted.select([*_PASSAGE, "copies"]).append_column("data", data)
@@ -165,18 +167,19 @@ class RepeatFinder:
         discard(requests)
         return passages
 
-    def _search_shard(self, shard: pa.Table) -> pa.Table:
-        symbols, bounds = stored_symbols(self.dtype)(shard["data"].to_pylist())
-        repeated = self.search(symbols, bounds, shard["copies"].to_numpy(), self.window)
-        opens = opens_run(repeated)
-        opens[bounds[:-1]] = True
-        starts = np.flatnonzero(opens)
-        windows = np.diff(starts, append=len(symbols))[repeated[starts]]
-        starts = starts[repeated[starts]]
-        rows = np.searchsorted(bounds, starts, side="right") - 1
-        starts -= bounds[rows]
-        spans = shard.select(_PASSAGE).take(rows).append_column("start", [starts])
-        return spans.append_column("end", [starts + windows + self.window - 1])
+
+def _search_shard(shard: pa.Table, dtype: type, search: ShardSearch, window: int) -> pa.Table:
+    symbols, bounds = stored_symbols(dtype)(shard["data"].to_pylist())
+    repeated = search(symbols, bounds, shard["copies"].to_numpy(), window)
+    opens = opens_run(repeated)
+    opens[bounds[:-1]] = True
+    starts = np.flatnonzero(opens)
+    windows = np.diff(starts, append=len(symbols))[repeated[starts]]
+    starts = starts[repeated[starts]]
+    rows = np.searchsorted(bounds, starts, side="right") - 1
+    starts -= bounds[rows]
+    spans = shard.select(_PASSAGE).take(rows).append_column("start", [starts])
+    return spans.append_column("end", [starts + windows + window - 1])
 
 
 def find_passages(
