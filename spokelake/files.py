@@ -49,3 +49,9 @@ class StoragePath:
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+def skip_local_checksum_files(spark: SparkSession) -> None:
+    """Stop this process from writing a `.crc` file beside each file on local disk."""
+    file_systems = spark._jvm.org.apache.hadoop.fs.FileSystem
+    file_systems.getLocal(spark._jsc.hadoopConfiguration()).setWriteChecksum(False)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokelake.concurrency import run_together
@@ -44,10 +46,9 @@ def ingest(
 
 def extract(payloads: DataFrame) -> DataFrame:
     """Decode payloads once and store each with its `readings`, if sound."""
-    readings = F.transform("network.stations.fields", lambda station: reading_of(station))
     parts = {
         "body": body_if_rejected(),
-        "readings": F.when(F.col("accepted"), readings),
+        "readings": F.when(F.col("accepted"), _readings()),
         "city": F.col("network.location.city"),
         "ingestion_timestamp": F.col("fetched_at"),
         "date": utc_date("fetched_at"),
@@ -67,3 +68,8 @@ def readings_of(extracted: DataFrame, batches: DataFrame) -> DataFrame:
     """The raw rows of the payloads that `batches` names. Networks that share a city are pooled."""
     chosen = extracted.join(batches, "payload_id", "left_semi")
     return chosen.select("*", F.inline("readings")).select(*RAW_COLUMNS)
+
+
+@cache
+def _readings() -> Column:
+    return F.transform("network.stations.fields", lambda station: reading_of(station))

@@ -177,11 +177,13 @@ class Warehouse:
         return f"{zlib.crc32(described.encode()):08x}"
 
     def _register_marts(self, edition: _Edition) -> None:
-        self._create_schema("marts")
-        for mart in MARTS:
+        def register(mart: Mart) -> None:
             name, location = f"{self.name}_marts.{mart.name}", self._table(mart, edition).location
             create_external_table(self.spark, name, location, mart.schema, [mart.day])
 
+        self._create_schema("marts")
+        run_together(self.spark, [partial(register, mart) for mart in MARTS])
+
     def _table(self, mart: Mart, edition: _Edition) -> PartitionedTable:
         location = (self._marts / edition.side / mart.name).uri
         return PartitionedTable(self.spark, location, mart.schema, [mart.day])

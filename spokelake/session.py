@@ -7,6 +7,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from spokelake.files import skip_local_checksum_files
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -30,6 +32,7 @@ _SETTINGS = {
 }
 
 _QUICK_PROCESS_START = "-Djdk.lang.Process.launchMechanism=VFORK"
+_VERIFY_PAGES = "spark.hadoop.parquet.page.verify-checksum.enabled"
 
 
 def local_settings(cores: int) -> dict[str, str]:
@@ -38,6 +41,8 @@ def local_settings(cores: int) -> dict[str, str]:
         "spark.master": f"local[{cores}]",
         # Without native libraries Hadoop starts a chmod process for every local file it writes.
         "spark.driver.defaultJavaOptions": _QUICK_PROCESS_START if sys.platform == "linux" else "",
+        # With Parquet's own checksums in use, Hadoop need not write a second file beside each.
+        _VERIFY_PAGES: "true",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
@@ -51,4 +56,7 @@ def build_session(
 ) -> SparkSession:
     """Start or join a session. The master and its sizing come from `settings` or spark-submit."""
     merged = {**_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=merged).getOrCreate()
+    if merged.get(_VERIFY_PAGES) == "true":
+        skip_local_checksum_files(spark)
+    return spark
