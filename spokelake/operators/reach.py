@@ -36,7 +36,7 @@ def totals_within(
     """For each origin with targets within `radius_m`: their total `amount`, and the `nearest`.
 
     Origins have just the `same` columns and a position. Targets also have an `amount` and a
-    `label`. Both are distinct in their positions and stored. `nearest` is the least struct of
+    `label`. Both are distinct in their positions. `nearest` is the least struct of
     `distance_m` and `label`.
     """
     nearest = F.when(F.col("distance_m").isNotNull(), F.struct("distance_m", "label"))
@@ -69,7 +69,8 @@ def amounts_in_reach(
         return totalled.select("*", "member.*").drop("member")
 
     reach_m = radius_m + math.sqrt(3) * side_m / BOUND_MARGIN
-    around = pairs_within(origins, cells(0), reach_m, same).withColumn("counted", F.lit(False))
+    around = pairs_within(origins, materialize(cells(0)), reach_m, same)
+    around = around.withColumn("counted", F.lit(False))
     found = []
     for step in range(_STEPS + 1):
         judged = materialize(_judge(around, radius_m, same))
