@@ -44,6 +44,8 @@ def local_settings(cores: int) -> dict[str, str]:
         # With Parquet's own checksums in use, Hadoop need not write a second file beside each.
         _VERIFY_PAGES: "true",
         "spark.ui.showConsoleProgress": "false",
+        # Even the smallest sort or aggregation clears a whole page, by default of up to 64 MB.
+        "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
         "spark.sql.files.openCostInBytes": "256k",
