@@ -8,9 +8,13 @@ verdict and are near duplicates of each other.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokelake.files import StoragePath
 from spokelake.llm.frames import store
 from spokelake.llm.jaccard_join import drop_near_duplicates
 from spokelake.llm.mixing import mix_sources, repeating_weights
@@ -19,7 +23,8 @@ from spokelake.llm.quality_rules import apply_quality_rules
 from spokelake.llm.substring_dedup import remove_repeated_passages
 from spokelake.llm.tables import DOCUMENT_COLUMNS, read_corpus_table
 from spokelake.llm.tokenization import round_trip
-from spokelake.scratch import discard
+from spokelake.scratch import discard, scratch_scope
+from spokelake.session import build_session, local_settings
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,3 +85,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         earlier, docs = docs, store(stage(spark, docs, sf_dir))
         discard(earlier)
     return last(spark, docs, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write the result of `run` to a new folder, and remove the tables made on the way."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the token ids")
+    parser.add_argument("--cores", type=int, help="run on this machine, not via spark-submit")
+    args = parser.parse_args(argv)
+    spark = build_session(settings=local_settings(args.cores) if args.cores else None)
+    # Spark would refuse it too, but only after all stages but the last have run.
+    if StoragePath(spark, args.output).exists():
+        parser.error(f"{args.output} exists already")
+    with scratch_scope():
+        run(spark, args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

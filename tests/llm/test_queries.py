@@ -7,6 +7,7 @@ import duckdb
 import pytest
 
 import corpus_pipeline
+from spokelake.files import StoragePath
 from spokelake.llm import queries
 from spokelake.llm.tables import DOCUMENT_COLUMNS, read_corpus_table
 from spokelake.scratch import materialize
@@ -91,3 +92,19 @@ def test_each_stage_copes_with_odd_rows(spark, name, stage):
 def test_the_pipeline_runs_on_a_folder_without_documents(spark, tmp_path):
     documents(spark, [], MORE_COLUMNS).write.parquet(table_location(tmp_path, "documents"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_the_command_writes_a_new_folder_and_leaves_no_scratch_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda settings: spark)
+    given = documents(spark, [(7, prose(Random(3), 300), "en", "a", None)], MORE_COLUMNS)
+    given.write.parquet(table_location(tmp_path, "documents"))
+    scratch = StoragePath(spark, spark.conf.get("spark.checkpoint.dir"))
+    before, output = scratch.children(), str(tmp_path / "tokens")
+    arguments = ["--data", str(tmp_path), "--output", output]
+
+    corpus_pipeline.main(arguments)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+
+    assert rows_of(spark.read.parquet(output), "doc_id", "is_lossless") == [(7, True)] * 2
+    assert scratch.children() == before
