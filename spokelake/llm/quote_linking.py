@@ -1,7 +1,7 @@
 """Turning messages that quote each other, such as a mailing list's, into chat transcripts.
 
-Each quoted sentence points to the latest earlier message that wrote it. That is one link per
-sentence, so a phrase that a third of all messages hold costs no more than a rare one.
+Texts are compared as sets of hashed sentences. A message gets credit for every quoted sentence that
+it wrote, however many others have repeated it since.
 """
 
 from __future__ import annotations
@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from spokelake.llm.arrays import as_lists, offsets
 from spokelake.llm.frames import attach, derive, row_key, store, valid_utf8
-from spokelake.llm.quotes import hashed_passages, without_quotes
+from spokelake.llm.quote_origins import find_originals
+from spokelake.llm.quotes import hashed_passages, with_whole_levels, without_quotes
 from spokelake.llm.reply_order import in_reply_order
-from spokelake.llm.running_totals import stretch_of, with_greatest_before, with_place
+from spokelake.llm.running_totals import with_place
 from spokelake.scratch import discard
 
 UNKNOWN_ROLE = "unknown"
@@ -53,9 +54,9 @@ def link_conversations(
     numbered = store(with_place(parsed, "number", ["sent", "key"]))
 
     names = numbered.select("number", "key", "key.id")
+    originals = find_originals(numbered, min_share)
     quoted = (
-        _originals(numbered, min_share)
-        .join(names.select(F.col("number").alias("original"), "id"), "original")
+        originals.join(names.select(F.col("number").alias("original"), "id"), "original")
         .groupBy("number")
         .agg(
             F.min_by("original", "level").alias("parent"),
@@ -63,7 +64,7 @@ def link_conversations(
         )
     )
     linked = store(names.join(quoted, "number", "left"))
-    discard(parsed, numbered)
+    discard(parsed, numbered, originals)
 
     facts = linked.join(in_reply_order(linked), "number").select(
         "key",
@@ -98,30 +99,8 @@ def transcripts(linked: DataFrame, role: str = "role", turns_per_part: int = 256
     )
 
 
-def _originals(numbered: DataFrame, min_share: float) -> DataFrame:
-    """The number of the `original` of each message's `level` of quotation, where one is found."""
-    level = F.col("level")
-    traced = with_greatest_before(
-        numbered.select("board", "number", F.inline("passages")),
-        "original",
-        F.when(level == 0, F.col("number")),
-        ["board", "passage"],
-        ["number", level.desc()],
-        stretch_of("number"),
-    )
-    votes = traced.where(level > 0).groupBy("number", "level", "original")
-    candidate = F.when(F.col("original").isNotNull(), F.struct("length", "original"))
-    return (
-        votes.agg(F.sum("length").alias("length"))
-        .groupBy("number", "level")
-        .agg(F.max(candidate).alias("best"), F.sum("length").alias("length"))
-        .where(F.col("best.length") >= min_share * F.col("length"))
-        .select("number", "level", "best.original")
-    )
-
-
 def _parse(texts: pa.Array) -> list[pa.Array]:
-    found = [hashed_passages(text.decode()) for text in texts.to_pylist()]
+    found = [with_whole_levels(hashed_passages(text.decode())) for text in texts.to_pylist()]
     columns = np.array(list(chain.from_iterable(found)), np.int64).reshape(-1, 3).T
     passages = pa.StructArray.from_arrays(list(columns), ["level", "passage", "length"])
     return [as_lists(passages, offsets([len(of_text) for of_text in found]))]

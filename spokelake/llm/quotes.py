@@ -47,3 +47,12 @@ def hashed_passages(text: str) -> set[tuple[int, int, int]]:
             if normal := " ".join(sentence.split()):
                 passages.add((level, xxh3_64_intdigest(normal.encode()) >> 1, len(normal)))
     return passages
+
+
+def with_whole_levels(passages: set[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The `hashed_passages`, and for each level one of length 0 that hashes all its sentences."""
+    in_order, wholes = sorted(passages), []
+    for level, run in groupby(in_order, lambda passage: passage[0]):
+        hashes = b"".join(passage.to_bytes(8) for _, passage, _ in run)
+        wholes.append((level, xxh3_64_intdigest(hashes) >> 1, 0))
+    return in_order + wholes

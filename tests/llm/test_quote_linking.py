@@ -20,6 +20,14 @@ def quoting(text):
     return indent(text, "> ", lambda line: True)
 
 
+def originals(linked):
+    return {
+        (row["message_id"], found["level"]): found["id"]
+        for row in records(linked)
+        for found in row["quoted"]
+    }
+
+
 def test_levels_are_counted_and_introductions_dropped():
     text = "Hi,\r\nKim wrote:\r\n\r\n> Lee wrote:\n > > old\n>newer\nmine > yours\nI wrote:"
     ending = "mine > yours\nI wrote:"
@@ -65,6 +73,50 @@ def test_a_random_forest_is_recovered_in_reply_order(spark):
     assert all(len(row["quoted"]) == min(row["depth"], 2) for row in found)
 
 
+def test_an_original_keeps_the_sentences_that_other_threads_repeat(spark):
+    footer = "You get this mail because you subscribed to the example list."
+    stock = ["Stock line a.", "Stock line b.", "Stock line c.", "Stock line d."]
+    texts = {
+        "advice": f"Restart it. {footer}",
+        "lunch": f"Lunch? {footer}",
+        "to advice": f"> Restart it. {footer}\nThat worked. {footer}",
+        "to lunch": f"> Lunch? {footer}\nAt noon. {footer}",
+        "all stock": " ".join([*stock, "This is not quoted."]),
+        **{line: line for line in stock},
+        "to all stock": quoting(" ".join(stock)),
+    }
+    rows = [(name, sent, text) for sent, (name, text) in enumerate(texts.items())]
+    assert originals(link_conversations(messages(spark, *rows))) == {
+        ("to advice", 1): "advice",
+        ("to lunch", 1): "lunch",
+        ("to all stock", 1): "all stock",
+    }
+
+
+def test_originals_equal_a_comparison_with_every_earlier_message(spark):
+    random, rows, earlier, expected = Random(11), [], defaultdict(list), {}
+    sentences = [f"Line {number:02}{' on' * (number % 4)}" for number in range(40)]
+
+    def drawn():
+        weights = [1 / rank for rank in range(1, len(sentences) + 1)]
+        return set(random.choices(sentences, weights, k=random.randint(1, 8)))
+
+    for number in range(500):
+        board, own = random.choice([None, "other"]), drawn()
+        whole = random.choice(earlier[board])[1] if earlier[board] else drawn()
+        blocks = [own, drawn(), whole, drawn() | {"Nobody ever wrote this rather long sentence"}]
+        lines = (">" * level + ". ".join(sorted(block)) + "." for level, block in enumerate(blocks))
+        rows.append((f"m{number}", number, "\n".join(lines), None, board))
+        for level, block in enumerate(blocks[1:], 1):
+            scores = [(sum(map(len, block & body)), writer) for writer, body in earlier[board]]
+            length, writer = max(scores, default=(0, None))
+            if length >= 0.3 * sum(map(len, block)):
+                expected[f"m{number}", level] = f"m{writer}"
+        earlier[board].append((number, own))
+
+    assert originals(link_conversations(messages(spark, *rows), board="list")) == expected
+
+
 def test_odd_messages_have_defined_places(spark):
     long = prose(Random(10), 50_000)
     rows = [
