@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from spokelake.functions.availability import has_usable_counts
 from spokelake.functions.times import (
+    DAY,
     SLOT,
     floor_div,
     micros,
     micros_between,
+    period_number,
     slot_number,
     slot_start,
 )
@@ -34,8 +36,24 @@ def poll_readings(readings: DataFrame) -> DataFrame:
 
 def slot_readings(readings: DataFrame) -> DataFrame:
     """The last usable counts per station and numbered half-hour `slot`."""
-    usable = readings.where(has_usable_counts()).withColumn("slot", slot_number(POLLED_AT))
-    return greatest_per(usable, [*STATION, "slot"], [POLLED_AT, *COUNTS]).drop(POLLED_AT)
+    return daily_slots(readings).select(*STATION, F.inline("slots"))
+
+
+def daily_slots(readings: DataFrame) -> DataFrame:
+    """`slot_readings` as one row per station and numbered `day`, with its `slots` in order.
+
+    A station's city and id outweigh its counts. This way they are shuffled once a day.
+    """
+    polls = F.col("polls")
+    poll = F.struct(slot_number(POLLED_AT).alias("slot"), POLLED_AT, *COUNTS)
+    last = F.filter(polls, lambda one, at: ~one["slot"].eqNullSafe(F.get(polls, at + 1)["slot"]))
+    slots = F.transform(last, lambda one: one.dropFields(POLLED_AT))
+    return (
+        readings.where(has_usable_counts())
+        .groupBy(*STATION, period_number(POLLED_AT, DAY).alias("day"))
+        .agg(F.sort_array(F.collect_set(poll)).alias("polls"))
+        .select(*STATION, "day", slots.alias("slots"))
+    )
 
 
 def latest_counts(readings: DataFrame) -> DataFrame:

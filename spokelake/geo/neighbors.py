@@ -5,17 +5,19 @@ Searches run between distinct spots, so many stations on one spot cost no more t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokelake.activity.timeline import slot_readings
+from spokelake.activity.timeline import daily_slots, slot_readings
 from spokelake.functions.sphere import POSITION
 from spokelake.functions.times import SLOTS_PER_DAY, slot_start
 from spokelake.geo.positions import station_positions
 from spokelake.operators.joins import never_broadcast
 from spokelake.operators.proximity import nearest_within, pairs_within
-from spokelake.operators.reach import totals_within
-from spokelake.operators.rows import first_per
+from spokelake.operators.reach import daily_totals_within
+from spokelake.operators.rows import first_per, large_groups
 from spokelake.schemas import STATION
 from spokelake.scratch import materialize
 
@@ -56,16 +58,22 @@ def nearest_stations(readings: DataFrame, count: int = 3, radius_m: float = 1000
 def nearest_available_bike(readings: DataFrame, radius_m: float = 500) -> DataFrame:
     """For each half-hour a station stood empty: the bikes within `radius_m`, and the closest."""
     positions = materialize(station_positions(readings))
-    slots = materialize(slot_readings(readings).drop("empty_slots").join(positions, list(STATION)))
-    here = ["slot", *POSITION]
-    empty = slots.where(F.col("free_bikes") == 0)
-    supply = materialize(
-        slots.where(F.col("free_bikes") > 0)
-        .groupBy(*here)
-        .agg(F.sum("free_bikes").alias("amount"), F.min(F.struct(*STATION)).alias("label"))
+    empty_slots = F.filter("slots", lambda reading: reading["free_bikes"] == 0)["slot"]
+    stocked = F.filter("slots", lambda reading: reading["free_bikes"] > 0)
+    stock = F.transform(stocked, lambda reading: reading.dropFields("empty_slots"))
+    days = materialize(
+        daily_slots(readings)
+        .select(*STATION, "day", empty_slots.alias("empty"), stock.alias("stock"))
+        .join(positions, list(STATION))
+    )
+    demand = materialize(
+        days.where(F.size("empty") > 0)
+        .groupBy("day", *POSITION)
+        .agg(F.array_distinct(F.flatten(F.collect_set("empty"))).alias("slots"))
     )
-    alternatives = totals_within(empty.select(*here).distinct(), supply, radius_m, same=["slot"])
-    return empty.join(never_broadcast(alternatives), here, "left").select(
+    alternatives = daily_totals_within(demand, materialize(_daily_supply(days)), radius_m)
+    empty = days.select(*STATION, *POSITION, F.explode("empty").alias("slot"))
+    return empty.join(never_broadcast(alternatives), ["slot", *POSITION], "left").select(
         *STATION,
         slot_start(F.col("slot")).alias("slot_start"),
         F.coalesce("amount", F.lit(0)).alias("bikes_nearby"),
@@ -106,6 +114,34 @@ def neighbor_correlations(
     )
 
 
+def _daily_supply(days: DataFrame) -> DataFrame:
+    """Per spot and day, the bikes of each half-hour that had any and the least station with one."""
+    spot = ["day", *POSITION]
+    days = days.where(F.size("stock") > 0).select(*spot, F.struct(*STATION).alias("label"), "stock")
+    shared = materialize(large_groups(days, spot, 1))
+
+    def series(rows: DataFrame, owner: Callable[[Column], Column]) -> DataFrame:
+        def held(reading: Column) -> Column:
+            return F.struct(reading["free_bikes"].alias("amount"), owner(reading).alias("owner"))
+
+        stock = F.transform("stock", held).alias("stock")
+        return rows.select(*spot, "labels", F.col("stock.slot").alias("slots"), stock)
+
+    alone = days.join(shared, spot, "left_anti").withColumn("labels", F.array("label"))
+    pooled = (
+        days.join(shared, spot, "left_semi")
+        .select(*spot, "label", F.inline("stock"))
+        .groupBy(*spot, "slot")
+        .agg(F.sum("free_bikes").alias("free_bikes"), F.min("label").alias("label"))
+        .groupBy(*spot)
+        .agg(F.collect_list(F.struct("slot", "free_bikes", "label")).alias("stock"))
+        .withColumn("labels", F.array_distinct("stock.label"))
+    )
+    return series(alone, lambda _: F.lit(0)).unionByName(
+        series(pooled, lambda reading: F.array_position("labels", reading["label"]).cast("int") - 1)
+    )
+
+
 def _daily_series(readings: DataFrame) -> DataFrame:
     """Per station and day, an array of the bikes in each half-hour, null where unknown."""
     entry = F.struct(F.pmod("slot", F.lit(SLOTS_PER_DAY)).cast("int"), "free_bikes")

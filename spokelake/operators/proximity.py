@@ -53,6 +53,17 @@ def pairs_within(
     )
 
 
+def own_cell(radius_m: float) -> Column:
+    """The cell in which `pairs_within` places a target."""
+    return grid_cell(_cell_side(radius_m))
+
+
+def with_reached_cell(origins: DataFrame, radius_m: float) -> DataFrame:
+    """Each origin once for every `cell` in which `pairs_within` looks for its targets."""
+    lowest = origins.withColumn("_low", _lowest_cell(_cell_side(radius_m)))
+    return lowest.withColumn("cell", F.explode(_block_of_cells(F.col("_low")))).drop("_low")
+
+
 def nearest_within(
     spots: DataFrame,
     targets: DataFrame,

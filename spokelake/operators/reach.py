@@ -22,13 +22,16 @@ from spokelake.functions.sphere import (
     distances_to_box,
     grid_cell,
 )
-from spokelake.operators.proximity import pairs_within
+from spokelake.operators.proximity import own_cell, pairs_within, with_reached_cell
 from spokelake.scratch import materialize
 
 # A cell with more targets than this is crowded. Each step down quarters a cell's side.
 _TARGETS_PER_CELL = 16
 _STEPS = 10
 
+# An origin with more targets than this in the cells around it does not list their series.
+_MAX_LISTED = 1024
+
 
 def totals_within(
     origins: DataFrame, targets: DataFrame, radius_m: float, same: Sequence[str] = ()
@@ -47,6 +50,41 @@ def totals_within(
     )
 
 
+def daily_totals_within(
+    origins: DataFrame, targets: DataFrame, radius_m: float, max_listed: int = _MAX_LISTED
+) -> DataFrame:
+    """`totals_within` for each `slot`, of stored places that stay put while their amounts change.
+
+    Both inputs have one row per position and `day`, with an array of its `slots`. For each of
+    those, a target's `stock` has an `amount` and an `owner`, which is an index into its `labels`.
+
+    Places are paired once a day. Only origins in a crowd, whose pairs would be too many, are
+    searched slot by slot. `max_listed` says where a crowd begins and does not affect the result.
+    """
+    place, area = ["day", *POSITION], ["day", "cell"]
+    placed = targets.withColumn("cell", own_cell(radius_m))
+    crowded = materialize(
+        with_reached_cell(origins.select(*place), radius_m)
+        .join(placed.groupBy(*area).count(), area)
+        .groupBy(*place)
+        .agg(F.sum("count").alias("count"))
+        .where(F.col("count") > max_listed)
+        .select(*place)
+    )
+    if crowded.isEmpty():
+        return _listed_totals(origins, targets, radius_m)
+    asked = origins.join(crowded, place, "left_semi").select(
+        F.explode("slots").alias("slot"), *POSITION
+    )
+    stocked = materialize(
+        placed.join(with_reached_cell(crowded, radius_m), area, "left_semi")
+        .select(*POSITION, "labels", F.inline(F.arrays_zip("slots", "stock")).alias("slot", "held"))
+        .select("slot", *POSITION, "held.amount", F.get("labels", "held.owner").alias("label"))
+    )
+    listed = _listed_totals(origins.join(crowded, place, "left_anti"), targets, radius_m)
+    return listed.unionByName(totals_within(asked, stocked, radius_m, same=["slot"]))
+
+
 def amounts_in_reach(
     origins: DataFrame, targets: DataFrame, radius_m: float, same: Sequence[str] = ()
 ) -> DataFrame:
@@ -93,6 +131,40 @@ def amounts_in_reach(
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), found)
 
 
+def _listed_totals(origins: DataFrame, targets: DataFrame, radius_m: float) -> DataFrame:
+    """Gather each origin's targets, and read its slots off their series."""
+    stock, stocked_slots = F.col("target.stock"), F.col("target.slots")
+    held = F.transform(
+        "origin.slots",
+        lambda slot: F.get(stock, F.array_position(stocked_slots, slot).cast("int") - 1),
+    )
+    neighbor = F.struct("distance_m", "target.labels", held.alias("held"))
+
+    def total(slot: Column, index: Column) -> Column:
+        def walk(near: Column) -> Column:
+            label = near["labels"][near["held"][index]["owner"]]
+            return F.struct(near["distance_m"].alias("distance_m"), label.alias("label"))
+
+        def add(amount: Column, near: Column) -> Column:
+            return amount + near["held"][index]["amount"]
+
+        stocked = F.filter("around", lambda near: near["held"][index].isNotNull())
+        return F.struct(
+            slot.alias("slot"),
+            F.aggregate(stocked, F.lit(0).cast("long"), add).alias("amount"),
+            F.array_min(F.transform(stocked, walk)).alias("nearest"),
+        )
+
+    return (
+        pairs_within(origins, targets, radius_m, same=["day"])
+        .select("origin.*", F.explode(F.array(neighbor)).alias("near"))
+        .groupBy(*POSITION, "slots")
+        .agg(F.collect_list("near").alias("around"))
+        .select(*POSITION, F.inline(F.transform("slots", total)))
+        .where(F.col("nearest").isNotNull())
+    )
+
+
 def _judge(around: DataFrame, radius_m: float, same: Sequence[str]) -> DataFrame:
     """The cells whose amount `counts` for an origin now, or which it `opens`."""
     origin, target = F.col("origin"), F.col("target")
