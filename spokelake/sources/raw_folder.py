@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from spokelake.files import StoragePath
+from spokelake.operators.shuffles import ROWS_PER_TASK, distinct_compressed
 from spokelake.schemas import BATCH, RAW_COLUMNS, RAW_READINGS, STRING
 from spokelake.scratch import materialize, scratch_scope
 from spokelake.sources.catalog import create_external_table
@@ -46,6 +47,8 @@ class RawFolder(PartitionedTable):
     by `retired_files`, are never read again, and may then be deleted by whoever owns the storage.
     """
 
+    _ALIKE = ("station_id",)
+
     def __init__(
         self, spark: SparkSession, location: str, schema: StructType = RAW_READINGS
     ) -> None:
@@ -148,15 +151,18 @@ class RawFolder(PartitionedTable):
         """
         dates = None if dates is None else list(dates)
         with self._writing():
-            before = materialize(self.inventory(dates))
+            before = self._inventory_for_merging(dates, rows_per_file)
             files_needed = F.least("files", F.ceil(F.col("distinct_rows") / rows_per_file))
+            lanes = F.ceil(F.col("rows") / files_needed / ROWS_PER_TASK)
             untidy = before.where(
                 (F.col("files") > files_needed) | (F.col("rows") > F.col("distinct_rows"))
-            ).select(*FOLDER, files_needed.alias("files"))
+            ).select(*FOLDER, files_needed.alias("files"), lanes.alias("lanes"))
             if not untidy.isEmpty():
-                rows = self.read_partitions(untidy).distinct().join(untidy, list(FOLDER))
-                file_no = F.pmod(F.xxhash64(*RAW_COLUMNS), F.col("files"))
-                self._rewrite(rows.select(*RAW_COLUMNS, file_no.alias("file_no")))
+                # The journal is a plain copy. Equal rows share a file, and meet when it is written.
+                rows = self.read_partitions(untidy).join(F.broadcast(untidy), list(FOLDER))
+                file_no = F.pmod(F.xxhash64(*RAW_COLUMNS), F.col("files")).alias("file_no")
+                lane = F.pmod(F.xxhash64("station_id"), F.col("lanes")).alias("lane")
+                self._rewrite(rows.select(*RAW_COLUMNS, file_no, lane))
         return (
             before.selectExpr(*FOLDER, "rows AS rows_before", "files AS files_before")
             .join(self.inventory(dates), list(FOLDER))
@@ -175,9 +181,21 @@ class RawFolder(PartitionedTable):
 
         Rows are told apart by hash, so `distinct_rows` may be a little low but never too high.
         """
+        return self._inventory_of(self._scan(dates))
+
+    def _inventory_for_merging(self, dates: list[dt.date] | None, rows_per_file: int) -> DataFrame:
+        """The stored `inventory`, with no search for copies in folders that are merged anyway."""
+        counted = materialize(self.inventory(dates).drop("distinct_rows"))
+        in_doubt = counted.where((F.col("files") == 1) | (F.col("rows") > rows_per_file))
+        is_in_doubt = is_among_sql(self._name_sql(FOLDER), self._partition_names(in_doubt))
+        searched = self._inventory_of(self._scan(dates).where(is_in_doubt))
+        joined = counted.join(searched.select(*FOLDER, "distinct_rows"), list(FOLDER), "left")
+        return materialize(joined.withColumn("distinct_rows", F.coalesce("distinct_rows", "rows")))
+
+    @staticmethod
+    def _inventory_of(stored: DataFrame) -> DataFrame:
         return (
-            self._scan(dates)
-            .withColumn("opens_file", F.col("_metadata.row_index") == 0)
+            stored.withColumn("opens_file", F.col("_metadata.row_index") == 0)
             .withColumn("city", F.coalesce(CITY_TEXT, "city"))
             .groupBy(*FOLDER)
             .agg(
@@ -191,6 +209,13 @@ class RawFolder(PartitionedTable):
     def _folder_sql(self) -> list[str]:
         return ["date", FOLDER_OF_CITY_SQL]
 
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        """Rows with a `file_no` and a `lane` are being compacted: each goes to that file, once."""
+        if "lane" in rows.columns:
+            self._save(distinct_compressed(rows, [*FOLDER, "file_no"], "lane"), mode, compress=True)
+        else:
+            super()._write(rows, mode)
+
     def _to_stored(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(
             {"city": F.expr(FOLDER_OF_CITY_SQL), CITY_TEXT: F.expr(TEXT_OF_CITY_SQL)}

@@ -8,6 +8,7 @@ from spokelake.sources.partitioned_table import StorageError
 from spokelake.sources.raw_folder import RawFolder, write_manifest
 from tests.builders import at, data_files, reading, readings, rows_of, table
 from tests.comparison import assert_same_rows
+from tests.costs import cost_of, history
 
 TUESDAY = at(days=1)
 
@@ -200,3 +201,27 @@ def test_rerunning_an_interrupted_compaction_loses_nothing(spark, raw, folder, m
         raw.compact()
     raw.compact()
     assert rows_of(raw.read(), "station_id") == [("a",), ("b",)]
+
+
+def test_compaction_and_a_bulk_load_each_shuffle_less_than_the_plain_rows(spark, raw):
+    rows = history(spark, stations=500, polls=48)
+    plain = cost_of(spark, lambda: raw.append(rows)).shuffled_bytes
+    assert cost_of(spark, lambda: raw.append(rows, compress=True)).shuffled_bytes < plain / 3
+    assert cost_of(spark, raw.compact).shuffled_bytes < plain
+    assert rows_of(raw.read()) == rows_of(rows)
+
+
+def test_a_compressed_append_keeps_odd_values(spark, raw):
+    odd = [
+        reading(city=None, bikes=None, latitude=None, timestamp=None),
+        reading(city="", name="two\nlines \N{BICYCLE}", bikes=2**63 - 1),
+        reading(city="A/B", when=at(microseconds=1), longitude=float("inf")),
+    ]
+    raw.append(readings(spark, *odd, *odd), compress=True)
+    assert rows_of(raw.read()) == rows_of(readings(spark, *odd, *odd))
+
+
+def test_compaction_takes_both_zeros_and_all_nans_for_equal(spark, raw):
+    norths = (0.0, -0.0, float("nan"), float("-nan"), None)
+    raw.append(readings(spark, *(reading(latitude=north) for north in norths)))
+    assert rows_of(raw.compact(), "rows_before", "rows_after") == [(5, 3)]
