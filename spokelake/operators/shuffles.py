@@ -28,6 +28,29 @@ _BUFFER_BYTES = 32 << 20
 _ROWS_PER_BLOCK = 16_384
 
 
+def repartition_by_size(
+    rows: DataFrame, keys: Sequence[str], together: Sequence[str], sizes: DataFrame
+) -> DataFrame:
+    """`repartition` by `keys` and an added `_lane`, which splits keys too large for one task.
+
+    The stored table `sizes` has a `count` that adds up to the rows of each key. There must be few
+    keys, such as the folders of a table. A key's rows that agree in `together` share a lane.
+    """
+    total = sizes.agg(F.sum("count")).first()[0] or 0
+    if total <= ROWS_PER_TASK:
+        return rows.repartition(_tasks_for(rows, total), *keys).withColumn("_lane", F.lit(0))
+    # Comparing structs lets null match null.
+    key = F.struct(*keys)
+    needed = F.ceil(F.sum("count") / ROWS_PER_TASK).alias("_lanes")
+    lanes = sizes.groupBy(key.alias("_key")).agg(needed).where(F.col("_lanes") > 1)
+    lane = F.pmod(F.xxhash64(*together), F.coalesce("_lanes", F.lit(1)))
+    return (
+        rows.join(F.broadcast(lanes), key == F.col("_key"), "left")
+        .select(*rows.columns, lane.alias("_lane"))
+        .repartition(_tasks_for(rows, total), *keys, "_lane")
+    )
+
+
 def repartition_compressed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`repartition` by `keys`, for many wide rows that are cheap to count.
 

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokelake.functions.availability import mean
 from spokelake.functions.times import SLOT, parse_iso_time, utc_date
-from spokelake.operators.joins import never_broadcast
 from spokelake.operators.rows import with_column_once
+from spokelake.operators.shuffles import repartition_by_size
 from spokelake.schemas import DATE, DOUBLE, LONG, STATION, STRING, TIMESTAMP, schema
 from spokelake.scratch import materialize
 from spokelake.sources.partitioned_table import PartitionedTable
@@ -183,10 +183,17 @@ class Observations:
         return stored.join(spans, [*same, in_span], "left_semi")
 
     def _append_new(self, delivery: DataFrame, _batch_id: int) -> None:
-        reports = materialize(delivery.distinct())
-        stored = never_broadcast(self.stored_around(reports))
-        same = [reports[name].eqNullSafe(stored[name]) for name in reports.columns]
-        self._table.append(materialize(reports.join(stored, same, "left_anti")))
+        """One shuffle drops repeats, drops what is stored, and lays out the new files."""
+        reports = materialize(delivery)
+        both = reports.withColumn("stored", F.lit(False)).unionByName(
+            self.stored_around(reports).withColumn("stored", F.lit(True))
+        )
+        self._table.append_laid_out(
+            repartition_by_size(both, ["day"], STATION, materialize(both.groupBy("day").count()))
+            .groupBy("_lane", *reports.columns)
+            .agg(F.max("stored").alias("stored"))
+            .where(~F.col("stored"))
+        )
 
 
 def _timed(readings: DataFrame) -> DataFrame:

@@ -5,10 +5,12 @@ from spokelake.marts.conventions import LOCAL
 from spokelake.marts.definitions import MARTS
 from spokelake.marts.staging import stage_readings
 from spokelake.marts.summary import summarize
+from spokelake.operators import shuffles
 from spokelake.streaming.live_marts import LiveMarts
 from spokelake.streaming.live_tables import CityWindows, CurrentState, Observations
 from tests.builders import at, data_files, plan_of, reading, readings, rows_of
 from tests.comparison import assert_same_rows
+from tests.costs import cost_of, history
 
 
 def test_refreshed_marts_equal_a_rebuild_and_spare_untouched_days(spark, tmp_path, deliver):
@@ -78,3 +80,15 @@ def test_a_report_is_passed_on_once_and_no_scratch_table_is_left(spark, tmp_path
         (at(0), 1),
     ]
     assert set(scratch.iterdir()) == tables_before
+
+
+def test_a_report_is_shuffled_once_also_on_a_day_that_is_split(
+    spark, tmp_path, deliver, monkeypatch
+):
+    monkeypatch.setattr(shuffles, "ROWS_PER_TASK", 1000)
+    observations = Observations(spark, str(tmp_path / "observations"))
+    cost = cost_of(spark, lambda: deliver(observations.start, history(spark, 100, polls=48)))
+    assert cost.shuffled_rows < 1.1 * 100 * 48
+
+    deliver(observations.start, history(spark, 100, polls=50))
+    assert observations.read().count() == observations.read().distinct().count() == 100 * 50
