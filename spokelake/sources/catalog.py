@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from spokelake.files import StoragePath
 
+_LAYOUT = "spokelake.layout"
+
 
 def create_external_table(
     spark: SparkSession,
@@ -19,19 +22,30 @@ def create_external_table(
 ) -> None:
     """Create or replace a table over existing files, showing every folder now present.
 
-    No data is copied or deleted, and queries need no filter on the partition columns.
+    No data is copied or deleted, and queries need no filter on the partition columns. A table that
+    already has this definition and these folders only has its cached file lists dropped.
     """
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is not an external table; replacing it could delete data")
-        spark.sql(f"DROP TABLE {name}")
+    root = StoragePath(spark, location)
     partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(
+    definition = (
         f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {partitioning} "
         f"{_location_clause(spark, location)}"
     )
-    if partition_by and StoragePath(spark, location).exists():
+    pattern = "/".join(f"{column}=*" for column in partition_by)
+    folders = root.digest_of_names(pattern) if pattern else ""
+    layout = hashlib.sha256(f"{definition} {folders}".encode()).hexdigest()
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is not an external table; replacing it could delete data")
+        if dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_LAYOUT) == layout:
+            spark.catalog.refreshTable(name)
+            return
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(definition)
+    if partition_by and root.exists():
         spark.catalog.recoverPartitions(name)
+        # This comes last, so that a table with only some of its folders is never kept.
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_LAYOUT}' = '{layout}')")
 
 
 def create_schema(spark: SparkSession, name: str, location: str) -> None:

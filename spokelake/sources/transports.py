@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from spokelake.functions.times import SLOT, slot_number
+from spokelake.operators.rows import rows_among
 from spokelake.schemas import REPLIES
 from spokelake.scratch import materialize
 
@@ -63,7 +64,7 @@ class RecordedTransport:
     def send(self, requests: DataFrame, attempt: int) -> DataFrame:
         recorded = self.replies.where(F.col("attempt") == attempt).drop("attempt", "network_id")
         return (
-            requests.join(recorded, "request_id", "left")
+            requests.join(rows_among(recorded, requests, "request_id"), "request_id", "left")
             .fillna("connection_error", "outcome")
             .withColumn("attempt", F.lit(attempt))
             .select(*REPLIES.names)
