@@ -18,10 +18,11 @@ class Cost:
     shuffled_rows: int
     shuffled_bytes: int
     stage_memory: int
+    tasks: int
 
 
 def cost_of(spark: SparkSession, work: Callable[[], object]) -> Cost:
-    """All that `work` shuffles, and the memory of all tasks of the stage that needs most."""
+    """The shuffles and tasks of `work`, and the memory of the stage that needs most."""
     context = spark.sparkContext
     scala = context._jsc.sc()
 
@@ -34,14 +35,15 @@ def cost_of(spark: SparkSession, work: Callable[[], object]) -> Cost:
 
     last = next((stage.stageId() for stage in newest_stages()), -1)
     work()
-    rows = size = memory = 0
+    rows = size = memory = tasks = 0
     for stage in newest_stages():
         if stage.stageId() <= last:
             break
         rows += stage.shuffleWriteRecords()
         size += stage.shuffleWriteBytes()
         memory = max(memory, stage.peakExecutionMemory())
-    return Cost(rows, size, memory)
+        tasks += stage.numCompleteTasks()
+    return Cost(rows, size, memory, tasks)
 
 
 def history(spark: SparkSession, stations: int, polls: int) -> DataFrame:

@@ -36,3 +36,13 @@ def test_folders_are_registered_again_only_when_they_change(spark, tmp_path, mon
     assert after(reading()) == (1, 1)
     assert after(reading(when=at(30))) == (2, 1)
     assert after(reading(city="Bray")) == (3, 2)
+
+
+def test_listing_the_history_takes_no_task_per_folder(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "1")
+    cores = spark.sparkContext.defaultParallelism
+    raw = RawFolder(session, str(tmp_path / "raw"))
+    raw.append(readings(session, *(reading(city=f"City {n}") for n in range(3 * cores))))
+    assert cost_of(session, raw.fingerprints).tasks <= cores
+    assert session.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism") == "10000"
