@@ -12,14 +12,14 @@ import logging
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokelake.activity.timeline import COUNTS, POLLED_AT, poll_readings
 from spokelake.concurrency import run_together
 from spokelake.functions.availability import service_state
-from spokelake.functions.times import micros, micros_between, utc_date
+from spokelake.functions.times import floor_div, micros, micros_between, utc_date
 from spokelake.operators.sequences import runs, with_next
 from spokelake.schemas import BOOLEAN, DATE, STATION, STRING, TIMESTAMP, schema
 from spokelake.scratch import materialize
@@ -28,6 +28,9 @@ from spokelake.streaming.micro_batches import CarriedState, start_micro_batches
 
 log = logging.getLogger(__name__)
 
+# A station's signs of life are summed up in one row for every so many periods of patience.
+_PERIODS_PER_BLOCK = 12
+
 
 class StatusAlerts:
     """An alert whenever a station runs empty, fills up, goes offline or recovers."""
@@ -130,16 +133,17 @@ class SilenceAlerts:
 
     def _pauses(self, delivery: DataFrame, known: DataFrame) -> DataFrame:
         """Each long pause that has ended, and the pause that each station is in now."""
-        new_signs = _newer_than_known(delivery.distinct(), known).select(
-            *STATION, F.col(POLLED_AT).alias("last_seen"), F.lit(False).alias("overdue")
-        )
-        signs = known.unionByName(new_signs).withColumnRenamed("overdue", "was_overdue")
         back_at, limit = F.col("back_at"), micros(self._patience)
+        new_signs = _newer_than_known(_presences(delivery, limit), known).select(
+            *STATION, "since", F.col(POLLED_AT).alias("last_seen"), F.lit(False).alias("overdue")
+        )
+        old_signs = known.withColumn("since", F.col("last_seen"))
+        signs = old_signs.unionByName(new_signs).withColumnRenamed("overdue", "was_overdue")
         pauses = materialize(
-            with_next(signs, STATION, "last_seen")
-            .withColumn("back_at", F.col("next.last_seen"))
+            with_next(materialize(signs), STATION, "last_seen", ["since"])
+            .withColumn("back_at", F.col("next.since"))
             .where(back_at.isNull() | (micros_between("last_seen", back_at) > limit))
-            .drop("next")
+            .drop("next", "since")
         )
         clock = pauses.agg(F.max(F.unix_micros("last_seen"))).first()[0]
         silence = F.lit(clock).cast("long") - F.unix_micros("last_seen")
@@ -149,13 +153,42 @@ class SilenceAlerts:
 def _report_late(
     delivery: DataFrame, known: DataFrame, on_late: Callable[[int], object] | None
 ) -> None:
-    late = delivery.join(known, list(STATION)).where(F.col(POLLED_AT) <= F.col("last_seen")).count()
+    clock = known.agg(F.max(F.unix_micros("last_seen"))).first()[0]
+    old = delivery.where(F.col(POLLED_AT) <= F.timestamp_micros(F.lit(clock).cast("long")))
+    late = old.join(known, list(STATION)).where(F.col(POLLED_AT) <= F.col("last_seen")).count()
     if late:
         log.warning("Left out %d readings that were not newer than their station's last", late)
     if on_late:
         on_late(late)
 
 
+def _presences(delivery: DataFrame, limit: int) -> DataFrame:
+    """Stretches of a station's polls without a pause of over `limit` microseconds.
+
+    Each has the time of its last poll, and that of its first as `since`. No such pause fits within
+    a period of that length, so only the first and the last poll of each period are kept.
+    """
+    period = floor_div(F.unix_micros(POLLED_AT), max(limit, 1))
+    times = [F.when(F.col("place") == n, F.col(POLLED_AT)) for n in range(_PERIODS_PER_BLOCK)]
+    firsts, lasts = F.col("firsts"), F.col("lasts")
+
+    def breaks_before(index: Column) -> Column:
+        pause = micros_between(F.get(lasts, index - 1), F.get(firsts, index))
+        return F.coalesce(pause > limit, F.lit(True))
+
+    starts = F.filter(firsts, lambda _, index: breaks_before(index))
+    ends = F.filter(lasts, lambda _, index: breaks_before(index + 1))
+    return (
+        delivery.withColumn("place", F.pmod(period, F.lit(_PERIODS_PER_BLOCK)))
+        .groupBy(*STATION, (period - F.col("place")).alias("block"))
+        .agg(
+            F.array(*map(F.min, times)).alias("firsts"), F.array(*map(F.max, times)).alias("lasts")
+        )
+        .withColumns({"firsts": F.array_compact(firsts), "lasts": F.array_compact(lasts)})
+        .select(*STATION, F.inline(F.arrays_zip(starts, ends)).alias("since", POLLED_AT))
+    )
+
+
 def _newer_than_known(polls: DataFrame, known: DataFrame) -> DataFrame:
     seen = F.col("last_seen")
     joined = polls.join(known.select(*STATION, seen), list(STATION), "left")

@@ -1,4 +1,6 @@
 from functools import partial
+from itertools import accumulate, pairwise
+from random import Random
 
 import pytest
 
@@ -6,6 +8,7 @@ from spokelake.ingestion.payloads import decode_payloads
 from spokelake.ingestion.stations import normalize_stations
 from spokelake.streaming.alerts import SilenceAlerts, StatusAlerts
 from tests.builders import at, body, payload, payloads, reading, readings, rows_of, station_entry
+from tests.costs import cost_of, history
 
 
 def test_a_state_is_remembered_across_deliveries(spark, tmp_path, deliver):
@@ -52,3 +55,20 @@ def test_an_alert_opens_on_the_other_stations_clock_and_closes_on_return(spark,
     assert after(reading("quiet", None, None), reading("busy", when=at(120))) == []
     assert after(reading("busy", when=at(120, microseconds=1))) == [("quiet", at(0), None)]
     assert after(reading("quiet", when=at(200)), twice=True) == [("quiet", at(0), at(200))]
+
+
+def test_steady_polls_are_summed_up_before_they_are_shuffled(spark, tmp_path, deliver):
+    alerts = SilenceAlerts(spark, str(tmp_path / "alerts"))
+    cost = cost_of(spark, lambda: deliver(alerts.start, history(spark, stations=100, polls=96)))
+    assert cost.shuffled_rows < 100 * 96 / 4
+    assert alerts.read().isEmpty()
+
+
+def test_every_long_pause_is_found_wherever_it_begins(spark, tmp_path, deliver):
+    alerts = SilenceAlerts(spark, str(tmp_path / "alerts"))
+    minutes = list(accumulate(Random(3).choices([1, 30, 119, 120, 121, 239, 1500], k=200)))
+    deliver(alerts.start, readings(spark, *(reading(when=at(m)) for m in minutes[:90])))
+    deliver(alerts.start, readings(spark, *(reading(when=at(m)) for m in minutes[70:])))
+    assert rows_of(alerts.read(), "last_seen", "back_at") == [
+        (at(last), at(back)) for last, back in pairwise(minutes) if back - last > 120
+    ]
