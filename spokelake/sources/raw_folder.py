@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from spokelake.files import StoragePath
-from spokelake.operators.shuffles import ROWS_PER_TASK, distinct_compressed
+from spokelake.operators.shuffles import ROWS_PER_TASK, distinct_compressed, repartition_by_size
 from spokelake.schemas import BATCH, RAW_COLUMNS, RAW_READINGS, STRING
 from spokelake.scratch import materialize, scratch_scope
 from spokelake.sources.catalog import create_external_table
@@ -213,6 +213,10 @@ class RawFolder(PartitionedTable):
         """Rows with a `file_no` and a `lane` are being compacted: each goes to that file, once."""
         if "lane" in rows.columns:
             self._save(distinct_compressed(rows, [*FOLDER, "file_no"], "lane"), mode, compress=True)
+        elif mode == "overwrite":
+            with scratch_scope():
+                sizes = materialize(rows.groupBy(*FOLDER).count())
+                self._save(repartition_by_size(rows, FOLDER, BATCH, sizes), mode)
         else:
             super()._write(rows, mode)
 
