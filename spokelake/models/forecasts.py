@@ -86,14 +86,13 @@ def _examples(slots: DataFrame, first_slot: int) -> DataFrame:
 
 
 def _with_recent_counts(slots: DataFrame) -> DataFrame:
-    # A day's window also gets the last readings of the day before, and nothing older.
+    # A station has at most 48 rows a day. Kept together, they fold into its rhythm in one task.
     slot = F.col("slot")
-    days = F.sequence(_day_of(slot), _day_of(slot + HORIZON_SLOTS + 2))
-    in_day = Window.partitionBy(*STATION, "day").orderBy("slot")
+    in_order = Window.partitionBy(*STATION).orderBy("slot")
 
     def bikes_before(steps: int) -> Column:
         back = -(HORIZON_SLOTS + steps)
-        return F.max("free_bikes").over(in_day.rangeBetween(back, back))
+        return F.max("free_bikes").over(in_order.rangeBetween(back, back))
 
     earlier, previous = F.col("earlier_bikes"), F.coalesce("one_before", "two_before")
     bikes = F.when(earlier - previous > GLITCH_JUMP, previous).otherwise(earlier)
@@ -103,15 +102,14 @@ def _with_recent_counts(slots: DataFrame) -> DataFrame:
         return F.when(F.abs(change) <= GLITCH_JUMP, _clip(change)).otherwise(0)
 
     return (
-        slots.withColumn("day", F.explode(days))
-        .withColumns(
+        slots.withColumns(
             {
                 "earlier_bikes": bikes_before(0),
                 "one_before": bikes_before(1),
                 "two_before": bikes_before(2),
             }
         )
-        .where((F.col("day") == _day_of(slot)) & earlier.isNotNull())
+        .where(earlier.isNotNull())
         .select(
             *STATION,
             slot,
@@ -145,11 +143,20 @@ def _with_rhythm(recent: DataFrame, first_slot: int) -> DataFrame:
         for name, measure in measures.items()
         for days, is_such_day in on_day.items()
     }
-    rhythm = pooled_by_period(recent.where(_is_training(first_slot)), STATION, sums, reach=2)
+    # One row per station lets the join leave its readings side by side, where they compress well.
+    seen = F.map_from_entries(F.collect_list(F.struct("period", F.struct(*sums))))
+    periods = F.sequence(F.lit(0), F.lit(2 * SLOTS_PER_DAY - 1))
+    rhythm = (
+        pooled_by_period(recent.where(_is_training(first_slot)), STATION, sums, reach=2)
+        .groupBy(*STATION)
+        .agg(seen.alias("seen"))
+        .select(*STATION, F.transform(periods, lambda period: F.col("seen")[period]).alias("pools"))
+    )
 
     def known(name: str) -> Column:
+        pool = F.col("pool")
         return sum(
-            F.coalesce(F.when((slot >= first_slot) | ~own, F.col(f"{name}_{days}")), F.lit(0.0))
+            F.coalesce(F.when((slot >= first_slot) | ~own, pool[f"{name}_{days}"]), F.lit(0.0))
             for days, own in on_day.items()
         )
 
@@ -157,8 +164,8 @@ def _with_rhythm(recent: DataFrame, first_slot: int) -> DataFrame:
         return total / (known("weight") + 1)
 
     return (
-        recent.withColumn("period", period_of(slot))
-        .join(never_broadcast(rhythm), [*STATION, "period"], "left")
+        recent.join(never_broadcast(rhythm), list(STATION), "left")
+        .withColumn("pool", F.get("pools", period_of(slot)))
         .select(
             *recent.columns,
             shrunk(known("change")).alias("usual_change"),

@@ -15,6 +15,7 @@ from spokelake.models.imputation import impute_gaps, impute_with_holdout
 from spokelake.sql_definitions import sql_definition
 from tests.builders import MONDAY, at, reading, readings, rows_of
 from tests.comparison import assert_same_table, run_sql
+from tests.costs import cost_of, history
 
 MONDAY_SLOT = int(MONDAY.timestamp() // SLOT.total_seconds())
 
@@ -119,3 +120,13 @@ def test_held_back_readings_inform_no_estimate(spark):
 def test_a_glitch_is_not_carried_into_a_gap(spark):
     slots = slots_of(spark, {"a": [3, 255, None, 3, 3], "alone": [1]})
     assert rows_of(impute_gaps(slots), "estimated_bikes") == [(approx(3),)]
+
+
+def shuffles_per_reading(spark, model):
+    slots = slot_readings(history(spark, stations=20, polls=21 * 48))
+    cost = cost_of(spark, lambda: model(slots, MONDAY_SLOT + 14 * 48).toArrow())
+    return cost.shuffled_rows / (20 * 21 * 48)
+
+
+def test_the_forecast_shuffles_each_reading_about_twice(spark):
+    assert shuffles_per_reading(spark, forecast_free_bikes) < 2.5
