@@ -130,3 +130,7 @@ def shuffles_per_reading(spark, model):
 
 def test_the_forecast_shuffles_each_reading_about_twice(spark):
     assert shuffles_per_reading(spark, forecast_free_bikes) < 2.5
+
+
+def test_the_chance_of_running_empty_shuffles_each_reading_about_twice(spark):
+    assert shuffles_per_reading(spark, predict_empty_station) < 2.5
