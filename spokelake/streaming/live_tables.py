@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spokelake.concurrency import run_together
 from spokelake.functions.availability import mean
 from spokelake.functions.times import SLOT, parse_iso_time, utc_date
-from spokelake.operators.rows import with_column_once
+from spokelake.operators.rows import greatest_per, with_column_once
 from spokelake.operators.shuffles import repartition_by_size
 from spokelake.schemas import DATE, DOUBLE, LONG, STATION, STRING, TIMESTAMP, schema
 from spokelake.scratch import materialize
 from spokelake.sources.partitioned_table import PartitionedTable
-from spokelake.streaming.micro_batches import start_micro_batches
+from spokelake.streaming.micro_batches import CarriedState, start_micro_batches
 
 
 class CurrentState:
@@ -37,6 +38,8 @@ class CurrentState:
         readings=LONG,
         bucket=LONG,
     )
+    # A station's current reading is the greatest by these columns.
+    _NEWEST = ("last_seen", "free_bikes", "empty_slots", "slots", "name")
 
     def __init__(self, spark: SparkSession, location: str, buckets: int = 8) -> None:
         self._table = PartitionedTable(spark, location, self._SCHEMA, ["bucket"])
@@ -49,21 +52,55 @@ class CurrentState:
         self, readings: DataFrame, checkpoint: str, every: timedelta | None = None
     ) -> StreamingQuery:
         """Follow a stream of raw readings. A late one counts, but never displaces a newer one."""
-        last_seen = F.col("ingestion_timestamp").alias("last_seen")
-        newest = F.max(F.struct(last_seen, "free_bikes", "empty_slots", "slots", "name"))
-        updates = (
-            readings.groupBy(*STATION)
-            .agg(
-                newest.alias("newest"),
-                F.min("ingestion_timestamp").alias("first_seen"),
+        carried = CarriedState(self._table.spark, f"{checkpoint}/stations", self._SCHEMA)
+
+        def update(delivery: DataFrame, batch_id: int) -> None:
+            news = self._news(delivery).withColumn("changed", F.lit(True))
+            stations = materialize(
+                news.unionByName(carried.before(batch_id), allowMissingColumns=True)
+                .groupBy(*STATION)
+                .agg(
+                    F.max(F.struct(*self._NEWEST)).alias("newest"),
+                    F.min("first_seen").alias("first_seen"),
+                    F.sum("readings").alias("readings"),
+                    F.max("changed").alias("changed"),
+                )
+                .select(*STATION, "newest.*", "first_seen", "readings", "changed")
+                .withColumn("bucket", F.pmod(F.xxhash64(*STATION), F.lit(self._buckets))),
+                self._table.spark,
+            )
+            run_together(
+                self._table.spark,
+                [
+                    lambda: self._table.upsert(stations.where("changed"), STATION),
+                    lambda: carried.save(batch_id, stations),
+                ],
+            )
+
+        narrow = readings.withColumn("last_seen", F.col("ingestion_timestamp"))
+        narrow = narrow.select(*STATION, *self._NEWEST)
+        return start_micro_batches(narrow, update, checkpoint, every)
+
+    def _news(self, delivery: DataFrame) -> DataFrame:
+        """For each station of a delivery, a row with its totals and a row with its newest reading.
+
+        Picking the greatest row sorts, so only those of each station's last poll take part.
+        """
+        totals = materialize(
+            delivery.groupBy(*STATION).agg(
+                F.min("last_seen").alias("first_seen"),
+                F.max("last_seen").alias("last_seen"),
                 F.count("*").alias("readings"),
             )
-            .select(*STATION, "newest.*", "first_seen", "readings")
-            .withColumn("bucket", F.pmod(F.xxhash64(*STATION), F.lit(self._buckets)))
-        )
-        return start_micro_batches(
-            updates, lambda rows, _: self._table.upsert(rows, STATION), checkpoint, every, "update"
         )
+        # Stations share their last times, so matching those first spares most rows a shuffle.
+        # Hashes let null match null, and a row that gets through by chance is never the greatest.
+        for columns in (["last_seen"], [*STATION, "last_seen"]):
+            digest = F.xxhash64(*columns)
+            wanted = materialize(totals.select(digest.alias("wanted")).distinct())
+            delivery = delivery.join(wanted, digest == F.col("wanted"), "left_semi")
+        newest = greatest_per(delivery, STATION, self._NEWEST)
+        return newest.unionByName(totals, allowMissingColumns=True)
 
 
 class CityWindows:

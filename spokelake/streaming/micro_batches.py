@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from spokelake.operators.rows import no_rows
-from spokelake.scratch import materialize, scratch_scope
+from spokelake.scratch import scratch_scope
 
 
 def landed_stream(
@@ -34,20 +34,17 @@ def start_micro_batches(
     apply: Callable[[DataFrame, int], object],
     checkpoint: str,
     every: timedelta | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call `apply(rows, batch_id)` on each micro-batch: `every` so often, or until caught up.
 
     Scratch tables are removed after each batch.
     """
-    spark = stream.sparkSession
 
     def run_batch(rows: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            # Each action on the updates of an aggregation would run its state store again.
-            apply(materialize(rows, spark) if output_mode == "update" else rows, batch_id)
+            apply(rows, batch_id)
 
-    writer = stream.writeStream.foreachBatch(run_batch).outputMode(output_mode)
+    writer = stream.writeStream.foreachBatch(run_batch)
     if every is None:
         writer = writer.trigger(availableNow=True)
     else:

@@ -92,3 +92,10 @@ def test_a_report_is_shuffled_once_also_on_a_day_that_is_split(
 
     deliver(observations.start, history(spark, 100, polls=50))
     assert observations.read().count() == observations.read().distinct().count() == 100 * 50
+
+
+def test_the_current_state_needs_no_memory_for_each_reading(spark, tmp_path, deliver):
+    state = CurrentState(spark, str(tmp_path / "state"), buckets=2)
+    rows = history(spark, stations=20, polls=50_000).drop("extra", "timestamp")
+    assert cost_of(spark, lambda: deliver(state.start, rows)).stage_memory < 50 * 20 * 50_000
+    assert rows_of(state.read(), "last_seen", "readings") == [(at(30 * 49_999), 50_000)] * 20
