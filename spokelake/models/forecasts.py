@@ -81,8 +81,19 @@ def predict_empty_station(slots: DataFrame, first_slot: int) -> DataFrame:
 
 def _examples(slots: DataFrame, first_slot: int) -> DataFrame:
     """Each reading to be predicted, with all that was known about it an hour before."""
-    recent = materialize(_with_recent_counts(slots))
-    return materialize(_with_rhythm(recent, first_slot))
+
+    def shrunk(total: Column) -> Column:
+        return total / (F.col("weight") + 1)
+
+    # Totals take far fewer values than their ratios do, so they are the smaller thing to store.
+    return materialize(_with_rhythm(_with_recent_counts(slots), first_slot)).withColumns(
+        {
+            "usual_change": shrunk(F.col("change")),
+            "usual_swing": shrunk(F.col("swing")),
+            "usually_empty": shrunk(F.col("empty")),
+            "below_usual": _clip(shrunk(F.col("level") - F.col("weight") * F.col("bikes"))),
+        }
+    )
 
 
 def _with_recent_counts(slots: DataFrame) -> DataFrame:
@@ -123,7 +134,7 @@ def _with_recent_counts(slots: DataFrame) -> DataFrame:
 
 
 def _with_rhythm(recent: DataFrame, first_slot: int) -> DataFrame:
-    """Add what is usual for the station at that time of day; neutral where nothing is known.
+    """Add the totals of the station's rhythm at that time of day; zero where nothing is known.
 
     A training example sees only the rhythm of the odd days if its own is even, and vice versa.
     With its own outcome in the rhythm, the regression would trust the rhythm too much.
@@ -137,42 +148,28 @@ def _with_rhythm(recent: DataFrame, first_slot: int) -> DataFrame:
         "swing": F.abs(change),
         "empty": (F.col("actual_bikes") == 0).cast("int"),
     }
+    # Readings without a city or an id may be of any station, so they share no rhythm.
+    is_learnt = _is_training(first_slot) & F.isnotnull("city") & F.isnotnull("station_id")
     on_day = {"even": _day_of(slot) % 2 == 0, "odd": _day_of(slot) % 2 != 0}
     sums = {
-        f"{name}_{days}": F.when(is_such_day, measure)
-        for name, measure in measures.items()
-        for days, is_such_day in on_day.items()
+        f"{name}_{days}": F.when(F.col(f"learnt_{days}"), F.col(name))
+        for name in measures
+        for days in on_day
     }
-    # One row per station lets the join leave its readings side by side, where they compress well.
-    seen = F.map_from_entries(F.collect_list(F.struct("period", F.struct(*sums))))
-    periods = F.sequence(F.lit(0), F.lit(2 * SLOTS_PER_DAY - 1))
-    rhythm = (
-        pooled_by_period(recent.where(_is_training(first_slot)), STATION, sums, reach=2)
-        .groupBy(*STATION)
-        .agg(seen.alias("seen"))
-        .select(*STATION, F.transform(periods, lambda period: F.col("seen")[period]).alias("pools"))
-    )
+    learnt = {f"learnt_{days}": is_learnt & is_such_day for days, is_such_day in on_day.items()}
+    measured = recent.withColumns(measures | learnt)
+    counts = [name for name in recent.columns if name not in STATION]
 
     def known(name: str) -> Column:
-        pool = F.col("pool")
         return sum(
-            F.coalesce(F.when((slot >= first_slot) | ~own, pool[f"{name}_{days}"]), F.lit(0.0))
+            F.coalesce(F.when((slot >= first_slot) | ~own, F.col(f"{name}_{days}")), F.lit(0.0))
             for days, own in on_day.items()
         )
 
-    def shrunk(total: Column) -> Column:
-        return total / (known("weight") + 1)
-
     return (
-        recent.join(never_broadcast(rhythm), list(STATION), "left")
-        .withColumn("pool", F.get("pools", period_of(slot)))
-        .select(
-            *recent.columns,
-            shrunk(known("change")).alias("usual_change"),
-            shrunk(known("swing")).alias("usual_swing"),
-            shrunk(known("empty")).alias("usually_empty"),
-            _clip(shrunk(known("level") - known("weight") * F.col("bikes"))).alias("below_usual"),
-        )
+        pooled_by_period(measured, STATION, sums, reach=2, carry=counts)
+        .select(*STATION, *sums, F.inline("carried"))
+        .select(*recent.columns, *(known(name).alias(name) for name in measures))
     )
 
 

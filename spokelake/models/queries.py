@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from spokelake.activity.timeline import slot_readings
 from spokelake.models import default_profile, fill_profile, forecasts, imputation, usage_types
 from spokelake.models.rhythm import first_slot_of_last_days
-from spokelake.schemas import BATCH
+from spokelake.operators.shuffles import repartition_by_count
+from spokelake.schemas import BATCH, STATION
 from spokelake.scratch import materialize, scratch_location
 from spokelake.sources.tables import read_major_cities, read_readings, read_table, write_table
 
@@ -43,14 +44,16 @@ def forecast_free_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hour forecasts of each station's bikes over the last week, beside what happened."""
     readings = read_readings(spark, data_dir)
     first_slot = first_slot_of_last_days(readings, TEST_DAYS)
-    return forecasts.forecast_free_bikes(slot_readings(readings), first_slot)
+    slots = slot_readings(repartition_by_count(readings, STATION))
+    return forecasts.forecast_free_bikes(slots, first_slot)
 
 
 def predict_empty_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of running empty within an hour over the last week, beside what happened."""
     readings = read_readings(spark, data_dir)
     first_slot = first_slot_of_last_days(readings, TEST_DAYS)
-    return forecasts.predict_empty_station(slot_readings(readings), first_slot)
+    slots = slot_readings(repartition_by_count(readings, STATION))
+    return forecasts.predict_empty_station(slots, first_slot)
 
 
 def impute_missed_polls(spark: SparkSession, data_dir: str) -> DataFrame:

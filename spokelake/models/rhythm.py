@@ -32,25 +32,39 @@ def period_of(slot: Column) -> Column:
 
 
 def pooled_by_period(
-    rows: DataFrame, keys: Sequence[str], sums: Mapping[str, Column], reach: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    sums: Mapping[str, Column],
+    reach: int,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Per key and `period` of `slot`, each of `sums` over that period and those around it.
 
     Periods up to `reach` half-hours away count too, with a weight that falls off linearly.
+
+    The columns in `carry` come along as `carried`, an array of the period's own rows. Rows that
+    are partitioned by `keys` thus meet their sums without a join or a shuffle.
     """
     offset, period = F.col("offset"), F.col("period")
     time_of_day = period % SLOTS_PER_DAY
     shifted = period - time_of_day + F.pmod(time_of_day + offset, F.lit(SLOTS_PER_DAY))
     weight = 1 - F.abs(offset) / (reach + 1)
-    return (
-        rows.groupBy(*keys, period_of(F.col("slot")).alias("period"))
-        .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+    offsets = F.explode(F.sequence(F.lit(-reach), F.lit(reach)))
+    own = [F.sum(value).alias(name) for name, value in sums.items()]
+    pooled = [F.sum(weight * F.col(name)).alias(name) for name in sums]
+
+    periods = rows.groupBy(*keys, period_of(F.col("slot")).alias("period"))
+    if carry:
+        copies = (
+            periods.agg(*own, F.collect_list(F.struct(*carry)).alias("carried"))
+            .withColumn("offset", offsets)
+            .withColumn("carried", F.when(offset == 0, F.col("carried")))
+        )
+        pooled.append(F.first("carried", ignorenulls=True).alias("carried"))
+    else:
         # A key has at most 96 rows by now. Bringing them together saves shuffling their copies.
-        .repartition(*keys)
-        .withColumn("offset", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
-        .groupBy(*keys, shifted.alias("period"))
-        .agg(*(F.sum(weight * F.col(name)).alias(name) for name in sums))
-    )
+        copies = periods.agg(*own).repartition(*keys).withColumn("offset", offsets)
+    return copies.groupBy(*keys, shifted.alias("period")).agg(*pooled)
 
 
 def learn_rhythm(rows: DataFrame, keys: Sequence[str], value: str, reach: int) -> DataFrame:

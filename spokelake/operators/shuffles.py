@@ -51,6 +51,14 @@ def repartition_by_size(
     )
 
 
+def repartition_by_count(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`repartition` by `keys`, for many small keys and rows that are cheap to count.
+
+    Later groupings and windows within a key need no shuffle, and sort few enough rows not to spill.
+    """
+    return rows.repartition(_tasks_for(rows, rows.count()), *keys)
+
+
 def repartition_compressed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`repartition` by `keys`, for many wide rows that are cheap to count.
 

@@ -12,6 +12,9 @@ from spokelake.functions.times import SLOT
 from spokelake.models import queries
 from spokelake.models.forecasts import forecast_free_bikes, predict_empty_station
 from spokelake.models.imputation import impute_gaps, impute_with_holdout
+from spokelake.models.rhythm import pooled_by_period
+from spokelake.operators import shuffles
+from spokelake.sources.tables import write_table
 from spokelake.sql_definitions import sql_definition
 from tests.builders import MONDAY, at, reading, readings, rows_of
 from tests.comparison import assert_same_table, run_sql
@@ -134,3 +137,31 @@ def test_the_forecast_shuffles_each_reading_about_twice(spark):
 
 def test_the_chance_of_running_empty_shuffles_each_reading_about_twice(spark):
     assert shuffles_per_reading(spark, predict_empty_station) < 2.5
+
+
+@pytest.mark.parametrize("query", [queries.forecast_free_bikes, queries.predict_empty_station])
+def test_a_stored_history_is_shuffled_once_into_tasks_sized_by_rows(
+    spark, tmp_path, monkeypatch, query
+):
+    stations, polls = 32, 14 * 48
+    write_table(history(spark, stations, polls), tmp_path, "station_readings")
+    monkeypatch.setattr(shuffles, "ROWS_PER_TASK", polls)
+
+    # Each task that makes examples stores them as one file.
+    files = []
+    cost = cost_of(spark, lambda: files.extend(query(spark, str(tmp_path)).inputFiles()))
+    assert cost.shuffled_rows < 1.05 * stations * polls
+    assert len(files) > stations / 2
+
+
+def test_carried_rows_meet_the_pooled_sums_of_their_own_period_once(spark):
+    slots = slots_of(spark, {"a": [2, 4, *[None] * 46, 6]})
+    sums = {"total": F.col("free_bikes")}
+    pooled = pooled_by_period(slots, ["station_id"], sums, reach=1, carry=["free_bikes"])
+    assert rows_of(pooled.select("period", "total", F.inline_outer("carried"))) == [
+        (0, 10, 2),
+        (0, 10, 6),
+        (1, 8, 4),
+        (2, 2, None),
+        (47, 4, None),
+    ]
